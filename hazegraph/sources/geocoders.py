@@ -71,6 +71,11 @@ class ServiceGeocoder:
     timeout_seconds: float = 300.0
     fetch: Callable[[str, float], Reply] = http_get
 
+    @classmethod
+    def limited(cls, url: str, in_flight: int | None = None) -> "ServiceGeocoder":
+        """One request a second, or else as many as `in_flight` open requests allow."""
+        return cls(url, in_flight, per_second=None) if in_flight else cls(url)
+
     def __call__(self, positions: DataFrame) -> DataFrame:
         lanes = positions.select(*SPOT).repartition(self.in_flight, *SPOT)
         answers = lanes.mapInPandas(self._ask_all, f"latitude double, longitude double, {_REPLY}")
@@ -103,7 +108,5 @@ def configured_service(spark: SparkSession) -> ServiceGeocoder | None:
     and bounds the open requests instead.
     """
     url = spark.conf.get("spark.hazegraph.geocoder.url", None)
-    in_flight = spark.conf.get("spark.hazegraph.geocoder.inFlight", None)
-    if not url:
-        return None
-    return ServiceGeocoder(url, int(in_flight), None) if in_flight else ServiceGeocoder(url)
+    in_flight = int(spark.conf.get("spark.hazegraph.geocoder.inFlight", "0"))
+    return ServiceGeocoder.limited(url, in_flight) if url else None
