@@ -52,7 +52,7 @@ def with_weights(rows: DataFrame, columns: Sequence[str], profiles: np.ndarray)
 
 
 def _starting_profiles(matrix: DataFrame, n_profiles: int) -> np.ndarray:
-    """Peaks on columns that move together as little as possible, which needs no random start."""
+    """Columns that move together as little as possible, each with the columns that follow it."""
     names = matrix.columns
     pairs = [
         F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
@@ -60,11 +60,12 @@ def _starting_profiles(matrix: DataFrame, n_profiles: int) -> np.ndarray:
         for b in names
     ]
     correlations = np.array(matrix.agg(*pairs).first(), float).reshape(len(names), -1)
-    likeness = np.nan_to_num(correlations, nan=1.0) + np.eye(len(names))
+    itself = np.eye(len(names))
+    likeness = np.nan_to_num(correlations, nan=1.0) + itself
     peaks = [int(likeness.sum(axis=1).argmin())]
     while len(peaks) < n_profiles:
         peaks.append(int(likeness[peaks].max(axis=0).argmin()))
-    profiles = np.eye(len(names))[sorted(peaks)] + 0.1
+    profiles = np.fmax(correlations, itself)[sorted(peaks)] ** 2
     return profiles / profiles.sum(axis=1, keepdims=True)
 
 

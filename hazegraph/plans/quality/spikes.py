@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazegraph.catalog import query
-from hazegraph.functions.times import MICROS_PER_HOUR, epoch_hour
-from hazegraph.functions.values import comparable
+from hazegraph.functions.times import MICROS_PER_HOUR
+from hazegraph.functions.values import comparable, floor_divide
 from hazegraph.operators.readings import readings
 from hazegraph.schemas import READING, SERIES
 from hazegraph.sources.tables import read_history
@@ -20,7 +20,8 @@ REACH_HOURS = 6
 MIN_NEIGHBOURS = 4
 SPIKE_RATIO = 5
 
-_BLOCK_HOURS = 72
+_REACH = REACH_HOURS * MICROS_PER_HOUR
+_BLOCK = 72 * MICROS_PER_HOUR
 
 # Listing each reading's neighbours is quadratic, so fuller blocks use a rolling median instead.
 SPARSE_BLOCK_ROWS = 1_000
@@ -28,23 +29,23 @@ SPARSE_BLOCK_ROWS = 1_000
 
 def find_spikes(history: DataFrame, sparse_block_rows: int = SPARSE_BLOCK_ROWS) -> DataFrame:
     """The spikes, each with its `baseline` and the number of neighbours that this comes from."""
-    hour = epoch_hour("measured_at")
-    first, home, last = (F.floor((hour + h) / _BLOCK_HOURS) for h in (-REACH_HOURS, 0, REACH_HOURS))
+    time = F.col("micros")
+    first, home, last = (floor_divide(time + shift, _BLOCK) for shift in (-_REACH, 0, _REACH))
     block = [*SERIES, "block"]
     blocks = (
         readings(history)
+        .select(*SERIES, F.unix_micros("measured_at").alias("micros"), "value")
         .withColumn("block", F.explode(F.sequence(first, last)))
         .withColumn("sparse", F.count("*").over(Window.partitionBy(*block)) <= sparse_block_rows)
     )
 
-    reach = REACH_HOURS * MICROS_PER_HOUR
-    around = Window.partitionBy(*block).orderBy(F.unix_micros("measured_at"))
+    around = Window.partitionBy(*block).orderBy(time).rangeBetween(-_REACH, _REACH)
     # A spike lies above the median, so leaving it in its own list does not move the middle.
     n = F.size("values") - 1
     middle = (F.get("values", F.shiftright(n - 1, 1)) + F.get("values", F.shiftright(n, 1))) / 2
     listed = (
         blocks.where("sparse")
-        .withColumn("values", F.collect_list("value").over(around.rangeBetween(-reach, reach)))
+        .withColumn("values", F.collect_list("value").over(around))
         .where(F.col("value") > SPIKE_RATIO * F.array_min("values"))
         .withColumn("values", F.sort_array("values"))
         .withColumns({"baseline": middle, "n_neighbours": n})
@@ -52,19 +53,20 @@ def find_spikes(history: DataFrame, sparse_block_rows: int = SPARSE_BLOCK_ROWS)
     )
     rolled = blocks.where(~F.col("sparse")).groupBy(*block).applyInPandas(_roll, listed.schema)
 
-    ratio = F.try_divide("value", "baseline")
     return (
         listed.union(rolled)
         .where((F.col("block") == home) & (F.col("n_neighbours") >= MIN_NEIGHBOURS))
-        .where(comparable(ratio) > SPIKE_RATIO)
+        .where(comparable(F.try_divide("value", "baseline")) > SPIKE_RATIO)
+        .withColumn("measured_at", F.timestamp_micros(time))
         .select(*READING, "value", "baseline", "n_neighbours")
     )
 
 
 def _roll(block: pd.DataFrame) -> pd.DataFrame:
     """The same baseline from rolling order statistics, in O(n log n) for a block of n readings."""
-    block = block.sort_values("measured_at")
-    series = pd.Series(block["value"].to_numpy(), pd.DatetimeIndex(block["measured_at"]))
+    block = block.sort_values("micros")
+    elapsed = pd.to_timedelta(block["micros"] - block["micros"].min(), unit="us")
+    series = pd.Series(block["value"].to_numpy(), pd.TimedeltaIndex(elapsed))
     window = series.rolling(f"{2 * REACH_HOURS}h", center=True, closed="both")
     lower, upper = (window.quantile(share, "lower").to_numpy() for share in (0.5 - 1e-12, 0.5))
     n_neighbours = window.count().to_numpy(np.int32) - 1

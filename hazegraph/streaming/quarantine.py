@@ -61,7 +61,8 @@ def start_quarantine(
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    return read_appended(spark, f"{output}/quarantine", f"{MESSAGE}, reason string")
+    faulty = read_appended(spark, f"{output}/quarantine", f"{MESSAGE}, reason string")
+    return faulty.withColumn("n_bytes", _payload_size())
 
 
 def read_accepted(spark: SparkSession, output: str) -> DataFrame:
@@ -73,5 +74,4 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the snapshot stream, and list the faulty messages with their size and reason."""
     output = new_folder(spark, "quarantine")
     start_quarantine(stream_table(spark, data_dir, "snapshot_messages"), output).awaitTermination()
-    quarantine = read_quarantine(spark, output)
-    return quarantine.select("msg_offset", _payload_size().alias("n_bytes"), "reason")
+    return read_quarantine(spark, output).select("msg_offset", "n_bytes", "reason")
