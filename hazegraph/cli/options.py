@@ -55,7 +55,6 @@ def trigger(interval: str = "10 seconds") -> tuple[Option, ...]:
     return (
         optional("--interval", "time between micro-batches", interval),
         optional("--once", "work off what has arrived, then end", action="store_true"),
-        optional("--batch-size", "most files, or Kafka messages, per micro-batch", type=int),
     )
 
 
@@ -79,6 +78,7 @@ def position(text: str) -> Position:
 
 OUTPUT = required("--output", "folder for the results")
 REJECTS = required("--rejects", "folder for the table of rejected lines")
+BATCH_SIZE = optional("--batch-size", "most files, or Kafka messages, per micro-batch", type=int)
 KEYS = optional("--keys", "what gets a node of its own", "city", choices=list(NODE_KEYS))
 GEOCODER = (
     required("--geocoder", "URL of a service, or a Parquet table of recorded responses"),

@@ -29,19 +29,24 @@ from hazegraph.streaming.system import run_system
 from hazegraph.streaming.tail import start_tail
 
 _RESPONSES = required("--responses", "Parquet folder in which API responses land")
-_SUBSCRIPTION = (OUTPUT, options.start(), *trigger())
+
+# A limit on the batch size could cut a delivery up out of order, so jobs that need order lack it.
+_IN_ORDER = (OUTPUT, *trigger())
+_ANY_ORDER = (*_IN_ORDER, options.BATCH_SIZE)
+_SUBSCRIPTION = (*_ANY_ORDER, options.start())
 
 Starter = Callable[[DataFrame, str, str | None], StreamingQuery]
 
 
 def _subscribe(spark: SparkSession, args: Namespace, address: str) -> DataFrame:
-    return open_topic(spark, address, args.batch_size).subscribe(args.start, args.output)
+    source = open_topic(spark, address, vars(args).get("batch_size"))
+    return source.subscribe(args.start, args.output)
 
 
 @command(_RESPONSES, topic(), OUTPUT, *trigger(POLL_INTERVAL))
 def publish_feed(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish the snapshots in landed API responses."""
-    responses = stream_parquet(spark, args.responses, TABLES["api_responses"], args.batch_size)
+    responses = stream_parquet(spark, args.responses, TABLES["api_responses"])
     return start_feed(responses, open_topic(spark, args.topic), args.output, interval_of(args))
 
 
@@ -66,10 +71,9 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     topic(),
-    OUTPUT,
     options.start("latest"),
     options.optional("--console", "rows of each batch to print uncut", 0, type=int),
-    *trigger(),
+    *_ANY_ORDER,
 )
 def tail(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Follow the station rows of the snapshot topic."""
@@ -91,20 +95,21 @@ def city_as_of(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return start_city_as_of(*streams, args.output, interval_of(args))
 
 
-def _on_topic(name: str, summary: str, start: Starter) -> Command:
+def _on_topic(name: str, start: Starter, batching: tuple, summary: str) -> Command:
     def run(spark: SparkSession, args: Namespace) -> StreamingQuery:
         return start(_subscribe(spark, args, args.topic), args.output, interval_of(args))
 
-    return Command(name, summary, (topic(), *_SUBSCRIPTION), run)
+    return Command(name, summary, (topic(), options.start(), *batching), run)
 
 
-def _on_history(name: str, summary: str, start: Starter) -> Command:
+def _on_history(name: str, start: Starter, batching: tuple, summary: str) -> Command:
     def run(spark: SparkSession, args: Namespace) -> StreamingQuery:
-        history = stream_parquet(spark, args.history, TABLES["station_snapshots"], args.batch_size)
+        schema, batch_size = TABLES["station_snapshots"], vars(args).get("batch_size")
+        history = stream_parquet(spark, args.history, schema, batch_size)
         return start(history, args.output, interval_of(args))
 
     landing = required("--history", "Parquet folder in which snapshots land")
-    return Command(name, summary, (landing, OUTPUT, *trigger()), run)
+    return Command(name, summary, (landing, *batching), run)
 
 
 COMMANDS = (
@@ -114,13 +119,13 @@ COMMANDS = (
     tail,
     geocode_stream,
     city_as_of,
-    _on_topic("archive", "Append a JSON station record per message.", start_archive),
-    _on_topic("quarantine", "Separate faulty messages from sound ones.", start_quarantine),
-    _on_topic("new-readings", "Pass each measurement on once.", start_new_readings),
-    _on_topic("city-hourly", "Keep hourly statistics per city current.", start_city_hourly),
-    _on_topic("alerts", "Open and close fine-particle alerts.", start_alerts),
-    _on_topic("lateness", "Separate late measurements from timely ones.", start_lateness),
-    _on_history("rolling-day", "Keep sliding 24-hour means per city.", start_rolling_day),
-    _on_history("silences", "Notice stations that deliver nothing new.", start_silences),
-    _on_history("busiest-cities", "Track the cities that dominate the feed.", start_busiest_cities),
+    _on_topic("archive", start_archive, _ANY_ORDER, "Append a JSON station record per message."),
+    _on_topic("quarantine", start_quarantine, _ANY_ORDER, "Set faulty messages aside."),
+    _on_topic("city-hourly", start_city_hourly, _ANY_ORDER, "Keep hourly statistics per city."),
+    _on_topic("new-readings", start_new_readings, _IN_ORDER, "Pass each measurement on once."),
+    _on_topic("alerts", start_alerts, _IN_ORDER, "Open and close fine-particle alerts."),
+    _on_topic("lateness", start_lateness, _IN_ORDER, "Set late measurements aside."),
+    _on_history("rolling-day", start_rolling_day, _IN_ORDER, "Keep 24-hour means per city."),
+    _on_history("silences", start_silences, _IN_ORDER, "Notice stations that deliver nothing new."),
+    _on_history("busiest-cities", start_busiest_cities, _ANY_ORDER, "Track the busiest cities."),
 )

@@ -39,6 +39,10 @@ class Location:
         """Whether `other` is this location or lies under it."""
         return other._absolute.startswith(self._absolute)
 
+    def entry_names(self) -> list[str]:
+        """The names in a folder, or a file's own name."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -16,24 +16,41 @@ def utf8_text(payload: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether `text` is exactly one complete JSON object; never null.
-
-    Spark's parsers stop at the end of the first value and ignore whatever follows. Reading the
-    text as the first of two list elements makes the parser account for every character.
-    """
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    elements = F.from_json(framed, f"array<struct<{_END_MARK}: boolean>>", _STRICT)
+    """Whether `text` is exactly one complete JSON object; never null."""
+    elements = F.from_json(_framed(text), f"array<struct<{_END_MARK}: boolean>>", _STRICT)
     marks = [F.struct(F.lit(mark).cast("boolean").alias(_END_MARK)) for mark in (None, True)]
     return elements.eqNullSafe(F.array(*marks))
 
 
-def decode_object(text: Column, schema: str) -> Column:
-    """A struct of `schema`, null unless `text` is one complete JSON object.
+def _framed(text: Column) -> Column:
+    """The text as the first of two list elements.
+
+    Spark's parsers stop at the end of the first value and ignore whatever follows. To reach the
+    second element they have to account for every character of the first.
+    """
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+
+
+def decode_object(text: Column, fields: str) -> Column:
+    """A struct of `fields`, null unless `text` is one complete JSON object.
 
     A member that is missing or of the wrong kind is null without harm to the others, and any
     value in a string field counts as its text.
     """
-    return F.when(is_json_object(text), F.from_json(text, schema, _STRICT))
+    # Most texts are checked and decoded in one parse. When it reports an error, that may be a
+    # broken text or just a mistyped member, and only then is the text looked at again.
+    attempt = F.from_json(
+        F.concat(F.lit('{"frame":'), _framed(text), F.lit("}")),
+        f"frame array<struct<{fields}, {_END_MARK} boolean>>, error string",
+        {**_STRICT, "columnNameOfCorruptRecord": "error"},
+    )
+
+    def if_flawless(parsed: Column) -> Column:
+        is_whole = parsed["frame"][_END_MARK] == F.lit([None, True])
+        return F.when(is_whole & parsed["error"].isNull(), parsed["frame"][0].dropFields(_END_MARK))
+
+    checked = F.when(is_json_object(text), F.from_json(text, fields, _STRICT))
+    return F.coalesce(F.transform(F.array(attempt), if_flawless)[0], checked)
 
 
 def list_elements(text: Column, member: str) -> Column:

@@ -27,7 +27,8 @@ def median_slope(x: np.ndarray, y: np.ndarray, listed_points: int = _LISTED_POIN
         # Doubles of one sign are ordered like their bit patterns, so bisection ends on a slope.
         negative = count_up_to(0.0) > rank
         patterns = range(-_INFINITY_BITS, 1) if negative else range(_INFINITY_BITS + 1)
-        return _double(patterns[bisect_right(patterns, rank, key=lambda p: count_up_to(_double(p)))])
+        place = bisect_right(patterns, rank, key=lambda pattern: count_up_to(_double(pattern)))
+        return _double(patterns[place])
 
     n_pairs = len(x) * (len(x) - 1) // 2
     return (slope_at((n_pairs - 1) // 2) + slope_at(n_pairs // 2)) / 2

@@ -42,7 +42,7 @@ def ugm3_factor(parameter: Column, unit: Column) -> Column:
     )
 
 
-def magnitude_bin(value: Column, bins_per_doubling: int = 16) -> Column:
+def magnitude_bin(value: Column, bins_per_doubling: int) -> Column:
     """A small integer that never falls as a finite value rises, finer towards zero."""
     return F.floor(F.signum(value) * F.log2(1 + F.abs(value)) * bins_per_doubling)
 

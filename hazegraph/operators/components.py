@@ -48,7 +48,8 @@ def _merge_into_neighbour(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
         for end in ("a", "b")
     ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("member"), F.least(*choices).alias("to"))
+    member = F.explode(F.array("a", "b")).alias("member")
+    offers = edges.select(member, F.least(*choices).alias("to"))
     return offers.groupBy("member").agg(F.min("to")["node"].alias("label"))
 
 

@@ -20,7 +20,7 @@ from hazegraph.operators.keyed import all_present
 from hazegraph.schemas import SPOT
 from hazegraph.workspace import materialize
 
-CROWD = 64
+CROWD = 256
 
 # Bounds get this much room for floating-point error; the haversine formula has the last word.
 SLACK_KM = 1e-8
@@ -167,7 +167,8 @@ def _with_position(rows: DataFrame) -> DataFrame:
 
 
 def _cube(level: Column, indices: Iterable[Column]) -> Column:
-    return F.struct(level.alias("level"), *[index.alias(axis) for index, axis in zip(indices, _AXES)])
+    named = [index.alias(axis) for index, axis in zip(indices, _AXES)]
+    return F.struct(level.alias("level"), *named)
 
 
 def _length(sides: Iterable[Column]) -> Column:

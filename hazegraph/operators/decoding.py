@@ -20,23 +20,26 @@ def flatten_coordinates(snapshots: DataFrame) -> DataFrame:
 
 def decode_snapshots(messages: DataFrame) -> DataFrame:
     """Add the flat snapshot in each `payload`, and `well_formed`; a malformed one is all nulls."""
-    text = utf8_text(F.col("payload"))
-    decoded = with_computed(messages, "_snapshot", decode_object(text, schemas.SNAPSHOT))
     # One element that is no object makes the parser give up the whole list. Only then is the
     # list decoded again, element by element.
     salvaged = F.transform(
-        list_elements(text, "measurements"),
+        list_elements(utf8_text(F.col("payload")), "measurements"),
         lambda element: decode_object(element, schemas.MEASUREMENT),
     )
-    return decoded.select(
-        *messages.columns,
-        F.col("_snapshot").isNotNull().alias("well_formed"),
-        "_snapshot.city",
-        "_snapshot.country",
-        "_snapshot.location",
-        "_snapshot.coordinates.*",
-        F.coalesce("_snapshot.measurements", salvaged).alias("measurements"),
-    )
+    snapshots = _decode_flat(messages, schemas.SNAPSHOT)
+    return snapshots.withColumn("measurements", F.coalesce("measurements", salvaged))
+
+
+def decode_stations(messages: DataFrame) -> DataFrame:
+    """`decode_snapshots` without the measurements, which the parser can then skip."""
+    return _decode_flat(messages, schemas.SNAPSHOT_STATION)
+
+
+def _decode_flat(messages: DataFrame, fields: str) -> DataFrame:
+    snapshot = decode_object(utf8_text(F.col("payload")), fields)
+    well_formed = F.col("_snapshot").isNotNull().alias("well_formed")
+    decoded = with_computed(messages, "_snapshot", snapshot)
+    return flatten_coordinates(decoded.select(*messages.columns, well_formed, "_snapshot.*"))
 
 
 def decode_cities(messages: DataFrame) -> DataFrame:

@@ -48,9 +48,11 @@ def _one_per_key(
     aggregates: dict[str, Column],
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in {*keys, *order, *aggregates}]
-    # Picking a struct is a sort-based aggregation. With a hash in front, the sort settles nearly
-    # every comparison on its prefix instead of walking through equal strings.
-    grouped = rows.groupBy(F.hash(*keys).alias("_prefix"), *keys).agg(
+    # Picking a struct is a sort-based aggregation, and a sort is fastest when the first eight bytes
+    # of its first column decide. A time key does; strings rarely do, so they get a hash in front.
+    times = [name for name, kind in rows.dtypes if name in keys and kind == "timestamp"]
+    leading = times or [F.hash(*keys).alias("_prefix")]
+    grouped = rows.groupBy(*leading, *[name for name in keys if name not in times]).agg(
         pick(F.struct(*order, *others)).alias("_row"),
         *[value.alias(name) for name, value in aggregates.items()],
     )
@@ -60,7 +62,7 @@ def _one_per_key(
 def smallest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
-    """The first `k` rows per key with their `rank`; each task keeps its own `k` before the shuffle."""
+    """The first `k` rows per key with their `rank`; a task shuffles only its own first `k`."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 

@@ -23,6 +23,7 @@ MAX_PIVOTS = 100_000
 
 _MATRIX_CELLS = 4_000_000
 _PROBE = "point bigint, vector array<double>, cell int"
+_PAIR = "point bigint, other bigint, distance double"
 
 
 def nearest_vectors(rows: DataFrame, k: int, thoroughness: float = 0.5) -> DataFrame:
@@ -65,22 +66,29 @@ def _nearest_points(points: DataFrame, k: int, thoroughness: float) -> DataFrame
 
 
 def _search_cells(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    def search(asking: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(cell):
-            targets, names = np.stack(cell["target"]), cell["other"].to_numpy()
-            kept = min(k, len(cell))
-            for chunk, vectors in _chunks(asking, len(cell)):
-                best = np.argpartition(_squared(vectors, targets), kept - 1)[:, :kept]
-                distances = np.linalg.norm(vectors[:, None] - targets[best], axis=2)
-                point = chunk["point"].to_numpy().repeat(kept)
-                columns = {"point": point, "other": names[best].ravel(), "distance": distances.ravel()}
-                found.append(pd.DataFrame(columns))
-        return pd.concat(found) if found else pd.DataFrame()
-
+    """Each probe with the `k` nearest members of the cell that it names."""
     cells = members.toDF("other", "target", "home").groupBy("home")
-    grouped = probes.groupBy("cell").cogroup(cells)
-    return grouped.applyInPandas(search, "point bigint, other bigint, distance double")
+    return (
+        probes.groupBy("cell")
+        .cogroup(cells)
+        .applyInPandas(lambda asking, cell: _search_cell(asking, cell, k), _PAIR)
+    )
+
+
+def _search_cell(probes: pd.DataFrame, cell: pd.DataFrame, k: int) -> pd.DataFrame:
+    if probes.empty or cell.empty:
+        return pd.DataFrame()
+    targets, k = np.stack(cell["target"]), min(k, len(cell))
+    found = []
+    for chunk, vectors in _chunks(probes, len(cell)):
+        best = np.argpartition(_squared(vectors, targets), k - 1)[:, :k]
+        pairs = {
+            "point": chunk["point"].to_numpy().repeat(k),
+            "other": cell["other"].to_numpy()[best].ravel(),
+            "distance": np.linalg.norm(vectors[:, None] - targets[best], axis=2).ravel(),
+        }
+        found.append(pd.DataFrame(pairs))
+    return pd.concat(found)
 
 
 def _home_cells(batches: Iterator[pd.DataFrame], pivots: Broadcast) -> Iterator[pd.DataFrame]:

@@ -1,55 +1,88 @@
-"""Exact quantiles of groups of any size."""
+"""Exact quantiles of groups of any size.
+
+Spark's `percentile` holds all values of a group in the memory of one task. Here a group is sorted
+by one task only if it has been counted and found small. For the others, a histogram finds the few
+bins that hold the wanted ranks, and only the distinct values in those are sorted.
+"""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazegraph.functions.values import magnitude_bin
+from hazegraph.workspace import materialize
+
+SMALL_GROUP_ROWS = 250_000
+
+_BINS_PER_DOUBLING = 1024
 
 
 def quantiles(
-    frequencies: DataFrame, keys: Sequence[str], value: str, count: str, **fractions: float
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: dict[str, float],
+    weight: str | None = None,
+    small_group_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
-    """Per non-null key, the value interpolated at position p × (n − 1) for each fraction p.
+    """Per non-null key, a column for each fraction p: the value at position p × (n − 1).
 
-    `frequencies` has one row per key and finite `value`, which occurs `count` times; it is read
-    twice. Spark's `percentile` holds a group's values in the memory of one task. Here a histogram
-    finds the few bins that hold the wanted positions, and only their values are sorted.
+    Values must be finite, and each counts `weight` times. `rows` are read more than once.
     """
-    counts = frequencies.select(
-        *keys,
-        F.col(value).alias("_value"),
-        F.col(count).alias("_n"),
-        magnitude_bin(F.col(value)).alias("_bin"),
-    )
-    positions = {name: (F.col("_total") - 1) * share for name, share in fractions.items()}
-    ranks = [side(position) for position in positions.values() for side in (F.floor, F.ceil)]
+    count = F.col(weight) if weight else F.lit(1)
+    values = rows.select(*keys, F.col(value).alias("_value"), count.alias("_n"))
+    sizes = values.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    large = materialize(sizes.where(F.col("_rows") > small_group_rows))
+    if large.isEmpty():
+        return _interpolate(_rank_whole(values, keys), keys, fractions)
+
+    whole = _rank_whole(values.join(large, list(keys), "left_anti"), keys)
+    of_large = values.join(large, list(keys), "left_semi")
+    binned = _rank_wanted_bins(of_large, keys, fractions.values())
+    return _interpolate(whole, keys, fractions).union(_interpolate(binned, keys, fractions))
+
+
+def _rank_whole(values: DataFrame, keys: Sequence[str], order: str = "_value") -> DataFrame:
+    """Add how many values of the group come before each row, and how many it has in all."""
+    ordered = Window.partitionBy(*keys).orderBy(order)
+    up_to_here = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.sum("_n").over(up_to_here) - F.col("_n")
+    return values.withColumns({"_before": before, "_total": F.sum("_n").over(everything)})
 
-    def holds(rank: Column) -> Column:
-        return (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("_n"))
 
-    group = Window.partitionBy(*keys)
-    wanted_bins = (
-        counts.groupBy(*keys, "_bin")
+def _rank_wanted_bins(
+    values: DataFrame, keys: Sequence[str], fractions: Iterable[float]
+) -> DataFrame:
+    """Like `_rank_whole`, but only for the values in the bins around the given fractions."""
+    distinct = (
+        values.groupBy(*keys, "_value")
         .agg(F.sum("_n").alias("_n"))
-        .withColumn("_below", F.sum("_n").over(group.orderBy("_bin")) - F.col("_n"))
-        .withColumn("_total", F.sum("_n").over(group))
-        .where(reduce(operator.or_, map(holds, ranks)))
-        .drop("_n")
+        .withColumn("_bin", magnitude_bin(F.col("_value"), _BINS_PER_DOUBLING))
     )
+    histogram = distinct.groupBy(*keys, "_bin").agg(F.sum("_n").alias("_n"))
+    wanted = [_holds(side(_position(share))) for share in fractions for side in (F.floor, F.ceil)]
+    bins = _rank_whole(histogram, keys, "_bin").where(reduce(operator.or_, wanted)).drop("_n")
+    within_bin = F.sum("_n").over(Window.partitionBy(*keys, "_bin").orderBy("_value")) - F.col("_n")
+    return distinct.join(bins, [*keys, "_bin"]).withColumn("_before", F.col("_before") + within_bin)
+
 
-    def interpolated(position: Column) -> Column:
-        low = F.max(F.when(holds(F.floor(position)), F.col("_value")))
-        high = F.max(F.when(holds(F.ceil(position)), F.col("_value")))
+def _interpolate(ranked: DataFrame, keys: Sequence[str], fractions: dict[str, float]) -> DataFrame:
+    def value_at(position: Column) -> Column:
+        low = F.max(F.when(_holds(F.floor(position)), F.col("_value")))
+        high = F.max(F.when(_holds(F.ceil(position)), F.col("_value")))
         return low + (high - low) * F.max(position - F.floor(position))
 
-    in_bin = Window.partitionBy(*keys, "_bin").orderBy("_value")
-    return (
-        counts.join(wanted_bins, [*keys, "_bin"])
-        .withColumn("_below", F.col("_below") + F.sum("_n").over(in_bin) - F.col("_n"))
-        .groupBy(*keys)
-        .agg(*[interpolated(position).alias(name) for name, position in positions.items()])
-    )
+    wanted = [value_at(_position(share)).alias(name) for name, share in fractions.items()]
+    return ranked.groupBy(*keys).agg(*wanted)
+
+
+def _position(fraction: float) -> Column:
+    return (F.col("_total") - 1) * fraction
+
+
+def _holds(rank: Column) -> Column:
+    return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_n"))

@@ -17,21 +17,35 @@ from hazegraph.operators.keyed import all_present, last_per_key, with_computed
 from hazegraph.schemas import READING, SENSOR, SERIES
 
 
-def with_measured_at(measurements: DataFrame) -> DataFrame:
-    """Add `measured_at`, which is null unless `last_updated` is a valid time."""
-    return with_computed(measurements, "measured_at", valid_time(F.col("last_updated")))
+def all_measurements(snapshots: DataFrame, parameters: Sequence[str] = ()) -> DataFrame:
+    """The list elements of the given parameters, or else all, with `measured_at`.
+
+    That is null unless `last_updated` is a valid time.
+    """
+    own_time = valid_time(F.col("last_updated"))
+    if len(parameters) == 1:
+        elements, measured_at = unnest_measurements(snapshots), own_time
+    else:
+        # The elements of a list mostly share one time, which is then parsed only once.
+        first = F.get("measurements", 0)["lastUpdated"]
+        shared = {"_text": first, "_time": valid_time(first)}
+        elements = unnest_measurements(snapshots.withColumns(shared))
+        is_shared = F.col("last_updated") == F.col("_text")
+        measured_at = F.when(is_shared, F.col("_time")).otherwise(own_time)
+    if parameters:
+        elements = elements.where(F.col("parameter").isin(*parameters))
+    return with_computed(elements, "measured_at", measured_at).drop("_text", "_time")
 
 
 def timed_measurements(snapshots: DataFrame, having: Sequence[str] = SENSOR) -> DataFrame:
     """Every copy of every measurement that has a valid time and no null in `having`."""
-    measurements = with_measured_at(unnest_measurements(snapshots))
-    return measurements.where(all_present(*having, "measured_at"))
+    return all_measurements(snapshots).where(all_present(*having, "measured_at"))
 
 
 def mass_measurements(snapshots: DataFrame, parameters: Sequence[str] = ()) -> DataFrame:
     """The timed measurements in ug/m3, of the given parameters or else of all."""
-    measurements = timed_measurements(snapshots).where(F.col("unit") == MASS_UNIT)
-    return measurements.where(F.col("parameter").isin(*parameters)) if parameters else measurements
+    is_mass = all_present(*SENSOR, "measured_at") & (F.col("unit") == MASS_UNIT)
+    return all_measurements(snapshots, parameters).where(is_mass)
 
 
 def readings(history: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

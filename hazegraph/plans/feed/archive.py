@@ -7,7 +7,7 @@ from hazegraph.catalog import query
 from hazegraph.functions.json_text import KEEP_NULLS
 from hazegraph.functions.times import utc_day
 from hazegraph.schemas import RECORD_FIELDS, STATION_RECORD
-from hazegraph.sinks.files import replace_table
+from hazegraph.sinks.files import write_table
 from hazegraph.sources.tables import read_table
 from hazegraph.workspace import new_folder
 
@@ -25,7 +25,7 @@ def compact_archive(spark: SparkSession, archive_path: str, table_path: str) ->
     """
     records = spark.read.json(archive_path, f"{STATION_RECORD}, day date", mode="FAILFAST")
     distinct = records.groupBy("day", *RECORD_FIELDS).agg(F.count("*").alias("n_records"))
-    compacted = replace_table(distinct, table_path, partition_by=["day"])
+    compacted = write_table(distinct, table_path, partition_by=["day"])
 
     before = spark.read.text(archive_path).count()
     after = compacted.agg(F.sum("n_records")).first()[0] or 0

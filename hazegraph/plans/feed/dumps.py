@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from hazegraph.catalog import query
 from hazegraph.functions.json_text import is_json_object
 from hazegraph.operators.ordered import with_sequence
-from hazegraph.sinks.files import BatchId, replace_table
+from hazegraph.sinks.files import BatchId, append_once
 from hazegraph.sources.files import read_lines
 from hazegraph.sources.tables import read_table, spread
 from hazegraph.sources.topics import Topic
+from hazegraph.workspace import persisted
 
 # The names that variant schemas use for types which a table schema spells differently.
 _TABLE_TYPES = {"OBJECT": "STRUCT", "VOID": "STRING"}
@@ -43,22 +44,20 @@ def with_inferred_record(lines: DataFrame) -> DataFrame:
     return lines.withColumn("record", value.cast("STRUCT<>" if inferred == "VOID" else schema))
 
 
-def replay_json_files(spark: SparkSession, path: str, topic: Topic, rejects_path: str) -> DataFrame:
+def replay_json_files(spark: SparkSession, path: str, topic: Topic, rejects_path: str) -> None:
     """Publish each JSON object in the files at `path`, by file name and then by line.
 
-    Other lines are written to `rejects_path`, and returned.
+    The other lines are added to the table at `rejects_path`.
     """
-    lines = read_lines(spark, path).withColumn("readable", is_json_object(F.col("line_text")))
-    lines.persist()
-    try:
+    run = BatchId.one_off()
+    readable = is_json_object(F.col("line_text"))
+    with persisted(read_lines(spark, path, "\n").withColumn("readable", readable)) as lines:
         objects = with_inferred_record(lines.where("readable"))
         message = F.coalesce(F.to_json("record"), "line_text").alias("message")
         messages = with_sequence(objects.select("line_order", message), ["line_order"])
-        topic.publish(messages.drop("line_order"), BatchId.one_off())
+        topic.publish(messages.drop("line_order"), run)
         unreadable = lines.where(~F.col("readable")).select("file_name", "line_text")
-        return replace_table(unreadable, rejects_path)
-    finally:
-        lines.unpersist()
+        append_once(unreadable, rejects_path, run)
 
 
 def schema_profile(lines: DataFrame) -> DataFrame:

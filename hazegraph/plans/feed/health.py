@@ -62,8 +62,8 @@ def delivery_delay(history: DataFrame) -> DataFrame:
         F.sum(F.col("n") * (F.col("delay") < 0).cast("int")).alias("n_future"),
         F.sum(F.col("n") * (F.col("delay") > SECONDS_PER_DAY).cast("int")).alias("n_over_day"),
     )
-    spans = quantiles(delays, ["country"], "delay", "n", median_seconds=0.5, p95_seconds=0.95)
-    return totals.join(spans, "country")
+    fractions = {"median_seconds": 0.5, "p95_seconds": 0.95}
+    return totals.join(quantiles(delays, ["country"], "delay", fractions, weight="n"), "country")
 
 
 @query

@@ -68,14 +68,15 @@ def check_positions(
     )
 
     position = [*FEED_CITY, *SPOT]
-    exchanged = [*FEED_CITY, F.col("longitude").alias("latitude"), F.col("latitude").alias("longitude")]
+    exchanged = [*FEED_CITY, *[F.col(other).alias(own) for own, other in zip(SPOT, SPOT[::-1])]]
     probes = stations.select(*position).union(stations.select(*exchanged))
     found = materialize(
         nearest(probes.where(valid_coordinates()), namesakes, ["city_id"], on=FEED_CITY)
     )
     names = namesakes.select(*FEED_CITY).distinct().withColumn("known", F.lit(True))
     judged = look_up(look_up(stations, names, FEED_CITY), found, position)
-    judged = look_up(judged, found.select(*exchanged, F.col("distance_km").alias("swapped_km")), position)
+    if_swapped = found.select(*exchanged, F.col("distance_km").alias("swapped_km"))
+    judged = look_up(judged, if_swapped, position)
     verdict = _verdict(plausible_km).alias("verdict")
     return judged.select(*STATION, "city", "city_id", "distance_km", verdict)
 

@@ -7,7 +7,7 @@ from hazegraph.catalog import query
 from hazegraph.operators.keyed import last_per_key
 from hazegraph.operators.places import cities_by_id
 from hazegraph.plans.gazetteer.loading import load_cities
-from hazegraph.sinks.files import BatchId
+from hazegraph.sinks.files import BatchId, write_table
 from hazegraph.sinks.store import Store, Table
 from hazegraph.sources.tables import read_cities, read_table
 from hazegraph.workspace import materialize, new_folder
@@ -21,7 +21,7 @@ _COMPARED = ("name", "iso2", "population", "latitude", "longitude")
 
 
 def city_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The `action` that turns each stored city into its new state: insert, update, keep or delete."""
+    """The `action` that brings each city to its new state: insert, update, keep or delete."""
     both = stored.select("id", F.struct(*_COMPARED).alias("old")).join(
         new.select("id", F.struct(*_COMPARED).alias("new")), "id", "full"
     )
@@ -47,8 +47,10 @@ def refresh_cities(store: Store, lines: DataFrame, rejects_path: str) -> DataFra
 
     An id's last accepted line counts. Only rows that differ are written.
     """
-    accepted = load_cities(lines, rejects_path).where(F.col("id") != "")
-    typed = accepted.withColumn("population", F.col("population").cast("double"))
+    accepted, rejects = load_cities(lines)
+    write_table(rejects, rejects_path, replace=True)
+    identified = accepted.where(F.col("id") != "")
+    typed = identified.withColumn("population", F.col("population").cast("double"))
     new = last_per_key(typed.select("id", "line_no", *_COMPARED), ["id"], ["line_no"])
     changes = materialize(city_changes(store.read(CITIES), new))
     remaining = changes.where(F.col("action") != "delete").select("id", *_COMPARED)

@@ -1,4 +1,4 @@
-"""Coordinates files: CSV with a header, latitude and longitude being the second and third column."""
+"""Coordinates files: CSV with a header, and latitude and longitude as second and third column."""
 
 from collections.abc import Callable
 

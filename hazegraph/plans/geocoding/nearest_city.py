@@ -13,7 +13,7 @@ from hazegraph.plans.geocoding.csv_files import enrich_csv
 from hazegraph.plans.geocoding.service import place_names
 from hazegraph.schemas import SPOT, STATION
 from hazegraph.sinks.files import replace_csv
-from hazegraph.sources.tables import read_cities, read_snapshots, read_table, spread
+from hazegraph.sources.tables import read_cities, read_stations, read_table, spread
 from hazegraph.workspace import materialize, new_folder
 
 RADIUS_KM = 25.0
@@ -59,7 +59,7 @@ def fill_missing_cities(
     snapshots = materialize(snapshots)
     is_missing = F.col("city").isNull() | F.col("city").isin(*NO_CITY)
     missing = snapshots.where(is_missing).drop("city")
-    targets = located_cities(cities).select(F.col("iso2").alias("country"), "city_id", "city", *SPOT)
+    targets = located_cities(cities).drop("population").withColumnRenamed("iso2", "country")
     probes = missing.where(valid_coordinates())
     found = nearest(probes, targets, ["city_id"], radius_km, on=["country"])
 
@@ -73,7 +73,7 @@ def fill_missing_cities(
 @query
 def station_city_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot message with a city: its own, or else the nearest one of its country."""
-    snapshots = read_snapshots(spark, data_dir).select("msg_offset", *STATION, "city", *SPOT)
+    snapshots = read_stations(spark, data_dir).select("msg_offset", *STATION, "city", *SPOT)
     return fill_missing_cities(snapshots, read_cities(spark, data_dir)).drop(*SPOT)
 
 

@@ -34,9 +34,13 @@ def geocoder_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_geocoded_city(points: DataFrame, geocoder: Geocoder) -> DataFrame:
     """Add `city` from the newest successful answer; each distinct position is asked for once."""
     answers = geocoder(points.where(all_present(*SPOT)).select(*SPOT).distinct())
-    names = place_names(answers.where(succeeded())).select(*SPOT, "request_id", "place")
-    newest = last_per_key(names, SPOT, ["request_id"]).select(*SPOT, F.col("place").alias("city"))
-    return look_up(points, newest, SPOT).fillna({"city": UNRESOLVED})
+    names = _newest_names(answers.where(succeeded()))
+    return look_up(points, names, SPOT).fillna({"city": UNRESOLVED})
+
+
+def _newest_names(answers: DataFrame) -> DataFrame:
+    names = place_names(answers).select(*SPOT, "request_id", F.col("place").alias("city"))
+    return last_per_key(names, SPOT, ["request_id"]).drop("request_id")
 
 
 def geocode_csv(
@@ -51,7 +55,9 @@ def is_settled() -> Column:
     return succeeded() & is_json_object(F.col("body"))
 
 
-def geocode_with_cache(points: DataFrame, recorded: DataFrame, service: Geocoder | None) -> DataFrame:
+def geocode_with_cache(
+    points: DataFrame, recorded: DataFrame, service: Geocoder | None
+) -> DataFrame:
     """Add `city`, sending the service only the valid positions that `recorded` has not settled.
 
     `outcome` is `recorded`, `live`, `failed`, `invalid`, or `pending` if there is no service.
@@ -59,9 +65,8 @@ def geocode_with_cache(points: DataFrame, recorded: DataFrame, service: Geocoder
     positions = materialize(points.where(valid_coordinates()).select(*SPOT).distinct())
 
     def names_from(geocoder: Geocoder, wanted: DataFrame, outcome: str) -> DataFrame:
-        names = place_names(geocoder(wanted).where(is_settled())).select(*SPOT, "request_id", "place")
-        newest = last_per_key(names, SPOT, ["request_id"])
-        return newest.select(*SPOT, F.col("place").alias("city"), F.lit(outcome).alias("outcome"))
+        settled = geocoder(wanted).where(is_settled())
+        return _newest_names(settled).withColumn("outcome", F.lit(outcome))
 
     names = materialize(names_from(RecordedGeocoder(recorded), positions, "recorded"))
     if service:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegraph.catalog import query
+from hazegraph.concurrency import side_by_side
 from hazegraph.operators.places import located_cities, located_stations
 from hazegraph.operators.readings import mass_readings
 from hazegraph.operators.spatial import nearest, total_within
 from hazegraph.schemas import SPOT, STATION
 from hazegraph.sources.tables import read_cities, read_history
-from hazegraph.workspace import materialize
+from hazegraph.workspace import materialize, materialize_all
 
 COVERED_KM = 25.0
 
@@ -44,10 +45,12 @@ def city_estimate_from_stations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def city_coverage(history: DataFrame, cities: DataFrame) -> DataFrame:
     """Per city: the number of stations that cover it, and the nearest one however far away."""
-    stations = materialize(located_stations(history))
-    places = materialize(located_cities(cities))
-    around = total_within(places, stations, F.lit(1), COVERED_KM)
-    closest = nearest(places, stations, STATION)
+    stations, places = materialize_all(located_stations(history), located_cities(cities))
+    around, closest = side_by_side(
+        history.sparkSession,
+        lambda: total_within(places, stations, F.lit(1), COVERED_KM),
+        lambda: nearest(places, stations, STATION),
+    )
     return (
         places.join(around, list(SPOT), "left")
         .join(closest, list(SPOT), "left")

@@ -19,7 +19,7 @@ from hazegraph.operators.spatial import total_within
 from hazegraph.plans.geography.coverage import COVERED_KM
 from hazegraph.schemas import SPOT
 from hazegraph.sources.tables import read_cities, read_history
-from hazegraph.workspace import materialize
+from hazegraph.workspace import materialize, materialize_all
 
 N_SITES = 10
 SHORTLIST = 2_000
@@ -37,22 +37,28 @@ def choose_sites(
 ) -> DataFrame:
     """The picks in order, from located stations and cities; fewer if no more people can be won."""
     people = F.greatest("population", F.lit(0.0)).alias("people")
-    places = materialize(cities.select("city_id", "city", people, *SPOT))
+    places, stations = materialize_all(cities.select("city_id", "city", people, *SPOT), stations)
     covered = total_within(places, stations, F.lit(1), radius_km)
     uncovered = materialize(places.join(covered, list(SPOT), "left_anti"))
 
     remaining = materialize(_with_gain(uncovered, uncovered, radius_km))
     picks: list[Row] = []
     while leaders := _leaders(remaining, shortlist):
-        certain = _unrivalled(leaders, 2 * radius_km * _MARGIN)
-        picks = sorted([*picks, *certain], key=lambda city: (-city.gain, city.city_id))[:n_sites]
-        added = [city for city in certain if city in picks]
-        if not added:
+        certain = _unrivalled(leaders, 2 * radius_km * _MARGIN)[:n_sites]
+        picks = sorted([*picks, *certain], key=_standing)[:n_sites]
+        remaining = remaining.where(~_within(certain, radius_km))
+        # Gains only fall, so a city that trails the last pick now will always trail it.
+        rivals = _leaders(remaining, 1)
+        if len(picks) == n_sites and all(_standing(city) > _standing(picks[-1]) for city in rivals):
             break
-        remaining = materialize(_cover(remaining, added, radius_km))
+        remaining = materialize(_update_gains(remaining, certain, radius_km))
     return _report(uncovered, picks, radius_km)
 
 
+def _standing(city: Row) -> tuple[float, str]:
+    return -city.gain, city.city_id
+
+
 def _with_gain(candidates: DataFrame, uncovered: DataFrame, radius_km: float) -> DataFrame:
     gains = total_within(candidates, uncovered, F.col("people"), radius_km)
     return candidates.join(gains.withColumnRenamed("total", "gain"), list(SPOT))
@@ -74,17 +80,16 @@ def _unrivalled(leaders: list[Row], reach_km: float) -> list[Row]:
     ]
 
 
-def _cover(remaining: DataFrame, picks: list[Row], radius_km: float) -> DataFrame:
-    """Remove the cities that the picks cover, and update the gains that counted on them."""
+def _update_gains(remaining: DataFrame, picks: list[Row], radius_km: float) -> DataFrame:
+    """Compute afresh the gains that counted on cities which the picks have covered."""
+    affected = _within(picks, 2 * radius_km * _MARGIN)
+    nearby = remaining.where(_within(picks, 3 * radius_km * _MARGIN))
+    updated = _with_gain(remaining.where(affected).drop("gain"), nearby, radius_km)
+    return remaining.where(~affected).unionByName(updated)
 
-    def within(reach_km: float) -> Column:
-        return reduce(operator.or_, [_distance_to(pick) <= reach_km for pick in picks])
 
-    left = remaining.where(~within(radius_km))
-    affected = within(2 * radius_km * _MARGIN)
-    nearby = left.where(within(3 * radius_km * _MARGIN))
-    updated = _with_gain(left.where(affected).drop("gain"), nearby, radius_km)
-    return left.where(~affected).unionByName(updated)
+def _within(picks: list[Row], reach_km: float) -> Column:
+    return reduce(operator.or_, [_distance_to(pick) <= reach_km for pick in picks])
 
 
 def _report(uncovered: DataFrame, picks: list[Row], radius_km: float) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH RECURSIVE polluted AS (
     SELECT *, row_number() OVER (ORDER BY day, cell_row, cell_col) AS node
     FROM (SELECT day, floor(2 * latitude)::INT AS cell_row,
-                 floor(2 * if(longitude = 180, -180, longitude))::INT AS cell_col, avg(value) AS mean
+                 floor(2 * if(longitude = 180, -180, longitude))::INT AS cell_col,
+                 avg(value) AS mean
           FROM pm25_readings WHERE on_globe GROUP BY ALL HAVING round(mean, 6) > 25)
 ), links AS (
     SELECT a.node AS a, b.node AS b FROM polluted a JOIN polluted b

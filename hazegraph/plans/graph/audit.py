@@ -13,7 +13,7 @@ from hazegraph.operators.graph import BY_CITY
 from hazegraph.operators.keyed import all_present
 from hazegraph.operators.ordered import running
 from hazegraph.schemas import FEED_CITY, RECORD_FIELDS, STATION
-from hazegraph.sources.tables import read_cities, read_snapshots
+from hazegraph.sources.tables import read_cities, read_snapshots, read_stations
 from hazegraph.workspace import materialize
 
 
@@ -30,7 +30,8 @@ def key_collisions(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
         .where(is_station | all_present(*BY_CITY.measurement))
         .withColumn("label", label)
     )
-    city_writes = cities.where(all_present("city", "id")).withColumn("label", F.lit(graph.CITY_LABEL))
+    identified = cities.where(all_present("city", "id"))
+    city_writes = identified.withColumn("label", F.lit(graph.CITY_LABEL))
     return _contested(feed_writes, ["city", "parameter", "last_updated"], STATION).unionByName(
         _contested(city_writes, ["city"], ["id"]), allowMissingColumns=True
     )
@@ -55,8 +56,7 @@ def unlinked_stations(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
 
     It is `unknown_name`, `shadowed` if a namesake overwrote the right city, or `country_differs`.
     """
-    needed = (*RECORD_FIELDS, "measurements", "source", "arrival")
-    arrivals = materialize(graph.from_topic(snapshots).select(*needed))
+    arrivals = materialize(graph.from_topic(snapshots))
     mentions = materialize(
         cities.where(all_present("city"))
         .groupBy("city", F.col("iso2").alias("country"))
@@ -112,7 +112,8 @@ def edge_history(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
         country_before=(F.max, country),
         iso2_before=(F.max, iso2),
     )
-    matches = F.coalesce(country, "country_before")["code"] == F.coalesce(iso2, "iso2_before")["code"]
+    country_now, iso2_now = F.coalesce(country, "country_before"), F.coalesce(iso2, "iso2_before")
+    matches = country_now["code"] == iso2_now["code"]
     still_matches = F.max(country)["code"] == F.max(iso2)["code"]
     return (
         states.groupBy("city")
@@ -127,4 +128,4 @@ def edge_history(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
 @query
 def represents_edges_ever(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every REPRESENTS edge that an add-only graph would hold, with those gone stale marked."""
-    return edge_history(read_snapshots(spark, data_dir), read_cities(spark, data_dir))
+    return edge_history(read_stations(spark, data_dir), read_cities(spark, data_dir))

@@ -1,17 +1,18 @@
 """Exporting the graph as node and edge CSV files, for bulk import into a graph database."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegraph.catalog import query
+from hazegraph.concurrency import side_by_side
 from hazegraph.operators import graph
 from hazegraph.operators.graph import BY_CITY, NodeKeys
-from hazegraph.schemas import RECORD_FIELDS
 from hazegraph.sinks.files import replace_csv
 from hazegraph.sources.tables import read_cities, read_snapshots
-from hazegraph.workspace import materialize, new_folder
+from hazegraph.workspace import materialize, materialize_all, new_folder
 
 # The label at the start and at the end of each edge type.
 _ENDS = {
@@ -29,11 +30,12 @@ def build_graph(
     snapshots: DataFrame, cities: DataFrame, keys: NodeKeys = BY_CITY
 ) -> dict[str, DataFrame]:
     """The five tables that ingesting these decoded messages would store."""
-    needed = (*RECORD_FIELDS, "measurements", "source", "arrival")
-    arrivals = materialize(graph.from_topic(snapshots).select(*needed))
-    stations = materialize(graph.station_nodes(arrivals, keys))
-    measurements = materialize(graph.measurement_nodes(arrivals, keys))
-    city_nodes = materialize(graph.city_nodes(cities, keys))
+    arrivals = materialize(graph.from_topic(snapshots))
+    stations, measurements, city_nodes = materialize_all(
+        graph.station_nodes(arrivals, keys),
+        graph.measurement_nodes(arrivals, keys),
+        graph.city_nodes(cities, keys),
+    )
     return {
         graph.STATION_LABEL: stations,
         graph.MEASUREMENT_LABEL: measurements,
@@ -67,10 +69,11 @@ def export_graph(
             *keys.station,
         ],
     }
-    exported = {
-        name: replace_csv(tables[name].select(*selected), f"{folder}/{name}")
+    writes = [
+        partial(replace_csv, tables[name].select(*selected), f"{folder}/{name}")
         for name, selected in columns.items()
-    }
+    ]
+    exported = dict(zip(columns, side_by_side(tables[graph.CITY_LABEL].sparkSession, *writes)))
     _check_ends(exported)
     return exported
 

@@ -1,29 +1,33 @@
 """Cities grouped by the shape of their daily pm25 cycle, which hints at what pollutes them."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegraph.catalog import query
+from hazegraph.concurrency import side_by_side
 from hazegraph.operators.quantiles import quantiles
 from hazegraph.plans.reports.patterns import local_readings
 from hazegraph.schemas import FEED_CITY
-from hazegraph.sinks.files import replace_table
+from hazegraph.sinks.files import write_table
 from hazegraph.sources.tables import read_history
 from hazegraph.workspace import materialize, new_folder
 
 N_CLUSTERS = 4
 
 _HOURS = 24
+_STARTS = 5
 
 
 def cycle_profiles(history: DataFrame) -> DataFrame:
-    """Per city with all 24 local hours: the `profile` of hourly medians, scaled to a mean of one."""
+    """Per city with all 24 local hours: the `profile` of hourly medians over their mean."""
     keys = [*FEED_CITY, "local_hour"]
-    frequencies = local_readings(history, "pm25").groupBy(*keys, "value").count()
+    values = materialize(local_readings(history, "pm25").select(*keys, "value"))
     return (
-        quantiles(frequencies, keys, "value", "count", median=0.5)
+        quantiles(values, keys, "value", {"median": 0.5})
         .groupBy(*FEED_CITY)
         .agg(
             F.sort_array(F.collect_list(F.struct("local_hour", "median")))["median"].alias("day"),
@@ -41,16 +45,23 @@ def cluster_cycles(history: DataFrame, centres_path: str, k: int = N_CLUSTERS) -
         clustered = profiles.withColumn("cluster", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
-        clustered = KMeans(k=k, seed=1, predictionCol="cluster").fit(vectors).transform(vectors)
+        clustered = _best_k_means(vectors, k).transform(vectors)
 
     hours = clustered.select("cluster", F.posexplode("profile").alias("local_hour", "ratio"))
     centres = hours.groupBy("cluster", "local_hour").agg(
         F.avg("ratio").alias("ratio"), F.count("*").alias("n_cities")
     )
-    replace_table(centres, centres_path)
+    write_table(centres, centres_path)
     return clustered.select(*FEED_CITY, F.array_max("profile").alias("peak_ratio"), "cluster")
 
 
+def _best_k_means(vectors: DataFrame, k: int) -> KMeansModel:
+    """One start in three ends in a clearly worse optimum, so the best of several is taken."""
+    starts = [KMeans(k=k, seed=seed, predictionCol="cluster") for seed in range(_STARTS)]
+    models = side_by_side(vectors.sparkSession, *[partial(start.fit, vectors) for start in starts])
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 @query
 def city_cycle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities in four clusters by the shape of their daily fine-particle cycle."""

@@ -14,7 +14,7 @@ from hazegraph.functions.values import is_usable
 from hazegraph.operators.keyed import last_per_key
 from hazegraph.operators.readings import timed_measurements
 from hazegraph.schemas import READING, SERIES
-from hazegraph.sinks.files import replace_table
+from hazegraph.sinks.files import write_table
 from hazegraph.sources.tables import read_history
 from hazegraph.workspace import materialize, new_folder
 
@@ -64,7 +64,7 @@ def daily_symptoms(history: DataFrame) -> DataFrame:
 
 
 def _hourly_levels(history: DataFrame) -> DataFrame:
-    """Per sensor and hour: the log `level` relative to the sensor's median, and the unusable share."""
+    """Per sensor and hour: the log `level` against the sensor's median, and the unusable share."""
     arrival = ("snapshot_id", "position")
     copies = timed_measurements(history, SERIES).select(*READING, *arrival, "value")
     usable = is_usable(F.col("value"))
@@ -114,7 +114,7 @@ def score_days(symptoms: DataFrame, health: DataFrame) -> DataFrame:
 def score_sensors(history: DataFrame, health_path: str) -> DataFrame:
     """Learn health from the history, write it as a table, and score the history by it."""
     symptoms = materialize(daily_symptoms(history))
-    return score_days(symptoms, replace_table(learn_health(symptoms), health_path))
+    return score_days(symptoms, write_table(learn_health(symptoms), health_path))
 
 
 @query

@@ -14,7 +14,7 @@ from hazegraph.operators.keyed import all_present
 from hazegraph.operators.readings import mean_of
 from hazegraph.plans.quality.cleaning import judge_measurements
 from hazegraph.schemas import FEED_CITY
-from hazegraph.sinks.files import replace_table
+from hazegraph.sinks.files import write_table
 from hazegraph.sources.tables import read_history
 from hazegraph.workspace import materialize, new_folder
 
@@ -53,7 +53,7 @@ def source_shares(history: DataFrame, profiles_path: str, n_sources: int = N_SOU
         for name, weight, scale in zip(POLLUTANTS, profile, scales)
     ]
     schema = "source int, parameter string, weight double, ugm3_per_unit double"
-    replace_table(history.sparkSession.createDataFrame(rows, schema).coalesce(1), profiles_path)
+    write_table(history.sparkSession.createDataFrame(rows, schema).coalesce(1), profiles_path)
 
     totals = F.array(*[F.sum(F.col("weights")[source]) for source in range(n_sources)])
     markers = F.lit([POLLUTANTS[index] for index in profiles.argmax(axis=1)])
@@ -66,7 +66,7 @@ def source_shares(history: DataFrame, profiles_path: str, n_sources: int = N_SOU
             *FEED_CITY,
             "source",
             markers[F.col("source")].alias("marker"),
-            F.try_divide("total", F.aggregate("totals", F.lit(0.0), lambda a, b: a + b)).alias("share"),
+            F.try_divide("total", sum(F.col("totals")[n] for n in range(n_sources))).alias("share"),
             "n_samples",
         )
     )

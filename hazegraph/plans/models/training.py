@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazegraph.sinks.files import replace_table
+from hazegraph.sinks.files import write_table
 
 # The catalog queries train on the days before this one and are judged on the rest.
 HELD_OUT_FROM = date(2024, 3, 7)
@@ -38,7 +38,7 @@ def train(
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     model = Pipeline(stages=[assembler, estimator]).fit(examples.select(prior.columns).union(prior))
-    model.write().overwrite().save(f"{folder}/model")
+    model.save(f"{folder}/model")
 
 
 def apply_saved(examples: DataFrame, folder: str) -> DataFrame:
@@ -67,4 +67,4 @@ def report_error(
         F.avg(model_loss).alias("model"),
         F.avg(baseline_loss).alias("baseline"),
     )
-    _log.info("%s: %s", folder, replace_table(report, f"{folder}/report").first().asDict())
+    _log.info("%s: %s", folder, write_table(report, f"{folder}/report").first().asDict())

@@ -16,7 +16,7 @@ from hazegraph.operators.keyed import all_present
 from hazegraph.operators.readings import mass_readings, mean_of
 from hazegraph.plans.models import training
 from hazegraph.schemas import STATION
-from hazegraph.sinks.files import replace_table
+from hazegraph.sinks.files import write_table
 from hazegraph.sources.tables import read_history
 from hazegraph.workspace import materialize, new_folder
 
@@ -81,7 +81,7 @@ def train_and_estimate(history: DataFrame, held_out_from: date, folder: str) ->
     training.train(known, FEATURES, LinearRegression(solver="normal", regParam=1e-3), folder)
     correction = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + _PRIOR_HOURS)
     residuals = training.apply_saved(known, folder).groupBy(*STATION)
-    replace_table(residuals.agg(correction.alias("correction")), f"{folder}/corrections")
+    write_table(residuals.agg(correction.alias("correction")), f"{folder}/corrections")
 
     estimates = predict(examples.where(~is_training), folder)
     median = F.lit(known.agg(F.percentile_approx("actual", 0.5)).first()[0]).cast("double")

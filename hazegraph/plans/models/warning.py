@@ -1,4 +1,4 @@
-"""The probability that a city's fine-particle mean will be high tomorrow, by logistic regression."""
+"""The probability that a city's pm25 mean will be high tomorrow, by logistic regression."""
 
 import math
 from datetime import date
@@ -67,7 +67,8 @@ def train_and_warn(history: DataFrame, held_out_from: date, folder: str) -> Data
 
     warnings = predict(examples.where(F.col("day") >= held_out_from), folder)
     base_rate = F.lit(known.agg(F.avg("label")).first()[0]).cast("double")
-    losses = [(p - F.col("exceeded").cast("double")) ** 2 for p in (F.col("probability"), base_rate)]
+    outcome = F.col("exceeded").cast("double")
+    losses = [(guess - outcome) ** 2 for guess in (F.col("probability"), base_rate)]
     training.report_error(warnings, "brier_score", *losses, folder)
     return warnings
 

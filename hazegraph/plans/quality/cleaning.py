@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from hazegraph.catalog import query
 from hazegraph.functions.times import hour_start, utc_day
 from hazegraph.functions.values import canonical_parameter, is_usable, ugm3_factor
-from hazegraph.operators.decoding import unnest_measurements
 from hazegraph.operators.keyed import all_present, last_per_key
-from hazegraph.operators.readings import hourly_means, mass_readings, with_measured_at
+from hazegraph.operators.readings import all_measurements, hourly_means, mass_readings
 from hazegraph.schemas import SENSOR, STATION
-from hazegraph.sinks.files import replace_table
+from hazegraph.sinks.files import write_table
 from hazegraph.sources.tables import read_history
 from hazegraph.workspace import materialize, new_folder
 
@@ -18,13 +17,13 @@ MAX_FILLED_HOURS = 6
 
 
 def judge_measurements(history: DataFrame) -> DataFrame:
-    """The last copy per station, pollutant and instant with `value_ugm3`, or a `reason` to reject it.
+    """The last copy per station, pollutant and instant, with `value_ugm3` or a `reason` against it.
 
     A measurement that lacks part of that identity cannot be a copy of another, and is rejected
     under its own `snapshot_id` and `position`.
     """
     identity, arrival = (*SENSOR, "measured_at"), ("snapshot_id", "position")
-    copies = with_measured_at(unnest_measurements(history)).select(
+    copies = all_measurements(history).select(
         *STATION,
         canonical_parameter(F.col("parameter")).alias("parameter"),
         "measured_at",
@@ -50,10 +49,10 @@ def normalise_readings(history: DataFrame, folder: str) -> DataFrame:
     """Replace `folder/readings`, split by UTC day, and `folder/rejects`; return the readings."""
     judged = materialize(judge_measurements(history))
     usable = F.col("reason").isNull()
-    replace_table(judged.where(~usable).drop("value_ugm3"), f"{folder}/rejects")
+    write_table(judged.where(~usable).drop("value_ugm3"), f"{folder}/rejects", replace=True)
     clean = judged.where(usable).select(*SENSOR, "measured_at", "city", "source_unit", "value_ugm3")
     by_day = clean.withColumn("day", utc_day("measured_at"))
-    return replace_table(by_day, f"{folder}/readings", partition_by=["day"]).drop("day")
+    return write_table(by_day, f"{folder}/readings", ["day"], replace=True).drop("day")
 
 
 @query

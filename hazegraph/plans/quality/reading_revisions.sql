@@ -4,7 +4,8 @@ WITH copies AS (
         PARTITION BY country, location, parameter, unit, measured_at, snapshot_id
         ORDER BY position DESC) = 1
 ), marked AS (
-    SELECT *, row_number() OVER polls > 1 AND value IS DISTINCT FROM lag(value) OVER polls AS changed
+    SELECT *,
+           row_number() OVER polls > 1 AND value IS DISTINCT FROM lag(value) OVER polls AS changed
     FROM copies
     WINDOW polls AS (PARTITION BY country, location, parameter, unit, measured_at
                      ORDER BY snapshot_id)

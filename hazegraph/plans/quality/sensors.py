@@ -10,24 +10,32 @@ from hazegraph.operators.ordered import arrival_block, runs
 from hazegraph.operators.readings import readings, timed_measurements
 from hazegraph.schemas import READING, SERIES
 from hazegraph.sources.tables import read_history
+from hazegraph.workspace import materialize
 
 MIN_STUCK_READINGS = 12
 
+# Eight bytes each. More than this are joined by a shuffle.
+_MAX_BROADCAST_HASHES = 2_000_000
+
 
 def revised_measurements(history: DataFrame) -> DataFrame:
     """The measurements whose value changes from one snapshot to a later one.
 
-    Few do, so a plain aggregation picks them out before any copies are put in order.
+    Few do, so a first pass picks out suspects by a hash of their identity, and only their copies
+    are put in order. A collision of hashes merely adds a suspect.
     """
     value = F.col("value")
-    elements = timed_measurements(history, SERIES).select(
-        *READING, "snapshot_id", "position", "received_at", "value"
-    )
+    elements = timed_measurements(history, SERIES).withColumn("hash", F.xxhash64(*READING))
     varies = (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
-    suspects = elements.groupBy(*READING).agg(varies.alias("varies")).where("varies")
-    copies = last_per_key(
-        elements.join(suspects, list(READING), "left_semi"), [*READING, "snapshot_id"], ["position"]
-    )
+    hashes = elements.groupBy("hash").agg(varies.alias("varies"))
+    suspects = materialize(hashes.where("varies").select("hash"))
+    if suspects.count() <= _MAX_BROADCAST_HASHES:
+        suspects = F.broadcast(suspects)
+
+    suspected = elements.join(suspects, "hash", "left_semi")
+    copy = [*READING, "snapshot_id"]
+    listed = suspected.select(*copy, "position", "received_at", value)
+    copies = last_per_key(listed, copy, ["position"])
     arrival = F.struct("snapshot_id", "received_at")
     return (
         runs(copies, READING, arrival_block("snapshot_id"), arrival, value)
@@ -53,7 +61,8 @@ def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_runs(history: DataFrame, min_readings: int = MIN_STUCK_READINGS) -> DataFrame:
     """The long runs of consecutive readings of a sensor that all have exactly one value."""
     time = F.col("measured_at")
-    return runs(readings(history), SERIES, utc_day(time), time, F.col("value"), min_readings).select(
+    found = runs(readings(history), SERIES, utc_day(time), time, F.col("value"), min_readings)
+    return found.select(
         *SERIES,
         F.col("first").alias("first_at"),
         F.col("last").alias("last_at"),

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from hazegraph.catalog import query
 from hazegraph.functions.times import epoch_hour
 from hazegraph.functions.values import is_usable
-from hazegraph.operators.decoding import unnest_measurements
 from hazegraph.operators.keyed import all_present, last_per_key
 from hazegraph.operators.ordered import arrival_block, running, runs
-from hazegraph.operators.readings import city_readings, hourly_means, with_measured_at
+from hazegraph.operators.readings import all_measurements, city_readings, hourly_means
 from hazegraph.schemas import FEED_CITY, READING, SENSOR, SPOT, STATION
-from hazegraph.sinks.files import replace_table
+from hazegraph.sinks.files import write_table
 from hazegraph.sources.tables import read_history
 from hazegraph.workspace import materialize, new_folder
 
@@ -27,7 +26,8 @@ def station_versions(history: DataFrame) -> DataFrame:
     spans = materialize(runs(snapshots, STATION, arrival_block("snapshot_id"), arrival, state))
 
     first_id = F.col("first.snapshot_id")
-    numbered = running(spans, STATION, arrival_block(first_id), [first_id], before=(F.sum, F.lit(1)))
+    count = (F.sum, F.lit(1))
+    numbered = running(spans, STATION, arrival_block(first_id), [first_id], before=count)
     versions = numbered.select(
         *STATION,
         (F.coalesce("before", F.lit(0)) + 1).cast("int").alias("version"),
@@ -47,7 +47,7 @@ def station_versions(history: DataFrame) -> DataFrame:
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the versions of each station's city and position, and read them back."""
     versions = station_versions(read_history(spark, data_dir))
-    return replace_table(versions, new_folder(spark, "station-history"))
+    return write_table(versions, new_folder(spark, "station-history"))
 
 
 def sensor_completeness(history: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def sensor_completeness(history: DataFrame) -> DataFrame:
 
     # Measurements that give no reading stay, with a null hour, so that their sensor gets a row.
     arrival = ("snapshot_id", "position")
-    copies = with_measured_at(unnest_measurements(history)).where(all_present(*SENSOR))
+    copies = all_measurements(history).where(all_present(*SENSOR))
     hour = epoch_hour("measured_at")
     counts = all_present("unit") & is_usable(F.col("value")) & hour.between(first, last)
     hours = (

@@ -9,7 +9,7 @@ from hazegraph.operators.keyed import all_present
 from hazegraph.operators.quantiles import quantiles
 from hazegraph.operators.readings import city_readings, mean_of, readings
 from hazegraph.schemas import FEED_CITY
-from hazegraph.sinks.files import replace_table
+from hazegraph.sinks.files import write_table
 from hazegraph.sources.tables import read_history
 from hazegraph.workspace import materialize, new_folder
 
@@ -32,20 +32,23 @@ def daily_statistics(history: DataFrame) -> DataFrame:
         F.avg("value").alias("mean_value"),
         F.max("value").alias("max_value"),
     )
-    frequencies = values.groupBy(*keys, "value").count()
-    ranks = quantiles(frequencies, keys, "value", "count", median_value=0.5, p95_value=0.95)
-    return summary.join(ranks, keys)
+    fractions = {"median_value": 0.5, "p95_value": 0.95}
+    return summary.join(quantiles(values, keys, "value", fractions), keys)
+
+
+def write_daily_statistics(history: DataFrame, path: str) -> DataFrame:
+    """Write `daily_statistics` in place of the table of an earlier run, and read them back."""
+    return write_table(daily_statistics(history), path, replace=True)
 
 
 @query
 def city_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of daily statistics per city and pollutant, and read it back."""
-    statistics = daily_statistics(read_history(spark, data_dir))
-    return replace_table(statistics, new_folder(spark, "city-daily"))
+    return write_daily_statistics(read_history(spark, data_dir), new_folder(spark, "city-daily"))
 
 
 def hourly_wide(history: DataFrame) -> DataFrame:
-    """Per city and hour: one column for the mean of each pollutant, and the stations behind them."""
+    """Per city and hour: a column for the mean of each pollutant, and the number of stations."""
     return (
         city_readings(history, POLLUTANTS)
         .groupBy(*FEED_CITY, hour_start(epoch_hour("measured_at")).alias("hour_start"))
@@ -59,4 +62,4 @@ def hourly_wide(history: DataFrame) -> DataFrame:
 @query
 def city_hourly_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the hourly table per city with one column per pollutant, and read it back."""
-    return replace_table(hourly_wide(read_history(spark, data_dir)), new_folder(spark, "city-wide"))
+    return write_table(hourly_wide(read_history(spark, data_dir)), new_folder(spark, "city-wide"))

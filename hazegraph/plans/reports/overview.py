@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazegraph.catalog import query
 from hazegraph.functions.times import MICROS_PER_SECOND, micros_between
 from hazegraph.functions.values import comparable, floor_divide, is_usable
-from hazegraph.operators.keyed import all_present, last_per_key
+from hazegraph.operators.keyed import last_per_key
 from hazegraph.operators.ordered import with_rank
 from hazegraph.operators.places import cities_by_name
 from hazegraph.operators.readings import city_readings, daily_means, timed_measurements
@@ -91,17 +91,17 @@ def hierarchy_rollup(history: DataFrame, cities: DataFrame) -> DataFrame:
     regions = cities_by_name(cities, "admin_name").withColumnRenamed("admin_name", "region")
     places = LEVELS["city"]
     level = F.lit(list(LEVELS))[sum(F.grouping(place) for place in places)]
+    statistics = {
+        "n_readings": F.sum("n"),
+        "n_stations": F.count_distinct("station"),
+        "mean_value": F.sum("total") / F.sum("n"),
+        "max_value": F.max("peak"),
+    }
     return (
         per_station.join(regions, list(FEED_CITY))
         .groupingSets([("parameter", *kept) for kept in LEVELS.values()], "parameter", *places)
-        .agg(
-            level.alias("level"),
-            F.sum("n").alias("n_readings"),
-            F.count_distinct("station").alias("n_stations"),
-            (F.sum("total") / F.sum("n")).alias("mean_value"),
-            F.max("peak").alias("max_value"),
-        )
-        .select("level", "parameter", *places, "n_readings", "n_stations", "mean_value", "max_value")
+        .agg(level.alias("level"), *[value.alias(name) for name, value in statistics.items()])
+        .select("level", "parameter", *places, *statistics)
     )
 
 

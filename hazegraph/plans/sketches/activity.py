@@ -9,7 +9,7 @@ from hazegraph.functions.values import is_usable
 from hazegraph.operators.decoding import unnest_measurements
 from hazegraph.operators.keyed import all_present
 from hazegraph.schemas import STATION
-from hazegraph.sinks.files import replace_table
+from hazegraph.sinks.files import write_table
 from hazegraph.sources.tables import read_history
 from hazegraph.workspace import new_folder
 
@@ -48,7 +48,7 @@ def activity_totals(sketches: DataFrame) -> DataFrame:
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct stations and measurements by country and day, and all their totals."""
     sketches = activity_sketches(read_history(spark, data_dir))
-    return activity_totals(replace_table(sketches, new_folder(spark, "activity-sketches")))
+    return activity_totals(write_table(sketches, new_folder(spark, "activity-sketches")))
 
 
 def value_percentiles(history: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Record formats of the feed and the gazetteer, and the layout of the landed tables."""
 
-MEASUREMENT = "struct<lastUpdated: string, parameter: string, unit: string, value: double>"
+MEASUREMENT = "lastUpdated string, parameter string, unit string, value double"
 
 # What one poll says about one station. `location` is the station's name and `country` a
 # two-letter code.
-SNAPSHOT = f"""
-    city string, coordinates struct<latitude: double, longitude: double>, country string,
-    location string, measurements array<{MEASUREMENT}>
+SNAPSHOT_STATION = """
+    city string, coordinates struct<latitude double, longitude double>, country string,
+    location string
 """
+SNAPSHOT = f"{SNAPSHOT_STATION}, measurements array<struct<{MEASUREMENT}>>"
 
 # A gazetteer entry. `country` is a full name; a snapshot's country corresponds to `iso2`. The last
 # two members are other spellings of `asciiName` and `adminName`.

@@ -1,10 +1,11 @@
-"""Append-only folders, and tables and CSV files that a rerun replaces."""
+"""Append-only folders, Parquet tables and CSV files."""
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from hazegraph.filesystem import Location
@@ -40,20 +41,21 @@ def append_once(
     batch: BatchId,
     file_format: str = "parquet",
     before_release: Callable[[DataFrame], None] | None = None,
-) -> None:
-    """Add a batch to a folder as a whole; nothing happens if it is there already.
+) -> bool:
+    """Add a batch to a folder as a whole, and return True; False if it is there already.
 
     `before_release` is given the written rows while readers cannot see them yet.
     """
     spark = rows.sparkSession
     target = Location(spark, folder) / f"batch={batch.number:09d}-{batch.writer}"
     if target.exists():
-        return
+        return False
     draft = target.draft()
     rows.write.format(file_format).options(**KEEP_NULLS).save(draft.uri)
     if before_release:
         before_release(spark.read.load(draft.uri, file_format, rows.schema))
     draft.move_to(target)
+    return True
 
 
 def read_appended(
@@ -70,17 +72,29 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).limit(0).to(StructType()).to(StructType.fromDDL(schema))
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table in place of any earlier one, and return it as read back."""
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False
+) -> DataFrame:
+    """Write a new Parquet table, or `replace` an earlier one, and return it as read back."""
     if partition_by:
         # Unlike a repartition, a rebalance also splits a partition value that is too large.
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    writer = _replacing(rows, path, "parquet") if replace else rows.write
+    writer.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def replace_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write CSV files with headers in place of any earlier ones, and return them as read back."""
-    rows.write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
+    _replacing(rows, path, "csv").options(**CSV_OPTIONS).csv(path)
     reader = rows.sparkSession.read.options(**CSV_OPTIONS, **_KEEP_EMPTY_STRINGS)
     return reader.csv(path, rows.schema, multiLine=True, lineSep="\n")
+
+
+def _replacing(rows: DataFrame, path: str, extension: str) -> DataFrameWriter:
+    """A writer in overwrite mode, provided that `path` holds nothing but earlier output."""
+    target = Location(rows.sparkSession, path)
+    written_by_spark = re.compile(rf"part-.*\.{extension}|\w+=.*|_SUCCESS|_temporary")
+    if target.exists() and not all(map(written_by_spark.fullmatch, target.entry_names())):
+        raise FileExistsError(f"{path} holds more than an earlier output, so it is not replaced")
+    return rows.write.mode("overwrite")

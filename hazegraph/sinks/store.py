@@ -47,20 +47,22 @@ class Store:
         self._spark = spark
         self._folder = Location(spark, folder)
         self._ledger = Ledger(self._folder / "_ledger", {"parts": {}, "batches": {}})
-        self._parts = dict(self._ledger.content["parts"])
+        self._forget_uncommitted()
 
-    def apply_once(self, batch: BatchId, change: Callable[[], None]) -> None:
-        """Run `change` and commit all that it writes, unless this batch has been applied."""
+    def apply_once(self, batch: BatchId, change: Callable[[], object]) -> bool:
+        """Run `change`, commit all that it writes and return True; False if the batch is done."""
         self._ledger.refresh()
+        self._forget_uncommitted()
         done = self._ledger.content["batches"]
+        if done.get(batch.writer, -1) >= batch.number:
+            return False
         try:
-            self._parts = dict(self._ledger.content["parts"])
-            if done.get(batch.writer, -1) < batch.number:
-                change()
-                batches = {**done, batch.writer: batch.number}
-                self._ledger.commit({"parts": self._parts, "batches": batches})
+            change()
+            batches = {**done, batch.writer: batch.number}
+            self._ledger.commit({"parts": self._parts, "batches": batches})
         finally:
-            self._parts = dict(self._ledger.content["parts"])
+            self._forget_uncommitted()
+        return True
 
     def read(self, table: Table, scope: Scope | None = None) -> DataFrame:
         """The current rows, including what the running change has written so far."""
@@ -94,6 +96,9 @@ class Store:
         parts = self._ledger.content["parts"]
         return [self._uri(name, part) for name in parts for part in parts[name]]
 
+    def _forget_uncommitted(self) -> None:
+        self._parts = dict(self._ledger.content["parts"])
+
     def _add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append a part, and merge the newest parts whenever enough of one tier have piled up."""
         parts = self._parts.get(table.name, [])

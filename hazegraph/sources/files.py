@@ -7,21 +7,24 @@ from hazegraph.operators.ordered import with_row_number
 from hazegraph.sinks.files import CSV_OPTIONS
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`file_name`, `line_text` and `line_order`, which sorts lines by file name and position."""
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """`file_name`, `line_text` and `line_order`, which sorts lines by file name and position.
+
+    Without a `line_end`, any of LF, CRLF and CR ends a line.
+    """
     order = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep=line_end).select(
         "_metadata.file_name", F.col("value").alias("line_text"), order.alias("line_order")
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """`line_no` from 1 and `line_text` of a text file, or of a folder of its consecutive parts."""
-    lines = read_lines(spark, path).drop("file_name")
+    lines = read_lines(spark, path, line_end).drop("file_name")
     return with_row_number(lines, ["line_order"], "line_no").select("line_no", "line_text")
 
 

@@ -5,9 +5,16 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from hazegraph.filesystem import Location
-from hazegraph.operators.decoding import decode_cities, decode_snapshots, flatten_coordinates
+from hazegraph.operators.decoding import (
+    decode_cities,
+    decode_snapshots,
+    decode_stations,
+    flatten_coordinates,
+)
 from hazegraph.schemas import TABLES
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -18,16 +25,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table as a stream of its files."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, in_order: bool = False
+) -> DataFrame:
+    """A landed table as a stream, in batches that are sized to the cluster.
+
+    Its files hold their rows in any order. A job that needs them `in_order` of arrival therefore
+    gets all that has landed as one batch, within which it does the ordering itself.
+    """
+    budget = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    limit = {} if in_order else {"maxBytesPerTrigger": budget}
+    return stream_parquet(spark, table_path(data_dir, name), TABLES[name], **limit)
+
+
+def stream_topics(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The landed snapshot topic and city topic as streams."""
+    return [stream_table(spark, data_dir, name) for name in ("snapshot_messages", "city_messages")]
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, **options
 ) -> DataFrame:
     """Stream a Parquet file, or the files under a folder, in the order in which they landed."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not Location(spark, path).is_file():
@@ -59,6 +79,11 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_snapshots(spread(read_table(spark, data_dir, "snapshot_messages")))
 
 
+def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`read_snapshots` without the measurements."""
+    return decode_stations(spread(read_table(spark, data_dir, "snapshot_messages")))
+
+
 def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city topic decoded, with `msg_offset` and `sent_at`."""
     return decode_cities(spread(read_table(spark, data_dir, "city_messages")))

@@ -52,7 +52,7 @@ def start_alerts(
         .select(*STATION, "measured_at", "msg_offset", "position", "value")
     )
     update = partial(_update_alerts, open_above=open_above, close_below=close_below)
-    return start_updates(considered, output, update, interval)
+    return start_updates(considered, output, update, interval, cached=True)
 
 
 def _update_alerts(store: Store, copies: DataFrame, open_above: float, close_below: float) -> None:
@@ -108,5 +108,6 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
 def stream_pollution_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pm25 alert of every station, with its length and peak; open ones have no end."""
     output = new_folder(spark, "alerts")
-    start_alerts(stream_table(spark, data_dir, "snapshot_messages"), output).awaitTermination()
+    messages = stream_table(spark, data_dir, "snapshot_messages", in_order=True)
+    start_alerts(messages, output).awaitTermination()
     return read_alerts(spark, output)

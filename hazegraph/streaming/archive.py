@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazegraph.catalog import query
 from hazegraph.functions.json_text import KEEP_NULLS
-from hazegraph.operators.decoding import decode_snapshots
+from hazegraph.operators.decoding import decode_stations
 from hazegraph.schemas import RECORD_FIELDS, STATION_RECORD
 from hazegraph.sources.tables import stream_table
 from hazegraph.streaming.runtime import writer
@@ -18,7 +18,7 @@ def start_archive(
     messages: DataFrame, output: str, interval: str | None = ARCHIVE_INTERVAL
 ) -> StreamingQuery:
     """Append a record per message to `output/archive`; a malformed one gives three nulls."""
-    records = decode_snapshots(messages).select(*RECORD_FIELDS)
+    records = decode_stations(messages).select(*RECORD_FIELDS)
     return writer(records, output, interval).start(f"{output}/archive", "json", **KEEP_NULLS)
 
 

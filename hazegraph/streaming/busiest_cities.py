@@ -56,7 +56,8 @@ def start_busiest_cities(
         )
         store.upsert(_SUMMARY, merged)
 
-    return start_updates(snapshots.select("city").where(all_present("city")), output, merge, interval)
+    named = snapshots.select("city").where(all_present("city"))
+    return start_updates(named, output, merge, interval)
 
 
 def read_busiest_cities(

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazegraph.catalog import query
-from hazegraph.operators.decoding import decode_cities, decode_snapshots
+from hazegraph.operators.decoding import decode_cities, decode_stations
 from hazegraph.operators.keyed import all_present, last_per_key
 from hazegraph.operators.ordered import as_of
 from hazegraph.schemas import FEED_CITY
 from hazegraph.sinks.store import Scope, Store, Table
-from hazegraph.sources.tables import stream_table
+from hazegraph.sources.tables import stream_topics
 from hazegraph.streaming.runtime import bundle, start_updates, touched_by, unbundle
 from hazegraph.workspace import new_folder
 
@@ -37,7 +37,7 @@ def start_city_as_of(
     snapshot_messages: DataFrame, city_messages: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Store each snapshot with the best match known, and correct it if a better one comes late."""
-    snapshots = decode_snapshots(snapshot_messages).select("msg_offset", "sent_at", *FEED_CITY)
+    snapshots = decode_stations(snapshot_messages).select("msg_offset", "sent_at", *FEED_CITY)
     versions = decode_cities(city_messages).select(
         F.col("iso2").alias("country"),
         "city",
@@ -47,10 +47,11 @@ def start_city_as_of(
         "population",
     )
     both = bundle(snapshots=snapshots, versions=versions.where(all_present(*FEED_CITY)))
-    return start_updates(both, output, lambda store, rows: _enrich(store, **unbundle(rows)), interval)
+    return start_updates(both, output, _enrich, interval, cached=True)
 
 
-def _enrich(store: Store, snapshots: DataFrame, versions: DataFrame) -> None:
+def _enrich(store: Store, batch: DataFrame) -> None:
+    snapshots, versions = unbundle(batch).values()
     arrived = store.upsert(_VERSIONS, _last_version(versions, _VERSIONS.keys))
     outdated = store.read(_ENRICHED, _sent_since(arrived)).select(*snapshots.columns)
     pending = snapshots.union(outdated)
@@ -64,7 +65,7 @@ def _sent_since(versions: DataFrame) -> Scope:
     def scope(stored: DataFrame) -> DataFrame:
         since = versions.groupBy(*FEED_CITY).agg(F.min("sent_at").alias("since"))
         earliest = since.agg(F.unix_micros(F.min("since"))).first()[0]
-        recent = stored.where(F.col("sent_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+        recent = stored.where(F.col("sent_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))
         matched = recent.join(since, list(FEED_CITY))
         return matched.where(F.col("sent_at") >= F.col("since")).drop("since")
 
@@ -79,6 +80,5 @@ def read_city_as_of(spark: SparkSession, output: str) -> DataFrame:
 def stream_city_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot message with the gazetteer record that its city had at the time."""
     output = new_folder(spark, "city-as-of")
-    topics = [stream_table(spark, data_dir, name) for name in ("snapshot_messages", "city_messages")]
-    start_city_as_of(*topics, output).awaitTermination()
+    start_city_as_of(*stream_topics(spark, data_dir), output).awaitTermination()
     return read_city_as_of(spark, output)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazegraph.catalog import query
 from hazegraph.functions.responses import address_of, literal_place_name
-from hazegraph.operators.decoding import decode_snapshots
+from hazegraph.operators.decoding import decode_stations
 from hazegraph.operators.keyed import all_present, last_per_key, look_up, with_computed
 from hazegraph.schemas import SPOT, STATION
 from hazegraph.sinks.files import BatchId, append_once, no_rows, read_appended
@@ -39,8 +39,8 @@ def start_geocoding(
         append_once(look_up(snapshots, names, SPOT).drop(*SPOT), f"{output}/rows", batch)
 
     feed_city = F.col("city").alias("feed_city")
-    stream = decode_snapshots(messages).select("msg_offset", *STATION, feed_city, *SPOT)
-    return start_batches(stream, output, enrich, interval)
+    stream = decode_stations(messages).select("msg_offset", *STATION, feed_city, *SPOT)
+    return start_batches(stream, output, enrich, interval, cached=True)
 
 
 def _ask(geocoder: Geocoder, positions: DataFrame) -> DataFrame:

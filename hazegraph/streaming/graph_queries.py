@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazegraph.catalog import query
 from hazegraph.operators import graph
-from hazegraph.operators.decoding import decode_cities, decode_snapshots
+from hazegraph.operators.decoding import decode_cities, decode_snapshots, decode_stations
 from hazegraph.operators.graph import BY_CITY, BY_STATION, NodeKeys
 from hazegraph.sinks.store import Store
-from hazegraph.sources.tables import read_history, stream_table
+from hazegraph.sources.tables import read_history, stream_table, stream_topics
 from hazegraph.streaming.graph import StoredGraph, graph_tables
 from hazegraph.streaming.runtime import start_updates
 from hazegraph.workspace import new_folder
@@ -47,26 +47,28 @@ def measurement_edges_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def graph_backfill_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the history in bulk, merge the topic on top, and say where each measurement came from."""
+    """Load the history in bulk, merge the topic on top, and give each measurement's origin."""
     stored = StoredGraph(spark, new_folder(spark, "graph"))
     stored.backfill(read_history(spark, data_dir))
     stored.start(stream_table(spark, data_dir, "snapshot_messages")).awaitTermination()
     origin = graph.measurement_origin().alias("origin")
-    return stored.read(graph.MEASUREMENT_LABEL).select(*BY_CITY.measurement, "value", "unit", origin)
+    measurements = stored.read(graph.MEASUREMENT_LABEL)
+    return measurements.select(*BY_CITY.measurement, "value", "unit", origin)
 
 
 @query
 def station_city_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one node per city named in the snapshot stream, as its last message describes it."""
-    snapshots = _snapshot_stream(spark, data_dir, *graph.STATION_FIELDS)
-    nodes = _upsert_nodes(snapshots, graph.STATION_LABEL, graph.station_nodes)
+    stations = graph.from_topic(decode_stations(stream_table(spark, data_dir, "snapshot_messages")))
+    nodes = _upsert_nodes(stations, graph.STATION_LABEL, graph.station_nodes)
     return nodes.select(*graph.STATION_FIELDS)
 
 
 @query
 def measurement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one node per parameter, city and update time, taking corrections and late arrivals."""
-    snapshots = _snapshot_stream(spark, data_dir, "city", "measurements")
+    messages = stream_table(spark, data_dir, "snapshot_messages")
+    snapshots = graph.from_topic(decode_snapshots(messages))
     nodes = _upsert_nodes(snapshots, graph.MEASUREMENT_LABEL, graph.measurement_nodes)
     return nodes.select(*BY_CITY.measurement, "value", "unit")
 
@@ -80,16 +82,10 @@ def city_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest_both(spark: SparkSession, data_dir: str, keys: NodeKeys) -> StoredGraph:
     stored = StoredGraph(spark, new_folder(spark, "graph"), keys)
-    topics = [stream_table(spark, data_dir, name) for name in ("snapshot_messages", "city_messages")]
-    stored.start(*topics).awaitTermination()
+    stored.start(*stream_topics(spark, data_dir)).awaitTermination()
     return stored
 
 
-def _snapshot_stream(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    snapshots = decode_snapshots(stream_table(spark, data_dir, "snapshot_messages"))
-    return graph.from_topic(snapshots).select(*columns, "source", "arrival")
-
-
 def _upsert_nodes(
     stream: DataFrame, label: str, nodes: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

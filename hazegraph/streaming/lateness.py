@@ -54,7 +54,7 @@ def start_lateness(messages: DataFrame, output: str, interval: str | None = None
     stream = timed_measurements(decode_snapshots(messages)).select(
         "msg_offset", "position", *SENSOR, "measured_at", "unit", "value"
     )
-    return start_batches(stream, output, handle, interval)
+    return start_batches(stream, output, handle, interval, cached=True)
 
 
 def _route(store: Store, copies: DataFrame, output: str, batch: BatchId) -> None:
@@ -92,5 +92,6 @@ def read_timely(spark: SparkSession, output: str) -> DataFrame:
 def stream_late_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements that arrived over two hours behind their sensor's newest one."""
     output = new_folder(spark, "lateness")
-    start_lateness(stream_table(spark, data_dir, "snapshot_messages"), output).awaitTermination()
+    messages = stream_table(spark, data_dir, "snapshot_messages", in_order=True)
+    start_lateness(messages, output).awaitTermination()
     return read_late(spark, output).drop("unit", "value")

@@ -45,7 +45,7 @@ def first_arrivals(
 def start_new_readings(
     messages: DataFrame, output: str, interval: str | None = None, forget_after: str | None = None
 ) -> StreamingQuery:
-    """Append the first arrival of each measurement to `output/rows`; batches come in offset order."""
+    """Append each measurement's first arrival to `output/rows`; batches come in offset order."""
     arrival = ("msg_offset", "position")
     copies = timed_measurements(decode_snapshots(messages), SERIES)
     firsts = first_arrivals(
@@ -68,5 +68,6 @@ def read_new_readings(spark: SparkSession, output: str) -> DataFrame:
 def stream_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement of the snapshot stream once, as it first arrived."""
     output = new_folder(spark, "new-readings")
-    start_new_readings(stream_table(spark, data_dir, "snapshot_messages"), output).awaitTermination()
+    messages = stream_table(spark, data_dir, "snapshot_messages", in_order=True)
+    start_new_readings(messages, output).awaitTermination()
     return read_new_readings(spark, output)

@@ -57,7 +57,7 @@ def start_quarantine(
         append_once(judged.where(faulty), f"{output}/quarantine", batch)
         append_once(judged.where(~faulty).drop("reason"), f"{output}/accepted", batch)
 
-    return start_batches(with_fault(messages), output, route, interval)
+    return start_batches(with_fault(messages), output, route, interval, cached=True)
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:

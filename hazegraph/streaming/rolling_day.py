@@ -50,7 +50,8 @@ def start_rolling_day(
     to step back by a day, `forget_after="2 days"` bounds the state without changing the result.
     """
     keys, arrival = (*STATION, "measured_at"), ("snapshot_id", "position")
-    timely = micros_between("measured_at", "received_at").between(0, MAX_AGE_HOURS * MICROS_PER_HOUR)
+    age = micros_between("measured_at", "received_at")
+    timely = age.between(0, MAX_AGE_HOURS * MICROS_PER_HOUR)
     accepted = (
         mass_measurements(history, ["pm25"])
         .where(all_present("city") & is_usable(F.col("value")) & timely)
@@ -81,5 +82,6 @@ def read_rolling_day(spark: SparkSession, output: str) -> DataFrame:
 def stream_rolling_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's pm25 mean and maximum over 24-hour windows that start every six hours."""
     output = new_folder(spark, "rolling-day")
-    start_rolling_day(stream_table(spark, data_dir, "station_snapshots"), output).awaitTermination()
+    history = stream_table(spark, data_dir, "station_snapshots", in_order=True)
+    start_rolling_day(history, output).awaitTermination()
     return read_rolling_day(spark, output)

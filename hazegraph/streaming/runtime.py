@@ -1,7 +1,7 @@
 """What all streaming jobs have in common: triggers, progress and exactly-once batches."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazegraph.sinks.files import BatchId
 from hazegraph.sinks.store import Scope, Store
+from hazegraph.workspace import persisted
 
 # State on disk instead of the heap, checkpointed as a log of changes.
 _STATE_DEFAULTS = {
@@ -31,25 +32,25 @@ def writer(stream: DataFrame, output: str, interval: str | None) -> DataStreamWr
 def start_batches(
     stream: DataFrame,
     output: str,
-    handle: Callable[[DataFrame, BatchId], None],
+    handle: Callable[[DataFrame, BatchId], bool | None],
     interval: str | None = None,
+    cached: bool = False,
     stateful: bool = False,
 ) -> StreamingQuery:
-    """Call `handle` for each micro-batch, which is read and parsed once however often it is used.
+    """Call `handle` for each micro-batch.
 
-    `stateful` is for streams that aggregate: their batches hold the groups that changed.
+    `cached` is for handlers that use a batch more than once; it is then read and parsed only once.
+    `stateful` is for streams that aggregate. Their batches hold the groups that changed, and
+    their handlers return whether they wrote the batch or skipped it as done.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows.persist()
-        try:
-            if stateful:
-                # The state advances only if the batch is computed, even when `handle` skips it.
-                rows.count()
-            handle(rows, BatchId(query_id, number))
-        finally:
-            rows.unpersist()
+        with persisted(rows) if cached else nullcontext():
+            written = handle(rows, BatchId(query_id, number))
+        if stateful and not written:
+            # Spark's state advances only if the batch is computed.
+            rows.count()
 
     sink = writer(stream, output, interval).foreachBatch(on_batch)
     if not stateful:
@@ -63,15 +64,16 @@ def start_updates(
     output: str,
     update: Callable[[Store, DataFrame], None],
     interval: str | None = None,
+    cached: bool = False,
     stateful: bool = False,
 ) -> StreamingQuery:
     """Apply `update` to the store under `output` exactly once for each micro-batch."""
     store = Store(stream.sparkSession, output)
 
-    def handle(rows: DataFrame, batch: BatchId) -> None:
-        store.apply_once(batch, lambda: update(store, rows))
+    def handle(rows: DataFrame, batch: BatchId) -> bool:
+        return store.apply_once(batch, lambda: update(store, rows))
 
-    return start_batches(stream, output, handle, interval, stateful)
+    return start_batches(stream, output, handle, interval, cached, stateful)
 
 
 def bundle(**streams: DataFrame) -> DataFrame:

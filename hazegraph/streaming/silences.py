@@ -112,5 +112,6 @@ def read_silences(spark: SparkSession, output: str) -> DataFrame:
 def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period of over six hours in which a station delivered nothing new."""
     output = new_folder(spark, "silences")
-    start_silences(stream_table(spark, data_dir, "station_snapshots"), output).awaitTermination()
+    history = stream_table(spark, data_dir, "station_snapshots", in_order=True)
+    start_silences(history, output).awaitTermination()
     return read_silences(spark, output)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hazegraph.catalog import query
-from hazegraph.operators.decoding import decode_snapshots
+from hazegraph.operators.decoding import decode_stations
 from hazegraph.schemas import RECORD_FIELDS, STATION_RECORD
 from hazegraph.sinks.files import BatchId, append_once, read_appended
 from hazegraph.sources.tables import table_path
@@ -34,8 +34,8 @@ def start_tail(
         if console_rows:
             rows.orderBy("msg_offset").show(console_rows, truncate=False)
 
-    stations = decode_snapshots(topic.subscribe(start, output)).select("msg_offset", *RECORD_FIELDS)
-    return start_batches(stations, output, deliver, interval)
+    stations = decode_stations(topic.subscribe(start, output)).select("msg_offset", *RECORD_FIELDS)
+    return start_batches(stations, output, deliver, interval, cached=console_rows > 0)
 
 
 def read_tail(spark: SparkSession, output: str) -> DataFrame:

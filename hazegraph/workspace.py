@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazegraph.concurrency import side_by_side
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,3 +35,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` for independent DataFrames, all at the same time."""
+    return side_by_side(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache `rows` for the length of a block. They keep their lineage, so a loss is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

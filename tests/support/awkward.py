@@ -111,7 +111,8 @@ class _Maker(random.Random):
         polls = self.polls(FIRST_HOUR, LAST_HOUR)
         for number in range(300):
             visitor = {**self.station(9), "location": f"Mobile {number}"}
-            polls.insert(self.randrange(len(polls)), (50, self.snapshot(visitor, 24 * (number % 4))))
+            visit = self.snapshot(visitor, 24 * (number % 4))
+            polls.insert(self.randrange(len(polls)), (50, visit))
         rows = []
         for number, (hour, snapshot) in enumerate(polls):
             for element in filter(None, snapshot["measurements"] or []):
@@ -172,7 +173,7 @@ class _Maker(random.Random):
         lines = ["header"]
         for city in cities:
             city = {**city, "id": self.rarely(city["id"], ["new 1", "new 2"], 0.1)}
-            texts = ["" if value is None else " ".join(str(value).split()) for value in city.values()]
+            texts = ["" if v is None else " ".join(str(v).split()) for v in city.values()]
             fields = [self.rarely(f'"{text}"', odd_fields, 0.04) for text in texts]
             lines.append(";".join(self.rarely(fields, [[], fields[:10], fields + [""]], 0.1)))
         return [(5 + 2 * number, line) for number, line in enumerate(lines)]

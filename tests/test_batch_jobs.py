@@ -68,7 +68,8 @@ def test_refresh_is_applied_and_then_changes_nothing(spark, frame, cities, folde
     lines = frame(list(enumerate(texts)), TABLES["gazetteer_lines"])
 
     first = refresh_cities(store, lines, f"{folder}/rejects").select("id", "action")
-    assert_rows(first, [("kept", "keep"), ("grown", "update"), ("gone", "delete"), ("new", "insert")])
+    actions = {"kept": "keep", "grown": "update", "gone": "delete", "new": "insert"}
+    assert_rows(first, actions.items())
     assert_rows(refresh_cities(store, lines, f"{folder}/rejects").select("action"), [("keep",)] * 3)
     stored = Store(spark, folder).read(CITIES).select("id", "population")
     assert_rows(stored, [("kept", 1000.0), ("grown", 2000.0), ("new", None)])

@@ -67,7 +67,8 @@ def test_all_stages_at_once_and_again(spark, folder, run, sources):
         run("run-all --responses @responses --gazetteer @cities.csv --output @system")
     assert_rows(linked_values(spark, f"{folder}/system/graph"), [("Alba", 50.0, 1e3)])
     assert StoredGraph(spark, f"{folder}/system/graph").archive().count() == 2
-    assert pd.read_parquet(f"{folder}/system/gazetteer_rejects").line_text.tolist() == ["broken"]
+    rejects_per_run = pd.read_parquet(f"{folder}/system/gazetteer_rejects").line_text
+    assert rejects_per_run.tolist() == ["broken", "broken"]
 
 
 def test_republished_history_raises_alerts(spark, folder, run):
@@ -75,7 +76,8 @@ def test_republished_history_raises_alerts(spark, folder, run):
     deliver(f"{folder}/history", arrow_table(rows * 2, TABLES["station_snapshots"]))
     run("publish-history --history @history --topic @snapshots")
     run("alerts --topic @snapshots --output @alerts --once")
-    assert_rows(read_alerts(spark, f"{folder}/alerts").select("n_readings", "peak_pm25"), [(2, 60.0)])
+    alerts = read_alerts(spark, f"{folder}/alerts")
+    assert_rows(alerts.select("n_readings", "peak_pm25"), [(2, 60.0)])
 
 
 def test_nearest_city_takes_a_radius(folder, run):

@@ -8,13 +8,14 @@ from hazegraph.operators.decoding import (
     unnest_measurements,
 )
 from hazegraph.operators.readings import readings
-from hazegraph.schemas import MESSAGE, TABLES
+from hazegraph.schemas import MESSAGE, SPOT, TABLES
 from tests.support.compare import assert_rows
 from tests.support.inputs import landed, measurement, message, naive, snapshot
 
 
 def test_a_malformed_payload_is_null_in_every_field(frame):
-    payloads = [None, b"", b'{"city": "A"', b'[{"city": "A"}]', b'{"city": "A"}}', b'{"city": "\xff"}']
+    whole = b'{"city": "A"}'
+    payloads = [None, b"", whole[:-1], b"[%b]" % whole, whole + b"}", whole.replace(b"A", b"\xff")]
     decoded = decode_snapshots(frame([message(n, p) for n, p in enumerate(payloads)], MESSAGE))
     fields = decoded.select("well_formed", "city", "latitude", "measurements")
     assert_rows(fields, [(False, None, None, None)] * len(payloads))
@@ -29,7 +30,7 @@ def test_a_mistyped_field_does_no_harm_to_the_others(frame):
         "location": 42,
     }
     decoded = decode_snapshots(frame([message(1, content)], MESSAGE))
-    fields = decoded.select("city", "country", "location", "latitude", "longitude", measurement_count())
+    fields = decoded.select("city", "country", "location", *SPOT, measurement_count())
     assert_rows(fields, [(None, "true", "42", None, 3.0, None)])
 
 

@@ -37,7 +37,8 @@ def test_only_one_complete_object_is_an_object(check):
 
 def test_list_elements_keep_their_kind(check):
     cases = {
-        '{"r": [1, "1", null, {"a": null}, [], "{}"]}': ["1", '"1"', "null", '{"a":null}', "[]", '"{}"'],
+        '{"r": [1, "1", "{}"]}': ["1", '"1"', '"{}"'],
+        '{"r": [null, {"a": null}, []]}': ["null", '{"a":null}', "[]"],
         '{"r": [{"a": 1, "a": 2}, "x", null]}': ['{"a":1,"a":2}', '"x"', "null"],
         '{"r": []}': [],
         '{"r": {"a": 1}}': None,
@@ -105,7 +106,8 @@ def test_names_fold(check):
 def test_patterns_meet_exactly_within_one_edit(frame):
     words = ["".join(letters) for n in range(1, 5) for letters in product("1:😀", repeat=n)]
     rows = frame([(word,) for word in words], "word string")
-    patterns = {w: set(map(bytes, p)) for w, p in rows.select("word", text.one_edit_patterns(rows.word)).collect()}
+    listed = rows.select("word", text.one_edit_patterns(rows.word)).collect()
+    patterns = {word: set(map(bytes, digests)) for word, digests in listed}
     pairs = frame(list(product(words, words)), "a string, b string")
     for a, b, edits in pairs.select("a", "b", F.levenshtein("a", "b")).collect():
         assert bool(patterns[a] & patterns[b]) == (edits <= 1)

@@ -4,6 +4,7 @@ import io
 import json
 import time
 from email.message import Message
+from functools import partial
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
@@ -37,7 +38,7 @@ def service(tmp_path):
         body = json.dumps({"address": {"town": f"Town {latitude:g}"}})
         return Reply(429 if latitude == 3 else 200, "application/json", body)
 
-    return lambda **limits: ServiceGeocoder("https://geocoder.invalid/reverse", fetch=fetch, **limits)
+    return partial(ServiceGeocoder, "https://geocoder.invalid/reverse", fetch=fetch)
 
 
 def requests_made(tmp_path: Path) -> np.ndarray:
@@ -71,7 +72,12 @@ def test_only_unsettled_positions_reach_the_service(frame, service, tmp_path):
     live = geocode_with_cache(points, recorded, service(per_second=None))
     assert_rows(
         live.select("point_id", "city", "outcome"),
-        [(0, "Known", "recorded"), (1, "Town 1", "live"), (2, "---", "failed"), (3, "---", "invalid")],
+        [
+            (0, "Known", "recorded"),
+            (1, "Town 1", "live"),
+            (2, "---", "failed"),
+            (3, "---", "invalid"),
+        ],
     )
     assert sorted(requests_made(tmp_path)[:, 0]) == [1, 2]
     offline = geocode_with_cache(points, recorded, None).select("point_id", "outcome")
@@ -95,7 +101,8 @@ def test_csv_keeps_its_own_columns_and_replaces_the_output(spark, tmp_path, serv
     source.write_text('id,y.deg,latitude,city,note\n007,1.50,2,stale," a, ""b"" "\n8,n/a,2,,\n')
     written = geocode_csv(spark, str(source), output, service(per_second=None))
     assert written.columns == ["id", "y.deg", "latitude", "note", "city"]
-    assert_rows(written, [("007", "1.50", "2", ' a, "b" ', "Town 1.5"), ("8", "n/a", "2", None, "---")])
+    expected = [("007", "1.50", "2", ' a, "b" ', "Town 1.5"), ("8", "n/a", "2", None, "---")]
+    assert_rows(written, expected)
 
 
 def test_csv_output_may_not_replace_the_input(spark, tmp_path, service):

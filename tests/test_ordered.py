@@ -48,10 +48,12 @@ def test_running_results_do_not_depend_on_the_blocks(frame, series, block_size):
     expected = []
     for key, step, value in series:
         earlier = [v for k, s, v in series if k == key and s < step and v is not None]
-        expected.append((key, step, value, sum(earlier) if earlier else None, max(earlier, default=None)))
+        results = (sum(earlier), max(earlier)) if earlier else (None, None)
+        expected.append((key, step, value, *results))
 
     block, value = F.floor(F.col("step") / block_size), F.col("value")
-    result = running(frame(series, SCHEMA), ["key"], block, ["step"], total=(F.sum, value), top=(F.max, value))
+    accumulators = {"total": (F.sum, value), "top": (F.max, value)}
+    result = running(frame(series, SCHEMA), ["key"], block, ["step"], **accumulators)
     assert_rows(result, expected)
 
 
@@ -65,7 +67,8 @@ def test_runs_are_stitched_across_blocks(frame, series, block_size, min_length):
             expected.append((key, value, len(steps), steps[0], steps[-1]))
 
     step = F.col("step")
-    found = runs(frame(series, SCHEMA), ["key"], F.floor(step / block_size), step, F.col("value"), min_length)
+    block = F.floor(step / block_size)
+    found = runs(frame(series, SCHEMA), ["key"], block, step, F.col("value"), min_length)
     assert_rows(found, expected)
 
 
@@ -103,7 +106,8 @@ def test_row_numbers_run_through_all_partitions(spark, frame, series):
     assert_rows(numbered, [(*row, n) for n, row in enumerate(series, start=1)])
 
 
-def test_quantiles_are_exact(frame):
+@pytest.mark.parametrize("small_group_rows", [0, 100, 10_000])
+def test_quantiles_are_exact(frame, small_group_rows):
     chance = np.random.default_rng(2)
     groups = {
         "one": [4.0],
@@ -114,6 +118,7 @@ def test_quantiles_are_exact(frame):
     }
     fractions = {"low": 0.0, "median": 0.5, "p95": 0.95, "high": 1.0}
     counts = [(key, v, n) for key, values in groups.items() for v, n in Counter(values).items()]
-    found = quantiles(frame(counts, "key string, v double, n bigint"), ["key"], "v", "n", **fractions)
+    rows = frame(counts, "key string, v double, n bigint")
+    found = quantiles(rows, ["key"], "v", fractions, "n", small_group_rows)
     shares = list(fractions.values())
     assert_rows(found, [(key, *np.quantile(v, shares).tolist()) for key, v in groups.items()])

@@ -61,10 +61,12 @@ def test_feed_resumes_in_order_and_reports_problems(spark, folder, topic):
     schema = TABLES["api_responses"]
     deliveries = [
         [(2, at(0), 200, '{"results":\n[3]}'), (1, at(0), 200, '{"results": [1, 2]}')],
-        [(3, at(1), 500, '{"results": [0]}'), (4, at(1), 200, "<html>"), (5, at(1), 200, '{"results": [4]}')],
+        [(3, at(1), 500, '{"results": [0]}'), (4, at(1), 200, "<html>")],
+        [(5, at(2), 200, '{"results": [4]}')],
     ]
     for rows in deliveries:
-        responses = stream_parquet(spark, deliver(f"{folder}/in", arrow_table(rows, schema)), schema)
+        landing = deliver(f"{folder}/in", arrow_table(rows, schema))
+        responses = stream_parquet(spark, landing, schema)
         start_feed(responses, topic, f"{folder}/out", interval=None).awaitTermination()
     assert published(topic) == [1, 2, 3, 4]
     problems = read_problems(spark, f"{folder}/out").select("poll_id", "problem")
@@ -131,8 +133,9 @@ def test_replay_keeps_every_member_and_reports_other_lines(spark, tmp_path, topi
     (tmp_path / "in/1.json").write_text("\n".join([*unreadable, *map(json.dumps, objects)]))
     (tmp_path / "in/0.json").write_text('{"twice": 1, "twice": 2}')
 
-    rejects = replay_json_files(spark, str(tmp_path / "in"), topic, str(tmp_path / "rejects"))
+    replay_json_files(spark, str(tmp_path / "in"), topic, str(tmp_path / "rejects"))
     assert published(topic) == [{"twice": 2}, *objects]
+    rejects = spark.read.parquet(str(tmp_path / "rejects")).select("file_name", "line_text")
     assert_rows(rejects, [("1.json", line) for line in unreadable])
 
 
@@ -145,7 +148,9 @@ def test_tail_starts_at_the_end_and_resumes_from_its_progress(spark, folder, top
     assert long_name in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("start, offsets", [("earliest", [1, 4, 6]), (5, [6]), (at(2), [4, 6]), (at(9), [])])
+@pytest.mark.parametrize(
+    "start, offsets", [("earliest", [1, 4, 6]), (5, [6]), (at(2), [4, 6]), (at(9), [])]
+)
 def test_tail_starts_where_the_caller_says(spark, folder, topic, start, offsets):
     rows = [message(1, None, hours=1), message(4, None, hours=2), message(6, None, hours=0)]
     deliver(topic.path, arrow_table(rows, MESSAGE))

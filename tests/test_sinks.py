@@ -5,11 +5,12 @@ import random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hazegraph.filesystem import Location
 from hazegraph.sinks import store as store_module
-from hazegraph.sinks.files import BatchId, append_once, read_appended, replace_csv, replace_table
+from hazegraph.sinks.files import BatchId, append_once, read_appended, replace_csv, write_table
 from hazegraph.sinks.ledger import Ledger
 from hazegraph.sinks.store import Store, Table
 from hazegraph.workspace import materialize, new_folder, shared_folder
@@ -78,7 +79,7 @@ def test_ledger_finds_the_newest_version_and_refuses_a_second_writer(spark, fold
 
 def test_appending_survives_a_failure_and_a_repeat(spark, frame, folder):
     rows = frame([(1, "a"), (2, "")], SCHEMA)
-    broken = rows.withColumn("value", F.when(rows.key == 1, "a").otherwise(F.raise_error("cut off")))
+    broken = rows.where(F.assert_true(rows.key == 1, "cut off").isNull())
     with pytest.raises(Exception, match="cut off"):
         append_once(broken.repartition(2), folder, BatchId("writer", 0), "json")
     assert read_appended(spark, folder, SCHEMA, "json").isEmpty()
@@ -94,9 +95,21 @@ def test_csv_keeps_awkward_texts_and_numbers(frame, folder):
     assert_rows(replace_csv(frame(rows, "text string, value double"), folder), rows)
 
 
-def test_a_rerun_replaces_all_partitions_of_a_table(frame, folder):
-    replace_table(frame([(1, "old"), (2, "old")], SCHEMA), folder, ["key"])
-    assert_rows(replace_table(frame([(1, "new")], SCHEMA), folder, ["key"]), [(1, "new")])
+def test_a_table_is_replaced_whole_and_only_on_request(frame, folder):
+    path, new = f"{folder}/table", frame([(1, "new")], SCHEMA)
+    write_table(frame([(1, "old"), (2, "old")], SCHEMA), path, ["key"])
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_table(new, path, ["key"])
+    assert_rows(write_table(new, path, ["key"], replace=True), [(1, "new")])
+
+
+def test_nothing_but_earlier_output_is_ever_replaced(frame, tmp_path):
+    notes = tmp_path / "notes.csv"
+    notes.write_text("kept")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            replace_csv(frame([(1, "a")], SCHEMA), str(path))
+    assert notes.read_text() == "kept"
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark, frame):

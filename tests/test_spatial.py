@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hazegraph.crosscheck import with_views
+from hazegraph.operators import cube_tree
 from hazegraph.operators.components import with_component
 from hazegraph.operators.neighbours import nearest_vectors
 from hazegraph.operators.spatial import nearest, total_within, with_cluster
-from hazegraph.plans.geography.siting import choose_sites
+from hazegraph.plans.geography.siting import choose_sites, new_station_siting
 from tests.support import brute_force
-from tests.support.compare import assert_rows, tuples
+from tests.support.compare import assert_rows, run_sql, tuples
 
 POINT = "id int, latitude double, longitude double"
 
@@ -32,6 +34,12 @@ def scatter(seed: int, size: int) -> list[tuple]:
 PROBES, TARGETS = scatter(1, 300), scatter(2, 900)
 
 
+@pytest.fixture(autouse=True)
+def small_crowds(monkeypatch):
+    """Makes these few points fill several levels of cubes."""
+    monkeypatch.setattr(cube_tree, "CROWD", 48)
+
+
 @pytest.fixture
 def points(frame):
     return lambda spots: frame([(n, *spot) for n, spot in enumerate(spots)], POINT)
@@ -89,9 +97,9 @@ def test_components_of_a_long_chain_a_star_and_a_tangle(frame, finishing_edges):
 
 @pytest.mark.parametrize("n_cities, shortlist", [(150, 2_000), (150, 12), (8, 2_000)])
 def test_siting_equals_picking_one_at_a_time(frame, points, n_cities, shortlist):
-    chance = random.Random(4)
+    chance, populations = random.Random(4), [None, -3, 0, 100, 100, 700]
     cities = [
-        (str(n), "Town", chance.choice([None, -3, 0, 100, 100, 700]), chance.uniform(0, 1), chance.uniform(0, 4))
+        (str(n), "Town", chance.choice(populations), chance.uniform(0, 1), chance.uniform(0, 4))
         for n in range(n_cities)
     ]
     stations = [(0.5, 0.5), (0.1, 3.0)]
@@ -100,7 +108,18 @@ def test_siting_equals_picking_one_at_a_time(frame, points, n_cities, shortlist)
     assert_rows(picks, brute_force.greedy_sites(stations, cities, 7, 25))
 
 
-@pytest.mark.parametrize("size, thoroughness, recall", [(1500, 1.0, 1.0), (1500, 0.5, 0.97), (4, 0.5, 1.0)])
+def test_siting_on_the_sample_tables(spark, sample_dir):
+    stations = with_views("SELECT degrees(lat), degrees(lon) FROM located_stations")
+    cities = with_views(
+        "SELECT city_id, city, population, degrees(lat), degrees(lon) FROM located_cities"
+    )
+    inputs = [tuples(run_sql(sql, sample_dir)) for sql in (stations, cities)]
+    assert_rows(new_station_siting(spark, sample_dir), brute_force.greedy_sites(*inputs, 10, 25))
+
+
+@pytest.mark.parametrize(
+    "size, thoroughness, recall", [(1500, 1.0, 1.0), (1500, 0.5, 0.97), (4, 0.5, 1.0)]
+)
 def test_nearest_vectors_against_all_pairs(frame, size, thoroughness, recall):
     vectors = np.random.default_rng(5).lognormal(size=(size, 14))
     vectors[: size // 3] = vectors[0]

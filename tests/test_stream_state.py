@@ -9,7 +9,16 @@ from hazegraph.sources.tables import stream_parquet
 from hazegraph.streaming import alerts, busiest_cities, city_hourly, lateness, quarantine, silences
 from hazegraph.streaming.new_readings import read_new_readings, start_new_readings
 from tests.support.compare import assert_rows, tuples
-from tests.support.inputs import arrow_table, at, deliver, load, measurement, message, naive, snapshot
+from tests.support.inputs import (
+    arrow_table,
+    at,
+    deliver,
+    load,
+    measurement,
+    message,
+    naive,
+    snapshot,
+)
 
 STATION = ("AA", "Park")
 
@@ -42,7 +51,8 @@ def test_an_alert_is_written_when_it_opens_and_updated_when_it_closes(feed):
 def test_a_silence_is_recorded_while_it_lasts(feed):
     def after(hour: int, measured: int):
         row = {"snapshot_id": hour, "received_at": at(hour), **snapshot(measurement(measured, 1.0))}
-        return silences.read_silences(*feed(silences.start_silences, [row], TABLES["station_snapshots"]))
+        output = feed(silences.start_silences, [row], TABLES["station_snapshots"])
+        return silences.read_silences(*output)
 
     assert_rows(after(0, 0), [])
     assert_rows(after(7, 0), [(*STATION, naive(0), None)])
@@ -61,8 +71,9 @@ def test_an_hour_follows_its_reading_and_goes_with_it(feed):
 
 
 def test_a_wrong_clock_makes_only_its_own_sensor_late(feed):
-    feed(lateness.start_lateness, [message(1, snapshot(measurement(500, 1.0), measurement(0, 1.0)))])
-    elements = measurement(0, 1.0), measurement(1, 1.0), measurement(498, 1.0), measurement(0, 1.0, "o3")
+    ahead = snapshot(measurement(500, 1.0), measurement(0, 1.0))
+    feed(lateness.start_lateness, [message(1, ahead)])
+    elements = [measurement(hour, 1.0) for hour in (0, 1, 498)] + [measurement(0, 1.0, "o3")]
     output = feed(lateness.start_lateness, [message(2, snapshot(*elements))])
     late = lateness.read_late(*output).select("position", "behind_seconds", "seen_before")
     assert_rows(late, [(0, 500 * 3600, True), (1, 499 * 3600, False)])
