@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazegraph.operators.keyed import look_up
 from hazegraph.workspace import materialize
 
 # A graph that has shrunk to this many edges takes a few megabytes and is finished in one task.
@@ -55,7 +56,7 @@ def _merge_into_neighbour(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     renamed = labels.select(F.col("member").alias(column), F.col("label").alias("_label"))
-    joined = rows.join(renamed, column, "left")
+    joined = look_up(rows, renamed, [column])
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 

@@ -1,4 +1,4 @@
-"""One row per key, and joins that stay balanced when many keys are null."""
+"""One row per key, and joins that stay balanced when a key is hot."""
 
 import operator
 from collections.abc import Callable, Sequence
@@ -67,10 +67,18 @@ def smallest_per_key(
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join `table`, salting rows with a null key so that they do not meet in one task."""
-    salt = F.when(all_present(*keys), 0).otherwise(F.hash(*rows.columns))
-    salted = rows.withColumn("_salt", salt)
-    # Not a literal, which the optimizer would turn from a join key into a filter.
-    unsalted = table.withColumn("_salt", F.when(all_present(*keys), 0))
-    return salted.join(unsalted, [*keys, "_salt"], "left").drop("_salt")
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a `table` with distinct keys to `rows`, in which any key may be hot or null.
+
+    Adaptive execution broadcasts the table if it turns out small, and otherwise splits the hot
+    keys of `rows`. It can split only a join that shuffles both of its sides itself, so the table
+    gives up any partitioning that an aggregation has left it with.
+    """
+    table = table.where(all_present(*keys)).hint("rebalance")
+    if how != "left":
+        return rows.join(table, list(keys), how)
+    # Rows with a null key match nothing, and are salted so that they do not meet in one task.
+    # The table's zero is no literal, which the optimizer would turn from a join key into a filter.
+    zero = F.when(all_present(*keys), 0)
+    salted = rows.withColumn("_salt", zero.otherwise(F.hash(*rows.columns)))
+    return salted.join(table.withColumn("_salt", zero), [*keys, "_salt"], how).drop("_salt")

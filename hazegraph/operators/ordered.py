@@ -74,7 +74,7 @@ def with_record(
     """
     within = running(rows, keys, arrival_block(arrival[0]), arrival, record=(F.max, F.col(value)))
     carried = earlier.select(*keys, F.col(value).alias("_carried"))
-    joined = within.join(carried, list(keys), "left")
+    joined = look_up(within, carried, keys)
     return joined.withColumn("record", F.greatest("record", "_carried")).drop("_carried")
 
 
@@ -172,7 +172,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], score: str, name: str) -> Da
     block = magnitude_bin(-F.col(score), bins_per_doubling=256)
     ranks = running(ties, keys, block, [F.desc(score)], _higher=(F.sum, F.col("count")))
     rank = (F.coalesce("_higher", F.lit(0)) + 1).alias(name)
-    return rows.join(ranks.select(*keys, score, rank), [*keys, score])
+    return look_up(rows, ranks.select(*keys, score, rank), [*keys, score], "inner")
 
 
 def with_sequence(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hazegraph.catalog import query
 from hazegraph.functions.values import largest_first
+from hazegraph.operators.keyed import look_up
 from hazegraph.operators.places import located_cities, located_stations
 from hazegraph.operators.spatial import with_cluster
 from hazegraph.schemas import STATION
@@ -26,7 +27,7 @@ def group_into_sites(history: DataFrame, radius_km: float = SITE_KM) -> DataFram
     sites = stations.groupBy("cluster").agg(
         F.min(member).alias("site"), F.count("*").alias("site_size")
     )
-    return stations.join(sites, "cluster").select(*STATION, "site.*", "site_size")
+    return look_up(stations, sites, ["cluster"], "inner").select(*STATION, "site.*", "site_size")
 
 
 @query
@@ -48,7 +49,7 @@ def group_into_metros(cities: DataFrame, radius_km: float = METRO_KM) -> DataFra
         F.count("*").alias("n_cities"),
         F.coalesce(F.sum("population"), F.lit(0.0)).alias("metro_population"),
     )
-    return members.join(areas, "cluster").select(
+    return look_up(members, areas, ["cluster"], "inner").select(
         "city_id", "city", "core.metro_id", "core.metro_name", "n_cities", "metro_population"
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hazegraph.catalog import query
 from hazegraph.concurrency import side_by_side
+from hazegraph.operators.keyed import look_up
 from hazegraph.operators.places import located_cities, located_stations
 from hazegraph.operators.readings import mass_readings
 from hazegraph.operators.spatial import nearest, total_within
@@ -34,7 +35,7 @@ def estimate_cities(history: DataFrame, cities: DataFrame) -> DataFrame:
             (F.sum(F.col("mean") * weight) / F.sum(weight)).alias("pm25_estimate"),
         )
     )
-    return places.join(estimates, list(SPOT)).drop(*SPOT)
+    return look_up(places, estimates, SPOT, "inner").drop(*SPOT)
 
 
 @query
@@ -51,18 +52,14 @@ def city_coverage(history: DataFrame, cities: DataFrame) -> DataFrame:
         lambda: total_within(places, stations, F.lit(1), COVERED_KM),
         lambda: nearest(places, stations, STATION),
     )
-    return (
-        places.join(around, list(SPOT), "left")
-        .join(closest, list(SPOT), "left")
-        .select(
-            "city_id",
-            "city",
-            "population",
-            F.coalesce("total", F.lit(0)).alias("n_within_25km"),
-            F.col("country").alias("station_country"),
-            F.col("location").alias("station_location"),
-            F.col("distance_km").alias("nearest_km"),
-        )
+    return look_up(places, closest.join(around, list(SPOT), "left"), SPOT).select(
+        "city_id",
+        "city",
+        "population",
+        F.coalesce("total", F.lit(0)).alias("n_within_25km"),
+        F.col("country").alias("station_country"),
+        F.col("location").alias("station_location"),
+        F.col("distance_km").alias("nearest_km"),
     )
 
 

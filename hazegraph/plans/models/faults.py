@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hazegraph.catalog import query
 from hazegraph.functions.times import epoch_hour, hour_start, utc_day
 from hazegraph.functions.values import is_usable
-from hazegraph.operators.keyed import last_per_key
+from hazegraph.operators.keyed import last_per_key, look_up
 from hazegraph.operators.readings import timed_measurements
 from hazegraph.schemas import READING, SERIES
 from hazegraph.sinks.files import write_table
@@ -59,7 +59,7 @@ def daily_symptoms(history: DataFrame) -> DataFrame:
     )
     offset = level - F.col("weather")
     drift = F.abs(offset - F.median(offset).over(Window.partitionBy(*SERIES)))
-    compared = days.join(weather, region).withColumn("drift", drift)
+    compared = look_up(days, weather, region, "inner").withColumn("drift", drift)
     return compared.select(*SERIES, "day", "n_hours", *FAULTS)
 
 
@@ -103,7 +103,7 @@ def score_days(symptoms: DataFrame, health: DataFrame) -> DataFrame:
     highest = F.col("fault_score")
     worst = F.coalesce(*[F.when(F.col(f"{fault}_score") == highest, fault) for fault in FAULTS])
     return (
-        symptoms.join(health, list(_KIND))
+        look_up(symptoms, health, _KIND, "inner")
         .withColumns(scores)
         .withColumn("fault_score", F.greatest(*scores))
         .withColumn("fault", F.when(highest >= FAULTY_SCORE, worst))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazegraph.catalog import query
 from hazegraph.operators.decoding import decode_cities, decode_stations
-from hazegraph.operators.keyed import all_present, last_per_key
+from hazegraph.operators.keyed import all_present, last_per_key, look_up
 from hazegraph.operators.ordered import as_of
 from hazegraph.schemas import FEED_CITY
 from hazegraph.sinks.store import Scope, Store, Table
@@ -66,7 +66,7 @@ def _sent_since(versions: DataFrame) -> Scope:
         since = versions.groupBy(*FEED_CITY).agg(F.min("sent_at").alias("since"))
         earliest = since.agg(F.unix_micros(F.min("since"))).first()[0]
         recent = stored.where(F.col("sent_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))
-        matched = recent.join(since, list(FEED_CITY))
+        matched = look_up(recent, since, FEED_CITY, "inner")
         return matched.where(F.col("sent_at") >= F.col("since")).drop("since")
 
     return scope

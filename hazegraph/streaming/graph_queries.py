@@ -8,6 +8,7 @@ from hazegraph.catalog import query
 from hazegraph.operators import graph
 from hazegraph.operators.decoding import decode_cities, decode_snapshots, decode_stations
 from hazegraph.operators.graph import BY_CITY, BY_STATION, NodeKeys
+from hazegraph.operators.keyed import look_up
 from hazegraph.sinks.store import Store
 from hazegraph.sources.tables import read_history, stream_table, stream_topics
 from hazegraph.streaming.graph import StoredGraph, graph_tables
@@ -41,8 +42,9 @@ def measurement_edges_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the edges from measurements to their station city current as snapshots arrive."""
     stored = StoredGraph(spark, new_folder(spark, "graph"))
     stored.start(stream_table(spark, data_dir, "snapshot_messages")).awaitTermination()
-    edges = stored.read(graph.IS_MEASUREMENT_OF).join(stored.read(graph.STATION_LABEL), "city")
-    return edges.select(*BY_CITY.measurement, "country", "location")
+    edges, stations = stored.read(graph.IS_MEASUREMENT_OF), stored.read(graph.STATION_LABEL)
+    ends = look_up(edges, stations, BY_CITY.station, "inner")
+    return ends.select(*BY_CITY.measurement, "country", "location")
 
 
 @query

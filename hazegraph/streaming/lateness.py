@@ -14,6 +14,7 @@ from hazegraph.catalog import query
 from hazegraph.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between, utc_day
 from hazegraph.functions.values import floor_divide
 from hazegraph.operators.decoding import decode_snapshots
+from hazegraph.operators.keyed import look_up
 from hazegraph.operators.ordered import with_record
 from hazegraph.operators.readings import timed_measurements
 from hazegraph.schemas import SENSOR
@@ -71,7 +72,8 @@ def _route(store: Store, copies: DataFrame, output: str, batch: BatchId) -> None
     behind = micros_between("measured_at", "record")
     is_late = (behind > LATE_AFTER_HOURS * MICROS_PER_HOUR).eqNullSafe(True)
     late = judged.where(is_late)
-    explained = late.join(store.read(_SEEN, touched_by(late, _SEEN.keys)), list(_SEEN.keys)).select(
+    seen = store.read(_SEEN, touched_by(late, _SEEN.keys))
+    explained = look_up(late, seen, _SEEN.keys, "inner").select(
         *copies.columns,
         floor_divide(behind, MICROS_PER_SECOND).alias("behind_seconds"),
         (F.col("first_offset") < F.col("msg_offset")).alias("seen_before"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hazegraph.operators.keyed import look_up
 from hazegraph.sinks.files import BatchId
 from hazegraph.sinks.store import Scope, Store
 from hazegraph.workspace import persisted
@@ -100,7 +101,7 @@ def touched_by(changes: DataFrame, keys: Sequence[str]) -> Scope:
         days = changes.select("day").distinct().limit(_MAX_PRUNED_DAYS + 1).collect()
         if len(days) <= _MAX_PRUNED_DAYS:
             on_touched_day = F.col("day").isin([row.day for row in days])
-    return lambda stored: stored.where(on_touched_day).join(touched, list(keys), "left_semi")
+    return lambda stored: look_up(stored.where(on_touched_day), touched, keys, "left_semi")
 
 
 @contextmanager
