@@ -11,10 +11,10 @@ EARTH_RADIUS_KM = 6371.0
 UNRESOLVED = "---"
 
 
-def valid_coordinates(latitude: str = "latitude", longitude: str = "longitude") -> Column:
-    """Whether both columns are present and on the globe; never null."""
-    on_globe = F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180)
-    return on_globe.eqNullSafe(True)
+def valid_coordinates() -> Column:
+    """Whether a row's coordinates are both present and on the globe; never null."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    return lat.isNotNull() & lon.isNotNull() & lat.between(-90, 90) & lon.between(-180, 180)
 
 
 def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:

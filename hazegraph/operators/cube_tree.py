@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazegraph.functions.geo import cartesian, chord_km, distance_km
-from hazegraph.operators.keyed import all_present
+from hazegraph.operators.keyed import all_present, join_side
 from hazegraph.schemas import SPOT
 from hazegraph.workspace import materialize
 
@@ -42,6 +42,7 @@ class CubeTree:
         if not radius_km > 0:
             raise ValueError(f"the radius must be positive, not {radius_km}")
         self.reach = chord_km(radius_km)
+        self.probe_keys = ["lane", *on, *SPOT]
         self._radius_km = radius_km
         self._root_side = 2 * (self.reach + SLACK_KM)
         self._on = list(on)
@@ -50,11 +51,12 @@ class CubeTree:
         crowded = materialize(self._crowded_cubes(spots))
         self._depth = crowded.agg(F.max("cube.level") + 1).first()[0] or 0
         if self._depth:
-            placed = materialize(self._with_leaf_level(spots, crowded))
-            branches = materialize(self._branches(placed, additive))
-            self._nodes = self._leaves(placed).unionByName(branches, allowMissingColumns=True)
+            placed = self._with_leaf_level(spots, crowded)
+            branches = self._branches(placed, additive)
+            nodes = self._leaves(placed).unionByName(branches, allowMissingColumns=True)
         else:
-            self._nodes = self._leaves(spots.withColumn("leaf_level", F.lit(0)))
+            nodes = self._leaves(spots.withColumn("leaf_level", F.lit(0)))
+        self._nodes = join_side(nodes)
 
     def search(self, probes: DataFrame, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Pair each distinct probe position with the `content` in its radius.
@@ -68,7 +70,7 @@ class CubeTree:
         for level in range(1, self._depth + 1):
             pairs = materialize(narrow(pairs))
             found.append(pairs.where(F.col("cube").isNull()))
-            pairs = self._open(pairs.where(F.col("cube").isNotNull()), level)
+            pairs = self._open(self._by_probe(pairs.where(F.col("cube").isNotNull())), level)
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found, pairs)
 
     def patch(self, position: Iterable[Column]) -> Column:
@@ -129,13 +131,21 @@ class CubeTree:
             .withColumn("parent", self._cube_at(F.col("cube.level") - 1, low_corner))
         )
 
+    def _by_probe(self, rows: DataFrame) -> DataFrame:
+        """Deal out rows before a join multiplies them; after a broadcast they can then stay put.
+
+        They go by an integer `lane`, since Spark does not reuse a partitioning by doubles.
+        """
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.withColumn("lane", F.hash(*self._on, *SPOT)).repartition(n_tasks, "lane")
+
     def _roots(self, probes: DataFrame) -> DataFrame:
         """Each distinct probe with the eight root cubes that its circle can touch."""
         corner = [F.col(axis) - self._root_side / 2 for axis in _AXES]
         steps = [F.getbit("step", F.lit(bit)) for bit in range(len(_AXES))]
         indices = map(operator.add, self._indices(F.lit(0), corner), steps)
         return (
-            _with_position(probes.select(*self._on, *SPOT).distinct())
+            _with_position(self._by_probe(probes.select(*self._on, *SPOT).distinct()))
             .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(_AXES) - 1))))
             .withColumns({"bound": F.lit(self.reach + SLACK_KM), "cube": _cube(F.lit(0), indices)})
         )
@@ -143,7 +153,7 @@ class CubeTree:
     def _open(self, pairs: DataFrame, level: int) -> DataFrame:
         """Replace each pair's cube by those of its children that begin within the pair's bound."""
         children = self._nodes.where(F.col("parent.level") == level)
-        probes = pairs.select(*self._on, *SPOT, "bound", F.col("cube").alias("parent"))
+        probes = pairs.select(*self.probe_keys, "bound", F.col("cube").alias("parent"))
         gaps = [
             (F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}"))
             for axis in _AXES

@@ -7,6 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazegraph.workspace import materialize
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 def all_present(*names: str) -> Column:
     """Whether none of the named columns is null."""
@@ -67,14 +71,24 @@ def smallest_per_key(
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a `table` with distinct keys to `rows`, in which any key may be hot or null.
+def join_side(table: DataFrame) -> DataFrame:
+    """Compute and measure a table, and mark it for broadcast only if it is small.
 
-    Adaptive execution broadcasts the table if it turns out small, and otherwise splits the hot
-    keys of `rows`. It can split only a join that shuffles both of its sides itself, so the table
-    gives up any partitioning that an aggregation has left it with.
+    Left to itself, Spark would learn the size only while it is already shuffling the other side.
+    A large table is joined by a shuffle of both sides, whose hot keys adaptive execution splits;
+    it cannot do that for a side that comes straight from an aggregation.
     """
-    table = table.where(all_present(*keys)).hint("rebalance")
+    table = materialize(table)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(table.columns)
+    size = table.agg(F.sum(row_bytes)).first()[0]
+    if size is None:
+        return table.limit(0)
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table.hint("merge")
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a `table` with distinct keys to `rows`, in which any key may be hot or null."""
+    table = join_side(table.where(all_present(*keys)))
     if how != "left":
         return rows.join(table, list(keys), how)
     # Rows with a null key match nothing, and are salted so that they do not meet in one task.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hazegraph.functions.values import magnitude_bin
 from hazegraph.workspace import materialize
 
-SMALL_GROUP_ROWS = 250_000
+SMALL_GROUP_ROWS = 100_000
 
 _BINS_PER_DOUBLING = 1024
 

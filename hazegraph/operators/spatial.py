@@ -43,7 +43,7 @@ def nearest(
         .agg(F.collect_list("content").alias("content"))
     )
     tree = CubeTree(spots, radius_km, on)
-    found = tree.search(probes, lambda pairs: _keep_contenders(pairs, position, k))
+    found = tree.search(probes, lambda pairs: _keep_contenders(pairs, tree.probe_keys, k))
     candidates = found.select(*position, "distance_km", F.explode("content").alias("content"))
     order = [F.rint(F.col("distance_km") / _TIE_KM), "content"]
     closest = smallest_per_key(candidates, position, order, k)
@@ -59,7 +59,8 @@ def total_within(
 
     def add_up_enclosed(pairs: DataFrame) -> DataFrame:
         on_the_rim = F.when(F.col("far") >= tree.reach - SLACK_KM, F.col("cube")).alias("cube")
-        return pairs.groupBy(*SPOT, "bound", on_the_rim).agg(F.sum("content").alias("content"))
+        grouped = pairs.groupBy(*tree.probe_keys, "bound", on_the_rim)
+        return grouped.agg(F.sum("content").alias("content"))
 
     return tree.search(probes, add_up_enclosed).groupBy(*SPOT).agg(F.sum("content").alias("total"))
 
@@ -75,7 +76,7 @@ def with_cluster(points: DataFrame, radius_km: float) -> DataFrame:
 
     def keep_nearest_per_patch(pairs: DataFrame) -> DataFrame:
         abroad = pairs.withColumn("patch", tree.node_patch()).where(F.col("patch") != home)
-        return _keep_contenders(abroad, [*SPOT, "patch"], 1)
+        return _keep_contenders(abroad, [*tree.probe_keys, "patch"], 1)
 
     found = tree.search(points, keep_nearest_per_patch)
     links = found.select(home.alias("a"), tree.node_patch().alias("b"))

@@ -5,9 +5,6 @@ outranks all others within that distance is certain to be picked with its presen
 takes all such cities from a shortlist, and recomputes gains around them only.
 """
 
-import operator
-from functools import reduce
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -89,31 +86,36 @@ def _update_gains(remaining: DataFrame, picks: list[Row], radius_km: float) -> D
 
 
 def _within(picks: list[Row], reach_km: float) -> Column:
-    return reduce(operator.or_, [_distance_to(pick) <= reach_km for pick in picks])
+    return _first_in_reach(picks, reach_km) > 0
+
+
+def _first_in_reach(picks: list[Row], reach_km: float) -> Column:
+    """The number, from 1, of the first pick within reach of a row's position; 0 if none is."""
+    in_reach = F.zip_with(
+        *[_listed(picks, axis, "double") for axis in SPOT],
+        lambda lat, lon: distance_km(lat, lon, *map(F.col, SPOT)) <= reach_km,
+    )
+    return F.array_position(in_reach, True).cast("int")
+
+
+def _listed(picks: list[Row], field: str, kind: str) -> Column:
+    return F.lit([pick[field] for pick in picks]).cast(f"array<{kind}>")
 
 
 def _report(uncovered: DataFrame, picks: list[Row], radius_km: float) -> DataFrame:
     """Count each uncovered city for the first pick that reaches it."""
-    columns = "struct<pick: int, city_id: string, city: string, gain: double>"
-    reached = [
-        F.when(
-            _distance_to(pick) <= radius_km,
-            F.struct(*map(F.lit, (number, pick.city_id, pick.city, pick.gain))).cast(columns),
-        )
-        for number, pick in enumerate(picks, start=1)
-    ]
+
+    def of_pick(field: str, kind: str = "string") -> Column:
+        return F.get(_listed(picks, field, kind), F.col("pick") - 1).alias(field)
+
     return (
-        uncovered.groupBy(F.coalesce(*reached, F.lit(None).cast(columns)).alias("site"))
+        uncovered.groupBy(_first_in_reach(picks, radius_km).alias("pick"))
         .agg(F.count("*").alias("n_cities"))
-        .where(F.col("site").isNotNull())
-        .select("site.pick", "site.city_id", "site.city", "n_cities", "site.gain")
+        .where(F.col("pick") > 0)
+        .select("pick", of_pick("city_id"), of_pick("city"), "n_cities", of_pick("gain", "double"))
     )
 
 
-def _distance_to(city: Row) -> Column:
-    return distance_km(F.lit(city.latitude), F.lit(city.longitude), *map(F.col, SPOT))
-
-
 @query
 def new_station_siting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cities where new stations would bring the most people within 25 km of one."""

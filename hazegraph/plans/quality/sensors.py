@@ -5,18 +5,14 @@ from pyspark.sql import functions as F
 
 from hazegraph.catalog import query
 from hazegraph.functions.times import utc_day
-from hazegraph.operators.keyed import last_per_key
+from hazegraph.operators.keyed import join_side, last_per_key
 from hazegraph.operators.ordered import arrival_block, runs
 from hazegraph.operators.readings import readings, timed_measurements
 from hazegraph.schemas import READING, SERIES
 from hazegraph.sources.tables import read_history
-from hazegraph.workspace import materialize
 
 MIN_STUCK_READINGS = 12
 
-# Eight bytes each. More than this are joined by a shuffle.
-_MAX_BROADCAST_HASHES = 2_000_000
-
 
 def revised_measurements(history: DataFrame) -> DataFrame:
     """The measurements whose value changes from one snapshot to a later one.
@@ -28,9 +24,7 @@ def revised_measurements(history: DataFrame) -> DataFrame:
     elements = timed_measurements(history, SERIES).withColumn("hash", F.xxhash64(*READING))
     varies = (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
     hashes = elements.groupBy("hash").agg(varies.alias("varies"))
-    suspects = materialize(hashes.where("varies").select("hash"))
-    if suspects.count() <= _MAX_BROADCAST_HASHES:
-        suspects = F.broadcast(suspects)
+    suspects = join_side(hashes.where("varies").select("hash"))
 
     suspected = elements.join(suspects, "hash", "left_semi")
     copy = [*READING, "snapshot_id"]

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hazegraph.operators.keyed import look_up
+from hazegraph.operators.keyed import join_side
 from hazegraph.sinks.files import BatchId
 from hazegraph.sinks.store import Scope, Store
 from hazegraph.workspace import persisted
@@ -95,13 +95,21 @@ def touched_by(changes: DataFrame, keys: Sequence[str]) -> Scope:
 
     If `day` is among the keys and the changes fall on few days, only those days are scanned.
     """
-    touched = changes.select(*keys).distinct()
-    on_touched_day = F.lit(True)
-    if "day" in keys:
-        days = changes.select("day").distinct().limit(_MAX_PRUNED_DAYS + 1).collect()
-        if len(days) <= _MAX_PRUNED_DAYS:
-            on_touched_day = F.col("day").isin([row.day for row in days])
-    return lambda stored: look_up(stored.where(on_touched_day), touched, keys, "left_semi")
+
+    @cache
+    def touched() -> tuple[Column, DataFrame]:
+        distinct = join_side(changes.select(*keys).distinct())
+        if "day" in keys:
+            days = distinct.select("day").distinct().limit(_MAX_PRUNED_DAYS + 1).collect()
+            if len(days) <= _MAX_PRUNED_DAYS:
+                return F.col("day").isin([row.day for row in days]), distinct
+        return F.lit(True), distinct
+
+    def scope(stored: DataFrame) -> DataFrame:
+        on_touched_day, distinct = touched()
+        return stored.where(on_touched_day).join(distinct, list(keys), "left_semi")
+
+    return scope
 
 
 @contextmanager

@@ -122,7 +122,7 @@ def test_virtual_sensor_beats_the_median_without_held_out_pm25(history, exact, f
 
 
 def test_cycle_clusters_explain_the_profiles(history, exact, folder):
-    result = cluster_cycles(history, folder)
+    result = cluster_cycles(history, f"{folder}/centres")
     profiles = exact("""
         SELECT country, city, max(level) / avg(level) AS peak_ratio,
                list(level ORDER BY local_hour) AS medians
@@ -137,7 +137,8 @@ def test_cycle_clusters_explain_the_profiles(history, exact, folder):
     shapes = pd.DataFrame([medians / medians.mean() for medians in cities.medians])
     within = (shapes - shapes.groupby(cities.cluster).transform("mean")) ** 2
     assert within.to_numpy().sum() <= 0.7 * ((shapes - shapes.mean()) ** 2).to_numpy().sum()
-    centres = pd.read_parquet(folder).pivot(index="cluster", columns="local_hour", values="ratio")
+    written = pd.read_parquet(f"{folder}/centres")
+    centres = written.pivot(index="cluster", columns="local_hour", values="ratio")
     assert list(centres.index) == [0, 1, 2, 3]
     assert np.allclose(centres, shapes.groupby(cities.cluster).mean())
 
@@ -161,7 +162,7 @@ def test_planted_faults_are_named_and_healthy_days_are_not(made_up, folder):
         for name, values in series.items()
     ]
 
-    scored = score_sensors(made_up(rows), folder)
+    scored = score_sensors(made_up(rows), f"{folder}/health")
     assert scored.count() == 30 * 8
     faulty = scored.where(F.col("fault").isNotNull()).select("location", "day", "fault")
     assert_rows(faulty, [(name, date(2024, 3, 8), name) for name in list(series)[:5]])
@@ -187,7 +188,7 @@ def test_planted_sources_are_recovered(made_up, folder):
     scaled = strengths.sum(axis=1) * (profiles / np.median(levels, axis=(0, 1))).sum(axis=1)
     true_share = dict(zip(sources, scaled.diagonal() / scaled.sum(axis=1)))
 
-    shares = source_shares(made_up(rows), folder).toPandas()
+    shares = source_shares(made_up(rows), f"{folder}/profiles").toPandas()
     assert np.allclose(shares.groupby("city").share.sum(), 1)
     for main in shares.loc[shares.groupby("city").share.idxmax()].itertuples():
         assert sources[main.city][POLLUTANTS.index(main.marker)] > 0

@@ -2,13 +2,14 @@
 
 import re
 
-from hazegraph.operators.keyed import look_up
+from hazegraph.operators import keyed
 from hazegraph.operators.readings import mass_readings
 from hazegraph.plans.reports.guidelines import air_index
 from hazegraph.sinks.files import BatchId
 from hazegraph.sinks.store import Store, Table
 from hazegraph.sources.tables import read_history, read_snapshots, read_table
 from hazegraph.streaming.runtime import touched_by
+from tests.support.compare import tuples
 
 
 def plan_of(rows) -> str:
@@ -35,11 +36,17 @@ def test_filters_do_not_parse_a_message_again(spark, sample_dir):
     assert plan_of(filtered).count("from_json") == plan_of(stations).count("from_json")
 
 
-def test_rows_without_a_key_are_salted_in_the_join(spark, sample_dir):
+def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, sample_dir, monkeypatch):
     points = read_table(spark, sample_dir, "coordinate_points")
-    answers = read_table(spark, sample_dir, "geocoder_responses").select("latitude", "body")
-    shuffles = re.findall(r"hashpartitioning\(.*", plan_of(look_up(points, answers, ["latitude"])))
+    counts = read_table(spark, sample_dir, "geocoder_responses").groupBy("latitude").count()
+    small = keyed.look_up(points, counts, ["latitude"])
+    assert "BroadcastHashJoin" in plan_of(small) and "hashpartitioning" not in plan_of(small)
+
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", 1_000)
+    large = keyed.look_up(points, counts, ["latitude"])
+    shuffles = re.findall(r"hashpartitioning\(.*", plan_of(large))
     assert len(shuffles) == 2 and all("_salt" in shuffle for shuffle in shuffles)
+    assert tuples(large) == tuples(small)
 
 
 def test_a_batch_scans_only_the_days_that_it_touches(spark, folder):
