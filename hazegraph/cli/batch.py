@@ -61,11 +61,10 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     StoredGraph(spark, args.output, options.NODE_KEYS[args.keys]).backfill(_history(spark, args))
 
 
-@command(required("--graph", "folder of the stored graph"), OUTPUT, KEYS)
+@command(required("--graph", "folder of the stored graph"), OUTPUT)
 def export_graph(spark: SparkSession, args: Namespace) -> None:
     """Write the stored graph as node and edge CSV files."""
-    graph = StoredGraph(spark, args.graph, options.NODE_KEYS[args.keys])
-    export.export_graph(graph.read_all(), args.output, graph.keys)
+    export.export_graph(StoredGraph(spark, args.graph).read(), args.output)
 
 
 @command(_COORDINATES, OUTPUT, *options.GEOCODER)

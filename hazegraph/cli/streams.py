@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hazegraph.cli import options
 from hazegraph.cli.options import OUTPUT, Command, command, interval_of, required, topic, trigger
 from hazegraph.schemas import TABLES
-from hazegraph.sources.files import read_numbered_lines
+from hazegraph.sources.files import read_numbered_lines, stream_response_files
 from hazegraph.sources.tables import stream_parquet
 from hazegraph.sources.topics import open_topic
 from hazegraph.streaming.alerts import start_alerts
@@ -28,7 +28,10 @@ from hazegraph.streaming.silences import start_silences
 from hazegraph.streaming.system import run_system
 from hazegraph.streaming.tail import start_tail
 
-_RESPONSES = required("--responses", "Parquet folder in which API responses land")
+_RESPONSES = (
+    required("--responses", "folder in which API responses land"),
+    options.optional("--bodies", "they are one JSON file each, not Parquet", action="store_true"),
+)
 
 # A limit on the batch size could cut a delivery up out of order, so jobs that need order lack it.
 _IN_ORDER = (OUTPUT, *trigger())
@@ -43,10 +46,16 @@ def _subscribe(spark: SparkSession, args: Namespace, address: str) -> DataFrame:
     return source.subscribe(args.start, args.output)
 
 
-@command(_RESPONSES, topic(), OUTPUT, *trigger(POLL_INTERVAL))
+def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.bodies:
+        return stream_response_files(spark, args.responses)
+    return stream_parquet(spark, args.responses, TABLES["api_responses"])
+
+
+@command(*_RESPONSES, topic(), OUTPUT, *trigger(POLL_INTERVAL))
 def publish_feed(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish the snapshots in landed API responses."""
-    responses = stream_parquet(spark, args.responses, TABLES["api_responses"])
+    responses = _responses(spark, args)
     return start_feed(responses, open_topic(spark, args.topic), args.output, interval_of(args))
 
 
@@ -58,11 +67,11 @@ def ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return graph.start(*streams, interval_of(args))
 
 
-@command(_RESPONSES, required("--gazetteer", "the gazetteer file"), OUTPUT, options.KEYS)
+@command(*_RESPONSES, required("--gazetteer", "the gazetteer file"), OUTPUT, options.KEYS)
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Publish gazetteer and responses to topic folders, then ingest both."""
     run_system(
-        stream_parquet(spark, args.responses, TABLES["api_responses"]),
+        _responses(spark, args),
         read_numbered_lines(spark, args.gazetteer),
         args.output,
         options.NODE_KEYS[args.keys],

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazegraph import schemas
 from hazegraph.functions.json_text import decode_object, list_elements, utf8_text
 from hazegraph.functions.responses import succeeded
+from hazegraph.functions.times import utc_day
 from hazegraph.operators.keyed import with_computed
 
 
@@ -84,6 +85,11 @@ def unnest_measurements(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def station_records(snapshots: DataFrame, arrival_time: str) -> DataFrame:
+    """What the archive keeps of each snapshot, with the UTC `day` under which it is filed."""
+    return snapshots.select(*schemas.RECORD_FIELDS, utc_day(arrival_time).alias("day"))
+
+
 def measurement_count() -> Column:
     """`n_measurements`: the length of a snapshot's list, null without one."""
     return F.array_size("measurements").alias("n_measurements")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazegraph.catalog import query
 from hazegraph.functions.json_text import KEEP_NULLS
-from hazegraph.functions.times import utc_day
+from hazegraph.operators.decoding import station_records
 from hazegraph.schemas import RECORD_FIELDS, STATION_RECORD
 from hazegraph.sinks.files import write_table
 from hazegraph.sources.tables import read_table
@@ -14,7 +14,7 @@ from hazegraph.workspace import new_folder
 
 def archive_history(history: DataFrame, path: str) -> None:
     """File one JSON record per landed snapshot under the UTC day of its arrival."""
-    records = history.select(*RECORD_FIELDS, utc_day("received_at").alias("day"))
+    records = station_records(history, "received_at")
     records.write.partitionBy("day").options(**KEEP_NULLS).json(path)
 
 

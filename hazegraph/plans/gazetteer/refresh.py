@@ -39,7 +39,7 @@ def city_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
 def store_published_cities(store: Store, cities: DataFrame) -> None:
     """Set the stored table to the last decoded city message of each id."""
     current = cities_by_id(cities).where(F.col("id") != "").withColumnRenamed("city", "name")
-    store.apply_once(BatchId.one_off(), lambda: store.replace(CITIES, current))
+    store.apply_once(BatchId.one_off(), lambda tables: tables.replace(CITIES, current))
 
 
 def refresh_cities(store: Store, lines: DataFrame, rejects_path: str) -> DataFrame:
@@ -54,7 +54,7 @@ def refresh_cities(store: Store, lines: DataFrame, rejects_path: str) -> DataFra
     new = last_per_key(typed.select("id", "line_no", *_COMPARED), ["id"], ["line_no"])
     changes = materialize(city_changes(store.read(CITIES), new))
     remaining = changes.where(F.col("action") != "delete").select("id", *_COMPARED)
-    store.apply_once(BatchId.one_off(), lambda: store.replace(CITIES, remaining))
+    store.apply_once(BatchId.one_off(), lambda tables: tables.replace(CITIES, remaining))
     return changes
 
 

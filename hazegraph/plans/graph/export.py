@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from hazegraph.catalog import query
 from hazegraph.concurrency import side_by_side
 from hazegraph.operators import graph
-from hazegraph.operators.graph import BY_CITY, NodeKeys
+from hazegraph.operators.graph import Graph
 from hazegraph.sinks.files import replace_csv
 from hazegraph.sources.tables import read_cities, read_snapshots
-from hazegraph.workspace import materialize, materialize_all, new_folder
+from hazegraph.workspace import new_folder
 
 # The label at the start and at the end of each edge type.
 _ENDS = {
@@ -26,32 +26,12 @@ def node_id(label: str, key: Iterable[str]) -> Column:
     return F.concat_ws(":", F.lit(label), *[F.url_encode(name) for name in key])
 
 
-def build_graph(
-    snapshots: DataFrame, cities: DataFrame, keys: NodeKeys = BY_CITY
-) -> dict[str, DataFrame]:
-    """The five tables that ingesting these decoded messages would store."""
-    arrivals = materialize(graph.from_topic(snapshots))
-    stations, measurements, city_nodes = materialize_all(
-        graph.station_nodes(arrivals, keys),
-        graph.measurement_nodes(arrivals, keys),
-        graph.city_nodes(cities, keys),
-    )
-    return {
-        graph.STATION_LABEL: stations,
-        graph.MEASUREMENT_LABEL: measurements,
-        graph.CITY_LABEL: city_nodes,
-        graph.IS_MEASUREMENT_OF: graph.measurement_edges(measurements, keys),
-        graph.REPRESENTS: graph.represents_edges(stations, city_nodes, keys),
-    }
-
-
-def export_graph(
-    tables: Mapping[str, DataFrame], folder: str, keys: NodeKeys = BY_CITY
-) -> dict[str, DataFrame]:
+def export_graph(source: Graph, folder: str) -> dict[str, DataFrame]:
     """Replace the CSV folder of each label and edge type, and return them as read back.
 
     Raises an error if an exported edge names a node that is not in the files.
     """
+    keys, tables = source.keys, source.by_name()
     station_id = node_id(graph.STATION_LABEL, keys.station)
     measurement_id = node_id(graph.MEASUREMENT_LABEL, keys.measurement)
     columns = {
@@ -73,7 +53,7 @@ def export_graph(
         partial(replace_csv, tables[name].select(*selected), f"{folder}/{name}")
         for name, selected in columns.items()
     ]
-    exported = dict(zip(columns, side_by_side(tables[graph.CITY_LABEL].sparkSession, *writes)))
+    exported = dict(zip(columns, side_by_side(source.cities.sparkSession, *writes)))
     _check_ends(exported)
     return exported
 
@@ -90,8 +70,8 @@ def _check_ends(exported: Mapping[str, DataFrame]) -> None:
 @query
 def graph_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the graph of both topics as CSV with stable node ids, and list the exported edges."""
-    tables = build_graph(read_snapshots(spark, data_dir), read_cities(spark, data_dir))
-    exported = export_graph(tables, new_folder(spark, "graph-export"))
+    source = Graph.of(read_snapshots(spark, data_dir), read_cities(spark, data_dir))
+    exported = export_graph(source, new_folder(spark, "graph-export"))
     to_station, to_city = (exported[name].withColumn("edge_type", F.lit(name)) for name in _ENDS)
     return to_station.unionByName(to_city, allowMissingColumns=True).select(
         "edge_type", "city", "parameter", "last_updated", "start_id", "end_id"

@@ -40,6 +40,7 @@ def append_once(
     folder: str,
     batch: BatchId,
     file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
     before_release: Callable[[DataFrame], None] | None = None,
 ) -> bool:
     """Add a batch to a folder as a whole, and return True; False if it is there already.
@@ -51,7 +52,7 @@ def append_once(
     if target.exists():
         return False
     draft = target.draft()
-    rows.write.format(file_format).options(**KEEP_NULLS).save(draft.uri)
+    rows.write.save(draft.uri, file_format, partitionBy=list(partition_by), **KEEP_NULLS)
     if before_release:
         before_release(spark.read.load(draft.uri, file_format, rows.schema))
     draft.move_to(target)

@@ -9,6 +9,7 @@ the batch as done: a batch cut off halfway leaves no trace, and one delivered ag
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,44 +41,89 @@ class Table:
     cluster_by: Sequence[str] = ()
 
 
+class _Part(NamedTuple):
+    """A folder of rows. Its `tier` counts the merges that led to it."""
+
+    name: str
+    version: int
+    tier: int
+
+
 class Store:
     """The tables under one folder. Any number of jobs may read it while one writes."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
         self._folder = Location(spark, folder)
-        self._ledger = Ledger(self._folder / "_ledger", {"parts": {}, "batches": {}})
-        self._forget_uncommitted()
 
-    def apply_once(self, batch: BatchId, change: Callable[[], object]) -> bool:
+    def view(self) -> "View":
+        """All tables as of the newest commit."""
+        return View(self._folder, self._ledger().content["parts"])
+
+    def read(self, table: Table, scope: Scope | None = None) -> DataFrame:
+        return self.view().read(table, scope)
+
+    def apply_once(self, batch: BatchId, change: Callable[["Transaction"], object]) -> bool:
         """Run `change`, commit all that it writes and return True; False if the batch is done."""
-        self._ledger.refresh()
-        self._forget_uncommitted()
-        done = self._ledger.content["batches"]
+        ledger = self._ledger()
+        done = ledger.content["batches"]
         if done.get(batch.writer, -1) >= batch.number:
             return False
-        try:
-            change()
-            batches = {**done, batch.writer: batch.number}
-            self._ledger.commit({"parts": self._parts, "batches": batches})
-        finally:
-            self._forget_uncommitted()
+        transaction = Transaction(self._folder, ledger.content["parts"])
+        change(transaction)
+        ledger.commit({"parts": transaction.parts, "batches": {**done, batch.writer: batch.number}})
         return True
 
+    def _ledger(self) -> Ledger:
+        return Ledger(self._folder / "_ledger", {"parts": {}, "batches": {}})
+
+
+class View:
+    """The tables of a store at one moment."""
+
+    def __init__(self, folder: Location, parts: dict[str, list]) -> None:
+        self._folder = folder
+        self.parts = {name: [_Part(*part) for part in listed] for name, listed in parts.items()}
+
     def read(self, table: Table, scope: Scope | None = None) -> DataFrame:
-        """The current rows, including what the running change has written so far."""
-        parts = self._parts.get(table.name)
+        parts = self.parts.get(table.name)
         if not parts:
-            return no_rows(self._spark, table.schema)
+            return no_rows(self._folder.spark, table.schema)
         return _live(self._combined(table, parts, scope))
 
+    def folders(self) -> list[str]:
+        """The parts in use. Housekeeping may remove older parts once their readers are done."""
+        return [self._uri(name, part) for name, parts in self.parts.items() for part in parts]
+
+    def _combined(self, table: Table, parts: list[_Part], scope: Scope | None = None) -> DataFrame:
+        """One version per key of the given parts, deletions included."""
+        schema = f"{table.schema}, _version bigint, _deleted boolean"
+        folders = [self._uri(table.name, part) for part in parts]
+        rows = self._folder.spark.read.schema(schema).parquet(*folders)
+        columns = rows.drop("_version").columns
+        if scope:
+            rows = scope(rows)
+        if len(parts) > 1 and table.combine:
+            rows = table.combine(_live(rows), table.keys).withColumn("_deleted", F.lit(False))
+        elif len(parts) > 1:
+            rows = last_per_key(rows, table.keys, ["_version"])
+        return rows.select(*columns)
+
+    def _uri(self, table_name: str, part: _Part) -> str:
+        return (self._folder / table_name / part.name).uri
+
+
+class Transaction(View):
+    """A view that can be written to, and that sees its own writes before anyone else does."""
+
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write rows with distinct keys, and return them as stored."""
         return _live(self._add(table, rows.withColumn("_deleted", F.lit(False))))
 
     def replace(self, table: Table, rows: DataFrame, scope: Scope | None = None) -> None:
         """Make `rows` the only rows within `scope`, writing just what differs."""
-        if not self._parts.get(table.name):
+        if table.combine:
+            raise ValueError(f"rows of {table.name} are combined, so they cannot be replaced")
+        if not self.parts.get(table.name):
             self.upsert(table, rows)
             return
         values = [name for name in rows.columns if name not in table.keys]
@@ -91,53 +137,29 @@ class Store:
         )
         self._add(table, changes.drop("_present"))
 
-    def live_folders(self) -> list[str]:
-        """The parts in use. Housekeeping may remove other parts once their readers are done."""
-        parts = self._ledger.content["parts"]
-        return [self._uri(name, part) for name in parts for part in parts[name]]
-
-    def _forget_uncommitted(self) -> None:
-        self._parts = dict(self._ledger.content["parts"])
-
     def _add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append a part, and merge the newest parts whenever enough of one tier have piled up."""
-        parts = self._parts.get(table.name, [])
-        version = parts[-1]["version"] + 1 if parts else 1
+        parts = self.parts.get(table.name, [])
+        version = parts[-1].version + 1 if parts else 1
         added = self._write(table, rows, version, tier=0)
         parts = [*parts, added]
-        while sum(part["tier"] == parts[-1]["tier"] for part in parts) >= PARTS_PER_MERGE:
+        while sum(part.tier == parts[-1].tier for part in parts) >= PARTS_PER_MERGE:
             older, newest = parts[:-PARTS_PER_MERGE], parts[-PARTS_PER_MERGE:]
             merged = self._combined(table, newest)
             if not older:
                 merged = merged.where(~F.col("_deleted"))
-            parts = [*older, self._write(table, merged, version, newest[0]["tier"] + 1)]
-        self._parts[table.name] = parts
+            parts = [*older, self._write(table, merged, version, newest[0].tier + 1)]
+        self.parts[table.name] = parts
         return self._combined(table, [added])
 
-    def _write(self, table: Table, rows: DataFrame, version: int, tier: int) -> dict:
-        part = {"name": f"{version:09d}-{uuid.uuid4().hex}", "version": version, "tier": tier}
+    def _write(self, table: Table, rows: DataFrame, version: int, tier: int) -> _Part:
+        part = _Part(f"{version:09d}-{uuid.uuid4().hex}", version, tier)
         if table.cluster_by:
             rows = rows.sortWithinPartitions(*table.cluster_by)
         versioned = rows.withColumn("_version", F.lit(version).cast("bigint"))
         versioned.write.parquet(self._uri(table.name, part))
         return part
 
-    def _combined(self, table: Table, parts: list[dict], scope: Scope | None = None) -> DataFrame:
-        """One version per key of the given parts, deletions included."""
-        reader = self._spark.read.schema(f"{table.schema}, _version bigint, _deleted boolean")
-        rows = reader.parquet(*[self._uri(table.name, part) for part in parts])
-        if scope:
-            rows = scope(rows)
-        if len(parts) == 1:
-            return rows
-        if table.combine is None:
-            return last_per_key(rows, table.keys, ["_version"]).select(*rows.columns)
-        combined = table.combine(rows.drop("_version", "_deleted"), table.keys)
-        return combined.withColumn("_deleted", F.lit(False)).select(*rows.drop("_version").columns)
-
-    def _uri(self, table_name: str, part: dict) -> str:
-        return (self._folder / table_name / part["name"]).uri
-
 
 def _live(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("_deleted")).drop("_version", "_deleted")

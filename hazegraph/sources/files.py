@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazegraph.functions.responses import HTTP_OK
 from hazegraph.operators.ordered import with_row_number
 from hazegraph.sinks.files import CSV_OPTIONS
 
@@ -28,6 +29,21 @@ def read_numbered_lines(spark: SparkSession, path: str, line_end: str | None = N
     return with_row_number(lines, ["line_order"], "line_no").select("line_no", "line_text")
 
 
+def stream_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of API responses from a folder in which each successful body lands as a JSON file.
+
+    Polls are ordered by the time of their file, and within a millisecond by a hash of its name.
+    """
+    fetched_at = F.col("_metadata.file_modification_time")
+    tie_break = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(1_000_000))
+    return spark.readStream.text(folder, wholetext=True).select(
+        (F.unix_millis(fetched_at) * 1_000_000 + tie_break).alias("poll_id"),
+        fetched_at.alias("fetched_at"),
+        F.lit(HTTP_OK).alias("status_code"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A CSV file with a header, every column as text so that it can be written back unchanged.
 

@@ -14,7 +14,7 @@ from hazegraph.operators.keyed import first_per_key, last_per_key
 from hazegraph.operators.ordered import new_records, running
 from hazegraph.operators.readings import mass_measurements
 from hazegraph.schemas import STATION
-from hazegraph.sinks.store import Store, Table
+from hazegraph.sinks.store import Store, Table, Transaction
 from hazegraph.sources.tables import stream_table
 from hazegraph.streaming.runtime import start_updates
 from hazegraph.workspace import materialize, new_folder
@@ -55,8 +55,10 @@ def start_alerts(
     return start_updates(considered, output, update, interval, cached=True)
 
 
-def _update_alerts(store: Store, copies: DataFrame, open_above: float, close_below: float) -> None:
-    stations = store.read(_STATIONS)
+def _update_alerts(
+    tables: Transaction, copies: DataFrame, open_above: float, close_below: float
+) -> None:
+    stations = tables.read(_STATIONS)
     arrival = ["msg_offset", "position"]
     firsts = first_per_key(copies, [*STATION, "measured_at"], arrival)
     accepted = materialize(new_records(firsts, stations, STATION, arrival, "measured_at"))
@@ -70,8 +72,8 @@ def _update_alerts(store: Store, copies: DataFrame, open_above: float, close_bel
     series = accepted.select(*STATION, "measured_at", "value", F.lit(1).alias("weight"))
     stretches = materialize(_stretches(series.union(still_open), open_above, close_below))
 
-    store.upsert(_ALERTS, stretches.where(F.col("opened_at").isNotNull()).drop("measured_at"))
-    store.upsert(_STATIONS, last_per_key(stretches, STATION, ["measured_at"]))
+    tables.upsert(_ALERTS, stretches.where(F.col("opened_at").isNotNull()).drop("measured_at"))
+    tables.upsert(_STATIONS, last_per_key(stretches, STATION, ["measured_at"]))
 
 
 def _stretches(series: DataFrame, open_above: float, close_below: float) -> DataFrame:

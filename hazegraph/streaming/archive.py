@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazegraph.catalog import query
 from hazegraph.functions.json_text import KEEP_NULLS
-from hazegraph.operators.decoding import decode_stations
-from hazegraph.schemas import RECORD_FIELDS, STATION_RECORD
+from hazegraph.operators.decoding import decode_stations, station_records
+from hazegraph.schemas import STATION_RECORD
 from hazegraph.sources.tables import stream_table
 from hazegraph.streaming.runtime import writer
 from hazegraph.workspace import new_folder
@@ -17,13 +17,17 @@ ARCHIVE_INTERVAL = "10 seconds"
 def start_archive(
     messages: DataFrame, output: str, interval: str | None = ARCHIVE_INTERVAL
 ) -> StreamingQuery:
-    """Append a record per message to `output/archive`; a malformed one gives three nulls."""
-    records = decode_stations(messages).select(*RECORD_FIELDS)
-    return writer(records, output, interval).start(f"{output}/archive", "json", **KEEP_NULLS)
+    """Append a record per message to `output/archive`, filed under the day on which it was sent.
+
+    A malformed message gives a record of three nulls.
+    """
+    records = station_records(decode_stations(messages), "sent_at")
+    sink = writer(records, output, interval).partitionBy("day")
+    return sink.start(f"{output}/archive", "json", **KEEP_NULLS)
 
 
 def read_archive(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.json(f"{output}/archive", STATION_RECORD)
+    return spark.read.json(f"{output}/archive", STATION_RECORD).drop("day")
 
 
 @query

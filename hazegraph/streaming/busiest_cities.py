@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazegraph.catalog import query
 from hazegraph.operators.keyed import all_present
-from hazegraph.sinks.store import Store, Table
+from hazegraph.sinks.store import Store, Table, Transaction
 from hazegraph.sources.tables import stream_table
 from hazegraph.streaming.runtime import start_updates
 from hazegraph.workspace import materialize, new_folder
@@ -32,8 +32,8 @@ def start_busiest_cities(
 ) -> StreamingQuery:
     """Keep a summary of at most `counters` cities for a stream with a `city` column."""
 
-    def merge(store: Store, cities: DataFrame) -> None:
-        summary = store.read(_SUMMARY)
+    def merge(tables: Transaction, cities: DataFrame) -> None:
+        summary = tables.read(_SUMMARY)
         arrived = materialize(cities.groupBy("city").agg(F.count("*").alias("approx_rows")))
         total = summary.select("total_rows").union(arrived.select("approx_rows"))
         largest = (
@@ -54,7 +54,7 @@ def start_busiest_cities(
             total.agg(F.sum("total_rows")).scalar().alias("total_rows"),
             F.filter(lowered, lambda counter: counter["approx_rows"] > 0).alias("counters"),
         )
-        store.upsert(_SUMMARY, merged)
+        tables.upsert(_SUMMARY, merged)
 
     named = snapshots.select("city").where(all_present("city"))
     return start_updates(named, output, merge, interval)

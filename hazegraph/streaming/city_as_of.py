@@ -11,7 +11,7 @@ from hazegraph.operators.decoding import decode_cities, decode_stations
 from hazegraph.operators.keyed import all_present, last_per_key, look_up
 from hazegraph.operators.ordered import as_of
 from hazegraph.schemas import FEED_CITY
-from hazegraph.sinks.store import Scope, Store, Table
+from hazegraph.sinks.store import Scope, Store, Table, Transaction
 from hazegraph.sources.tables import stream_topics
 from hazegraph.streaming.runtime import bundle, start_updates, touched_by, unbundle
 from hazegraph.workspace import new_folder
@@ -50,13 +50,13 @@ def start_city_as_of(
     return start_updates(both, output, _enrich, interval, cached=True)
 
 
-def _enrich(store: Store, batch: DataFrame) -> None:
+def _enrich(tables: Transaction, batch: DataFrame) -> None:
     snapshots, versions = unbundle(batch).values()
-    arrived = store.upsert(_VERSIONS, _last_version(versions, _VERSIONS.keys))
-    outdated = store.read(_ENRICHED, _sent_since(arrived)).select(*snapshots.columns)
+    arrived = tables.upsert(_VERSIONS, _last_version(versions, _VERSIONS.keys))
+    outdated = tables.read(_ENRICHED, _sent_since(arrived)).select(*snapshots.columns)
     pending = snapshots.union(outdated)
-    known = store.read(_VERSIONS, touched_by(pending, FEED_CITY))
-    store.upsert(_ENRICHED, as_of(pending, known, FEED_CITY, "sent_at"))
+    known = tables.read(_VERSIONS, touched_by(pending, FEED_CITY))
+    tables.upsert(_ENRICHED, as_of(pending, known, FEED_CITY, "sent_at"))
 
 
 def _sent_since(versions: DataFrame) -> Scope:

@@ -13,7 +13,7 @@ from hazegraph.operators.decoding import decode_snapshots
 from hazegraph.operators.keyed import all_present, last_per_key
 from hazegraph.operators.readings import timed_measurements
 from hazegraph.schemas import FEED_CITY, READING, SERIES
-from hazegraph.sinks.store import Store, Table
+from hazegraph.sinks.store import Store, Table, Transaction
 from hazegraph.sources.tables import stream_table
 from hazegraph.streaming.runtime import start_updates, touched_by
 from hazegraph.workspace import new_folder
@@ -55,13 +55,13 @@ def start_city_hourly(
     return start_updates(stream, output, _recompute_touched_hours, interval)
 
 
-def _recompute_touched_hours(store: Store, copies: DataFrame) -> None:
+def _recompute_touched_hours(tables: Transaction, copies: DataFrame) -> None:
     """A maximum cannot be taken back, so an hour with a new copy is computed afresh."""
-    arrived = store.upsert(_LAST_COPIES, _last_copy(copies, READING))
+    arrived = tables.upsert(_LAST_COPIES, _last_copy(copies, READING))
     # No city here: a copy can move a reading out of a city that the batch does not mention.
     touched = touched_by(arrived, ["country", "parameter", "unit", "day", "hour_start"])
     hours = (
-        store.read(_LAST_COPIES, touched)
+        tables.read(_LAST_COPIES, touched)
         .where(is_usable(F.col("value")) & all_present("city"))
         .groupBy(*_HOURLY.keys)
         .agg(
@@ -70,7 +70,7 @@ def _recompute_touched_hours(store: Store, copies: DataFrame) -> None:
             F.max("value").alias("max_value"),
         )
     )
-    store.replace(_HOURLY, hours, touched)
+    tables.replace(_HOURLY, hours, touched)
 
 
 def read_city_hourly(spark: SparkSession, output: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazegraph.catalog import query
 from hazegraph.operators import graph
 from hazegraph.operators.decoding import decode_cities, decode_snapshots, decode_stations
-from hazegraph.operators.graph import BY_CITY, BY_STATION, NodeKeys
+from hazegraph.operators.graph import BY_CITY, BY_STATION, Graph, NodeKeys
 from hazegraph.operators.keyed import look_up
 from hazegraph.sinks.store import Store
 from hazegraph.sources.tables import read_history, stream_table, stream_topics
@@ -42,8 +42,8 @@ def measurement_edges_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the edges from measurements to their station city current as snapshots arrive."""
     stored = StoredGraph(spark, new_folder(spark, "graph"))
     stored.start(stream_table(spark, data_dir, "snapshot_messages")).awaitTermination()
-    edges, stations = stored.read(graph.IS_MEASUREMENT_OF), stored.read(graph.STATION_LABEL)
-    ends = look_up(edges, stations, BY_CITY.station, "inner")
+    tables = stored.read()
+    ends = look_up(tables.is_measurement_of, tables.stations, BY_CITY.station, "inner")
     return ends.select(*BY_CITY.measurement, "country", "location")
 
 
@@ -54,8 +54,7 @@ def graph_backfill_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     stored.backfill(read_history(spark, data_dir))
     stored.start(stream_table(spark, data_dir, "snapshot_messages")).awaitTermination()
     origin = graph.measurement_origin().alias("origin")
-    measurements = stored.read(graph.MEASUREMENT_LABEL)
-    return measurements.select(*BY_CITY.measurement, "value", "unit", origin)
+    return stored.read().measurements.select(*BY_CITY.measurement, "value", "unit", origin)
 
 
 @query
@@ -82,10 +81,10 @@ def city_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upsert_nodes(cities, graph.CITY_LABEL, graph.city_nodes).select(*graph.CITY_FIELDS)
 
 
-def _ingest_both(spark: SparkSession, data_dir: str, keys: NodeKeys) -> StoredGraph:
+def _ingest_both(spark: SparkSession, data_dir: str, keys: NodeKeys) -> Graph:
     stored = StoredGraph(spark, new_folder(spark, "graph"), keys)
     stored.start(*stream_topics(spark, data_dir)).awaitTermination()
-    return stored
+    return stored.read()
 
 
 def _upsert_nodes(
@@ -94,6 +93,6 @@ def _upsert_nodes(
     """Maintain the table of a single label, and read it back."""
     table = graph_tables(BY_CITY)[label]
     output = new_folder(stream.sparkSession, "nodes")
-    job = start_updates(stream, output, lambda store, rows: store.upsert(table, nodes(rows)))
+    job = start_updates(stream, output, lambda tables, rows: tables.upsert(table, nodes(rows)))
     job.awaitTermination()
     return Store(stream.sparkSession, output).read(table)

@@ -19,7 +19,7 @@ from hazegraph.operators.ordered import with_record
 from hazegraph.operators.readings import timed_measurements
 from hazegraph.schemas import SENSOR
 from hazegraph.sinks.files import BatchId, append_once, read_appended
-from hazegraph.sinks.store import Store, Table
+from hazegraph.sinks.store import Store, Table, Transaction
 from hazegraph.sources.tables import stream_table
 from hazegraph.streaming.runtime import start_batches, touched_by
 from hazegraph.workspace import materialize, new_folder
@@ -50,7 +50,7 @@ def start_lateness(messages: DataFrame, output: str, interval: str | None = None
     store = Store(messages.sparkSession, output)
 
     def handle(copies: DataFrame, batch: BatchId) -> None:
-        store.apply_once(batch, lambda: _route(store, copies, output, batch))
+        store.apply_once(batch, lambda tables: _route(tables, copies, output, batch))
 
     stream = timed_measurements(decode_snapshots(messages)).select(
         "msg_offset", "position", *SENSOR, "measured_at", "unit", "value"
@@ -58,21 +58,21 @@ def start_lateness(messages: DataFrame, output: str, interval: str | None = None
     return start_batches(stream, output, handle, interval, cached=True)
 
 
-def _route(store: Store, copies: DataFrame, output: str, batch: BatchId) -> None:
+def _route(tables: Transaction, copies: DataFrame, output: str, batch: BatchId) -> None:
     # Within a message the times are taken in rising order, so that they cannot outrun each other.
     arrival = ["msg_offset", "measured_at"]
-    judged = materialize(with_record(copies, store.read(_NEWEST), SENSOR, arrival, "measured_at"))
+    judged = materialize(with_record(copies, tables.read(_NEWEST), SENSOR, arrival, "measured_at"))
     judged = judged.withColumn("day", utc_day("measured_at"))
 
     newest = F.max(F.greatest("record", "measured_at")).alias("measured_at")
-    store.upsert(_NEWEST, judged.groupBy(*SENSOR).agg(newest))
+    tables.upsert(_NEWEST, judged.groupBy(*SENSOR).agg(newest))
     sightings = judged.withColumnRenamed("msg_offset", "first_offset")
-    store.upsert(_SEEN, _first_seen(sightings, _SEEN.keys))
+    tables.upsert(_SEEN, _first_seen(sightings, _SEEN.keys))
 
     behind = micros_between("measured_at", "record")
     is_late = (behind > LATE_AFTER_HOURS * MICROS_PER_HOUR).eqNullSafe(True)
     late = judged.where(is_late)
-    seen = store.read(_SEEN, touched_by(late, _SEEN.keys))
+    seen = tables.read(_SEEN, touched_by(late, _SEEN.keys))
     explained = look_up(late, seen, _SEEN.keys, "inner").select(
         *copies.columns,
         floor_divide(behind, MICROS_PER_SECOND).alias("behind_seconds"),

@@ -12,7 +12,7 @@ from hazegraph.functions.values import is_usable
 from hazegraph.operators.keyed import all_present
 from hazegraph.operators.readings import mass_measurements
 from hazegraph.schemas import FEED_CITY, STATION
-from hazegraph.sinks.store import Store, Table
+from hazegraph.sinks.store import Store, Table, Transaction
 from hazegraph.sources.tables import stream_table
 from hazegraph.streaming.new_readings import first_arrivals
 from hazegraph.streaming.runtime import start_updates
@@ -61,7 +61,7 @@ def start_rolling_day(
     return start_updates(counted, output, _add_to_windows, interval, stateful=True)
 
 
-def _add_to_windows(store: Store, counted: DataFrame) -> None:
+def _add_to_windows(tables: Transaction, counted: DataFrame) -> None:
     shares = counted.select(
         *FEED_CITY,
         F.window("measured_at", WINDOW, SLIDE)["start"].alias("window_start"),
@@ -69,7 +69,7 @@ def _add_to_windows(store: Store, counted: DataFrame) -> None:
         F.col("value").alias("sum_pm25"),
         F.col("value").alias("max_pm25"),
     )
-    store.upsert(_WINDOWS, _add_up(shares, _WINDOWS.keys))
+    tables.upsert(_WINDOWS, _add_up(shares, _WINDOWS.keys))
 
 
 def read_rolling_day(spark: SparkSession, output: str) -> DataFrame:

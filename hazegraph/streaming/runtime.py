@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazegraph.operators.keyed import join_side
 from hazegraph.sinks.files import BatchId
-from hazegraph.sinks.store import Scope, Store
+from hazegraph.sinks.store import Scope, Store, Transaction
 from hazegraph.workspace import persisted
 
 # State on disk instead of the heap, checkpointed as a log of changes.
@@ -63,7 +63,7 @@ def start_batches(
 def start_updates(
     stream: DataFrame,
     output: str,
-    update: Callable[[Store, DataFrame], None],
+    update: Callable[[Transaction, DataFrame], object],
     interval: str | None = None,
     cached: bool = False,
     stateful: bool = False,
@@ -72,7 +72,7 @@ def start_updates(
     store = Store(stream.sparkSession, output)
 
     def handle(rows: DataFrame, batch: BatchId) -> bool:
-        return store.apply_once(batch, lambda: update(store, rows))
+        return store.apply_once(batch, lambda tables: update(tables, rows))
 
     return start_batches(stream, output, handle, interval, cached, stateful)
 

@@ -15,7 +15,7 @@ from hazegraph.functions.times import MICROS_PER_HOUR, epoch_hour, micros_betwee
 from hazegraph.operators.keyed import all_present, first_per_key
 from hazegraph.operators.ordered import new_records
 from hazegraph.schemas import STATION
-from hazegraph.sinks.store import Store, Table
+from hazegraph.sinks.store import Store, Table, Transaction
 from hazegraph.sources.tables import stream_table
 from hazegraph.streaming.runtime import start_updates, touched_by
 from hazegraph.workspace import materialize, new_folder
@@ -52,13 +52,13 @@ def start_silences(history: DataFrame, output: str, interval: str | None = None)
     return start_updates(stream, output, _update_silences, interval)
 
 
-def _update_silences(store: Store, snapshots: DataFrame) -> None:
+def _update_silences(tables: Transaction, snapshots: DataFrame) -> None:
     keys = [*STATION, "measured_at"]
     firsts = materialize(first_per_key(snapshots, keys, ["snapshot_id"], now=F.max("received_at")))
-    store.upsert(_CLOCK, _latest(firsts.withColumn("clock", F.lit("feed")), _CLOCK.keys))
+    tables.upsert(_CLOCK, _latest(firsts.withColumn("clock", F.lit("feed")), _CLOCK.keys))
 
     timed = firsts.where(all_present(*keys)).drop("now")
-    newest = store.read(_NEWEST)
+    newest = tables.read(_NEWEST)
     fresh_hours = materialize(
         new_records(timed, newest, STATION, ["snapshot_id"], "measured_at")
         .groupBy(*STATION, epoch_hour("received_at").alias("hour"))
@@ -68,15 +68,15 @@ def _update_silences(store: Store, snapshots: DataFrame) -> None:
             F.max("measured_at").alias("measured_at"),
         )
     )
-    advanced = store.upsert(
+    advanced = tables.upsert(
         _NEWEST, fresh_hours.groupBy(*STATION).agg(F.max("measured_at").alias("measured_at"))
     )
 
     touched = touched_by(advanced, STATION)
-    pieces = store.read(_SPELLS, touched).unionByName(fresh_hours.drop("hour", "measured_at"))
-    store.replace(_SPELLS, _join_into_spells(pieces), touched)
-    now = store.read(_CLOCK).agg(F.max("now")).scalar()
-    store.replace(_SILENCES, _silences(store.read(_SPELLS), now))
+    pieces = tables.read(_SPELLS, touched).unionByName(fresh_hours.drop("hour", "measured_at"))
+    tables.replace(_SPELLS, _join_into_spells(pieces), touched)
+    now = tables.read(_CLOCK).agg(F.max("now")).scalar()
+    tables.replace(_SILENCES, _silences(tables.read(_SPELLS), now))
 
 
 def _is_silence(start: Column | str, end: Column | str) -> Column:

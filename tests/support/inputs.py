@@ -78,5 +78,7 @@ def deliver(folder: str, table: pa.Table) -> str:
     """Land one more file in a folder that a stream reads."""
     path = Path(folder)
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, path / f"delivery-{len(list(path.iterdir())):04d}.parquet")
+    name = f"delivery-{len(list(path.iterdir())):04d}.parquet"
+    pq.write_table(table, path / f"_{name}")
+    (path / f"_{name}").rename(path / name)
     return folder

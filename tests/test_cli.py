@@ -1,6 +1,7 @@
 """The commands, from files on disk to files on disk."""
 
 import json
+import os
 from pathlib import Path
 
 import pandas as pd
@@ -41,7 +42,7 @@ def sources(folder) -> None:
 
 
 def linked_values(spark, graph_folder: str):
-    paths = StoredGraph(spark, graph_folder).measurements_with_city()
+    paths = StoredGraph(spark, graph_folder).read().measurements_with_city()
     return paths.select("city", "value", "population")
 
 
@@ -71,6 +72,16 @@ def test_all_stages_at_once_and_again(spark, folder, run, sources):
     assert rejects_per_run.tolist() == ["broken", "broken"]
 
 
+def test_responses_can_land_as_plain_files(spark, folder, run, sources):
+    Path(folder, "bodies").mkdir()
+    for second, (name, value) in enumerate([("z.json", 1.0), ("a.json", 2.0)], start=1_700_000_000):
+        file = Path(folder, "bodies", name)
+        file.write_text(json.dumps({"results": [snapshot(measurement(0, value))]}, indent=2))
+        os.utime(file, (second, second))
+    run("run-all --responses @bodies --bodies --gazetteer @cities.csv --output @system")
+    assert_rows(linked_values(spark, f"{folder}/system/graph"), [("Alba", 2.0, 1e3)])
+
+
 def test_republished_history_raises_alerts(spark, folder, run):
     rows = landed([snapshot(measurement(0, 50.0)), snapshot(measurement(1, 60.0))])
     deliver(f"{folder}/history", arrow_table(rows * 2, TABLES["station_snapshots"]))

@@ -53,7 +53,7 @@ def test_a_batch_scans_only_the_days_that_it_touches(spark, folder):
     table, store = Table("rows", ("id", "day"), "id bigint, day date"), Store(spark, folder)
     rows = spark.range(100).selectExpr("id", "date_from_unix_date(int(id)) AS day")
     for number in range(2):
-        store.apply_once(BatchId("writer", number), lambda: store.upsert(table, rows))
+        store.apply_once(BatchId("writer", number), lambda tables: tables.upsert(table, rows))
     touched = store.read(table, touched_by(rows.where("id = 1"), table.keys))
     assert "EqualTo(day,1970-01-02)" in plan_of(touched)
     assert touched.count() == 1

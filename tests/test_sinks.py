@@ -12,7 +12,7 @@ from hazegraph.filesystem import Location
 from hazegraph.sinks import store as store_module
 from hazegraph.sinks.files import BatchId, append_once, read_appended, replace_csv, write_table
 from hazegraph.sinks.ledger import Ledger
-from hazegraph.sinks.store import Store, Table
+from hazegraph.sinks.store import Store, Table, Transaction
 from hazegraph.workspace import materialize, new_folder, shared_folder
 from tests.support.awkward import NAMES
 from tests.support.compare import assert_rows
@@ -31,28 +31,28 @@ def test_store_follows_a_dictionary_through_merges_of_parts(spark, frame, folder
             expected = {key: value for key, value in expected.items() if key >= 8}
         expected |= rows
 
-        def change() -> None:
+        def change(tables: Transaction) -> None:
             batch = frame(list(rows.items()), SCHEMA)
             if number % 2:
-                store.replace(TABLE, batch, lambda stored: stored.where("key < 8"))
+                tables.replace(TABLE, batch, lambda stored: stored.where("key < 8"))
             else:
-                store.upsert(TABLE, batch)
+                tables.upsert(TABLE, batch)
 
         store.apply_once(BatchId("writer", number), change)
         assert_rows(Store(spark, folder).read(TABLE), expected.items())
-    assert len(store.live_folders()) == 3
+    assert len(store.view().folders()) == 3
 
 
 def test_a_batch_is_applied_once_and_as_a_whole(spark, frame, folder):
     store = Store(spark, folder)
 
     def write(value: str, fail: bool = False):
-        def change() -> None:
-            store.upsert(TABLE, frame([(1, value)], SCHEMA))
-            assert Store(spark, folder).read(TABLE).isEmpty()
+        def change(tables: Transaction) -> None:
+            tables.upsert(TABLE, frame([(1, value)], SCHEMA))
+            assert store.read(TABLE).isEmpty()
             if fail:
                 raise OSError("cut off")
-            store.upsert(OTHER, store.read(TABLE))
+            tables.upsert(OTHER, tables.read(TABLE))
 
         store.apply_once(BatchId("writer", 0), change)
 

@@ -6,7 +6,9 @@ import pytest
 
 from hazegraph.schemas import MESSAGE, TABLES
 from hazegraph.sources.tables import stream_parquet
+from hazegraph.sources.topics import FolderTopic
 from hazegraph.streaming import alerts, busiest_cities, city_hourly, lateness, quarantine, silences
+from hazegraph.streaming.archive import read_archive, start_archive
 from hazegraph.streaming.new_readings import read_new_readings, start_new_readings
 from tests.support.compare import assert_rows, tuples
 from tests.support.inputs import (
@@ -35,6 +37,20 @@ def feed(spark, folder):
     return run
 
 
+def test_a_job_with_an_interval_keeps_taking_deliveries(spark, folder):
+    topic = FolderTopic(spark, f"{folder}/topic")
+    job = start_archive(topic.subscribe(), folder, "100 milliseconds")
+    try:
+        for offset in (1, 2):
+            deliver(topic.path, arrow_table([message(offset, snapshot(city=""))], MESSAGE))
+            # The first wait may be ended by a trigger that had looked before the delivery.
+            job.processAllAvailable()
+            job.processAllAvailable()
+            assert_rows(read_archive(spark, folder), [(*STATION, "")] * offset)
+    finally:
+        job.stop()
+
+
 def test_an_alert_is_written_when_it_opens_and_updated_when_it_closes(feed):
     def after(offset: int, *levels: tuple):
         rows = [message(offset, snapshot(*[measurement(*level) for level in levels]))]
