@@ -36,6 +36,12 @@ def decode_stations(messages: DataFrame) -> DataFrame:
     return _decode_flat(messages, schemas.SNAPSHOT_STATION)
 
 
+def describe_messages(messages: DataFrame, *columns: str) -> DataFrame:
+    """The decoded `columns` and `n_measurements` of each message; `message` is its text."""
+    extras = F.col("payload").cast("string").alias("message"), measurement_count()
+    return decode_snapshots(messages).select("*", *extras).select(*columns, "n_measurements")
+
+
 def _decode_flat(messages: DataFrame, fields: str) -> DataFrame:
     snapshot = decode_object(utf8_text(F.col("payload")), fields)
     well_formed = F.col("_snapshot").isNotNull().alias("well_formed")

@@ -31,8 +31,12 @@ def cities_by_name(cities: DataFrame, *properties: str) -> DataFrame:
     return current.drop("msg_offset")
 
 
+def current_stations(history: DataFrame) -> DataFrame:
+    """Each station with the city and the coordinates of its last snapshot, valid or not."""
+    described = history.where(all_present(*STATION)).select(*STATION, "snapshot_id", "city", *SPOT)
+    return last_per_key(described, STATION, ["snapshot_id"]).drop("snapshot_id")
+
+
 def located_stations(history: DataFrame) -> DataFrame:
     """Each station at the last valid coordinates that it reported."""
-    located = history.where(all_present(*STATION) & valid_coordinates())
-    positions = located.select(*STATION, "snapshot_id", *SPOT)
-    return last_per_key(positions, STATION, ["snapshot_id"]).drop("snapshot_id")
+    return current_stations(history.where(valid_coordinates())).drop("city")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazegraph.catalog import query
 from hazegraph.functions.json_text import KEEP_NULLS
 from hazegraph.functions.values import finite_or_null
-from hazegraph.operators.decoding import decode_snapshots, measurement_count, unnest_measurements
+from hazegraph.operators.decoding import describe_messages, measurement_count, unnest_measurements
 from hazegraph.schemas import SPOT
 from hazegraph.sinks.files import BatchId
 from hazegraph.sources.tables import read_cities, read_snapshots, read_table, spread
@@ -66,12 +66,5 @@ def snapshot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the landed history as JSON messages, and decode the topic again."""
     topic = FolderTopic(spark, new_folder(spark, "history-topic"))
     publish_history(spread(read_table(spark, data_dir, "station_snapshots")), topic)
-    return decode_snapshots(topic.read("snapshot_id bigint")).select(
-        "snapshot_id",
-        F.col("payload").cast("string").alias("message"),
-        "city",
-        "country",
-        "location",
-        *SPOT,
-        measurement_count(),
-    )
+    columns = ("snapshot_id", "message", "city", "country", "location", *SPOT)
+    return describe_messages(topic.read("snapshot_id bigint"), *columns)

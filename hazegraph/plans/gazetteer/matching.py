@@ -7,12 +7,12 @@ from hazegraph.catalog import query
 from hazegraph.functions.geo import valid_coordinates
 from hazegraph.functions.text import fold_name, one_edit_patterns
 from hazegraph.functions.values import largest_first
-from hazegraph.operators.keyed import all_present, first_per_key, last_per_key, look_up
-from hazegraph.operators.places import cities_by_id, located_cities
+from hazegraph.operators.keyed import all_present, first_per_key, look_up
+from hazegraph.operators.places import cities_by_id, current_stations, located_cities
 from hazegraph.operators.spatial import nearest
 from hazegraph.schemas import FEED_CITY, SPOT, STATION
 from hazegraph.sources.tables import read_cities, read_history
-from hazegraph.workspace import materialize
+from hazegraph.workspace import materialize, materialize_all
 
 PLAUSIBLE_KM = 50.0
 
@@ -61,24 +61,24 @@ def check_positions(
     history: DataFrame, cities: DataFrame, plausible_km: float = PLAUSIBLE_KM
 ) -> DataFrame:
     """Judge each station's last coordinates by the nearest city that has its city's name."""
-    described = history.where(all_present(*STATION)).select(*STATION, "snapshot_id", "city", *SPOT)
-    stations = materialize(last_per_key(described, STATION, ["snapshot_id"]))
-    namesakes = materialize(
-        located_cities(cities).select(F.col("iso2").alias("country"), "city", "city_id", *SPOT)
-    )
+    stations, located = materialize_all(current_stations(history), located_cities(cities))
+    namesakes = located.select(F.col("iso2").alias("country"), "city", "city_id", *SPOT)
 
     position = [*FEED_CITY, *SPOT]
-    exchanged = [*FEED_CITY, *[F.col(other).alias(own) for own, other in zip(SPOT, SPOT[::-1])]]
-    probes = stations.select(*position).union(stations.select(*exchanged))
-    found = materialize(
-        nearest(probes.where(valid_coordinates()), namesakes, ["city_id"], on=FEED_CITY)
-    )
+    as_given = stations.select(*position)
+    probes = as_given.unionByName(_swap_axes(as_given)).where(valid_coordinates())
+    found = materialize(nearest(probes, namesakes, ["city_id"], on=FEED_CITY))
+    if_swapped = _swap_axes(found).select(*position, F.col("distance_km").alias("swapped_km"))
     names = namesakes.select(*FEED_CITY).distinct().withColumn("known", F.lit(True))
-    judged = look_up(look_up(stations, names, FEED_CITY), found, position)
-    if_swapped = found.select(*exchanged, F.col("distance_km").alias("swapped_km"))
-    judged = look_up(judged, if_swapped, position)
+
+    for table, keys in [(names, FEED_CITY), (found, position), (if_swapped, position)]:
+        stations = look_up(stations, table, keys)
     verdict = _verdict(plausible_km).alias("verdict")
-    return judged.select(*STATION, "city", "city_id", "distance_km", verdict)
+    return stations.select(*STATION, "city", "city_id", "distance_km", verdict)
+
+
+def _swap_axes(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"latitude": F.col("longitude"), "longitude": F.col("latitude")})
 
 
 def _verdict(plausible_km: float) -> Column:

@@ -4,6 +4,8 @@ The summary is that of Misra and Gries, merged batch by batch as in Agarwal et a
 Summaries" (PODS 2012). It undercounts a city by at most the total over `COUNTERS + 1`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,33 +33,33 @@ def start_busiest_cities(
     snapshots: DataFrame, output: str, interval: str | None = None, counters: int = COUNTERS
 ) -> StreamingQuery:
     """Keep a summary of at most `counters` cities for a stream with a `city` column."""
+    named = snapshots.select("city").where(all_present("city"))
+    return start_updates(named, output, partial(_merge_batch, size=counters), interval)
 
-    def merge(tables: Transaction, cities: DataFrame) -> None:
-        summary = tables.read(_SUMMARY)
-        arrived = materialize(cities.groupBy("city").agg(F.count("*").alias("approx_rows")))
-        total = summary.select("total_rows").union(arrived.select("approx_rows"))
-        largest = (
-            arrived.unionByName(summary.select(F.inline("counters")))
-            .groupBy("city")
-            .agg(F.sum("approx_rows").alias("approx_rows"))
-            .orderBy(F.desc("approx_rows"), "city")
-            .limit(counters + 1)
-            .agg(F.collect_list(F.struct("approx_rows", "city")).alias("counters"))
-        )
-        # Taking the first surplus count off all counters frees at least its own.
-        surplus = F.when(F.size("counters") > counters, F.array_min("counters.approx_rows"))
-        lowered = F.transform(
-            "counters", lambda c: c.withField("approx_rows", c["approx_rows"] - F.col("surplus"))
-        )
-        merged = largest.withColumn("surplus", surplus.otherwise(0)).select(
-            F.lit("cities").alias("summary"),
-            total.agg(F.sum("total_rows")).scalar().alias("total_rows"),
-            F.filter(lowered, lambda counter: counter["approx_rows"] > 0).alias("counters"),
-        )
-        tables.upsert(_SUMMARY, merged)
 
-    named = snapshots.select("city").where(all_present("city"))
-    return start_updates(named, output, merge, interval)
+def _merge_batch(tables: Transaction, cities: DataFrame, size: int) -> None:
+    summary = tables.read(_SUMMARY)
+    arrived = materialize(cities.groupBy("city").agg(F.count("*").alias("approx_rows")))
+    totals = summary.select("total_rows").union(arrived.select("approx_rows"))
+    largest = (
+        arrived.unionByName(summary.select(F.inline("counters")))
+        .groupBy("city")
+        .agg(F.sum("approx_rows").alias("approx_rows"))
+        .orderBy(F.desc("approx_rows"), "city")
+        .limit(size + 1)
+        .agg(F.collect_list(F.struct("approx_rows", "city")).alias("counters"))
+    )
+    # If there is one counter too many, all are lowered until the smallest drops out.
+    cut = F.when(F.size("counters") > size, F.array_min("counters.approx_rows")).otherwise(0)
+    lowered = F.transform(
+        "counters", lambda one: one.withField("approx_rows", one["approx_rows"] - F.col("cut"))
+    )
+    merged = largest.withColumn("cut", cut).select(
+        F.lit("cities").alias("summary"),
+        totals.agg(F.sum("total_rows")).scalar().alias("total_rows"),
+        F.filter(lowered, lambda one: one["approx_rows"] > 0).alias("counters"),
+    )
+    tables.upsert(_SUMMARY, merged)
 
 
 def read_busiest_cities(

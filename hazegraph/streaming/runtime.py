@@ -97,21 +97,25 @@ def touched_by(changes: DataFrame, keys: Sequence[str]) -> Scope:
     """
 
     @cache
-    def touched() -> tuple[Column, DataFrame]:
+    def touched() -> tuple[DataFrame, Column]:
         distinct = join_side(changes.select(*keys).distinct())
-        if "day" in keys:
-            days = distinct.select("day").distinct().limit(_MAX_PRUNED_DAYS + 1).collect()
-            if len(days) <= _MAX_PRUNED_DAYS:
-                return F.col("day").isin([row.day for row in days]), distinct
-        return F.lit(True), distinct
+        return distinct, _on_days_of(distinct) if "day" in keys else F.lit(True)
 
     def scope(stored: DataFrame) -> DataFrame:
-        on_touched_day, distinct = touched()
+        distinct, on_touched_day = touched()
         return stored.where(on_touched_day).join(distinct, list(keys), "left_semi")
 
     return scope
 
 
+def _on_days_of(rows: DataFrame) -> Column:
+    # As numbers, since a broken clock can name a day that Python's calendar lacks.
+    days = rows.select(F.unix_date("day")).distinct().limit(_MAX_PRUNED_DAYS + 1).collect()
+    if len(days) > _MAX_PRUNED_DAYS:
+        return F.lit(True)
+    return F.col("day").isin([F.date_from_unix_date(F.lit(day)) for (day,) in days])
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Supply the settings that the session lacks, for a query that copies them as it starts."""

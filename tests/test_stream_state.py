@@ -1,6 +1,7 @@
 """What the stateful jobs have stored between one batch and the next."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -86,6 +87,13 @@ def test_an_hour_follows_its_reading_and_goes_with_it(feed):
     assert_rows(after(3, -1.0, "Bruma"), [])
 
 
+def test_times_beyond_the_ends_of_the_calendar_do_not_stop_a_job(feed):
+    for offset, time in enumerate(["9999-12-31T23:00:00-05:00", "0001-01-01T00:00:00+01:00"]):
+        rows = [message(offset, snapshot({**measurement(0, 1.0), "lastUpdated": time}))]
+        output = feed(city_hourly.start_city_hourly, rows)
+    assert city_hourly.read_city_hourly(*output).count() == 2
+
+
 def test_a_wrong_clock_makes_only_its_own_sensor_late(feed):
     ahead = snapshot(measurement(500, 1.0), measurement(0, 1.0))
     feed(lateness.start_lateness, [message(1, ahead)])
@@ -103,6 +111,7 @@ def test_a_horizon_trades_old_stragglers_for_bounded_state(feed):
         output = feed(start_new_readings, rows, forget_after="1 day")
     times = read_new_readings(*output).select("measured_at")
     assert_rows(times, [(naive(hour),) for hour in (99, 100, 101)])
+    assert any(Path(output[1], "_progress", "state").rglob("*.changelog")), "state is on disk"
 
 
 def test_every_message_lands_unchanged_in_exactly_one_output(feed, awkward_dir):
