@@ -17,6 +17,8 @@ from hazegraph.workspace import materialize, new_folder
 MIN_PEERS = 2
 MIN_COMPARED_HOURS = 24
 
+_MASK_HOURS = 63
+
 
 def station_versions(history: DataFrame) -> DataFrame:
     """Each station's runs of snapshots with one city and position, numbered and with validity."""
@@ -58,27 +60,45 @@ def sensor_completeness(history: DataFrame) -> DataFrame:
     # Measurements that give no reading stay, with a null hour, so that their sensor gets a row.
     arrival = ("snapshot_id", "position")
     copies = all_measurements(history).where(all_present(*SENSOR))
-    hour = epoch_hour("measured_at")
-    counts = all_present("unit") & is_usable(F.col("value")) & hour.between(first, last)
-    hours = (
-        last_per_key(copies.select(*READING, *arrival, "value"), READING, arrival)
-        .select(*SENSOR, F.when(counts, hour).alias("hour"))
-        .distinct()
-    )
-    before_period = F.lit(first - 1)
-    previous = F.lag("hour").over(Window.partitionBy(*SENSOR).orderBy("hour"))
-    final_gap = last - F.coalesce(F.max("hour"), before_period)
+    hour, n_hours = epoch_hour("measured_at") - first, last - first + 1
+    counts = all_present("unit") & is_usable(F.col("value")) & hour.between(0, n_hours - 1)
+    settled = last_per_key(copies.select(*READING, *arrival, "value"), READING, arrival)
+    stretches = _covered_stretches(settled.select(*SENSOR, F.when(counts, hour).alias("hour")))
+
+    previous_end = F.lag("end").over(Window.partitionBy(*SENSOR).orderBy("start"))
+    final_gap = n_hours - F.coalesce(F.max("end"), F.lit(0))
     return (
-        hours.withColumn("gap", F.col("hour") - F.coalesce(previous, before_period) - 1)
+        stretches.withColumn("gap_before", F.col("start") - F.coalesce(previous_end, F.lit(0)))
         .groupBy(*SENSOR)
         .agg(
-            F.count("hour").alias("n_hours"),
-            (F.count("hour") / (last - first + 1)).alias("completeness"),
-            F.greatest(F.max("gap"), final_gap).alias("longest_gap_hours"),
+            F.sum("n_covered").alias("n_hours"),
+            (F.sum("n_covered") / n_hours).alias("completeness"),
+            F.greatest(F.max("gap_before"), F.max("gap"), final_gap).alias("longest_gap_hours"),
         )
     )
 
 
+def _covered_stretches(hours: DataFrame) -> DataFrame:
+    """Pack each sensor's hours into bit masks, and describe the hours that each mask covers.
+
+    They reach from `start` to before `end`, with `gap` as the longest hole in between.
+    """
+    hour = F.col("hour")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (hour % _MASK_HOURS).cast("int"))
+    masks = hours.groupBy(*SENSOR, (hour - hour % _MASK_HOURS).alias("base")).agg(
+        F.bit_or(bit).alias("mask")
+    )
+    covered = F.rtrim(F.bin("mask"), F.lit("0"))
+    end = F.col("base") + F.length(F.bin("mask"))
+    return masks.select(
+        *SENSOR,
+        F.coalesce(F.bit_count("mask"), F.lit(0)).alias("n_covered"),
+        (end - F.length(covered)).alias("start"),
+        end.alias("end"),
+        F.length(F.array_max(F.split(covered, "1"))).alias("gap"),
+    )
+
+
 @query
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of hours that every sensor covered, and its longest outage."""
