@@ -4,7 +4,8 @@ Positions are placed in space and space is cut into cubes as wide as the search
 meets at most eight of them. A cube with more than `CROWD` distinct positions is split into
 sub-cubes. Each takes part in the join as one row with its bounding box, and is opened in the next
 join only for the probes that can neither accept nor reject it whole. A join key therefore has a
-bounded number of partners however dense a city is, and no candidate is ever cut off.
+bounded number of partners however dense a city is, and no candidate is ever cut off. Only cubes of
+a few centimetres are not split further.
 """
 
 import math
@@ -26,7 +27,7 @@ CROWD = 256
 SLACK_KM = 1e-8
 
 _SPLITS_PER_AXIS = 4
-_SMALLEST_CUBE_KM = 1e-4
+_SMALLEST_CUBE_KM = 1e-5
 _AXES = ("x", "y", "z")
 
 

@@ -120,7 +120,7 @@ class Transaction(View):
         return _live(self._add(table, rows.withColumn("_deleted", F.lit(False))))
 
     def replace(self, table: Table, rows: DataFrame, scope: Scope | None = None) -> None:
-        """Make `rows` the only rows within `scope`, writing just what differs."""
+        """Upsert `rows` and delete the other rows within `scope`, writing just what differs."""
         if table.combine:
             raise ValueError(f"rows of {table.name} are combined, so they cannot be replaced")
         if not self.parts.get(table.name):

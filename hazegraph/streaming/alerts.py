@@ -103,6 +103,7 @@ def _stretches(series: DataFrame, open_above: float, close_below: float) -> Data
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """All alerts so far; `closed_at` is null while one is open."""
     return Store(spark, output).read(_ALERTS)
 
 

@@ -27,6 +27,7 @@ def start_archive(
 
 
 def read_archive(spark: SparkSession, output: str) -> DataFrame:
+    """All archived station records."""
     return spark.read.json(f"{output}/archive", STATION_RECORD).drop("day")
 
 

@@ -65,6 +65,7 @@ def _merge_batch(tables: Transaction, cities: DataFrame, size: int) -> None:
 def read_busiest_cities(
     spark: SparkSession, output: str, share: float = REPORTED_SHARE
 ) -> DataFrame:
+    """The cities whose estimated count is at least `share` of the exact total."""
     counters = Store(spark, output).read(_SUMMARY).select(F.inline("counters"), "total_rows")
     busy = counters.where(F.col("approx_rows") / F.col("total_rows") >= share)
     return busy.select("city", "approx_rows", "total_rows")

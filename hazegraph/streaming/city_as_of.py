@@ -73,6 +73,7 @@ def _sent_since(versions: DataFrame) -> Scope:
 
 
 def read_city_as_of(spark: SparkSession, output: str) -> DataFrame:
+    """Every snapshot message so far, with its best known match."""
     return Store(spark, output).read(_ENRICHED).drop("sent_at")
 
 

@@ -74,6 +74,7 @@ def _recompute_touched_hours(tables: Transaction, copies: DataFrame) -> None:
 
 
 def read_city_hourly(spark: SparkSession, output: str) -> DataFrame:
+    """The hourly statistics as of the last finished batch."""
     return Store(spark, output).read(_HOURLY).drop("day")
 
 

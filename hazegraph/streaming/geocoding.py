@@ -53,6 +53,7 @@ def _ask(geocoder: Geocoder, positions: DataFrame) -> DataFrame:
 
 
 def read_geocoded(spark: SparkSession, output: str) -> DataFrame:
+    """Every message so far, with the feed's city and the geocoder's."""
     return read_appended(spark, f"{output}/rows", _GEOCODED)
 
 

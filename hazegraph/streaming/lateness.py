@@ -83,10 +83,12 @@ def _route(tables: Transaction, copies: DataFrame, output: str, batch: BatchId)
 
 
 def read_late(spark: SparkSession, output: str) -> DataFrame:
+    """The late measurements, how far behind they were, and whether they were repeats."""
     return read_appended(spark, f"{output}/late", _LATE)
 
 
 def read_timely(spark: SparkSession, output: str) -> DataFrame:
+    """The measurements that were not late."""
     return read_appended(spark, f"{output}/timely", _TIMELY)
 
 

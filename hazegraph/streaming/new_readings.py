@@ -61,6 +61,7 @@ def start_new_readings(
 
 
 def read_new_readings(spark: SparkSession, output: str) -> DataFrame:
+    """All measurements passed on so far."""
     return read_appended(spark, f"{output}/rows", _NEW_READING)
 
 

@@ -61,11 +61,13 @@ def start_quarantine(
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The faulty messages with their `reason` and size."""
     faulty = read_appended(spark, f"{output}/quarantine", f"{MESSAGE}, reason string")
     return faulty.withColumn("n_bytes", _payload_size())
 
 
 def read_accepted(spark: SparkSession, output: str) -> DataFrame:
+    """The messages with which nothing is wrong."""
     return read_appended(spark, f"{output}/accepted", MESSAGE)
 
 

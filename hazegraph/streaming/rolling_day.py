@@ -73,6 +73,7 @@ def _add_to_windows(tables: Transaction, counted: DataFrame) -> None:
 
 
 def read_rolling_day(spark: SparkSession, output: str) -> DataFrame:
+    """All windows so far, those that are still open included."""
     mean = (F.col("sum_pm25") / F.col("n_readings")).alias("mean_pm25")
     windows = Store(spark, output).read(_WINDOWS)
     return windows.select(*_WINDOWS.keys, "n_readings", mean, "max_pm25")

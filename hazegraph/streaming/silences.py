@@ -4,15 +4,13 @@ A snapshot is *fresh* if it holds a time later than every time in the station's
 Fresh snapshots that follow each other closely form a *spell*; a silence is what follows a spell.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazegraph.catalog import query
 from hazegraph.functions.times import MICROS_PER_HOUR, epoch_hour, micros_between, valid_time
-from hazegraph.operators.keyed import all_present, first_per_key
+from hazegraph.operators.keyed import all_present, first_per_key, last_per_key
 from hazegraph.operators.ordered import new_records
 from hazegraph.schemas import STATION
 from hazegraph.sinks.store import Store, Table, Transaction
@@ -22,17 +20,14 @@ from hazegraph.workspace import materialize, new_folder
 
 SILENT_AFTER_HOURS = 6
 
-
-def _latest(clocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return clocks.groupBy(*keys).agg(F.max("now").alias("now"))
-
-
 _STATION = "country string, location string"
-_CLOCK = Table("clock", ("clock",), "clock string, now timestamp", combine=_latest)
-_NEWEST = Table("newest", STATION, f"{_STATION}, measured_at timestamp")
-_SPELLS = Table(
-    "spells", (*STATION, "first_at"), f"{_STATION}, first_at timestamp, last_at timestamp"
-)
+_SPELL = f"{_STATION}, first_at timestamp, last_at timestamp, measured_at timestamp"
+
+# The greatest `received_at` so far.
+_CLOCK = Table("clock", ("clock",), "clock string, now timestamp")
+_SPELLS = Table("spells", (*STATION, "first_at"), _SPELL)
+# Each station's last spell, with the newest time of any of its snapshots.
+_STATIONS = Table("stations", STATION, _SPELL)
 _SILENCES = Table(
     "silences",
     (*STATION, "silent_from"),
@@ -55,56 +50,77 @@ def start_silences(history: DataFrame, output: str, interval: str | None = None)
 def _update_silences(tables: Transaction, snapshots: DataFrame) -> None:
     keys = [*STATION, "measured_at"]
     firsts = materialize(first_per_key(snapshots, keys, ["snapshot_id"], now=F.max("received_at")))
-    tables.upsert(_CLOCK, _latest(firsts.withColumn("clock", F.lit("feed")), _CLOCK.keys))
-
+    before, now = _advance_clock(tables, firsts)
+    stations = tables.read(_STATIONS)
     timed = firsts.where(all_present(*keys)).drop("now")
-    newest = tables.read(_NEWEST)
-    fresh_hours = materialize(
-        new_records(timed, newest, STATION, ["snapshot_id"], "measured_at")
-        .groupBy(*STATION, epoch_hour("received_at").alias("hour"))
-        .agg(
-            F.min("received_at").alias("first_at"),
-            F.max("received_at").alias("last_at"),
-            F.max("measured_at").alias("measured_at"),
-        )
-    )
-    advanced = tables.upsert(
-        _NEWEST, fresh_hours.groupBy(*STATION).agg(F.max("measured_at").alias("measured_at"))
+    records = new_records(timed, stations, STATION, ["snapshot_id"], "measured_at")
+    fresh = materialize(_by_hour(records))
+
+    # A batch normally continues the last spells. Earlier ones are read only for a station with a
+    # snapshot that was received before the clock, which may fall into a recorded silence.
+    rewound = touched_by(fresh.where(F.col("first_at") < before), STATION)
+    known = tables.read(_SPELLS, rewound).unionByName(touched_by(fresh, STATION)(stations))
+    spells = materialize(_join_into_spells(fresh.unionByName(known)))
+    tables.replace(_SPELLS, spells.drop("back_at"), rewound)
+    newest = F.max("measured_at")
+    last_spells = last_per_key(spells.drop("back_at"), STATION, ["first_at"], measured_at=newest)
+    tables.upsert(_STATIONS, last_spells)
+
+    unheard = stations.join(spells, list(STATION), "left_anti")
+    not_yet_silent = unheard.where(~_is_silence("last_at", before))
+    pauses = spells.unionByName(not_yet_silent, allowMissingColumns=True)
+    silences = pauses.where(_is_silence("last_at", F.coalesce("back_at", now))).select(
+        *STATION, F.col("last_at").alias("silent_from"), F.col("back_at").alias("silent_until")
     )
+    tables.replace(_SILENCES, silences, rewound)
+
 
-    touched = touched_by(advanced, STATION)
-    pieces = tables.read(_SPELLS, touched).unionByName(fresh_hours.drop("hour", "measured_at"))
-    tables.replace(_SPELLS, _join_into_spells(pieces), touched)
-    now = tables.read(_CLOCK).agg(F.max("now")).scalar()
-    tables.replace(_SILENCES, _silences(tables.read(_SPELLS), now))
+def _advance_clock(tables: Transaction, arrivals: DataFrame) -> list[Column]:
+    """Store the feed's clock, and return its time before and after this batch."""
+    before = tables.read(_CLOCK)
+    latest = before.select("now").union(arrivals.select("now")).agg(F.max("now").alias("now"))
+    after = tables.upsert(_CLOCK, latest.withColumn("clock", F.lit("feed")))
+    times = [clock.agg(F.unix_micros(F.max("now"))).first()[0] for clock in (before, after)]
+    return [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in times]
 
 
 def _is_silence(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end) > SILENT_AFTER_HOURS * MICROS_PER_HOUR
 
 
-def _join_into_spells(pieces: DataFrame) -> DataFrame:
-    """Merge periods with no silence between them; a station has at most two per hour."""
+def _by_hour(fresh: DataFrame) -> DataFrame:
+    """Fresh snapshots as one period per station and hour, however many a station sends."""
+    return (
+        fresh.groupBy(*STATION, epoch_hour("received_at").alias("hour"))
+        .agg(
+            F.min("received_at").alias("first_at"),
+            F.max("received_at").alias("last_at"),
+            F.max("measured_at").alias("measured_at"),
+        )
+        .drop("hour")
+    )
+
+
+def _join_into_spells(periods: DataFrame) -> DataFrame:
+    """Merge periods with no silence between them; `back_at` is the start of the next spell."""
     by_start = Window.partitionBy(*STATION).orderBy("first_at", "last_at")
     reached = F.max("last_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.withColumn("after_silence", _is_silence(reached, "first_at"))
+        periods.withColumn("after_silence", _is_silence(reached, "first_at"))
         .withColumn("spell", F.count_if("after_silence").over(by_start))
         .groupBy(*STATION, "spell")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.max("measured_at").alias("measured_at"),
+        )
+        .withColumn("back_at", F.lead("first_at").over(by_start))
         .drop("spell")
     )
 
 
-def _silences(spells: DataFrame, now: Column) -> DataFrame:
-    back_at = F.lead("first_at").over(Window.partitionBy(*STATION).orderBy("first_at"))
-    pauses = spells.select(
-        *STATION, F.col("last_at").alias("silent_from"), back_at.alias("silent_until")
-    )
-    return pauses.where(_is_silence("silent_from", F.coalesce("silent_until", now)))
-
-
 def read_silences(spark: SparkSession, output: str) -> DataFrame:
+    """All silences so far; `silent_until` is null while one lasts."""
     return Store(spark, output).read(_SILENCES)
 
 

@@ -39,6 +39,7 @@ def start_tail(
 
 
 def read_tail(spark: SparkSession, output: str) -> DataFrame:
+    """The station rows delivered so far."""
     return read_appended(spark, f"{output}/rows", f"msg_offset bigint, {STATION_RECORD}")
 
 

@@ -65,15 +65,17 @@ def test_an_alert_is_written_when_it_opens_and_updated_when_it_closes(feed):
     )
 
 
-def test_a_silence_is_recorded_while_it_lasts(feed):
-    def after(hour: int, measured: int):
-        row = {"snapshot_id": hour, "received_at": at(hour), **snapshot(measurement(measured, 1.0))}
+def test_a_silence_is_recorded_while_it_lasts_and_withdrawn_if_it_never_was(feed):
+    def after(number: int, received: int, measured: int):
+        content = snapshot(measurement(measured, 1.0))
+        row = {"snapshot_id": number, "received_at": at(received), **content}
         output = feed(silences.start_silences, [row], TABLES["station_snapshots"])
         return silences.read_silences(*output)
 
-    assert_rows(after(0, 0), [])
-    assert_rows(after(7, 0), [(*STATION, naive(0), None)])
-    assert_rows(after(9, 9), [(*STATION, naive(0), naive(9))])
+    assert_rows(after(1, received=0, measured=0), [])
+    assert_rows(after(2, received=7, measured=0), [(*STATION, naive(0), None)])
+    assert_rows(after(3, received=9, measured=1), [(*STATION, naive(0), naive(9))])
+    assert_rows(after(4, received=4, measured=2), [])
 
 
 def test_an_hour_follows_its_reading_and_goes_with_it(feed):
