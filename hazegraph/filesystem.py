@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -48,25 +49,26 @@ class Location:
 
     def read_text(self) -> str:
         """The content of a small file."""
-        stream = self._system.open(self._path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def count_row_groups(self) -> int:
+        """The number of row groups of a Parquet file, which is the most tasks that it can feed."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._system.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
 
     def create_text(self, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = self.draft()
-        stream = self._system.create(draft._path, False)
-        try:
+        with closing(self._system.create(draft._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         draft.move_to(self)
 
     def draft(self) -> "Location":
-        """An unused name next to this one, which Spark's readers skip."""
-        return Location(self.spark, f"{self.uri.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        """An unused name in a folder next to this location, which Spark's readers skip."""
+        return Location(self.spark, self.uri.rpartition("/")[0]) / "_drafts" / uuid.uuid4().hex
 
     def move_to(self, target: "Location") -> None:
         """Rename, refusing to replace anything."""

@@ -55,18 +55,16 @@ def decode_object(text: Column, fields: str) -> Column:
 
 def list_elements(text: Column, member: str) -> Column:
     """The JSON text of each element of the list `member`; null if the object has no such list."""
-    values = F.from_json(text, f"{member} array<variant>", _STRICT)[member]
-    # A variant cannot hold an object that names a member twice; such lists are read as text.
+    only_objects = decode_object(text, f"{member} array<struct<>>")[member].isNotNull()
     texts = F.from_json(text, f"{member} array<string>", _STRICT)[member]
-    elements = F.coalesce(
-        F.transform(values, lambda value: F.coalesce(F.to_json(value), F.lit("null"))),
-        F.transform(texts, _as_json),
-    )
-    return F.when(is_json_object(text), elements)
+    # Read as text, a string element loses its quotes, so mixed lists go through the slower variant
+    # type. That refuses an object which names a member twice; then the quotes are put back.
+    values = F.from_json(text, f"{member} array<variant>", _STRICT)[member]
+    mixed = F.coalesce(F.transform(values, lambda v: F.to_json(v)), F.transform(texts, _requoted))
+    elements = F.when(only_objects, texts).when(is_json_object(text), mixed)
+    return F.transform(elements, lambda element: F.coalesce(element, F.lit("null")))
 
 
-def _as_json(element: Column) -> Column:
-    """Restore the quotes that a string element loses when it is read as text."""
+def _requoted(element: Column) -> Column:
     is_value = is_json_object(F.concat(F.lit('{"value":'), element, F.lit("}")))
-    quoted = F.coalesce(F.to_json(element.cast("variant")), F.lit("null"))
-    return F.when(is_value, element).otherwise(quoted)
+    return F.when(is_value, element).otherwise(F.to_json(element.cast("variant")))

@@ -68,14 +68,17 @@ def decode_cities(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
-    """Replace each API response's `body` by `results`, the JSON texts of its snapshots.
+def unnest_responses(responses: DataFrame) -> DataFrame:
+    """Replace each API response's `body` by a row per result, with its `position` and `message`.
 
-    Without them, `problem` says whether the request `failed` or the body is `unreadable`.
+    A response without results keeps one row, in which both are null. Its `problem` says whether
+    the request `failed` or the body is `unreadable`, and is null if the list is just empty.
     """
     results = F.when(succeeded(), list_elements(F.col("body"), "results"))
     problem = F.when(~succeeded(), "failed").when(F.col("results").isNull(), "unreadable")
-    return with_computed(responses, "results", results).withColumn("problem", problem).drop("body")
+    decoded = responses.withColumn("results", results).withColumn("problem", problem)
+    elements = decoded.select("*", F.posexplode_outer("results").alias("position", "message"))
+    return elements.drop("body", "results")
 
 
 def unnest_measurements(snapshots: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from hazegraph.catalog import query
 from hazegraph.functions.json_text import decode_object
 from hazegraph.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between
-from hazegraph.operators.decoding import decode_responses
+from hazegraph.operators.decoding import unnest_responses
 from hazegraph.operators.keyed import with_computed
 from hazegraph.operators.quantiles import quantiles
 from hazegraph.operators.readings import timed_measurements
 from hazegraph.schemas import READING, SERIES, STATION
+from hazegraph.session import LARGE_ROWS, default_settings
 from hazegraph.sources.tables import read_history, read_table, spread
 from hazegraph.workspace import materialize
 
@@ -20,10 +21,8 @@ SLOT_SECONDS = 30 * 60
 def slot_health(responses: DataFrame) -> DataFrame:
     """Per polling slot: its requests by outcome, and the snapshots and stations they brought."""
     slot = F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / SLOT_SECONDS) * SLOT_SECONDS)
-    elements = decode_responses(responses).select(
-        slot.alias("slot_start"), "problem", F.posexplode_outer("results").alias("position", "text")
-    )
-    station = decode_object(F.col("text"), "country string, location string")
+    elements = unnest_responses(responses).withColumn("slot_start", slot)
+    station = decode_object(F.col("message"), "country string, location string")
     problem, position = F.col("problem"), F.col("position")
     return (
         with_computed(elements, "station", station)
@@ -42,7 +41,8 @@ def slot_health(responses: DataFrame) -> DataFrame:
 @query
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many API requests of each half hour succeeded, and what they delivered."""
-    return slot_health(spread(read_table(spark, data_dir, "api_responses")))
+    with default_settings(spark, LARGE_ROWS):
+        return materialize(slot_health(spread(read_table(spark, data_dir, "api_responses"))))
 
 
 def delivery_delay(history: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """A Spark session tuned for these jobs. Results do not depend on any of the settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,17 @@ _SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+# For API responses. Bodies have megabytes, and the usual 4,096 rows would overflow a column batch.
+LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
+
+# For streaming aggregations: state on disk instead of the heap, checkpointed as a log of changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     app_name: str = "hazegraph",
@@ -38,3 +50,16 @@ def build_session(
         if not given.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply the settings that the session lacks for a block. A stream started in it keeps them."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

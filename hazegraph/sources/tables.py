@@ -1,6 +1,7 @@
 """The landed Parquet tables of a data folder, each `NAME.parquet`, a file or a folder of files."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,13 +61,17 @@ def stream_parquet(
 
 
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Repartition a scan that would leave most cores idle while its text is parsed.
+    """Repartition a Parquet scan that would leave most cores idle while its text is parsed.
 
     Large inputs are left alone. A stream is judged by `like`, a batch scan of the same files.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     scan = rows if like is None else like
-    return rows.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else rows
+    tasks = scan.rdd.getNumPartitions()
+    if tasks <= 2 * cores and len(files := scan.inputFiles()) < cores:
+        tasks = min(tasks, sum(Location(spark, unquote(file)).count_row_groups() for file in files))
+    return rows.repartition(cores) if 2 * tasks < cores else rows
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,19 @@
 """What all streaming jobs have in common: triggers, progress and exactly-once batches."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazegraph.operators.keyed import join_side
+from hazegraph.session import LARGE_STATE, default_settings
 from hazegraph.sinks.files import BatchId
 from hazegraph.sinks.store import Scope, Store, Transaction
 from hazegraph.workspace import persisted
 
-# State on disk instead of the heap, checkpointed as a log of changes.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _MAX_PRUNED_DAYS = 1_000
 
 
@@ -56,7 +49,7 @@ def start_batches(
     sink = writer(stream, output, interval).foreachBatch(on_batch)
     if not stateful:
         return sink.start()
-    with _defaults(stream.sparkSession, _STATE_DEFAULTS):
+    with default_settings(stream.sparkSession, LARGE_STATE):
         return sink.outputMode("update").start()
 
 
@@ -114,16 +107,3 @@ def _on_days_of(rows: DataFrame) -> Column:
     if len(days) > _MAX_PRUNED_DAYS:
         return F.lit(True)
     return F.col("day").isin([F.date_from_unix_date(F.lit(day)) for (day,) in days])
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session lacks, for a query that copies them as it starts."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

@@ -1,5 +1,8 @@
 """Decoding messages and settling readings. The malformed payloads are made up for the tests."""
 
+import json
+import random
+
 from hazegraph.operators.decoding import (
     decode_cities,
     decode_snapshots,
@@ -42,6 +45,47 @@ def test_odd_list_elements_keep_their_position(frame):
     assert_rows(elements.select("msg_offset", "position", "unit", "value"), expected)
 
 
+def decoded_by_python(text: str) -> tuple:
+    """Whether the text is an object, its latitude, and the values of its measurements."""
+
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    def number(holder, name: str) -> float | None:
+        value = holder.get(name) if isinstance(holder, dict) else None
+        return value if isinstance(value, float) else None
+
+    try:
+        record = json.loads(text, parse_int=float, parse_constant=refuse)
+    except ValueError:
+        record = None
+    if not isinstance(record, dict):
+        return False, None, None
+    elements = record.get("measurements")
+    values = [number(one, "value") for one in elements] if isinstance(elements, list) else None
+    return True, number(record.get("coordinates"), "latitude"), values
+
+
+def test_damaged_messages_decode_as_in_a_strict_parser(frame):
+    chance = random.Random(1)
+    whole = json.dumps(snapshot({"value": 1.5}, {"value": "n/a"}, {"value": [{"value": 2}]}))
+    pieces = ["", "", *'{}[],:"\\ -.e0', "null", "NaN", "{}", '"value":', '"measurements":', "},{"]
+    texts = []
+    for _ in range(20_000):
+        text = whole
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randrange(len(text) + 1)
+            text = text[:place] + chance.choice(pieces) + text[place + chance.choice([0, 1, 3]) :]
+        texts.append(text)
+
+    rows = [message(offset, text.encode()) for offset, text in enumerate(texts)]
+    decoded = decode_snapshots(frame(rows, MESSAGE))
+    assert_rows(
+        decoded.select("msg_offset", "well_formed", "latitude", "measurements.value"),
+        [(offset, *decoded_by_python(text)) for offset, text in enumerate(texts)],
+    )
+
+
 def test_cities_take_either_spelling(frame):
     rows = [
         message(1, {"asciiName": "", "city_ascii": "second", "adminName": None, "admin_name": "R"}),

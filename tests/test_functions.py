@@ -40,6 +40,9 @@ def test_list_elements_keep_their_kind(check):
         '{"r": [1, "1", "{}"]}': ["1", '"1"', '"{}"'],
         '{"r": [null, {"a": null}, []]}': ["null", '{"a":null}', "[]"],
         '{"r": [{"a": 1, "a": 2}, "x", null]}': ['{"a":1,"a":2}', '"x"', "null"],
+        '{"r": [{"a": [1.5, null]}, null]}': ['{"a":[1.5,null]}', "null"],
+        '{"r": [{}, "{}", ""]}': ["{}", '"{}"', '""'],
+        '{"r": [{}, ""]}': ["{}", '""'],
         '{"r": []}': [],
         '{"r": {"a": 1}}': None,
         '{"r": null}': None,

@@ -2,12 +2,14 @@
 
 import re
 
+import pytest
+
 from hazegraph.operators import keyed
 from hazegraph.operators.readings import mass_readings
 from hazegraph.plans.reports.guidelines import air_index
 from hazegraph.sinks.files import BatchId
 from hazegraph.sinks.store import Store, Table
-from hazegraph.sources.tables import read_history, read_snapshots, read_table
+from hazegraph.sources.tables import read_history, read_snapshots, read_table, spread
 from hazegraph.streaming.runtime import touched_by
 from tests.support.compare import tuples
 
@@ -57,3 +59,10 @@ def test_a_batch_scans_only_the_days_that_it_touches(spark, folder):
     touched = store.read(table, touched_by(rows.where("id = 1"), table.keys))
     assert "EqualTo(day,1970-01-02)" in plan_of(touched)
     assert touched.count() == 1
+
+
+@pytest.mark.parametrize("n_files, is_spread", [(1, True), (6, False)])
+def test_only_a_scan_that_cannot_use_the_cores_is_spread(spark, folder, n_files, is_spread):
+    path = f"{folder}/100% noise"
+    spark.range(400_000, numPartitions=n_files).selectExpr("xxhash64(id) AS x").write.parquet(path)
+    assert ("RoundRobin" in plan_of(spread(spark.read.parquet(path)))) == is_spread
