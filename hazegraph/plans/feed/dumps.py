@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hazegraph.catalog import query
 from hazegraph.functions.json_text import is_json_object
 from hazegraph.operators.ordered import with_sequence
+from hazegraph.session import forced_settings
 from hazegraph.sinks.files import BatchId, append_once
 from hazegraph.sources.files import read_lines
 from hazegraph.sources.tables import read_table, spread
@@ -39,7 +40,9 @@ def with_inferred_record(lines: DataFrame) -> DataFrame:
     values of members whose type varies. The record is null if a line names a member twice.
     """
     value = F.try_parse_json("line_text")
-    inferred = lines.agg(F.schema_of_variant_agg(value)).first()[0]
+    # Otherwise `city` and `City` can be merged into one field, which loses one of them.
+    with forced_settings(lines.sparkSession, {"spark.sql.caseSensitive": "true"}):
+        inferred = lines.agg(F.schema_of_variant_agg(value)).first()[0]
     schema = _VARIANT_TYPE_NAME.sub(lambda name: _TABLE_TYPES.get(name[0], name[0]), inferred)
     return lines.withColumn("record", value.cast("STRUCT<>" if inferred == "VOID" else schema))
 

@@ -18,6 +18,7 @@ MIN_PEERS = 2
 MIN_COMPARED_HOURS = 24
 
 _MASK_HOURS = 63
+_ABSURD_LEVEL = 1e6
 
 
 def station_versions(history: DataFrame) -> DataFrame:
@@ -112,18 +113,26 @@ def peer_bias(history: DataFrame) -> DataFrame:
     """
     station = [*FEED_CITY, "location"]
     hours = materialize(hourly_means(city_readings(history, ["pm25"]), station))
+    # Absurd means get a sum of their own; in a common one they would swallow the others' digits.
+    absurd = F.when(F.col("mean") > _ABSURD_LEVEL, F.col("mean")).otherwise(0.0)
+    sane = F.col("mean") - absurd
     totals = (
         hours.groupBy(*FEED_CITY, "hour")
-        .agg(F.sum("mean").alias("total"), (F.count("*") - 1).alias("n_peers"))
+        .agg(
+            F.sum(sane).alias("all_sane"),
+            F.sum(absurd).alias("all_absurd"),
+            (F.count("*") - 1).alias("n_peers"),
+        )
         .where(F.col("n_peers") >= MIN_PEERS)
     )
+    of_peers = (F.col("all_sane") - sane) + (F.col("all_absurd") - absurd)
     return (
         hours.join(totals, [*FEED_CITY, "hour"])
         .groupBy(*station)
         .agg(
             F.count("*").alias("n_hours"),
             F.avg("mean").alias("own_mean"),
-            F.avg((F.col("total") - F.col("mean")) / F.col("n_peers")).alias("peer_mean"),
+            F.avg(of_peers / F.col("n_peers")).alias("peer_mean"),
         )
         .where(F.col("n_hours") >= MIN_COMPARED_HOURS)
         .withColumn("ratio", F.try_divide("own_mean", "peer_mean"))

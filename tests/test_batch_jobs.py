@@ -14,6 +14,7 @@ from hazegraph.plans.gazetteer.refresh import CITIES, refresh_cities, store_publ
 from hazegraph.plans.geography.maps import smog_events
 from hazegraph.plans.quality.cleaning import normalise_readings
 from hazegraph.plans.quality.spikes import find_spikes, reading_spikes
+from hazegraph.plans.quality.stations import peer_bias
 from hazegraph.schemas import MESSAGE, TABLES
 from hazegraph.sinks.store import Store
 from hazegraph.sources.tables import read_history
@@ -93,6 +94,16 @@ def test_smog_crosses_the_antimeridian_and_midnight(history):
     )
 
 
+def test_an_absurd_value_does_not_erase_its_own_peers(history):
+    levels = {"broken": 3.4e38, "low": 10.0, "high": 20.0}
+    rows = [
+        snapshot(*[measurement(hour, level) for hour in range(24)], location=name)
+        for name, level in levels.items()
+    ]
+    broken = peer_bias(history(*rows)).where("location = 'broken'")
+    assert_rows(broken.select("n_hours", "peer_mean"), [(24, 15.0)])
+
+
 def test_spikes_by_rolling_median_equal_the_statement(spark, awkward_dir):
     expected = run_sql(crosscheck.statement("reading_spikes"), awkward_dir)
     assert_same(find_spikes(read_history(spark, awkward_dir), sparse_block_rows=0), expected)

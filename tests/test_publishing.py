@@ -139,6 +139,14 @@ def test_replay_keeps_every_member_and_reports_other_lines(spark, tmp_path, topi
     assert_rows(rejects, [("1.json", line) for line in unreadable])
 
 
+def test_replay_keeps_lines_apart_that_differ_only_in_case(spark, tmp_path, topic):
+    objects = [{"city": "a", "owner": {"name": "b"}}, {"City": "a", "owner": {"Name": "b"}}]
+    (tmp_path / "in.json").write_text("\n".join(map(json.dumps, objects)))
+    replay_json_files(spark, str(tmp_path / "in.json"), topic, str(tmp_path / "rejects"))
+    assert published(topic) == objects
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
 def test_tail_starts_at_the_end_and_resumes_from_its_progress(spark, folder, topic, capsys):
     long_name = "a very long name " * 20
     for offset in (5, 70, 900):
