@@ -14,7 +14,7 @@ _STARTUP_SETTINGS = {
 
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # The feed compresses a hundredfold, so estimates from file sizes are far too low. Only a
+    # The feed compresses over tenfold, so estimates from file sizes are far too low. Only a
     # join side whose size has been measured at run time is broadcast.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",

@@ -115,6 +115,34 @@ def test_a_catalog_query_is_printed_or_written(tmp_path, run, capsys):
     assert pd.read_parquet(tmp_path / "out").city.tolist() == ["Alba"]
 
 
+@pytest.mark.parametrize(
+    "line, result",
+    [
+        ("backfill --history @history --keys station", "Measurement"),
+        ("normalise --history @history", "readings"),
+        ("refresh-gazetteer --file @cities.csv --rejects @rejects", "cities"),
+        ("busiest-cities --history @history --batch-size 1 --once", "summary"),
+        ("tail --topic @snapshots --start 1 --once", "rows"),
+        ("geocode-stream --topic @snapshots --geocoder @answers --once", "rows"),
+        ("city-as-of --snapshots @snapshots --cities @cities --once", "enriched"),
+    ],
+)
+def test_a_command_writes_its_one_row(folder, run, sources, line, result):
+    content = snapshot(measurement(0, 1.0))
+    deliver(f"{folder}/history", arrow_table(landed([content]), TABLES["station_snapshots"]))
+    deliver(f"{folder}/snapshots", arrow_table([message(1, content)], MESSAGE))
+    deliver(f"{folder}/answers", arrow_table([], TABLES["geocoder_responses"]))
+    run(f"{line} --output @out")
+    assert len(pd.read_parquet(f"{folder}/out/{result}")) == 1
+
+
+def test_a_streamed_archive_is_compacted(folder, run):
+    deliver(f"{folder}/snapshots", arrow_table([message(n, snapshot()) for n in (1, 2)], MESSAGE))
+    run("archive --topic @snapshots --output @out --once")
+    run("compact-archive --archive @out/archive --output @compacted")
+    assert pd.read_parquet(f"{folder}/compacted").n_records.tolist() == [2]
+
+
 def test_default_intervals_and_positions():
     parse = build_parser().parse_args
     assert parse("publish-feed --responses r --topic t --output o".split()).interval == "30 minutes"
