@@ -1,41 +1,31 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazegraph.operators.keyed import look_up
 from hazegraph.workspace import materialize
 
-# A graph that has shrunk to this many edges takes a few megabytes and is finished in one task.
-FINISHING_EDGES = 200_000
-
 
-def with_component(
-    nodes: DataFrame, edges: DataFrame, finishing_edges: int = FINISHING_EDGES
-) -> DataFrame:
+def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add `component`, equal for exactly those values of `node` that edges (a, b) connect.
 
-    In each pass every node merges into the neighbour with the smallest hash. That shrinks any
-    graph by a constant factor, so long chains take logarithmically many passes.
+    In each pass every node merges into the neighbour with the smallest hash, until no edge is
+    left. That shrinks any graph by a constant factor, so long chains take logarithmically many
+    passes. A hub costs each task one row, and adaptive execution sizes and splits the joins.
     """
     merges = []
     edges = materialize(_simple(edges))
-    while edges.count() > finishing_edges:
+    while not edges.isEmpty():
         merge = materialize(_merge_into_neighbour(edges, seed=len(merges)))
         merges.append(merge)
         edges = materialize(_simple(_relabel(_relabel(edges, "a", merge), "b", merge)))
 
-    node_type = edges.schema["a"].dataType.simpleString()
-    labels = edges.repartition(1).mapInPandas(_finish, f"member {node_type}, label {node_type}")
     # The nodes of each pass are labels of the pass before, so the shrinking tables are composed
     # from the smallest up.
-    for merge in reversed(merges):
-        labels = _relabel(merge, "label", labels)
-    return _relabel(nodes.withColumn("component", F.col("node")), "component", labels)
+    while len(merges) > 1:
+        merges[-2:] = [_relabel(merges[-2], "label", merges[-1])]
+    unmerged = nodes.withColumn("component", F.col("node"))
+    return _relabel(unmerged, "component", merges[0]) if merges else unmerged
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -56,21 +46,5 @@ def _merge_into_neighbour(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     renamed = labels.select(F.col("member").alias(column), F.col("label").alias("_label"))
-    joined = look_up(rows, renamed, [column])
+    joined = rows.join(renamed, column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Label a graph of bounded size by hooking roots together and shortening paths."""
-    frames = list(batches)
-    if not frames:
-        return
-    edges = pd.concat(frames)
-    ends, members = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(members))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pd.DataFrame({"member": members, "label": members[root]})

@@ -84,13 +84,12 @@ def test_clusters_equal_comparing_all_pairs(points, radius_km):
     assert brute_force.groups_of(found) == brute_force.connected_groups(range(len(TARGETS)), links)
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 100, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_tangle(frame, finishing_edges):
+def test_components_of_a_long_chain_a_star_and_a_tangle(frame):
     chance = random.Random(3)
     edges = [(n, n + 1) for n in range(300)] + [(400, n) for n in range(400, 600)]
     edges += [(chance.randrange(600, 900), chance.randrange(600, 900)) for _ in range(150)] * 2
     nodes = frame([(n,) for n in range(900)], "node bigint")
-    found = with_component(nodes, frame(edges, "a bigint, b bigint"), finishing_edges)
+    found = with_component(nodes, frame(edges, "a bigint, b bigint"))
     labelled = tuples(found.select("node", "component"))
     assert brute_force.groups_of(labelled) == brute_force.connected_groups(range(900), edges)
 
