@@ -9,9 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hazegraph.concurrency import side_by_side
+from hazegraph.session import forced_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -37,6 +40,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """`materialize`, after which Spark frees the shuffle files at once instead of at some time."""
+    with forced_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return materialize(rows.select("*"))
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """`materialize` for independent DataFrames, all at the same time."""
     return side_by_side(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])
