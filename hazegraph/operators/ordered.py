@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from hazegraph.functions.times import epoch_hour
 from hazegraph.functions.values import magnitude_bin
 from hazegraph.operators.keyed import all_present, look_up
-from hazegraph.workspace import materialize
+from hazegraph.workspace import materialize, materialize_and_release
 
 # `F.sum`, `F.min` or `F.max`, and the value to apply it to.
 Accumulator = tuple[Callable[[str], Column], Column]
 
 _ARRIVAL_BLOCK_BITS = 24
+_RANK_BLOCK_BITS = 12
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -64,6 +65,18 @@ def running(
     )
 
 
+def running_by_rank(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **accumulators: Accumulator
+) -> DataFrame:
+    """`running` for an order without natural blocks, such as one that is full of ties.
+
+    A distributed sort numbers the rows, and every few thousand consecutive ones make a block.
+    """
+    ranked = materialize_and_release(with_sequence(rows, [*keys, *order]))
+    block = F.shiftright("sequence", _RANK_BLOCK_BITS)
+    return running(ranked, keys, block, ["sequence"], **accumulators).drop("sequence")
+
+
 def with_record(
     rows: DataFrame, earlier: DataFrame, keys: Sequence[str], arrival: Sequence[str], value: str
 ) -> DataFrame:
