@@ -5,7 +5,7 @@ whole corpus, so it is cut into many small texts such that equal windows land in
 
 1. A window's *anchor* is its substring of a third of that length with the smallest hash, which
    equal windows agree on. Consecutive windows with one anchor form a *piece*.
-2. An anchor that occurs once rules out all its windows. Only the other pieces leave their documents.
+2. An anchor that occurs once rules out all its windows. Only the other pieces are shuffled.
 3. The pieces of an anchor are joined into one text, identical pieces entering once. In the suffix
    array of that text equal windows are neighbours, and all but the earliest of them are repeats.
 4. An anchor with too many pieces is *crowded* and is dealt over many texts. The windows that are
@@ -303,8 +303,8 @@ def _search_suffixes(pieces: pa.RecordBatch, length: int) -> Iterator[pa.RecordB
     yield _found(ids[firsts], starts[firsts], starts[firsts] + counts - 1 + length)
 
     undecided = ~repeated & (pieces["salts"].to_numpy()[piece] > 0)
-    raw = data.tobytes()
-    digests = [xxhash.xxh3_128_digest(raw[at : at + length]) for at in positions[undecided].tolist()]
+    raw, places = data.tobytes(), positions[undecided].tolist()
+    digests = [xxhash.xxh3_128_digest(raw[at : at + length]) for at in places]
     yield _found(ids[undecided], starts[undecided], starts[undecided] + length, digests)
 
 

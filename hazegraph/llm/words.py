@@ -7,7 +7,7 @@ import numpy as np
 
 from hazegraph.llm.arrays import bounds_of, span_hashes
 
-SPACE = ord(" ")
+_WORDS_AT_ONCE = 2**14
 
 
 class Words(NamedTuple):
@@ -24,7 +24,13 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return span_hashes(self.symbols, self.starts, self.ends)
+        hashes = np.empty(len(self.starts), np.uint64)
+        for first in range(0, len(hashes), _WORDS_AT_ONCE):
+            some = slice(first, first + _WORDS_AT_ONCE)
+            starts, ends, offset = self.starts[some], self.ends[some], self.starts[first]
+            symbols = self.symbols[offset : ends[-1]]
+            hashes[some] = span_hashes(symbols, starts - offset, ends - offset)
+        return hashes
 
 
 def split_words(texts: Sequence[bytes], digits: bool = True) -> Words:
@@ -35,4 +41,4 @@ def split_words(texts: Sequence[bytes], digits: bool = True) -> Words:
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in lowered]))
-    return Words(np.where(in_word, characters.view("<u4"), SPACE), starts, ends, bounds)
+    return Words(np.where(in_word, characters.view("<u4"), ord(" ")), starts, ends, bounds)

@@ -72,7 +72,9 @@ def test_odd_rows(corpus):
     rows = [(1, None), (2, ""), (3, " \t\x0b"), (4, "One"), (5, "oNE\n"), (6, "É b c")]
     rows += [(7, "a b c d"), (7, "a b c d"), (None, "one"), (None, "alone")]
     rows += [(8, long), (-9, long + " more"), *[(n, "the same text") for n in range(100, 400)]]
-    found = [(i, value % 2**64, first) for i, value, first in tuples(find_near_copies(corpus(rows)))]
+    found = [
+        (i, value % 2**64, first) for i, value, first in tuples(find_near_copies(corpus(rows)))
+    ]
     assert sorted(found, key=repr) == sorted(by_brute_force(rows), key=repr)
 
 
