@@ -3,6 +3,9 @@
 Each row is approximated by non-negative weights times a few profiles. Given the profiles, rows are
 solved independently inside the tasks. Given the weights, the profiles follow from a few sums, so a
 pass moves only those sums, whatever the number of rows.
+
+Columns should be scaled to a typical size of one. Every row then takes part in the fit, with an
+influence that stops growing at a few times that size and that rises with the entries it has.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,20 +15,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PASSES = 30
-
-# Stop when a pass explains less than this share of the sum of squares in addition.
+# The fit has converged when a pass explains less than this share of the sum of squares in addition.
+# There is only so much to explain, so that always happens.
 _TOLERANCE = 2e-4
-_SWEEPS = 25
+_SWEEPS = 12
 _RIDGE = 1e-3
+_FULL_INFLUENCE = 4.0
 
 
 def fit_profiles(rows: DataFrame, columns: Sequence[str], n_profiles: int) -> np.ndarray:
     """Profiles over the non-negative `columns`, one per line, each summing to one."""
-    matrix = rows.select(*columns)
+    excess = F.greatest(*columns, F.lit(_FULL_INFLUENCE)) / _FULL_INFLUENCE
+    matrix = rows.select(*[(F.col(name) / excess).alias(name) for name in columns])
     profiles = _starting_profiles(matrix, n_profiles)
     unexplained = np.inf
-    for _ in range(MAX_PASSES):
+    while True:
         sums = _normal_equations(matrix, profiles)
         gram, moment = sums[:, :-1, :-1], sums[:, :-1, -1]
         solved = _solve(gram, moment, profiles.T.copy()).T
@@ -36,19 +40,19 @@ def fit_profiles(rows: DataFrame, columns: Sequence[str], n_profiles: int) -> np
         squares = sums[:, -1, -1].sum()
         explained = np.einsum("kj,jk", solved, 2 * moment - np.einsum("jkl,lj->jk", gram, solved))
         previous, unexplained = unexplained, squares - explained
-        if previous - unexplained <= _TOLERANCE * squares:
-            break
-    return profiles
+        if not previous - unexplained > _TOLERANCE * squares:
+            return profiles
 
 
-def with_weights(rows: DataFrame, columns: Sequence[str], profiles: np.ndarray) -> DataFrame:
-    """Add `weights`, the array that mixes the profiles into each row."""
+def with_contributions(rows: DataFrame, columns: Sequence[str], profiles: np.ndarray) -> DataFrame:
+    """Add `contributions`: how much of the entries that a row has each profile accounts for."""
 
     @F.pandas_udf("array<double>")
-    def weights(values: pd.DataFrame) -> pd.Series:
-        return pd.Series(list(_weights(values.to_numpy(float), profiles)))
+    def contributions(batch: pd.DataFrame) -> pd.Series:
+        values = batch.to_numpy(float)
+        return pd.Series(list(_weights(values, profiles) * (~np.isnan(values) @ profiles.T)))
 
-    return rows.withColumn("weights", weights(F.struct(*columns)))
+    return rows.withColumn("contributions", contributions(F.struct(*columns)))
 
 
 def _starting_profiles(matrix: DataFrame, n_profiles: int) -> np.ndarray:
@@ -78,6 +82,8 @@ def _normal_equations(matrix: DataFrame, profiles: np.ndarray) -> np.ndarray:
         total = np.zeros(sums.shape)
         for batch in batches:
             values = batch.to_numpy(float)
+            # Profiles are ratios, of which a row shows one fewer than it has entries.
+            values = values * (np.isfinite(values).sum(axis=1, keepdims=True) - 1)
             weights = _weights(values, profiles)
             for index, column in enumerate(values.T):
                 known = np.column_stack([weights, column])[~np.isnan(column)]
@@ -94,7 +100,9 @@ def _weights(values: np.ndarray, profiles: np.ndarray) -> np.ndarray:
     outer_squares = np.einsum("kj,lj->jkl", profiles, profiles)
     gram = np.tensordot(~np.isnan(values), outer_squares, axes=1)
     moment = np.nan_to_num(values) @ profiles.T
-    return _solve(gram, moment, np.zeros_like(moment))
+    # A row with few entries has many exact fits. Starting from the smallest favours no profile.
+    smallest = np.linalg.solve(gram + _RIDGE * np.eye(len(profiles)), moment[..., None])[..., 0]
+    return _solve(gram, moment, np.maximum(smallest, 0))
 
 
 def _solve(gram: np.ndarray, moment: np.ndarray, solution: np.ndarray) -> np.ndarray:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from hazegraph.catalog import query
 from hazegraph.functions.times import epoch_hour, hour_start, utc_day
 from hazegraph.functions.values import is_usable
-from hazegraph.operators.keyed import last_per_key, look_up
+from hazegraph.operators.decoding import unnest_measurements
+from hazegraph.operators.keyed import all_present, last_per_key, look_up
 from hazegraph.operators.readings import timed_measurements
 from hazegraph.schemas import READING, SERIES
 from hazegraph.sinks.files import write_table
@@ -22,24 +23,51 @@ from hazegraph.workspace import materialize, new_folder
 FAULTS = {"drift": 0.05, "noise": 0.02, "spike": 0.1, "stuck": 0.1, "dropout": 0.05}
 
 FAULTY_SCORE = 5.0
-MIN_HOURS = 6
+
+# These symptoms are averages over the day, so they scatter more and say less the fewer its hours.
+_AVERAGED = ("drift", "noise", "stuck")
 
 _MIN_PEERS = 3
 _KIND = ("parameter", "unit")
 
 
 def daily_symptoms(history: DataFrame) -> DataFrame:
-    """The symptoms of each sensor-day with enough hours.
+    """The symptoms of every day on which a sensor measured or was listed by the feed.
 
     drift: how far the day's level, relative to the country's sensors, is from the sensor's norm.
     noise: the median step between hours. spike: the highest jump above both adjacent hours.
-    stuck: the share of steps that are zero. dropout: the share of values that are unusable.
+    stuck: the share of steps that are zero. dropout: the share of the hours that were due and
+    brought no usable value. A symptom that the day's `n_hours` are too few to show is null.
     """
-    level = F.col("level")
+    days = materialize(_sensor_days(history))
+    level, sensor = F.col("level"), Window.partitionBy(*SERIES)
+    # Weather moves a country's sensors together; drift is what remains beyond that.
+    region = ["country", "parameter", "day"]
+    weather = days.groupBy(*region).agg(
+        F.when(F.count(level) >= _MIN_PEERS, F.percentile_approx(level, 0.5)).alias("weather")
+    )
+    offset = level - F.col("weather")
+    drift = F.abs(offset - F.median(offset).over(sensor))
+
+    # Hours are due at the sensor's own best rate, from its first listing until the feed ends.
+    midnight, feed_end = F.unix_date("day") * 24, days.agg(F.max("listed_until")).scalar()
+    begin = F.greatest(midnight, F.min("listed_from").over(sensor))
+    due = F.max("n_hours").over(sensor) * (F.least(midnight + 24, feed_end) - begin) / 24
+    expected = F.greatest(F.floor(due), "n_hours")
+    dropout = 1 - F.try_divide("usable_hours", expected)
+
+    compared = look_up(days, weather, region, "inner")
+    symptoms = compared.withColumns({"drift": drift, "dropout": dropout})
+    return symptoms.select(*SERIES, "day", "n_hours", *FAULTS)
+
+
+def _sensor_days(history: DataFrame) -> DataFrame:
+    """What each day shows by itself, and the first and last hour in which the sensor was listed."""
+    level, copies = F.col("level"), timed_measurements(history, SERIES)
     by_hour = Window.partitionBy(*SERIES).orderBy("hour")
     before, after = F.lag(level).over(by_hour), F.lead(level).over(by_hour)
-    days = materialize(
-        _hourly_levels(history)
+    measured = (
+        _hourly_levels(copies)
         .withColumns({"step": F.abs(level - before), "jump": level - F.greatest(before, after)})
         .groupBy(*SERIES, utc_day(hour_start(F.col("hour"))).alias("day"))
         .agg(
@@ -48,33 +76,30 @@ def daily_symptoms(history: DataFrame) -> DataFrame:
             F.median("step").alias("noise"),
             F.max("jump").alias("spike"),
             F.avg((F.col("step") == 0).cast("int")).alias("stuck"),
-            F.avg("unusable").alias("dropout"),
+            F.sum("usable").alias("usable_hours"),
         )
-        .where(F.col("n_hours") >= MIN_HOURS)
     )
-    # Weather moves a country's sensors together; drift is what remains beyond that.
-    region = ["country", "parameter", "day"]
-    weather = days.groupBy(*region).agg(
-        F.when(F.count(level) >= _MIN_PEERS, F.percentile_approx(level, 0.5)).alias("weather")
+    received = epoch_hour("received_at")
+    listed = (
+        unnest_measurements(history)
+        .where(all_present(*SERIES))
+        .groupBy(*SERIES, utc_day("received_at").alias("day"))
+        .agg(F.min(received).alias("listed_from"), F.max(received).alias("listed_until"))
     )
-    offset = level - F.col("weather")
-    drift = F.abs(offset - F.median(offset).over(Window.partitionBy(*SERIES)))
-    compared = look_up(days, weather, region, "inner").withColumn("drift", drift)
-    return compared.select(*SERIES, "day", "n_hours", *FAULTS)
+    return measured.join(listed, [*SERIES, "day"], "full").fillna(0, ["n_hours", "usable_hours"])
 
 
-def _hourly_levels(history: DataFrame) -> DataFrame:
-    """Per sensor and hour: the log `level` against the sensor's median, and the unusable share."""
+def _hourly_levels(copies: DataFrame) -> DataFrame:
+    """Per sensor and hour: the log `level` against the sensor's median, and the usable share."""
     arrival = ("snapshot_id", "position")
-    copies = timed_measurements(history, SERIES).select(*READING, *arrival, "value")
     usable = is_usable(F.col("value"))
     usual = F.median(F.nullif(F.col("mean"), F.lit(0.0))).over(Window.partitionBy(*SERIES))
     return (
-        last_per_key(copies, READING, arrival)
+        last_per_key(copies.select(*READING, *arrival, "value"), READING, arrival)
         .groupBy(*SERIES, epoch_hour("measured_at").alias("hour"))
         .agg(
             F.avg(F.when(usable, F.col("value"))).alias("mean"),
-            F.avg((~usable).cast("int")).alias("unusable"),
+            F.avg(usable.cast("int")).alias("usable"),
         )
         .withColumn("level", F.log(0.1 + F.col("mean") / F.coalesce(usual, F.lit(1.0))))
     )
@@ -97,7 +122,8 @@ def score_days(symptoms: DataFrame, health: DataFrame) -> DataFrame:
 
     def score(fault: str) -> Column:
         norm = F.col(f"{fault}_norm")
-        return F.greatest((F.col(fault) - norm["centre"]) / norm["spread"], F.lit(0.0))
+        spreads = F.greatest((F.col(fault) - norm["centre"]) / norm["spread"], F.lit(0.0))
+        return spreads * F.sqrt(F.col("n_hours") / 24) if fault in _AVERAGED else spreads
 
     scores = {f"{fault}_score": score(fault) for fault in FAULTS}
     highest = F.col("fault_score")

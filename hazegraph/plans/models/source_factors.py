@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazegraph.catalog import query
 from hazegraph.functions.times import epoch_hour
-from hazegraph.operators.factorisation import fit_profiles, with_weights
+from hazegraph.operators.factorisation import fit_profiles, with_contributions
 from hazegraph.operators.keyed import all_present
 from hazegraph.operators.readings import mean_of
 from hazegraph.plans.quality.cleaning import judge_measurements
@@ -21,14 +21,13 @@ from hazegraph.workspace import materialize, new_folder
 POLLUTANTS = ("pm25", "pm10", "no2", "o3", "so2", "co", "bc")
 N_SOURCES = 3
 
-# A value this many times the median is a spike, and is treated as missing.
-_SPIKE_MULTIPLE = 8
-
 
 def source_shares(history: DataFrame, profiles_path: str, n_sources: int = N_SOURCES) -> DataFrame:
     """Per city and `source`: its `share` of the scaled pollution, and its `marker` pollutant.
 
-    The profiles are written as one row per source and pollutant.
+    Every city with a usable reading has its rows. Only the `n_decisive` of its `n_samples` have
+    enough pollutants to tell all sources apart; with few of these, the shares mostly reflect what
+    the city measures. The profiles are written as one row per source and pollutant.
     """
     hours = materialize(
         judge_measurements(history)
@@ -37,14 +36,11 @@ def source_shares(history: DataFrame, profiles_path: str, n_sources: int = N_SOU
         .groupBy(*FEED_CITY, "location", epoch_hour("measured_at"))
         .agg(*[mean_of(name).alias(name) for name in POLLUTANTS])
         .select(*FEED_CITY, *POLLUTANTS)
-        .dropna(thresh=n_sources + 1, subset=POLLUTANTS)
     )
     medians = hours.agg(*[F.percentile_approx(name, 0.5) for name in POLLUTANTS]).first()
     scales = [median or 1.0 for median in medians]
-    scaled = [F.col(name) / scale for name, scale in zip(POLLUTANTS, scales)]
-    samples = hours.withColumns(
-        {name: F.when(value <= _SPIKE_MULTIPLE, value) for name, value in zip(POLLUTANTS, scaled)}
-    )
+    scaled = {name: F.col(name) / scale for name, scale in zip(POLLUTANTS, scales)}
+    samples = hours.withColumns(scaled)
 
     profiles = fit_profiles(samples, POLLUTANTS, n_sources)
     rows = [
@@ -55,12 +51,17 @@ def source_shares(history: DataFrame, profiles_path: str, n_sources: int = N_SOU
     schema = "source int, parameter string, weight double, ugm3_per_unit double"
     write_table(history.sparkSession.createDataFrame(rows, schema).coalesce(1), profiles_path)
 
-    totals = F.array(*[F.sum(F.col("weights")[source]) for source in range(n_sources)])
+    totals = F.array(*[F.sum(F.col("contributions")[source]) for source in range(n_sources)])
     markers = F.lit([POLLUTANTS[index] for index in profiles.argmax(axis=1)])
+    n_pollutants = F.size(F.array_compact(F.array(*POLLUTANTS)))
     return (
-        with_weights(samples, POLLUTANTS, profiles)
+        with_contributions(samples, POLLUTANTS, profiles)
         .groupBy(*FEED_CITY)
-        .agg(F.count("*").alias("n_samples"), totals.alias("totals"))
+        .agg(
+            F.count("*").alias("n_samples"),
+            F.count_if(n_pollutants >= n_sources).alias("n_decisive"),
+            totals.alias("totals"),
+        )
         .select("*", F.posexplode("totals").alias("source", "total"))
         .select(
             *FEED_CITY,
@@ -68,6 +69,7 @@ def source_shares(history: DataFrame, profiles_path: str, n_sources: int = N_SOU
             markers[F.col("source")].alias("marker"),
             F.try_divide("total", sum(F.col("totals")[n] for n in range(n_sources))).alias("share"),
             "n_samples",
+            "n_decisive",
         )
     )
 

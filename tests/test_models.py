@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from hazegraph.crosscheck import with_views
+from hazegraph.crosscheck import statement, with_views
 from hazegraph.functions.times import valid_time
 from hazegraph.operators.decoding import flatten_coordinates
 from hazegraph.plans.models import forecast, virtual_sensor, warning
@@ -158,8 +158,9 @@ def test_planted_faults_are_named_and_healthy_days_are_not(made_up, folder):
     series["stuck"][last_day] = series["stuck"][last_day].mean()
     series["dropout"][-24::2] = -999
     rows = [
-        snapshot(*map(measurement, hours.tolist(), values.tolist()), location=name)
+        snapshot(measurement(hour, value), location=name) | {"received_at": at(hour + 0.5)}
         for name, values in series.items()
+        for hour, value in enumerate(values.tolist())
     ]
 
     scored = score_sensors(made_up(rows), f"{folder}/health")
@@ -168,6 +169,46 @@ def test_planted_faults_are_named_and_healthy_days_are_not(made_up, folder):
     assert_rows(faulty, [(name, date(2024, 3, 8), name) for name in list(series)[:5]])
 
 
+def test_missing_hours_are_a_dropout_unless_the_sensor_is_new_or_slow(made_up, folder):
+    # The hour of the measurement that each sensor shows in each hourly poll.
+    shown = {
+        "fading": {poll: min(poll, 50) for poll in range(96)},
+        "new": {poll: poll for poll in range(45, 96)},
+        "slow": {poll: poll - poll % 6 for poll in range(96)},
+        "steady": {poll: poll for poll in range(96)},
+    }
+    rows = [
+        snapshot(measurement(hour, 99.0 + hour / 99), location=name) | {"received_at": at(poll)}
+        for name, hours in shown.items()
+        for poll, hour in hours.items()
+    ]
+    faulty = score_sensors(made_up(rows), f"{folder}/health").where(F.col("fault").isNotNull())
+    expected = [("fading", date(2024, 3, day), n, "dropout") for day, n in [(3, 3), (4, 0)]]
+    assert_rows(faulty.select("location", "day", "n_hours", "fault"), expected)
+
+
+def test_every_sensor_day_of_the_sample_is_scored(history, exact, folder):
+    days = exact("""
+        SELECT DISTINCT *, true AS scored
+        FROM (SELECT country, location, parameter, unit,
+                     unnest([measured_at, received_at])::DATE AS day FROM history_measurements)
+        WHERE country || location || parameter || unit || day IS NOT NULL
+    """)
+    scored = score_sensors(history, f"{folder}/health").withColumn(
+        "scored", F.col("fault_score") >= 0
+    )
+    assert_same(scored.select(*days.column_names), days)
+
+
+def test_every_city_of_the_sample_has_all_its_hours_apportioned(history, exact, folder):
+    hours = exact(f"""
+        SELECT country, city, count(DISTINCT (location, epoch_us(measured_at) // 3600000000))
+        FROM ({statement("readings_normalise")}) WHERE city IS NOT NULL GROUP BY ALL
+    """)
+    shares = source_shares(history, f"{folder}/profiles")
+    assert_rows(shares.select("country", "city", "n_samples"), tuples(hours) * 3)
+
+
 def test_planted_sources_are_recovered(made_up, folder):
     chance = np.random.default_rng(2)
     sources = {
@@ -188,7 +229,12 @@ def test_planted_sources_are_recovered(made_up, folder):
     scaled = strengths.sum(axis=1) * (profiles / np.median(levels, axis=(0, 1))).sum(axis=1)
     true_share = dict(zip(sources, scaled.diagonal() / scaled.sum(axis=1)))
 
+    # One hour of heavy smog, measured only as fine particles, is dust like any other.
+    rows.append(snapshot(measurement(0, 900.0), city="smog", location="smog"))
+    sources["smog"], true_share["smog"] = sources["dust"], 1.0
+
     shares = source_shares(made_up(rows), f"{folder}/profiles").toPandas()
+    assert set(shares.city) == set(sources)
     assert np.allclose(shares.groupby("city").share.sum(), 1)
     for main in shares.loc[shares.groupby("city").share.idxmax()].itertuples():
         assert sources[main.city][POLLUTANTS.index(main.marker)] > 0
