@@ -1,41 +1,48 @@
 """Statistics of a series that outliers cannot sway, for which Spark has no built-in."""
 
-from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-# Up to this length the slopes of all pairs fit into a few megabytes.
-_LISTED_POINTS = 1_000
 
-_INFINITY_BITS = int(np.float64("inf").view(np.int64))
+def median_slope(x: np.ndarray, y: np.ndarray, at_once: int = 2**18) -> float:
+    """The exact Theil-Sen slope of points with distinct `x`, holding about `at_once` slopes."""
 
-
-def median_slope(x: np.ndarray, y: np.ndarray, listed_points: int = _LISTED_POINTS) -> float:
-    """The exact Theil-Sen slope of points with distinct `x`, in memory linear in their number."""
-    if len(x) <= listed_points:
-        earlier, later = np.triu_indices(len(x), 1)
-        return float(np.median((y[later] - y[earlier]) / (x[later] - x[earlier])))
-
-    def count_up_to(slope: float) -> int:
-        lags = range(1, len(x))
-        return sum(np.count_nonzero((y[k:] - y[:-k]) / (x[k:] - x[:-k]) <= slope) for k in lags)
-
-    def slope_at(rank: int) -> float:
-        # Doubles of one sign are ordered like their bit patterns, so bisection ends on a slope.
-        negative = count_up_to(0.0) > rank
-        patterns = range(-_INFINITY_BITS, 1) if negative else range(_INFINITY_BITS + 1)
-        place = bisect_right(patterns, rank, key=lambda pattern: count_up_to(_double(pattern)))
-        return _double(patterns[place])
+    def slopes() -> Iterator[np.ndarray]:
+        step = max(1, at_once // len(x))
+        for first in range(0, len(x), step):
+            run, rise = (axis - axis[first : first + step, None] for axis in (x, y))
+            yield np.nan_to_num(rise[run > 0] / run[run > 0])
 
     n_pairs = len(x) * (len(x) - 1) // 2
-    return (slope_at((n_pairs - 1) // 2) + slope_at(n_pairs // 2)) / 2
-
-
-def _double(signed_pattern: int) -> float:
-    return float(np.copysign(np.int64(abs(signed_pattern)).view(np.float64), signed_pattern))
+    middle = {(n_pairs - 1) // 2, n_pairs // 2}
+    return float(np.mean([_select(slopes, n_pairs, rank, at_once) for rank in middle]))
+
+
+def _select(
+    chunks: Callable[[], Iterator[np.ndarray]], count: int, rank: int, n_pivots: int
+) -> float:
+    """The value of a rank among `count` finite ones that can be read repeatedly but not held.
+
+    Evenly drawn pivots are ranked, and the search goes on between the two around the rank, which
+    leaves about one in `n_pivots` of the values.
+    """
+    low, high = -np.inf, np.inf
+    while True:
+        stride = -(-count // n_pivots)
+        drawn = [chunk[(low < chunk) & (chunk < high)][::stride].copy() for chunk in chunks()]
+        pivots = np.unique(np.concatenate([[low, high], *drawn]))
+        below, up_to = sum(
+            np.array([chunk.searchsorted(pivots, side) for side in ("left", "right")])
+            for chunk in map(np.sort, chunks())
+        )
+        at = up_to.searchsorted(rank, "right")
+        if below[at] <= rank:
+            return pivots[at]
+        low, high, count = pivots[at - 1], pivots[at], below[at] - up_to[at - 1]
 
 
 @F.pandas_udf(DoubleType())

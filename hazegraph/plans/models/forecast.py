@@ -35,14 +35,14 @@ def forecast_examples(history: DataFrame) -> DataFrame:
     """Each station-hour that also had a mean six hours earlier, with what was known by then."""
     by_hour = Window.partitionBy(*STATION).orderBy("hour")
     same_hour = Window.partitionBy(*STATION, hour_of_day(F.col("hour"))).orderBy("hour")
-    earlier_days = same_hour.rangeBetween(-24 * _RHYTHM_DAYS, -24)
     level, anchor = F.col("level"), F.col("anchor")
 
     def trailing(value: Column, hours: int) -> Column:
-        return F.avg(value).over(by_hour.rangeBetween(1 - hours, 0))
+        total, count = _totals(value, by_hour, hours, 0)
+        return total / count
 
     # How this hour of the day usually deviates, shrunk towards zero while few days are known.
-    rhythm = F.sum(level - anchor).over(earlier_days) / (F.count("*").over(earlier_days) + 2)
+    deviation, n_days = _totals(level - anchor, same_hour, 24 * (_RHYTHM_DAYS + 1), 24)
     despiked = training.median_of_three(level, *[F.lag(level, n).over(by_hour) for n in (1, 2)])
     known = F.struct(
         F.col("mean").alias("baseline"),
@@ -57,7 +57,7 @@ def forecast_examples(history: DataFrame) -> DataFrame:
         hourly_means(mass_readings(history, ["pm25"]), STATION)
         .withColumn("level", F.log1p("mean"))
         .withColumn("anchor", trailing(level, 24))
-        .withColumn("rhythm", F.coalesce(rhythm, F.lit(0.0)))
+        .withColumn("rhythm", deviation / (n_days + 2))
         .withColumn("known", known)
         .withColumn("known", F.first("known").over(at_origin))
         .where(F.col("known").isNotNull())
@@ -72,6 +72,17 @@ def forecast_examples(history: DataFrame) -> DataFrame:
     )
 
 
+def _totals(value: Column, by_hour: Window, after: int, up_to: int) -> list[Column]:
+    """Sum and count from `after` hours ago, excluded, `up_to` so many hours ago.
+
+    As differences of running totals these cost the same for any length; Spark would add up a
+    sliding frame afresh for each row.
+    """
+    older, newer = (by_hour.rangeBetween(Window.unboundedPreceding, -n) for n in (after, up_to))
+    totals = F.sum(value), F.count("*")
+    return [F.zeroifnull(total.over(newer)) - F.zeroifnull(total.over(older)) for total in totals]
+
+
 def predict(examples: DataFrame, folder: str) -> DataFrame:
     """The `predicted` level of each example, by the model saved under `folder`."""
     predicted = training.level_from_log(F.col("anchor") + F.col("prediction")).alias("predicted")

@@ -11,7 +11,7 @@ from hazegraph.operators.readings import all_measurements, hourly_means, mass_re
 from hazegraph.schemas import SENSOR, STATION
 from hazegraph.sinks.files import write_table
 from hazegraph.sources.tables import read_history
-from hazegraph.workspace import materialize, new_folder
+from hazegraph.workspace import new_folder
 
 MAX_FILLED_HOURS = 6
 
@@ -46,13 +46,20 @@ def judge_measurements(history: DataFrame) -> DataFrame:
 
 
 def normalise_readings(history: DataFrame, folder: str) -> DataFrame:
-    """Replace `folder/readings`, split by UTC day, and `folder/rejects`; return the readings."""
-    judged = materialize(judge_measurements(history))
+    """Replace `folder/table=readings`, split by UTC day, and `folder/table=rejects` in one write.
+
+    Returns the readings.
+    """
     usable = F.col("reason").isNull()
-    write_table(judged.where(~usable).drop("value_ugm3"), f"{folder}/rejects", replace=True)
-    clean = judged.where(usable).select(*SENSOR, "measured_at", "city", "source_unit", "value_ugm3")
-    by_day = clean.withColumn("day", utc_day("measured_at"))
-    return write_table(by_day, f"{folder}/readings", ["day"], replace=True).drop("day")
+    filing = {
+        "table": F.when(usable, "readings").otherwise("rejects"),
+        "day": F.when(usable, utc_day("measured_at")),
+    }
+    traces = {name: F.when(~usable, F.col(name)) for name in ("snapshot_id", "position", "value")}
+    judged = judge_measurements(history).withColumns({**filing, **traces})
+    stored = write_table(judged, folder, list(filing), replace=True)
+    clean = stored.where(F.col("table") == "readings")
+    return clean.select(*SENSOR, "measured_at", "city", "source_unit", "value_ugm3")
 
 
 @query

@@ -4,9 +4,14 @@ A sensor's series is cut into blocks of time, each with a margin of its neighbou
 that blocks are judged independently.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pandas.api.indexers import BaseIndexer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegraph.catalog import query
@@ -21,40 +26,25 @@ MIN_NEIGHBOURS = 4
 SPIKE_RATIO = 5
 
 _REACH = REACH_HOURS * MICROS_PER_HOUR
-_BLOCK = 72 * MICROS_PER_HOUR
-
-# Listing each reading's neighbours is quadratic, so fuller blocks use a rolling median instead.
-SPARSE_BLOCK_ROWS = 1_000
+_BLOCK = 48 * MICROS_PER_HOUR
+_BLOCK_KEY = ("block", *SERIES)
+_JUDGED = """
+    country string, location string, parameter string, unit string, micros bigint, value double,
+    block bigint, baseline double, n_neighbours int
+"""
 
 
-def find_spikes(history: DataFrame, sparse_block_rows: int = SPARSE_BLOCK_ROWS) -> DataFrame:
+def find_spikes(history: DataFrame) -> DataFrame:
     """The spikes, each with its `baseline` and the number of neighbours that this comes from."""
     time = F.col("micros")
     first, home, last = (floor_divide(time + shift, _BLOCK) for shift in (-_REACH, 0, _REACH))
-    block = [*SERIES, "block"]
-    blocks = (
+    return (
         readings(history)
         .select(*SERIES, F.unix_micros("measured_at").alias("micros"), "value")
         .withColumn("block", F.explode(F.sequence(first, last)))
-        .withColumn("sparse", F.count("*").over(Window.partitionBy(*block)) <= sparse_block_rows)
-    )
-
-    around = Window.partitionBy(*block).orderBy(time).rangeBetween(-_REACH, _REACH)
-    # A spike lies above the median, so leaving it in its own list does not move the middle.
-    n = F.size("values") - 1
-    middle = (F.get("values", F.shiftright(n - 1, 1)) + F.get("values", F.shiftright(n, 1))) / 2
-    listed = (
-        blocks.where("sparse")
-        .withColumn("values", F.collect_list("value").over(around))
-        .where(F.col("value") > SPIKE_RATIO * F.array_min("values"))
-        .withColumn("values", F.sort_array("values"))
-        .withColumns({"baseline": middle, "n_neighbours": n})
-        .drop("values")
-    )
-    rolled = blocks.where(~F.col("sparse")).groupBy(*block).applyInPandas(_roll, listed.schema)
-
-    return (
-        listed.union(rolled)
+        .repartition(*_BLOCK_KEY)
+        .sortWithinPartitions(F.hash(*_BLOCK_KEY), *_BLOCK_KEY, time)
+        .mapInArrow(lambda batches: map(_above_baseline, _whole_blocks(batches)), _JUDGED)
         .where((F.col("block") == home) & (F.col("n_neighbours") >= MIN_NEIGHBOURS))
         .where(comparable(F.try_divide("value", "baseline")) > SPIKE_RATIO)
         .withColumn("measured_at", F.timestamp_micros(time))
@@ -62,15 +52,44 @@ def find_spikes(history: DataFrame, sparse_block_rows: int = SPARSE_BLOCK_ROWS)
     )
 
 
-def _roll(block: pd.DataFrame) -> pd.DataFrame:
-    """The same baseline from rolling order statistics, in O(n log n) for a block of n readings."""
-    block = block.sort_values("micros")
-    elapsed = pd.to_timedelta(block["micros"] - block["micros"].min(), unit="us")
-    series = pd.Series(block["value"].to_numpy(), pd.TimedeltaIndex(elapsed))
-    window = series.rolling(f"{2 * REACH_HOURS}h", center=True, closed="both")
+def _block_numbers(rows: pa.RecordBatch) -> np.ndarray:
+    differs = [pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(False) for key in _BLOCK_KEY]
+    return np.append(0, np.any(differs, axis=0).cumsum())
+
+
+def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same sorted rows, cut only between blocks."""
+    unfinished = []
+    for batch in batches:
+        numbers = _block_numbers(batch)
+        if last_start := numbers.searchsorted(numbers[-1]):
+            yield pa.concat_batches([*unfinished, batch.slice(0, last_start)])
+            unfinished = []
+        unfinished.append(batch.slice(last_start))
+    if unfinished:
+        yield pa.concat_batches(unfinished)
+
+
+class _WithinReach(BaseIndexer):
+    """Windows of the rows whose sorted times, the `index_array`, are within reach of each other."""
+
+    def get_window_bounds(self, num_values, min_periods, center, closed, step):
+        times = self.index_array
+        return times.searchsorted(times - _REACH), times.searchsorted(times + _REACH, "right")
+
+
+def _above_baseline(blocks: pa.RecordBatch) -> pa.RecordBatch:
+    """The readings that may be spikes, by rolling order statistics in O(n log n)."""
+    # The blocks are laid on one time axis, out of each other's reach.
+    within_block = blocks["micros"].to_numpy() - blocks["block"].to_numpy() * _BLOCK
+    times = within_block + _block_numbers(blocks) * (_BLOCK + 4 * _REACH)
+    values = blocks["value"].to_numpy()
+    window = pd.Series(values).rolling(_WithinReach(times), min_periods=1)
+    # A spike lies above the median, so among its neighbours it only shifts the middle by half a rank.
     lower, upper = (window.quantile(share, "lower").to_numpy() for share in (0.5 - 1e-12, 0.5))
-    n_neighbours = window.count().to_numpy(np.int32) - 1
-    return block.assign(baseline=(lower + upper) / 2, n_neighbours=n_neighbours)
+    judged = blocks.append_column("baseline", pa.array((lower + upper) / 2))
+    judged = judged.append_column("n_neighbours", pa.array(window.count().to_numpy(np.int32) - 1))
+    return judged.filter(values / SPIKE_RATIO > lower)
 
 
 @query

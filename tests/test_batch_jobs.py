@@ -16,6 +16,7 @@ from hazegraph.plans.quality.cleaning import normalise_readings
 from hazegraph.plans.quality.spikes import find_spikes, reading_spikes
 from hazegraph.plans.quality.stations import peer_bias
 from hazegraph.schemas import MESSAGE, TABLES
+from hazegraph.session import forced_settings
 from hazegraph.sinks.store import Store
 from hazegraph.sources.tables import read_history
 from tests.support.compare import assert_rows, assert_same, run_sql
@@ -48,8 +49,9 @@ def test_normalising_splits_by_day_explains_rejects_and_can_be_rerun(spark, hist
         clean = normalise_readings(rows, folder)
         assert_rows(clean.select("parameter", "value_ugm3"), [("pm25", 2.0), ("no2", 940.0)])
         reasons = ["no_conversion", "bad_value", "bad_time", "no_parameter", "no_station"]
-        assert_rows(spark.read.parquet(f"{folder}/rejects").select("reason"), zip(reasons))
-    days = sorted(path.name for path in Path(folder, "readings").glob("day=*"))
+        rejects = spark.read.parquet(f"{folder}/table=rejects")
+        assert_rows(rejects.select("reason"), zip(reasons))
+    days = sorted(path.name for path in Path(folder, "table=readings").glob("day=*"))
     assert days == ["day=2024-03-01", "day=2024-03-02"]
 
 
@@ -104,9 +106,10 @@ def test_an_absurd_value_does_not_erase_its_own_peers(history):
     assert_rows(broken.select("n_hours", "peer_mean"), [(24, 15.0)])
 
 
-def test_spikes_by_rolling_median_equal_the_statement(spark, awkward_dir):
+def test_spikes_do_not_depend_on_where_arrow_batches_end(spark, awkward_dir):
     expected = run_sql(crosscheck.statement("reading_spikes"), awkward_dir)
-    assert_same(find_spikes(read_history(spark, awkward_dir), sparse_block_rows=0), expected)
+    with forced_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same(find_spikes(read_history(spark, awkward_dir)), expected)
 
 
 def test_spikes_of_a_sensor_that_reports_every_minute(spark, tmp_path):

@@ -119,7 +119,7 @@ def test_a_catalog_query_is_printed_or_written(tmp_path, run, capsys):
     "line, result",
     [
         ("backfill --history @history --keys station", "Measurement"),
-        ("normalise --history @history", "readings"),
+        ("normalise --history @history", "table=readings"),
         ("refresh-gazetteer --file @cities.csv --rejects @rejects", "cities"),
         ("busiest-cities --history @history --batch-size 1 --once", "summary"),
         ("tail --topic @snapshots --start 1 --once", "rows"),

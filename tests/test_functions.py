@@ -157,6 +157,8 @@ def test_the_two_rules_for_place_names(check):
 
 @settings(max_examples=40, deadline=None, database=None)
 @given(st.dictionaries(st.integers(-999, 999), st.floats(0, 1e6), min_size=2, max_size=12))
-def test_bisected_slope_equals_the_median_of_all_pairs(series):
+def test_selected_slope_equals_the_median_of_all_pairs(series):
     x, y = np.array(list(series)), np.array(list(series.values()))
-    assert robust.median_slope(x, y, listed_points=0) == robust.median_slope(x, y)
+    a, b = np.triu_indices(len(x), 1)
+    expected = np.median((y[b] - y[a]) / (x[b] - x[a]))
+    assert robust.median_slope(x, y) == robust.median_slope(x, y, at_once=2) == expected
