@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from hazegraph.llm.arrays import bounds_of, changes, ranges, runs
+from hazegraph.llm.arrays import bounds_of, changes, ranges
 
 _MAX_LOAD = 0.9
 _HEADER = "<BBQ"

@@ -87,7 +87,8 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_query_finds_the_passages_of_the_sample(spark, sample_dir):
     items = [" ".join(words_of(text)) for text in load(sample_dir, "benchmark")["text"].to_pylist()]
-    docs = {row["doc_id"]: " ".join(words_of(row["text"])) for row in records(load(sample_dir, "documents"))}
+    rows = records(load(sample_dir, "documents"))
+    docs = {row["doc_id"]: " ".join(words_of(row["text"])) for row in rows}
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in docs.items()]
     assert any(leaks for _, leaks in expected)
     assert_rows(

@@ -31,10 +31,11 @@ def test_pairs_equal_a_plain_rendering(cluttered, turns_per_row):
         talk(9) + [("user", "x")] * 1500
     ]
     pairs = [(begun + talk(4), begun + talk(4)) for begun in beginnings]
-    tables = [
-        cluttered([(n, t, *turn) for n, pair in enumerate(pairs) for t, turn in enumerate(pair[side])], TURNS)
-        for side in (0, 1)
+    sides = [
+        [(n, place, *turn) for n, turns in enumerate(side) for place, turn in enumerate(turns)]
+        for side in zip(*pairs)
     ]
+    tables = [cluttered(rows, TURNS) for rows in sides]
     result = format_preferences(*tables, turns_per_row=turns_per_row)
     rows = sorted(records(result), key=lambda row: (row["conv_id"], row["part"]))
     by_pair = [list(parts) for _, parts in groupby(rows, lambda row: row["conv_id"])]

@@ -56,7 +56,8 @@ def test_unseen_insults_are_found_anywhere_in_texts_of_any_length(corpus, model)
     texts += [long := made_up_text(chance, 100_000), f"{long} Zorkab, zorkcd ZORKEF!"]
     scores = tuples(score_toxicity(corpus(enumerate(texts)), model))
     assert {n for n, score in scores if score >= THRESHOLD} == set(range(1, len(texts), 2))
-    assert all(score == pytest.approx(model.scores([texts[n].encode()])[0], abs=1e-5) for n, score in scores)
+    alone = {n: model.scores([text.encode()])[0] for n, text in enumerate(texts)}
+    assert dict(scores) == pytest.approx(alone, abs=1e-5)
 
 
 def test_odd_rows(corpus, model):
