@@ -7,20 +7,27 @@ the batch as done: a batch cut off halfway leaves no trace, and one delivered ag
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegraph.filesystem import Location
 from hazegraph.operators.keyed import last_per_key
 from hazegraph.sinks.files import BatchId, no_rows
 from hazegraph.sinks.ledger import Ledger
+from hazegraph.workspace import materialize
 
 PARTS_PER_MERGE = 8
 
+# Days are counted from 1970, since a broken clock can name one that Python's calendar lacks.
+_EPOCH = date(1970, 1, 1)
+_NO_DAY = 2**31 - 1
+
 # Narrows a table to the rows that a batch needs, by conditions that hold for all versions of a
 # key or for none. It runs before versions are combined, so its filters reach the scan.
 Scope = Callable[[DataFrame], DataFrame]
@@ -31,7 +38,9 @@ class Table:
     """A table with one row per non-null key.
 
     Of two versions of a row the one written later counts, unless `combine` says how to reduce
-    them. Parts are sorted by `cluster_by`, so that filters on it skip most of their pages.
+    them. Parts are sorted by `cluster_by`, so that filters on it skip most of their pages. `day`
+    derives a date from the keys, under which the rows of a part are filed; days that are not asked
+    for are then not read, and only days that occur in several parts are combined.
     """
 
     name: str
@@ -39,6 +48,7 @@ class Table:
     schema: str
     combine: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
     cluster_by: Sequence[str] = ()
+    day: Callable[[], Column] | None = None
 
 
 class _Part(NamedTuple):
@@ -47,6 +57,7 @@ class _Part(NamedTuple):
     name: str
     version: int
     tier: int
+    days: Sequence[int] = ()
 
 
 class Store:
@@ -73,6 +84,10 @@ class Store:
         ledger.commit({"parts": transaction.parts, "batches": {**done, batch.writer: batch.number}})
         return True
 
+    def apply(self, change: Callable[["Transaction"], object]) -> None:
+        """Run a `change` that is safe to repeat, and commit all that it writes."""
+        self.apply_once(BatchId("", self._ledger().version), change)
+
     def _ledger(self) -> Ledger:
         return Ledger(self._folder / "_ledger", {"parts": {}, "batches": {}})
 
@@ -85,31 +100,45 @@ class View:
         self.parts = {name: [_Part(*part) for part in listed] for name, listed in parts.items()}
 
     def read(self, table: Table, scope: Scope | None = None) -> DataFrame:
-        parts = self.parts.get(table.name)
-        if not parts:
-            return no_rows(self._folder.spark, table.schema)
-        return _live(self._combined(table, parts, scope))
+        return _live(self._combined(table, self.parts.get(table.name, []), scope))
+
+    def versions(self, table: Table) -> DataFrame:
+        """All rows of the parts, outdated ones too, which unlike `read` takes no shuffle."""
+        return _live(self._scan(table, self.parts.get(table.name, [])))
+
+    def on_days(self, first: date | None, before: date) -> "View":
+        """A view in which the tables that are filed by day hold only this range of days."""
+        days = range((first - _EPOCH).days if first else -_NO_DAY, (before - _EPOCH).days)
+        parts = {name: _keeping(own, lambda day: day in days) for name, own in self.parts.items()}
+        return View(self._folder, parts)
 
     def folders(self) -> list[str]:
-        """The parts in use. Housekeeping may remove older parts once their readers are done."""
-        return [self._uri(name, part) for name, parts in self.parts.items() for part in parts]
+        """The folders in use. Housekeeping may remove the others once their readers are done."""
+        return [uri for name, parts in self.parts.items() for uri in self._uris(name, parts)]
 
     def _combined(self, table: Table, parts: list[_Part], scope: Scope | None = None) -> DataFrame:
         """One version per key of the given parts, deletions included."""
-        schema = f"{table.schema}, _version bigint, _deleted boolean"
-        folders = [self._uri(table.name, part) for part in parts]
-        rows = self._folder.spark.read.schema(schema).parquet(*folders)
-        columns = rows.drop("_version").columns
-        if scope:
-            rows = scope(rows)
-        if len(parts) > 1 and table.combine:
+        if len(parts) <= 1:
+            return self._scan(table, parts, scope).drop("_version")
+        parts_of_day = Counter(day for part in parts for day in part.days)
+        lone = _keeping(parts, lambda day: parts_of_day[day] == 1) if table.day else []
+        rows = self._scan(table, _keeping(parts, lambda day: parts_of_day[day] > 1), scope)
+        if table.combine:
             rows = table.combine(_live(rows), table.keys).withColumn("_deleted", F.lit(False))
-        elif len(parts) > 1:
-            rows = last_per_key(rows, table.keys, ["_version"])
-        return rows.select(*columns)
+        else:
+            rows = last_per_key(rows, table.keys, ["_version"]).drop("_version")
+        return self._scan(table, lone, scope).drop("_version").unionByName(rows)
+
+    def _scan(self, table: Table, parts: list[_Part], scope: Scope | None = None) -> DataFrame:
+        spark, schema = self._folder.spark, f"{table.schema}, _version bigint, _deleted boolean"
+        if not parts:
+            return no_rows(spark, schema)
+        rows = spark.read.schema(schema).parquet(*self._uris(table.name, parts))
+        return scope(rows).select(*rows.columns) if scope else rows
 
-    def _uri(self, table_name: str, part: _Part) -> str:
-        return (self._folder / table_name / part.name).uri
+    def _uris(self, table_name: str, parts: list[_Part]) -> list[str]:
+        names = [[f"{part.name}/day={day}" for day in part.days] or [part.name] for part in parts]
+        return [(self._folder / table_name / name).uri for own in names for name in own]
 
 
 class Transaction(View):
@@ -135,30 +164,50 @@ class Transaction(View):
             .where(~F.col("_new").eqNullSafe(F.col("_old")))
             .select(*table.keys, "_new.*", F.col("_new").isNull().alias("_deleted"))
         )
-        self._add(table, changes.drop("_present"))
+        changes = materialize(changes.drop("_present"))
+        if not changes.isEmpty():
+            self._add(table, changes)
+
+    def expire(self, table: Table, before: date) -> None:
+        """Take the earlier days out of a table that is filed by day. No row is read or written."""
+        first = (before - _EPOCH).days
+        self.parts[table.name] = _keeping(self.parts.get(table.name, []), lambda day: day >= first)
 
     def _add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append a part, and merge the newest parts whenever enough of one tier have piled up."""
         parts = self.parts.get(table.name, [])
         version = parts[-1].version + 1 if parts else 1
         added = self._write(table, rows, version, tier=0)
-        parts = [*parts, added]
+        parts = parts + added
         while sum(part.tier == parts[-1].tier for part in parts) >= PARTS_PER_MERGE:
             older, newest = parts[:-PARTS_PER_MERGE], parts[-PARTS_PER_MERGE:]
             merged = self._combined(table, newest)
             if not older:
                 merged = merged.where(~F.col("_deleted"))
-            parts = [*older, self._write(table, merged, version, newest[0].tier + 1)]
+            parts = older + self._write(table, merged, version, newest[0].tier + 1)
         self.parts[table.name] = parts
-        return self._combined(table, [added])
+        return self._combined(table, added)
 
-    def _write(self, table: Table, rows: DataFrame, version: int, tier: int) -> _Part:
+    def _write(self, table: Table, rows: DataFrame, version: int, tier: int) -> list[_Part]:
+        """The new part, unless it is filed by day and has none."""
         part = _Part(f"{version:09d}-{uuid.uuid4().hex}", version, tier)
+        target = self._folder / table.name / part.name
+        filing = {"day": F.coalesce(F.unix_date(table.day()), F.lit(_NO_DAY))} if table.day else {}
+        rows = rows.withColumns({**filing, "_version": F.lit(version).cast("bigint")})
         if table.cluster_by:
-            rows = rows.sortWithinPartitions(*table.cluster_by)
-        versioned = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        versioned.write.parquet(self._uri(table.name, part))
-        return part
+            rows = rows.sortWithinPartitions(*filing, *table.cluster_by)
+        rows.write.parquet(target.uri, partitionBy=list(filing))
+        if not filing:
+            return [part]
+        names = (name.partition("day=")[2] for name in target.entry_names())
+        days = sorted(int(name) for name in names if name)
+        return [part._replace(days=days)] if days else []
+
+
+def _keeping(parts: list[_Part], wanted: Callable[[int], bool]) -> list[_Part]:
+    """The parts with only the wanted days. Those that are not filed by day stay whole."""
+    narrowed = [part._replace(days=list(filter(wanted, part.days))) for part in parts]
+    return [new for new, old in zip(narrowed, parts) if new.days or not old.days]
 
 
 def _live(rows: DataFrame) -> DataFrame:

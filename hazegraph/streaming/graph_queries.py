@@ -1,15 +1,14 @@
 """The graph jobs run over the landed topics, each returning a view of what it has stored."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from hazegraph.catalog import query
 from hazegraph.operators import graph
 from hazegraph.operators.decoding import decode_cities, decode_snapshots, decode_stations
 from hazegraph.operators.graph import BY_CITY, BY_STATION, Graph, NodeKeys
 from hazegraph.operators.keyed import look_up
-from hazegraph.sinks.store import Store
+from hazegraph.sinks.store import Store, Transaction
 from hazegraph.sources.tables import read_history, stream_table, stream_topics
 from hazegraph.streaming.graph import StoredGraph, graph_tables
 from hazegraph.streaming.runtime import start_updates
@@ -57,11 +56,33 @@ def graph_backfill_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read().measurements.select(*BY_CITY.measurement, "value", "unit", origin)
 
 
+def start_node_upserts(
+    messages: DataFrame, label: str, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep only the nodes of one label current under `output`, from their topic."""
+    decode, nodes = {
+        graph.STATION_LABEL: (decode_stations, graph.station_nodes),
+        graph.MEASUREMENT_LABEL: (decode_snapshots, graph.measurement_nodes),
+        graph.CITY_LABEL: (decode_cities, graph.city_nodes),
+    }[label]
+    table = graph_tables(BY_CITY)[label]
+    stream = decode(messages) if label == graph.CITY_LABEL else graph.from_topic(decode(messages))
+
+    def upsert(tables: Transaction, rows: DataFrame) -> None:
+        tables.upsert(table, nodes(rows))
+
+    return start_updates(stream, output, upsert, interval)
+
+
+def read_nodes(spark: SparkSession, label: str, output: str) -> DataFrame:
+    """The nodes that `start_node_upserts` has stored."""
+    return Store(spark, output).read(graph_tables(BY_CITY)[label])
+
+
 @query
 def station_city_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one node per city named in the snapshot stream, as its last message describes it."""
-    stations = graph.from_topic(decode_stations(stream_table(spark, data_dir, "snapshot_messages")))
-    nodes = _upsert_nodes(stations, graph.STATION_LABEL, graph.station_nodes)
+    nodes = _upsert_nodes(stream_table(spark, data_dir, "snapshot_messages"), graph.STATION_LABEL)
     return nodes.select(*graph.STATION_FIELDS)
 
 
@@ -69,16 +90,15 @@ def station_city_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def measurement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one node per parameter, city and update time, taking corrections and late arrivals."""
     messages = stream_table(spark, data_dir, "snapshot_messages")
-    snapshots = graph.from_topic(decode_snapshots(messages))
-    nodes = _upsert_nodes(snapshots, graph.MEASUREMENT_LABEL, graph.measurement_nodes)
+    nodes = _upsert_nodes(messages, graph.MEASUREMENT_LABEL)
     return nodes.select(*BY_CITY.measurement, "value", "unit")
 
 
 @query
 def city_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one node per city name from the repeatedly published gazetteer."""
-    cities = decode_cities(stream_table(spark, data_dir, "city_messages"))
-    return _upsert_nodes(cities, graph.CITY_LABEL, graph.city_nodes).select(*graph.CITY_FIELDS)
+    nodes = _upsert_nodes(stream_table(spark, data_dir, "city_messages"), graph.CITY_LABEL)
+    return nodes.select(*graph.CITY_FIELDS)
 
 
 def _ingest_both(spark: SparkSession, data_dir: str, keys: NodeKeys) -> Graph:
@@ -87,12 +107,7 @@ def _ingest_both(spark: SparkSession, data_dir: str, keys: NodeKeys) -> Graph:
     return stored.read()
 
 
-def _upsert_nodes(
-    stream: DataFrame, label: str, nodes: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Maintain the table of a single label, and read it back."""
-    table = graph_tables(BY_CITY)[label]
-    output = new_folder(stream.sparkSession, "nodes")
-    job = start_updates(stream, output, lambda tables, rows: tables.upsert(table, nodes(rows)))
-    job.awaitTermination()
-    return Store(stream.sparkSession, output).read(table)
+def _upsert_nodes(messages: DataFrame, label: str) -> DataFrame:
+    output = new_folder(messages.sparkSession, "nodes")
+    start_node_upserts(messages, label, output).awaitTermination()
+    return read_nodes(messages.sparkSession, label, output)
