@@ -19,7 +19,7 @@ from hazegraph.workspace import materialize, materialize_and_release
 # `F.sum`, `F.min` or `F.max`, and the value to apply it to.
 Accumulator = tuple[Callable[[str], Column], Column]
 
-_ARRIVAL_BLOCK_BITS = 24
+_ARRIVAL_BLOCK_BITS = 20
 _RANK_BLOCK_BITS = 12
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
@@ -27,7 +27,7 @@ _ROW_BITS = 33
 
 
 def arrival_block(arrival: Column | str) -> Column:
-    """Blocks of about 17 million consecutive arrival numbers."""
+    """Blocks of about a million consecutive arrival numbers."""
     return F.shiftright(arrival, _ARRIVAL_BLOCK_BITS)
 
 

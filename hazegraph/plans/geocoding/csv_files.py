@@ -1,13 +1,33 @@
 """Coordinates files: CSV with a header, and latitude and longitude as second and third column."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hazegraph.filesystem import Location
-from hazegraph.sinks.files import replace_csv
-from hazegraph.sources.files import read_csv
+from hazegraph.sinks.files import replace_csv, write_table
+from hazegraph.sources.files import CsvFiles
+from hazegraph.workspace import persisted
+
+
+def load_coordinates(
+    spark: SparkSession, input_path: str, folder: str, types: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Write all columns to the new table `folder/points`, and return it as read back.
+
+    The coordinates are doubles. Other columns are text, unless `types` names another type. A record
+    with the wrong number of fields, or with a value of the wrong type, goes to `folder/rejects`.
+    """
+    files = _open(spark, input_path)
+    kinds = [(types or {}).get(name, "string") for name in files.header]
+    schema = _positional([kinds[0], "double", "double", *kinds[3:]])
+    with persisted(files.read_with_broken(schema, "record")) as rows:
+        is_broken = F.col("record").isNotNull()
+        write_table(rows.where(is_broken).select("record"), f"{folder}/rejects")
+        points = rows.where(~is_broken).drop("record").toDF(*files.header)
+        return write_table(points, f"{folder}/points")
 
 
 def enrich_csv(
@@ -16,17 +36,17 @@ def enrich_csv(
     """Replace the output by the input plus the columns that `enrich` adds, and read it back.
 
     `enrich` is given `latitude` and `longitude`, null where they are no numbers. The input's own
-    text is passed through, except for columns that have the name of an added one.
+    text is passed through, except for columns that have the name of an added one. A broken record
+    fails the job before the earlier output is touched.
     """
     if Location(spark, output_path).contains(Location(spark, input_path)):
         raise ValueError(f"replacing {output_path} would destroy the input")
-    table = read_csv(spark, input_path)
-    header = table.columns
-    if len(header) < 3:
-        raise ValueError(f"{input_path} needs latitude and longitude as second and third column")
+    files = _open(spark, input_path)
+    table = files.read(_positional(["string"] * len(files.header)))
+    table.write.format("noop").mode("append").save()
 
-    fields = [f"_field_{index}" for index in range(len(header))]
-    points = table.toDF(*fields).select(
+    header, fields = files.header, table.columns
+    points = table.select(
         *fields,
         F.col(fields[1]).try_cast("double").alias("latitude"),
         F.col(fields[2]).try_cast("double").alias("longitude"),
@@ -35,3 +55,14 @@ def enrich_csv(
     added = [name for name in enriched.columns if name not in points.columns]
     kept = [F.col(f).alias(name) for f, name in zip(fields, header) if name.lower() not in added]
     return replace_csv(enriched.select(*kept, *added), output_path)
+
+
+def _open(spark: SparkSession, path: str) -> CsvFiles:
+    files = CsvFiles(spark, path)
+    if len(files.header) < 3:
+        raise ValueError(f"{path} needs latitude and longitude as second and third column")
+    return files
+
+
+def _positional(kinds: list[str]) -> StructType:
+    return StructType.fromDDL(", ".join(f"_field_{n} {kind}" for n, kind in enumerate(kinds)))

@@ -1,19 +1,30 @@
 """Naming coordinates with a reverse geocoder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegraph.catalog import query
 from hazegraph.functions.geo import UNRESOLVED, valid_coordinates
-from hazegraph.functions.json_text import is_json_object
-from hazegraph.functions.responses import address_of, place_name, place_source, succeeded
+from hazegraph.functions.responses import (
+    address_of,
+    is_settled,
+    place_name,
+    place_source,
+    succeeded,
+)
 from hazegraph.operators.keyed import all_present, last_per_key, look_up, with_computed
 from hazegraph.operators.ordered import with_row_number
 from hazegraph.plans.geocoding.csv_files import enrich_csv
 from hazegraph.schemas import SPOT
-from hazegraph.sources.geocoders import Geocoder, RecordedGeocoder, configured_service
+from hazegraph.sources.answers import AnswerStore
+from hazegraph.sources.geocoders import (
+    Geocoder,
+    RecordedGeocoder,
+    ReplayedGeocoder,
+    configured_service,
+)
 from hazegraph.sources.tables import read_history, read_table, spread
-from hazegraph.workspace import materialize
+from hazegraph.workspace import materialize, new_folder, shared_folder
 
 
 def place_names(responses: DataFrame) -> DataFrame:
@@ -50,11 +61,6 @@ def geocode_csv(
     return enrich_csv(spark, input_path, output_path, lambda p: with_geocoded_city(p, geocoder))
 
 
-def is_settled() -> Column:
-    """Whether a response ends the need to ask again, with or without a place name in it."""
-    return succeeded() & is_json_object(F.col("body"))
-
-
 def geocode_with_cache(
     points: DataFrame, recorded: DataFrame, service: Geocoder | None
 ) -> DataFrame:
@@ -80,13 +86,35 @@ def geocode_with_cache(
 @query
 def geocode_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every point, asking the session's geocoding service where no answer is on record."""
+    service = configured_service(spark)
+    folder = spark.conf.get("spark.hazegraph.geocoder.answers", f"{shared_folder(spark)}/answers")
     return geocode_with_cache(
         read_table(spark, data_dir, "coordinate_points"),
         read_table(spark, data_dir, "geocoder_responses"),
-        configured_service(spark),
+        service and AnswerStore(spark, folder, service),
     )
 
 
+def positions_in_use(points: DataFrame, history: DataFrame) -> DataFrame:
+    """The distinct valid coordinates of points and snapshots."""
+    return points.select(*SPOT).union(history.select(*SPOT)).where(valid_coordinates()).distinct()
+
+
+@query
+def geocoder_answer_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store answers for all positions in three sweeps, with a restart halfway into the first."""
+    points = read_table(spark, data_dir, "coordinate_points")
+    positions = materialize(positions_in_use(points, read_history(spark, data_dir)))
+    geocoder = ReplayedGeocoder(read_table(spark, data_dir, "geocoder_responses"))
+    folder = new_folder(spark, "answers")
+    for quota in (positions.count() // 2, None):
+        store = AnswerStore(spark, folder, geocoder)
+        store.fill(positions, sweeps=3, quota=quota)
+    settling = {"request_id": F.col("request_id"), "city": place_name(address_of(F.col("body")))}
+    if_settled = [F.when(F.col("settled"), value).alias(name) for name, value in settling.items()]
+    return store.read().select(*SPOT, "n_requests", *if_settled)
+
+
 def request_backlog(points: DataFrame, history: DataFrame, responses: DataFrame) -> DataFrame:
     """The valid positions in use that no response settles, numbered by `priority`."""
     snapshots = history.select("snapshot_id", *SPOT).distinct()

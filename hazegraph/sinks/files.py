@@ -80,9 +80,9 @@ def write_table(
     if partition_by:
         # Unlike a repartition, a rebalance also splits a partition value that is too large.
         rows = rows.hint("rebalance", *partition_by)
-    writer = _replacing(rows, path, "parquet") if replace else rows.write
+    writer = _replacing(rows, path, "parquet", partition_by) if replace else rows.write
     writer.parquet(path, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
 def replace_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -92,10 +92,23 @@ def replace_csv(rows: DataFrame, path: str) -> DataFrame:
     return reader.csv(path, rows.schema, multiLine=True, lineSep="\n")
 
 
-def _replacing(rows: DataFrame, path: str, extension: str) -> DataFrameWriter:
+def _replacing(
+    rows: DataFrame, path: str, extension: str, partition_by: Sequence[str] = ()
+) -> DataFrameWriter:
     """A writer in overwrite mode, provided that `path` holds nothing but earlier output."""
     target = Location(rows.sparkSession, path)
-    written_by_spark = re.compile(rf"part-.*\.{extension}|\w+=.*|_SUCCESS|_temporary")
-    if target.exists() and not all(map(written_by_spark.fullmatch, target.entry_names())):
+    if target.exists() and (target.is_file() or not _is_laid_out(target, extension, partition_by)):
         raise FileExistsError(f"{path} holds more than an earlier output, so it is not replaced")
     return rows.write.mode("overwrite")
+
+
+def _is_laid_out(folder: Location, extension: str, partition_by: Sequence[str]) -> bool:
+    """Whether a folder has just these partition columns, and below them just files of this type."""
+    names = set(folder.entry_names()) - {"_SUCCESS", "_temporary"}
+    if not partition_by:
+        return all(re.fullmatch(rf"part-.*\.{extension}", name) for name in names)
+    column, *inner = partition_by
+    return all(
+        name.startswith(f"{column}=") and _is_laid_out(folder / name, extension, inner)
+        for name in names
+    )

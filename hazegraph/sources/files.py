@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hazegraph.functions.responses import HTTP_OK
 from hazegraph.operators.ordered import with_row_number
@@ -44,9 +45,41 @@ def stream_response_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """A CSV file with a header, every column as text so that it can be written back unchanged.
+class CsvFiles:
+    """CSV files with a header and RFC 4180 quoting, whose quoted fields may hold line breaks.
 
-    `multi_line` admits line breaks inside quotes, at the price of one task per file.
+    A first scan counts the quotes of each line. If all counts are even, lines are records and files
+    are split over tasks; otherwise one task reads each file. A quote that is never closed, or that
+    stands alone within a field, is an error, as the records after it cannot be told apart.
     """
-    return spark.read.options(**CSV_OPTIONS).csv(path, multiLine=multi_line)
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        line, n_open = F.col("value"), F.col("n_open")
+        is_open = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+        unclosed, spans_lines = (
+            spark.read.text(path)
+            .groupBy("_metadata.file_path")
+            .agg(F.count_if(is_open).alias("n_open"))
+            .agg(F.min(F.when(n_open % 2 == 1, F.col("file_path"))), F.max(n_open) > 0)
+            .first()
+        )
+        if unclosed:
+            raise ValueError(f"{unclosed} has a quote that is never closed")
+
+        self._spark, self._path = spark, path
+        self._options = {**CSV_OPTIONS, "unescapedQuoteHandling": "RAISE_ERROR"}
+        if spans_lines:
+            # Left to detect the line ending, the parser would also rewrite it within quotes.
+            is_crlf = spark.read.text(path, lineSep="\n").first().value.endswith("\r")
+            self._options |= {"multiLine": "true", "lineSep": "\r\n" if is_crlf else "\n"}
+        self.header = spark.read.options(**self._options).csv(path).columns
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The fields by position. A record that does not fit the schema fails the job."""
+        return self._spark.read.options(**self._options).csv(self._path, schema, mode="FAILFAST")
+
+    def read_with_broken(self, schema: StructType, column: str) -> DataFrame:
+        """Like `read`, but the text of a record that does not fit goes into a further column."""
+        extended = StructType([*schema, StructField(column, StringType())])
+        reader = self._spark.read.options(**self._options)
+        return reader.csv(self._path, extended, columnNameOfCorruptRecord=column)

@@ -5,10 +5,10 @@ one of answers with the columns of `ANSWER`. It may answer a position several ti
 `request_id` being the newest, or not at all.
 """
 
+import logging
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from http.client import HTTPException
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazegraph.operators.ordered import arrival_block, running
 from hazegraph.schemas import SPOT
 from hazegraph.workspace import materialize
 
@@ -26,6 +27,9 @@ ANSWER = f"latitude double, longitude double, {_REPLY}, request_id bigint"
 
 Geocoder = Callable[[DataFrame], DataFrame]
 
+_SLOW_DOWN = (429, 503)
+_MAX_DOUBLINGS = 6
+
 
 class Reply(NamedTuple):
     """What came back for one request; all null if nothing did."""
@@ -40,12 +44,24 @@ class RecordedGeocoder:
     """Answers from a table of earlier responses to exactly the same coordinates."""
 
     responses: DataFrame
+    positions_per_save: int = 10**8
 
     def __call__(self, positions: DataFrame) -> DataFrame:
         answers = self.responses.join(positions, list(SPOT), "left_semi")
         return answers.select(*SPOT, *Reply._fields, "request_id")
 
 
+class ReplayedGeocoder(RecordedGeocoder):
+    """Plays the responses back in turn: the n-th for a position whose `n_requests` is n."""
+
+    def __call__(self, positions: DataFrame) -> DataFrame:
+        block = arrival_block("request_id")
+        answers = super().__call__(positions)
+        counted = running(answers, SPOT, block, ["request_id"], earlier=(F.sum, F.lit(1)))
+        turns = counted.withColumn("n_requests", F.zeroifnull("earlier") + 1)
+        return turns.join(positions, [*SPOT, "n_requests"], "left_semi").select(answers.columns)
+
+
 def http_get(url: str, timeout_seconds: float) -> Reply:
     """Fetch a URL; an error status is a reply like any other."""
     try:
@@ -63,6 +79,8 @@ class ServiceGeocoder:
 
     The service, not the cluster, sets the pace: the positions are dealt to `in_flight` tasks, each
     with one open request, and together they stay under `per_second` requests (None: no limit).
+    A task that is told to slow down waits `backoff_seconds` more, doubling while that goes on. A
+    request that fails in any way has an empty reply and does not affect the others.
     """
 
     url: str
@@ -70,6 +88,7 @@ class ServiceGeocoder:
     per_second: float | None = 1.0
     timeout_seconds: float = 300.0
     fetch: Callable[[str, float], Reply] = http_get
+    backoff_seconds: float = 1.0
 
     @classmethod
     def limited(cls, url: str, in_flight: int | None = None) -> "ServiceGeocoder":
@@ -84,12 +103,15 @@ class ServiceGeocoder:
 
     def _ask_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pause = self.in_flight / self.per_second if self.per_second else 0.0
+        refusals = 0
         for batch in batches:
             replies = []
             for latitude, longitude in batch.itertuples(index=False):
                 next_request = time.monotonic() + pause
                 replies.append(self._ask(latitude, longitude))
-                time.sleep(max(0.0, next_request - time.monotonic()))
+                refusals = refusals + 1 if replies[-1].status_code in _SLOW_DOWN else 0
+                backoff = refusals and self.backoff_seconds * 2 ** min(refusals - 1, _MAX_DOUBLINGS)
+                time.sleep(max(0.0, next_request - time.monotonic()) + backoff)
             yield batch.join(pd.DataFrame(replies, batch.index, Reply._fields, object))
 
     def _ask(self, latitude: float, longitude: float) -> Reply:
@@ -97,7 +119,8 @@ class ServiceGeocoder:
         separator = "&" if "?" in self.url else "?"
         try:
             return self.fetch(f"{self.url}{separator}{parameters}", self.timeout_seconds)
-        except (OSError, HTTPException):
+        except Exception as error:
+            logging.getLogger(__name__).warning("No reply for %s: %r", parameters, error)
             return Reply()
 
 

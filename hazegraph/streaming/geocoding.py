@@ -1,7 +1,5 @@
 """Ingesting snapshots with the city that a reverse geocoder names instead of the feed's."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,15 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from hazegraph.catalog import query
 from hazegraph.functions.responses import address_of, literal_place_name
 from hazegraph.operators.decoding import decode_stations
-from hazegraph.operators.keyed import all_present, last_per_key, look_up, with_computed
+from hazegraph.operators.keyed import all_present, look_up, with_computed
 from hazegraph.schemas import SPOT, STATION
-from hazegraph.sinks.files import BatchId, append_once, no_rows, read_appended
-from hazegraph.sources.geocoders import ANSWER, Geocoder, RecordedGeocoder
+from hazegraph.sinks.files import BatchId, append_once, read_appended
+from hazegraph.sources.answers import AnswerStore
+from hazegraph.sources.geocoders import Geocoder, RecordedGeocoder
 from hazegraph.sources.tables import read_table, stream_table
 from hazegraph.streaming.runtime import start_batches
-from hazegraph.workspace import materialize, new_folder
-
-_log = logging.getLogger(__name__)
+from hazegraph.workspace import new_folder
 
 _GEOCODED = "msg_offset bigint, country string, location string, feed_city string, city string"
 
@@ -27,13 +24,13 @@ def start_geocoding(
 ) -> StreamingQuery:
     """Append each message's station with its geocoded `city` to `output/rows`.
 
-    The geocoder is asked once per distinct position in a batch. A lookup that fails leaves the
-    city null.
+    Answers are kept under `output/answers`, and the geocoder is asked once per batch for each
+    position that they have not settled. A failed lookup leaves only its own rows without a city.
     """
+    answers = AnswerStore(messages.sparkSession, f"{output}/answers", geocoder)
 
     def enrich(snapshots: DataFrame, batch: BatchId) -> None:
-        positions = materialize(snapshots.where(all_present(*SPOT)).select(*SPOT).distinct())
-        newest = last_per_key(_ask(geocoder, positions), SPOT, ["request_id"])
+        newest = answers(snapshots.where(all_present(*SPOT)).select(*SPOT).distinct())
         city = literal_place_name(F.col("content_type"), F.col("address")).alias("city")
         names = with_computed(newest, "address", address_of(F.col("body"))).select(*SPOT, city)
         append_once(look_up(snapshots, names, SPOT).drop(*SPOT), f"{output}/rows", batch)
@@ -43,15 +40,6 @@ def start_geocoding(
     return start_batches(stream, output, enrich, interval, cached=True)
 
 
-def _ask(geocoder: Geocoder, positions: DataFrame) -> DataFrame:
-    """The geocoder's answers, or none if it fails. Only its own work runs under this guard."""
-    try:
-        return materialize(geocoder(positions))
-    except Exception:
-        _log.exception("The geocoder failed; the cities of this batch stay null")
-        return no_rows(positions.sparkSession, ANSWER)
-
-
 def read_geocoded(spark: SparkSession, output: str) -> DataFrame:
     """Every message so far, with the feed's city and the geocoder's."""
     return read_appended(spark, f"{output}/rows", _GEOCODED)

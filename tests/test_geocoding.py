@@ -11,10 +11,14 @@ from urllib.parse import parse_qs, urlsplit
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from hazegraph.plans.geocoding.csv_files import load_coordinates
 from hazegraph.plans.geocoding.service import geocode_csv, geocode_with_cache, with_geocoded_city
 from hazegraph.schemas import MESSAGE, TABLES
-from hazegraph.sources import geocoders
+from hazegraph.sources import answers, geocoders
+from hazegraph.sources.answers import AnswerStore
 from hazegraph.sources.geocoders import Reply, ServiceGeocoder
 from hazegraph.sources.tables import stream_parquet
 from hazegraph.streaming.geocoding import read_geocoded, start_geocoding
@@ -26,7 +30,7 @@ POINTS = TABLES["coordinate_points"]
 
 @pytest.fixture
 def service(tmp_path):
-    """A geocoder without a network: latitude 2 times out, 3 is refused, others name a town."""
+    """A geocoder without a network: latitude 2 raises, 3 is refused, others name a town."""
     log = str(tmp_path / "requests.log")
 
     def fetch(url: str, timeout_seconds: float) -> Reply:
@@ -34,11 +38,13 @@ def service(tmp_path):
         with open(log, "a") as file:
             file.write(f"{latitude} {time.monotonic()} {timeout_seconds}\n")
         if latitude == 2:
-            raise TimeoutError
+            raise ValueError("no such place")
         body = json.dumps({"address": {"town": f"Town {latitude:g}"}})
         return Reply(429 if latitude == 3 else 200, "application/json", body)
 
-    return partial(ServiceGeocoder, "https://geocoder.invalid/reverse", fetch=fetch)
+    return partial(
+        ServiceGeocoder, "https://geocoder.invalid/reverse", fetch=fetch, backoff_seconds=0.2
+    )
 
 
 def requests_made(tmp_path: Path) -> np.ndarray:
@@ -63,11 +69,11 @@ def test_requests_keep_to_the_rate(frame, service, tmp_path):
 
 def test_only_unsettled_positions_reach_the_service(frame, service, tmp_path):
     points = frame([(n, latitude, 0.0) for n, latitude in enumerate([0.0, 1.0, 2.0, 99.0])], POINTS)
-    answers = [
+    responses = [
         (1, at(0), 0.0, 0.0, 200, "application/json", '{"address": {"city": "Known"}}'),
         (2, at(0), 1.0, 0.0, 200, "text/html", "<html>"),
     ]
-    recorded = frame(answers, TABLES["geocoder_responses"])
+    recorded = frame(responses, TABLES["geocoder_responses"])
 
     live = geocode_with_cache(points, recorded, service(per_second=None))
     assert_rows(
@@ -113,13 +119,91 @@ def test_csv_output_may_not_replace_the_input(spark, tmp_path, service):
     assert source.exists()
 
 
-def test_failed_lookups_do_not_stop_the_stream(spark, folder, service):
-    def broken(positions):
-        raise ConnectionError("no geocoder")
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_loading_keeps_records_whole_and_reports_broken_ones(spark, tmp_path, line_end):
+    lines = [
+        "id,y.deg,x,note", '1,1.5,2,"a,\n\n ""b""\\"', "2,n/a,2,c", "3,1", "4,,, d ", "5,1,2,e,f"
+    ]
+    (tmp_path / "in.csv").write_bytes(line_end.join([*lines, ""]).encode())
+    points = load_coordinates(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", {"id": "int"})
+    assert points.columns == ["id", "y.deg", "x", "note"]
+    assert_rows(points, [(1, 1.5, 2.0, 'a,\n\n "b"\\'), (4, None, None, " d ")])
+    rejects = spark.read.parquet(f"{tmp_path}/out/rejects").collect()
+    assert sorted(row.record.strip() for row in rejects) == ["2,n/a,2,c", "3,1", "5,1,2,e,f"]
+
+
+@pytest.mark.parametrize("broken", ['2,0,"0\n3,0,0', '2,0,"0\n3,0,"0', "2,0"])
+def test_a_broken_record_fails_geocoding_and_leaves_the_output(spark, tmp_path, service, broken):
+    source, output = tmp_path / "in.csv", str(tmp_path / "out")
+    source.write_text("id,y,x\n1,0,0\n")
+    written = geocode_csv(spark, str(source), output, service(per_second=None))
+    source.write_text(f"id,y,x\n1,0,0\n{broken}\n")
+    with pytest.raises(Exception, match="never closed|FAILED_READ_FILE"):
+        geocode_csv(spark, str(source), output, service(per_second=None))
+    assert_rows(written, [("1", "0", "0", "Town 0")])
+
+
+def test_a_refusal_slows_the_next_request_down(frame, service, tmp_path):
+    service(per_second=None)(frame([(n, 3.0, float(n)) for n in range(3)], POINTS))
+    assert (np.diff(requests_made(tmp_path)[:, 1]) >= [0.2, 0.4]).all()
+
+
+def test_a_stopped_sweep_resumes_from_its_saved_answers(
+    spark, frame, service, tmp_path, monkeypatch
+):
+    def dying(positions):
+        if not positions.where("latitude = 4").isEmpty():
+            raise KeyboardInterrupt
+        return service(per_second=None)(positions)
+
+    monkeypatch.setattr(answers, "POSITIONS_PER_SAVE", 2)
+    positions = frame([(n, float(n), 0.0) for n in range(5)], POINTS)
+    with pytest.raises(KeyboardInterrupt):
+        AnswerStore(spark, f"{tmp_path}/store", dying).fill(positions, sweeps=2)
+    store = AnswerStore(spark, f"{tmp_path}/store", service(per_second=None))
+    assert store.read().count() == 4
+    for _ in range(2):
+        store.fill(positions, sweeps=2)
+    assert sorted(requests_made(tmp_path)[:, 0]) == [0, 1, 2, 2, 3, 3, 4]
+
+
+@pytest.fixture
+def stream_through(spark, folder):
+    """Delivers one snapshot per latitude, and runs the stream with a geocoder until it is done."""
 
-    for first, geocoder in [(0, broken), (10, service(per_second=None))]:
-        rows = [message(first + n, snapshot(spot=(n, 0.0))) for n in (1, 2)]
+    def run(geocoder, first_offset: int = 0, latitudes: tuple = ()):
+        rows = [message(first_offset + n, snapshot(spot=(n, 0.0))) for n in latitudes]
         stream = stream_parquet(spark, deliver(f"{folder}/in", arrow_table(rows, MESSAGE)), MESSAGE)
         start_geocoding(stream, geocoder, f"{folder}/out").awaitTermination()
-    cities = read_geocoded(spark, f"{folder}/out").select("msg_offset", "city")
-    assert_rows(cities, [(1, None), (2, None), (11, "Town 1"), (12, None)])
+        return read_geocoded(spark, f"{folder}/out").select("msg_offset", "city")
+
+    return run
+
+
+def test_failed_lookups_do_not_stop_the_stream_and_settled_ones_are_not_repeated(
+    stream_through, service, tmp_path
+):
+    def broken(positions):
+        raise ConnectionError("no geocoder")
+
+    stream_through(broken, 0, (1, 2))
+    for first in (10, 20):
+        cities = stream_through(service(per_second=None), first, (1, 2))
+    assert_rows(cities, [(n, "Town 1" if n in (11, 21) else None) for n in (1, 2, 11, 12, 21, 22)])
+    assert sorted(requests_made(tmp_path)[:, 0]) == [1, 2, 2]
+
+
+def test_a_geocoder_that_raises_for_one_position_names_all_others(stream_through, service):
+    def choosy(positions):
+        fails_at_five = F.udf(lambda latitude: bool(1 / (latitude - 5)), "boolean")
+        return service(per_second=None)(positions.where(fails_at_five("latitude")))
+
+    cities = stream_through(choosy, 0, (1, 4, 5, 6))
+    assert_rows(cities, [(1, "Town 1"), (4, "Town 4"), (5, None), (6, "Town 6")])
+
+
+def test_a_failure_of_spark_commits_nothing(spark, folder, stream_through, service):
+    with pytest.raises(StreamingQueryException, match="PATH_NOT_FOUND"):
+        stream_through(lambda positions: spark.read.parquet(f"{folder}/lost"), 0, (1,))
+    assert read_geocoded(spark, f"{folder}/out").isEmpty()
+    assert_rows(stream_through(service(per_second=None)), [(1, "Town 1")])

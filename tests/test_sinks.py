@@ -112,6 +112,17 @@ def test_nothing_but_earlier_output_is_ever_replaced(frame, tmp_path):
     assert notes.read_text() == "kept"
 
 
+def test_a_table_of_another_layout_or_file_type_is_not_replaced(frame, folder):
+    rows, path = frame([(1, "a")], SCHEMA), f"{folder}/table"
+    foreign = write_table(rows, path, ["key"])
+    with pytest.raises(FileExistsError):
+        replace_csv(rows, path)
+    for other_layout in ([], ["value"]):
+        with pytest.raises(FileExistsError):
+            write_table(rows, path, other_layout, replace=True)
+    assert_rows(foreign, [(1, "a")])
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark, frame):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert new_folder(spark, "job").startswith(configured)
