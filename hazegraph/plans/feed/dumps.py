@@ -1,7 +1,6 @@
 """Saved JSON-lines files, for which no schema is declared: reading, replaying and profiling."""
 
 import json
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -10,19 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegraph.catalog import query
-from hazegraph.functions.json_text import is_json_object
+from hazegraph.concurrency import side_by_side
+from hazegraph.functions.json_text import is_json_object, utf8_text
 from hazegraph.operators.ordered import with_sequence
-from hazegraph.session import forced_settings
 from hazegraph.sinks.files import BatchId, append_once
 from hazegraph.sources.files import read_lines
 from hazegraph.sources.tables import read_table, spread
 from hazegraph.sources.topics import Topic
 from hazegraph.workspace import persisted
 
-# The names that variant schemas use for types which a table schema spells differently.
-_TABLE_TYPES = {"OBJECT": "STRUCT", "VOID": "STRING"}
-_VARIANT_TYPE_NAME = re.compile(r"`[^`]*`|\bOBJECT(?=<)|\bVOID(?=[,>])")
-
 _JSON_TYPES = {
     dict: "object",
     list: "array",
@@ -33,34 +28,26 @@ _JSON_TYPES = {
 }
 
 
-def with_inferred_record(lines: DataFrame) -> DataFrame:
-    """Add `record`: each JSON object in `line_text` as a struct of the schema that all imply.
-
-    Unlike `spark.read.json`, this keeps members that differ only in case, empty objects, and the
-    values of members whose type varies. The record is null if a line names a member twice.
-    """
-    value = F.try_parse_json("line_text")
-    # Otherwise `city` and `City` can be merged into one field, which loses one of them.
-    with forced_settings(lines.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        inferred = lines.agg(F.schema_of_variant_agg(value)).first()[0]
-    schema = _VARIANT_TYPE_NAME.sub(lambda name: _TABLE_TYPES.get(name[0], name[0]), inferred)
-    return lines.withColumn("record", value.cast("STRUCT<>" if inferred == "VOID" else schema))
-
-
 def replay_json_files(spark: SparkSession, path: str, topic: Topic, rejects_path: str) -> None:
-    """Publish each JSON object in the files at `path`, by file name and then by line.
+    """Publish each JSON object in the files at `path` as it is written, by file name and line.
 
-    The other lines are added to the table at `rejects_path`.
+    The other lines are added to the table at `rejects_path`. Every object's schema is inferred,
+    and `rejects_path/_schemas` gets the number of lines per schema, which is null where a member is
+    named twice. No value is cast to a merged type, as that could change it.
     """
-    run = BatchId.one_off()
-    readable = is_json_object(F.col("line_text"))
+    run, line = BatchId.one_off(), F.col("line_text")
+    readable = is_json_object(utf8_text(line))
     with persisted(read_lines(spark, path, "\n").withColumn("readable", readable)) as lines:
-        objects = with_inferred_record(lines.where("readable"))
-        message = F.coalesce(F.to_json("record"), "line_text").alias("message")
-        messages = with_sequence(objects.select("line_order", message), ["line_order"])
-        topic.publish(messages.drop("line_order"), run)
-        unreadable = lines.where(~F.col("readable")).select("file_name", "line_text")
-        append_once(unreadable, rejects_path, run)
+        objects = lines.where("readable")
+        messages = objects.select("line_order", F.rtrim(line, F.lit("\r")).alias("message"))
+        schema = F.schema_of_variant(F.try_parse_json(line)).alias("schema")
+        unreadable = lines.where(~F.col("readable")).select("file_name", line)
+        side_by_side(
+            spark,
+            lambda: topic.publish(with_sequence(messages, ["line_order"]).drop("line_order"), run),
+            lambda: append_once(objects.groupBy(schema).count(), f"{rejects_path}/_schemas", run),
+            lambda: append_once(unreadable, rejects_path, run),
+        )
 
 
 def schema_profile(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import math
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -10,11 +11,12 @@ from hazegraph.plans.feed.dumps import replay_json_files
 from hazegraph.plans.feed.messages import snapshot_encode
 from hazegraph.plans.gazetteer.loading import FIELDS, publish_gazetteer_file
 from hazegraph.schemas import MESSAGE, TABLES
-from hazegraph.sinks.files import BatchId
+from hazegraph.sinks.files import BatchId, append_once, read_appended
 from hazegraph.sources.files import read_numbered_lines
 from hazegraph.sources.tables import stream_parquet
 from hazegraph.sources.topics import FolderTopic, KafkaTopic, open_topic
 from hazegraph.streaming.feed import feed_publish, read_problems, start_feed
+from hazegraph.streaming.runtime import start_batches
 from hazegraph.streaming.tail import read_tail, start_tail
 from tests.support.compare import assert_rows, records
 from tests.support.inputs import arrow_table, at, deliver, load, message, naive, snapshot
@@ -25,11 +27,11 @@ def topic(spark, folder) -> FolderTopic:
     return FolderTopic(spark, f"{folder}/topic")
 
 
-def published(topic: FolderTopic) -> list:
+def published(topic: FolderTopic, **parsing) -> list:
     """The values of a topic's messages in offset order."""
     rows = sorted(topic.read().select("msg_offset", "payload").collect())
     assert len({offset for offset, _ in rows}) == len(rows)
-    return [json.loads(payload) for _, payload in rows]
+    return [json.loads(payload, **parsing) for _, payload in rows]
 
 
 def test_offsets_rise_across_batches_and_a_repeat_is_ignored(frame, topic):
@@ -147,6 +149,15 @@ def test_replay_keeps_lines_apart_that_differ_only_in_case(spark, tmp_path, topi
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
+def test_replay_keeps_long_numbers_beside_exponents(spark, tmp_path, topic):
+    numbers = ["9007199254740993", "1e3", "0.12345678901234567890123456789012345678901", "2e3"]
+    (tmp_path / "in.json").write_text("".join(f'{{"id": {number}}}\r\n' for number in numbers))
+    replay_json_files(spark, str(tmp_path / "in.json"), topic, str(tmp_path / "rejects"))
+    assert published(topic, parse_float=Decimal) == [{"id": Decimal(number)} for number in numbers]
+    schemas = read_appended(spark, f"{tmp_path}/rejects/_schemas", "schema string, count bigint")
+    assert_rows(schemas, [("OBJECT<id: BIGINT>", 1), ("OBJECT<id: DOUBLE>", 3)])
+
+
 def test_tail_starts_at_the_end_and_resumes_from_its_progress(spark, folder, topic, capsys):
     long_name = "a very long name " * 20
     for offset in (5, 70, 900):
@@ -189,3 +200,38 @@ def test_kafka_records_get_distinct_offsets(spark, frame):
     assert_rows(messages, [(10, naive(0), b"a"), (11, naive(1), b"b")])
     with pytest.raises(Exception, match="more than 1 partition"):
         KafkaTopic(spark, "a:9092", "snapshots").as_messages(rows).collect()
+
+
+def test_kafka_subscribers_get_each_message_once_and_in_source_order(
+    spark, frame, folder, monkeypatch
+):
+    broker, outcomes = [], iter([None, OSError("cut off"), None, None])
+
+    def send(topic, batch) -> None:
+        broker.append(records(batch)[::-1])
+        if failure := next(outcomes):
+            raise failure
+
+    def publish(writer: str, number: int, *texts: str) -> None:
+        rows = frame(list(enumerate(texts)), "sequence bigint, message string")
+        kafka.publish(rows, BatchId(writer, number))
+
+    monkeypatch.setattr(KafkaTopic, "send", send)
+    kafka = open_topic(spark, f"kafka://a:9092/snapshots?ledger={folder}/ledger&order=source")
+    for _ in range(2):
+        publish("feed", 0, "a", "b")
+    with pytest.raises(OSError):
+        publish("feed", 1, "c", "c")
+    publish("replay", 0, "d")
+    publish("feed", 1, "c", "c")
+    assert [len(batch) for batch in broker] == [2, 2, 1, 2]
+
+    schema = "timestamp timestamp, value string, headers array<struct<key: string, value: binary>>"
+    for batch in broker:
+        deliver(f"{folder}/broker", arrow_table(batch, schema))
+    stream = kafka.as_messages(stream_parquet(spark, f"{folder}/broker", schema, files_per_batch=2))
+    job = start_batches(stream, folder, lambda rows, n: append_once(rows, f"{folder}/rows", n))
+    job.awaitTermination()
+    streamed = read_appended(spark, f"{folder}/rows", "msg_offset bigint, payload string")
+    for accepted in (streamed, kafka.as_messages(spark.read.parquet(f"{folder}/broker"))):
+        assert_rows(accepted.select("msg_offset", "payload"), enumerate("abccd"))
