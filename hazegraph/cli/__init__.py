@@ -24,6 +24,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hazegraph").setLevel(logging.INFO)
-    job = arguments.run(spark or build_session(f"hazegraph {arguments.command}"), arguments)
+    spark = spark or build_session(f"hazegraph {arguments.command}")
+    spark.streams.resetTerminated()
+    job = arguments.run(spark, arguments)
     if isinstance(job, StreamingQuery):
+        # A job may be fed by a second query, whose failure must not go unnoticed.
+        spark.streams.awaitAnyTermination()
         job.awaitTermination()

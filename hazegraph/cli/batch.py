@@ -1,6 +1,7 @@
 """Commands that run batch jobs."""
 
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +12,20 @@ from hazegraph.operators.decoding import decode_cities, flatten_coordinates
 from hazegraph.plans.feed import archive, dumps, messages
 from hazegraph.plans.gazetteer import loading, refresh
 from hazegraph.plans.geocoding import service
+from hazegraph.plans.geocoding.csv_files import load_coordinates
 from hazegraph.plans.geocoding.nearest_city import RADIUS_KM, nearest_city_csv
-from hazegraph.plans.graph import export
+from hazegraph.plans.graph import export, retention
 from hazegraph.plans.quality.cleaning import normalise_readings
 from hazegraph.schemas import TABLES
 from hazegraph.sinks.store import Store
+from hazegraph.sources.answers import AnswerStore
 from hazegraph.sources.files import read_numbered_lines
+from hazegraph.sources.geocoders import ServiceGeocoder
 from hazegraph.sources.topics import open_topic
 from hazegraph.streaming.graph import StoredGraph
 
 _GAZETTEER = required("--file", "the semicolon-separated gazetteer file")
+_GRAPH = required("--graph", "folder of the stored graph")
 _HISTORY = required("--history", "Parquet table of landed snapshots")
 _COORDINATES = required("--input", "CSV with latitude and longitude as second and third column")
 
@@ -61,16 +66,48 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     StoredGraph(spark, args.output, options.NODE_KEYS[args.keys]).backfill(_history(spark, args))
 
 
-@command(required("--graph", "folder of the stored graph"), OUTPUT)
+@command(_GRAPH, OUTPUT)
 def export_graph(spark: SparkSession, args: Namespace) -> None:
     """Write the stored graph as node and edge CSV files."""
     export.export_graph(StoredGraph(spark, args.graph).read(), args.output)
 
 
-@command(_COORDINATES, OUTPUT, *options.GEOCODER)
+@command(_GRAPH, required("--before", "the first UTC day to keep, as YYYY-MM-DD"))
+def expire_graph(spark: SparkSession, args: Namespace) -> None:
+    """Replace the older measurements of the stored graph by daily summaries."""
+    retention.summarise_before(spark, args.graph, date.fromisoformat(args.before))
+
+
+@command(_COORDINATES, OUTPUT)
+def load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Load a coordinates CSV into a typed table."""
+    load_coordinates(spark, args.input, args.output)
+
+
+@command(
+    required("--points", "Parquet table with latitude and longitude"),
+    _HISTORY,
+    OUTPUT,
+    *options.GEOCODER,
+    optional("--sweeps", "how often an unsettled position is asked for", 3, type=int),
+    optional("--quota", "most requests to make in this run", type=int),
+)
+def fill_answers(spark: SparkSession, args: Namespace) -> None:
+    """Store a geocoder's answers for all point and station positions."""
+    history = flatten_coordinates(_history(spark, args))
+    positions = service.positions_in_use(spark.read.parquet(args.points), history)
+    store = AnswerStore(spark, args.output, options.geocoder_of(spark, args))
+    store.fill(positions, args.sweeps, args.quota)
+
+
+@command(_COORDINATES, OUTPUT, *options.GEOCODER, options.ANSWERS)
 def geocode_csv(spark: SparkSession, args: Namespace) -> None:
     """Add the city that a geocoder names to a coordinates CSV."""
-    service.geocode_csv(spark, args.input, args.output, options.geocoder_of(spark, args))
+    geocoder = options.geocoder_of(spark, args)
+    if isinstance(geocoder, ServiceGeocoder):
+        folder = args.answers or f"{args.output.rstrip('/')}-answers"
+        geocoder = AnswerStore(spark, folder, geocoder)
+    service.geocode_csv(spark, args.input, args.output, geocoder)
 
 
 @command(
@@ -118,6 +155,9 @@ COMMANDS = (
     replay,
     backfill,
     export_graph,
+    expire_graph,
+    load_csv,
+    fill_answers,
     geocode_csv,
     nearest_city,
     normalise,

@@ -48,7 +48,9 @@ def optional(flag: str, meaning: str, default: Any = None, **settings: Any) -> O
 
 
 def topic(flag: str = "--topic") -> Option:
-    return required(flag, "kafka://HOST:PORT/NAME[?partitions=N], or a topic folder")
+    return required(
+        flag, "a folder, or kafka://HOST:PORT/NAME[?partitions=N&ledger=FOLDER&order=source]"
+    )
 
 
 def trigger(interval: str = "10 seconds") -> tuple[Option, ...]:
@@ -79,11 +81,13 @@ def position(text: str) -> Position:
 OUTPUT = required("--output", "folder for the results")
 REJECTS = required("--rejects", "folder for the table of rejected lines")
 BATCH_SIZE = optional("--batch-size", "most files, or Kafka messages, per micro-batch", type=int)
+BATCH_ROWS = optional("--batch-size", "most rows per micro-batch", type=int)
 KEYS = optional("--keys", "what gets a node of its own", "city", choices=list(NODE_KEYS))
 GEOCODER = (
     required("--geocoder", "URL of a service, or a Parquet table of recorded responses"),
     optional("--in-flight", "bound the open requests instead of sending one a second", type=int),
 )
+ANSWERS = optional("--answers", "folder that keeps a service's answers (default: OUTPUT-answers)")
 
 
 def geocoder_of(spark: SparkSession, arguments: Namespace) -> Geocoder:

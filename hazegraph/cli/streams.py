@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +12,10 @@ from hazegraph.cli.options import OUTPUT, Command, command, interval_of, require
 from hazegraph.schemas import TABLES
 from hazegraph.sources.files import read_numbered_lines, stream_response_files
 from hazegraph.sources.tables import stream_parquet
-from hazegraph.sources.topics import open_topic
+from hazegraph.sources.topics import KafkaTopic, open_topic
 from hazegraph.streaming.alerts import start_alerts
 from hazegraph.streaming.archive import start_archive
+from hazegraph.streaming.backlog import stream_in_order
 from hazegraph.streaming.busiest_cities import start_busiest_cities
 from hazegraph.streaming.city_as_of import start_city_as_of
 from hazegraph.streaming.city_hourly import start_city_hourly
@@ -33,16 +35,15 @@ _RESPONSES = (
     options.optional("--bodies", "they are one JSON file each, not Parquet", action="store_true"),
 )
 
-# A limit on the batch size could cut a delivery up out of order, so jobs that need order lack it.
-_IN_ORDER = (OUTPUT, *trigger())
-_ANY_ORDER = (*_IN_ORDER, options.BATCH_SIZE)
+_IN_ORDER = (OUTPUT, *trigger(), options.BATCH_ROWS)
+_ANY_ORDER = (OUTPUT, *trigger(), options.BATCH_SIZE)
 _SUBSCRIPTION = (*_ANY_ORDER, options.start())
 
 Starter = Callable[[DataFrame, str, str | None], StreamingQuery]
 
 
 def _subscribe(spark: SparkSession, args: Namespace, address: str) -> DataFrame:
-    source = open_topic(spark, address, vars(args).get("batch_size"))
+    source = open_topic(spark, address, args.batch_size)
     return source.subscribe(args.start, args.output)
 
 
@@ -104,17 +105,31 @@ def city_as_of(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return start_city_as_of(*streams, args.output, interval_of(args))
 
 
+def _in_order(arrivals: DataFrame, args: Namespace) -> DataFrame:
+    order = arrivals.columns[0]
+    return stream_in_order(arrivals, order, args.output, interval_of(args), args.batch_size)
+
+
+def _subscribe_in_order(spark: SparkSession, args: Namespace, address: str) -> DataFrame:
+    """A single Kafka partition comes in order by itself; anything else is sorted on the way."""
+    source = open_topic(spark, address)
+    if isinstance(source, KafkaTopic) and source.partitions == 1 and not source.in_source_order:
+        return _subscribe(spark, args, address)
+    return _in_order(source.subscribe(args.start, args.output), args)
+
+
 def _on_topic(name: str, start: Starter, batching: tuple, summary: str) -> Command:
     def run(spark: SparkSession, args: Namespace) -> StreamingQuery:
-        return start(_subscribe(spark, args, args.topic), args.output, interval_of(args))
+        subscribe = _subscribe_in_order if batching is _IN_ORDER else _subscribe
+        return start(subscribe(spark, args, args.topic), args.output, interval_of(args))
 
     return Command(name, summary, (topic(), options.start(), *batching), run)
 
 
 def _on_history(name: str, start: Starter, batching: tuple, summary: str) -> Command:
     def run(spark: SparkSession, args: Namespace) -> StreamingQuery:
-        schema, batch_size = TABLES["station_snapshots"], vars(args).get("batch_size")
-        history = stream_parquet(spark, args.history, schema, batch_size)
+        landed = partial(stream_parquet, spark, args.history, TABLES["station_snapshots"])
+        history = _in_order(landed(), args) if batching is _IN_ORDER else landed(args.batch_size)
         return start(history, args.output, interval_of(args))
 
     landing = required("--history", "Parquet folder in which snapshots land")

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import time
 import uuid
 from contextlib import closing
 from dataclasses import dataclass
@@ -47,6 +48,11 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def touch(self) -> None:
+        """Set the modification time to now, and later than that of any file touched before."""
+        time.sleep(0.002)
+        self._system.setTimes(self._path, time.time_ns() // 1_000_000, -1)
+
     def read_text(self) -> str:
         """The content of a small file."""
         with closing(self._system.open(self._path)) as stream:

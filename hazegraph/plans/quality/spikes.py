@@ -85,7 +85,7 @@ def _above_baseline(blocks: pa.RecordBatch) -> pa.RecordBatch:
     times = within_block + _block_numbers(blocks) * (_BLOCK + 4 * _REACH)
     values = blocks["value"].to_numpy()
     window = pd.Series(values).rolling(_WithinReach(times), min_periods=1)
-    # A spike lies above the median, so among its neighbours it only shifts the middle by half a rank.
+    # A spike lies above the median, so its own presence shifts the middle by half a rank.
     lower, upper = (window.quantile(share, "lower").to_numpy() for share in (0.5 - 1e-12, 0.5))
     judged = blocks.append_column("baseline", pa.array((lower + upper) / 2))
     judged = judged.append_column("n_neighbours", pa.array(window.count().to_numpy(np.int32) - 1))

@@ -14,7 +14,8 @@ from hazegraph.operators.decoding import (
 )
 from hazegraph.schemas import TABLES
 
-_BATCH_BYTES_PER_CORE = 256 * 2**20
+# Of compressed files; the rows take fifteen to twenty times as much.
+_BATCH_BYTES_PER_CORE = 32 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,17 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, in_order: bool = False
-) -> DataFrame:
-    """A landed table as a stream, in batches that are sized to the cluster.
-
-    Its files hold their rows in any order. A job that needs them `in_order` of arrival therefore
-    gets all that has landed as one batch, within which it does the ordering itself.
-    """
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed table as a stream, in batches that are sized to the cluster and in no order."""
     budget = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    limit = {} if in_order else {"maxBytesPerTrigger": budget}
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name], **limit)
+    path = table_path(data_dir, name)
+    return stream_parquet(spark, path, TABLES[name], maxBytesPerTrigger=budget)
 
 
 def stream_topics(spark: SparkSession, data_dir: str) -> list[DataFrame]:

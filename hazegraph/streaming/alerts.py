@@ -15,7 +15,7 @@ from hazegraph.operators.ordered import new_records, running
 from hazegraph.operators.readings import mass_measurements
 from hazegraph.schemas import STATION
 from hazegraph.sinks.store import Store, Table, Transaction
-from hazegraph.sources.tables import stream_table
+from hazegraph.streaming.backlog import stream_table_in_order
 from hazegraph.streaming.runtime import start_updates
 from hazegraph.workspace import materialize, new_folder
 
@@ -111,6 +111,6 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
 def stream_pollution_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pm25 alert of every station, with its length and peak; open ones have no end."""
     output = new_folder(spark, "alerts")
-    messages = stream_table(spark, data_dir, "snapshot_messages", in_order=True)
+    messages = stream_table_in_order(spark, data_dir, "snapshot_messages", output)
     start_alerts(messages, output).awaitTermination()
     return read_alerts(spark, output)

@@ -20,7 +20,7 @@ from hazegraph.operators.readings import timed_measurements
 from hazegraph.schemas import SENSOR
 from hazegraph.sinks.files import BatchId, append_once, read_appended
 from hazegraph.sinks.store import Store, Table, Transaction
-from hazegraph.sources.tables import stream_table
+from hazegraph.streaming.backlog import stream_table_in_order
 from hazegraph.streaming.runtime import start_batches, touched_by
 from hazegraph.workspace import materialize, new_folder
 
@@ -96,6 +96,6 @@ def read_timely(spark: SparkSession, output: str) -> DataFrame:
 def stream_late_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements that arrived over two hours behind their sensor's newest one."""
     output = new_folder(spark, "lateness")
-    messages = stream_table(spark, data_dir, "snapshot_messages", in_order=True)
+    messages = stream_table_in_order(spark, data_dir, "snapshot_messages", output)
     start_lateness(messages, output).awaitTermination()
     return read_late(spark, output).drop("unit", "value")

@@ -12,7 +12,7 @@ from hazegraph.operators.keyed import first_per_key
 from hazegraph.operators.readings import timed_measurements
 from hazegraph.schemas import READING, SERIES
 from hazegraph.sinks.files import append_once, read_appended
-from hazegraph.sources.tables import stream_table
+from hazegraph.streaming.backlog import stream_table_in_order
 from hazegraph.streaming.runtime import start_batches
 from hazegraph.workspace import new_folder
 
@@ -22,19 +22,14 @@ _NEW_READING = """
 """
 
 
-def first_arrivals(
-    stream: DataFrame, keys: Sequence[str], order: Sequence[str], forget_after: str | None = None
-) -> DataFrame:
+def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key, in the batch in which the key first occurs (a stateful stream).
 
     `dropDuplicates` would keep an arbitrary row of that batch. This aggregation keeps the first
     by `order`, and knows that a key is new when all its rows carry the time of the same batch.
 
-    Keys are remembered for good. `forget_after`, such as `"7 days"`, bounds the state instead, and
-    drops the rows whose `measured_at` is that far behind the newest one seen.
+    Keys are remembered for good, on disk: a watermark would drop first arrivals that come late.
     """
-    if forget_after:
-        stream = stream.withWatermark("measured_at", forget_after)
     stamped = stream.withColumn("_first_batch", F.current_timestamp())
     firsts = first_per_key(
         stamped, keys, order, _first_batch=F.min("_first_batch"), _last_batch=F.max("_first_batch")
@@ -43,14 +38,12 @@ def first_arrivals(
 
 
 def start_new_readings(
-    messages: DataFrame, output: str, interval: str | None = None, forget_after: str | None = None
+    messages: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each measurement's first arrival to `output/rows`; batches come in offset order."""
     arrival = ("msg_offset", "position")
     copies = timed_measurements(decode_snapshots(messages), SERIES)
-    firsts = first_arrivals(
-        copies.select(*READING, *arrival, "city", "value"), READING, arrival, forget_after
-    )
+    firsts = first_arrivals(copies.select(*READING, *arrival, "city", "value"), READING, arrival)
     return start_batches(
         firsts.drop("position"),
         output,
@@ -69,6 +62,6 @@ def read_new_readings(spark: SparkSession, output: str) -> DataFrame:
 def stream_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement of the snapshot stream once, as it first arrived."""
     output = new_folder(spark, "new-readings")
-    messages = stream_table(spark, data_dir, "snapshot_messages", in_order=True)
+    messages = stream_table_in_order(spark, data_dir, "snapshot_messages", output)
     start_new_readings(messages, output).awaitTermination()
     return read_new_readings(spark, output)

@@ -13,7 +13,7 @@ from hazegraph.operators.keyed import all_present
 from hazegraph.operators.readings import mass_measurements
 from hazegraph.schemas import FEED_CITY, STATION
 from hazegraph.sinks.store import Store, Table, Transaction
-from hazegraph.sources.tables import stream_table
+from hazegraph.streaming.backlog import stream_table_in_order
 from hazegraph.streaming.new_readings import first_arrivals
 from hazegraph.streaming.runtime import start_updates
 from hazegraph.workspace import new_folder
@@ -42,12 +42,11 @@ _WINDOWS = Table(
 
 
 def start_rolling_day(
-    history: DataFrame, output: str, interval: str | None = None, forget_after: str | None = None
+    history: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Count the first timely copy of each pm25 measurement into the windows that hold its time.
 
-    `history` streams landed snapshots in `snapshot_id` order. If their `received_at` is known never
-    to step back by a day, `forget_after="2 days"` bounds the state without changing the result.
+    `history` streams landed snapshots in `snapshot_id` order.
     """
     keys, arrival = (*STATION, "measured_at"), ("snapshot_id", "position")
     age = micros_between("measured_at", "received_at")
@@ -57,7 +56,7 @@ def start_rolling_day(
         .where(all_present("city") & is_usable(F.col("value")) & timely)
         .select(*keys, *arrival, "city", "value")
     )
-    counted = first_arrivals(accepted, keys, arrival, forget_after)
+    counted = first_arrivals(accepted, keys, arrival)
     return start_updates(counted, output, _add_to_windows, interval, stateful=True)
 
 
@@ -83,6 +82,6 @@ def read_rolling_day(spark: SparkSession, output: str) -> DataFrame:
 def stream_rolling_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's pm25 mean and maximum over 24-hour windows that start every six hours."""
     output = new_folder(spark, "rolling-day")
-    history = stream_table(spark, data_dir, "station_snapshots", in_order=True)
+    history = stream_table_in_order(spark, data_dir, "station_snapshots", output)
     start_rolling_day(history, output).awaitTermination()
     return read_rolling_day(spark, output)

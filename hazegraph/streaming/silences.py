@@ -14,7 +14,7 @@ from hazegraph.operators.keyed import all_present, first_per_key, last_per_key
 from hazegraph.operators.ordered import new_records
 from hazegraph.schemas import STATION
 from hazegraph.sinks.store import Store, Table, Transaction
-from hazegraph.sources.tables import stream_table
+from hazegraph.streaming.backlog import stream_table_in_order
 from hazegraph.streaming.runtime import start_updates, touched_by
 from hazegraph.workspace import materialize, new_folder
 
@@ -128,6 +128,6 @@ def read_silences(spark: SparkSession, output: str) -> DataFrame:
 def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period of over six hours in which a station delivered nothing new."""
     output = new_folder(spark, "silences")
-    history = stream_table(spark, data_dir, "station_snapshots", in_order=True)
+    history = stream_table_in_order(spark, data_dir, "station_snapshots", output)
     start_silences(history, output).awaitTermination()
     return read_silences(spark, output)

@@ -25,7 +25,25 @@ def folders(sample_dir, awkward_dir, empty_dir):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, folders):
+def earlier_plans(spark):
+    """The plans of all that is checkpointed or written on the way, also within micro-batches."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def recording(action):
+        def act(rows):
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows)
+
+        return act
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+        patch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders, earlier_plans):
     def run(data: str, name: str) -> Outcome:
         result = QUERIES[name](spark, folders[data])
         return Outcome(result.toArrow(), result._jdf.queryExecution().executedPlan().toString())
@@ -50,10 +68,10 @@ def test_empty_tables_give_no_rows(outcomes, data, name):
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("data", ["awkward"])
-def test_plan_has_no_product_and_no_row_at_a_time_python(outcomes, data, name):
-    plan = outcomes[data, name].result().plan
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+def test_plan_has_no_product_and_no_row_at_a_time_python(outcomes, earlier_plans, data, name):
+    for plan in [outcomes[data, name].result().plan, *earlier_plans]:
+        for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert operator not in plan
 
 
 def test_every_statement_belongs_to_a_documented_query():

@@ -25,6 +25,7 @@ from tests.support.inputs import (
     write_tables,
 )
 
+STREET = "Main St\nNorth"
 GAZETTEER = "header\nAlba;Alba;1;2;Aaland;AA;AAL;North;;1000;1\nbroken\n"
 
 
@@ -62,6 +63,9 @@ def test_the_stages_one_by_one(spark, folder, run, sources):
     edges = read_csv_folder(f"{folder}/export/REPRESENTS")
     assert edges.values.tolist() == [["AQCityInfo:Alba", "City:Alba", "Alba"]]
 
+    run("expire-graph --graph @graph --before 2024-03-02")
+    assert_rows(linked_values(spark, f"{folder}/graph"), [])
+
 
 def test_all_stages_at_once_and_again(spark, folder, run, sources):
     for _ in range(2):
@@ -86,25 +90,35 @@ def test_republished_history_raises_alerts(spark, folder, run):
     rows = landed([snapshot(measurement(0, 50.0)), snapshot(measurement(1, 60.0))])
     deliver(f"{folder}/history", arrow_table(rows * 2, TABLES["station_snapshots"]))
     run("publish-history --history @history --topic @snapshots")
-    run("alerts --topic @snapshots --output @alerts --once")
+    run("alerts --topic @snapshots --output @alerts --batch-size 1 --once")
     alerts = read_alerts(spark, f"{folder}/alerts")
     assert_rows(alerts.select("n_readings", "peak_pm25"), [(2, 60.0)])
 
 
 def test_nearest_city_takes_a_radius(folder, run):
     deliver(f"{folder}/cities", arrow_table([message(1, city())], MESSAGE))
-    Path(folder, "points.csv").write_text("id,lat,lon\n1,1.3,2\n")
+    Path(folder, "points.csv").write_text(f'id,lat,lon\n"{STREET}",1.3,2\n')
     for radius, name in [(25, "---"), (40, "Alba")]:
         run(f"nearest-city --input @points.csv --output @out --cities @cities --radius-km {radius}")
-        assert read_csv_folder(f"{folder}/out").city.tolist() == [name]
+        assert read_csv_folder(f"{folder}/out")[["id", "city"]].values.tolist() == [[STREET, name]]
 
 
 def test_geocode_csv_with_recorded_answers(folder, run):
     answer = (1, at(0), 1.3, 2.0, 200, "application/json", '{"address": {"town": "Bruma"}}')
     deliver(f"{folder}/answers", arrow_table([answer], TABLES["geocoder_responses"]))
-    Path(folder, "points.csv").write_text("id,lat,lon\n1,1.30,2\n")
+    Path(folder, "points.csv").write_text(f'id,lat,lon\n"{STREET}",1.30,2\n')
     run("geocode-csv --input @points.csv --output @out --geocoder @answers")
-    assert read_csv_folder(f"{folder}/out").values.tolist() == [["1", "1.30", "2", "Bruma"]]
+    assert read_csv_folder(f"{folder}/out").values.tolist() == [[STREET, "1.30", "2", "Bruma"]]
+
+
+def test_loaded_points_get_stored_answers(folder, run):
+    deliver(f"{folder}/answers", arrow_table([], TABLES["geocoder_responses"]))
+    deliver(f"{folder}/history", arrow_table(landed([snapshot()]), TABLES["station_snapshots"]))
+    Path(folder, "points.csv").write_text("id,latitude,longitude\n1,1,2\n2,3,4\n")
+    run("load-csv --input @points.csv --output @loaded")
+    inputs = "--points @loaded/points --history @history --geocoder @answers"
+    run(f"fill-answers {inputs} --sweeps 1 --output @store")
+    assert sorted(pd.read_parquet(f"{folder}/store/answers").latitude) == [1, 3]
 
 
 def test_a_catalog_query_is_printed_or_written(tmp_path, run, capsys):

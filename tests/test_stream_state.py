@@ -107,12 +107,12 @@ def test_a_wrong_clock_makes_only_its_own_sensor_late(feed):
     assert_rows(timely, [(1, 0), (1, 1), (2, 2), (2, 3)])
 
 
-def test_a_horizon_trades_old_stragglers_for_bounded_state(feed):
-    for offset, hours in enumerate([[100], [101], [1, 99, 100]]):
+def test_a_clock_far_ahead_does_not_make_first_arrivals_late(feed):
+    for offset, hours in enumerate([[100], [9000], [1, 99, 100]]):
         rows = [message(offset, snapshot(*[measurement(hour, 1.0) for hour in hours]))]
-        output = feed(start_new_readings, rows, forget_after="1 day")
+        output = feed(start_new_readings, rows)
     times = read_new_readings(*output).select("measured_at")
-    assert_rows(times, [(naive(hour),) for hour in (99, 100, 101)])
+    assert_rows(times, [(naive(hour),) for hour in (1, 99, 100, 9000)])
     assert any(Path(output[1], "_progress", "state").rglob("*.changelog")), "state is on disk"
 
 
