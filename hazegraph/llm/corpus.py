@@ -5,11 +5,13 @@ columns of any name do no harm. A null text counts as empty. A task needs memory
 the longest single text, never to a partition.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from hazegraph.sources.tables import spread, table_path
 # With eight bytes of scratch per byte of text, arrays of this size stay in the processor's cache.
 SLICE_BYTES = 2**17
 
+Model = TypeVar("Model")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`documents`, `labels`, `benchmark`, `pages` or `conversations`, as it is."""
@@ -52,6 +56,12 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return kept.select(docs["*"])
 
 
+def share(spark: SparkSession, model: Model) -> Callable[[], Model]:
+    """Broadcast a model of bounded size with its code, and return how a task gets it."""
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: cloudpickle.loads(shared.value)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

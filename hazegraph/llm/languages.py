@@ -6,18 +6,25 @@ Expectation-maximisation estimates these proportions, and a language is admitted
 only if it raises the log-likelihood by more than a penalty (after Lui, Lau and Baldwin, TACL 2014).
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegraph.llm.arrays import bounds_of, gram_hashes, ranges, top_bits
-from hazegraph.llm.corpus import ids_and_bytes, in_fold, read_documents, slices, text_bytes
+from hazegraph.llm.corpus import (
+    SLICE_BYTES,
+    ids_and_bytes,
+    in_fold,
+    read_documents,
+    share,
+    slices,
+    text_bytes,
+)
 from hazegraph.llm.words import split_words
 
 UNDETERMINED = "und"
@@ -26,6 +33,7 @@ _ORDERS = (1, 3, 5)
 _BUCKET_BITS = 16
 _SMOOTHING = 0.01
 _SPAN_CHARACTERS = 32
+_SPANS_AT_ONCE = 1024
 
 # A character takes part in several n-grams, whose evidence would otherwise be counted many times.
 _EVIDENCE_WEIGHT = 0.25
@@ -74,9 +82,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 6
     A null text, one without a letter, and any text under a model without languages is `und`, with
     score 0 and no languages. Rows are judged independently, whatever their `doc_id`.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     return ids_and_bytes(docs).mapInArrow(
-        partial(_identify, shared=shared, penalty=penalty),
+        partial(_identify, load_model=share(docs.sparkSession, model), penalty=penalty),
         "doc_id bigint, lang_pred string, score double, "
         "languages array<struct<lang: string, share: double>>",
     )
@@ -91,8 +98,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _gram_buckets(texts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Per order, the n-gram bucket at each letter and word end; and their number per text."""
+def _letters(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words with one space after each, the places that these fill, and how many per text."""
     words = split_words(texts, digits=False)
     spaced = words.ends - words.starts + 1
     sizes = np.diff(bounds_of(spaced)[words.bounds])
@@ -100,8 +107,13 @@ def _gram_buckets(texts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
     padded = bounds_of(sizes + max(_ORDERS))
     places, symbols = ranges(padded[:-1], sizes), np.zeros(padded[-1], np.uint32)
     symbols[places] = words.symbols.take(ranges(words.starts, spaced))
-    hashes = gram_hashes(symbols, _ORDERS)
-    return [top_bits(order.take(places), _BUCKET_BITS) for order in hashes], sizes
+    return symbols, places, sizes
+
+
+def _gram_buckets(symbols: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+    """For each order, the bucket of the n-gram at each of some ascending places."""
+    hashes = gram_hashes(symbols[places[0] : places[-1] + max(_ORDERS)], _ORDERS)
+    return [top_bits(order.take(places - places[0]), _BUCKET_BITS) for order in hashes]
 
 
 def _count_grams(
@@ -110,18 +122,20 @@ def _count_grams(
     first_cell = {lang: number << _BUCKET_BITS for number, lang in enumerate(languages)}
     counts = np.zeros(len(languages) << _BUCKET_BITS, np.int64)
     for batch in slices(batches):
-        orders, sizes = _gram_buckets(batch["text"].to_pylist())
-        firsts = np.repeat([first_cell[lang] for lang in batch["lang"].to_pylist()], sizes)
-        for buckets in orders:
-            np.add.at(counts, firsts + buckets, 1)
+        symbols, places, sizes = _letters(batch["text"].to_pylist())
+        firsts = np.int32([first_cell[lang] for lang in batch["lang"].to_pylist()]).repeat(sizes)
+        for at in range(0, len(places), 2 * SLICE_BYTES):
+            some = slice(at, at + 2 * SLICE_BYTES)
+            for buckets in _gram_buckets(symbols, places[some]):
+                np.add.at(counts, firsts[some] + buckets, 1)
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
 
 def _identify(
-    batches: Iterable[pa.RecordBatch], shared: Broadcast, penalty: float
+    batches: Iterable[pa.RecordBatch], load_model: Callable[[], LanguageModel], penalty: float
 ) -> Iterator[pa.RecordBatch]:
-    languages, table = shared.value
+    languages, table = load_model()
     names = pa.array([*languages, UNDETERMINED])
     for batch in slices(batches, 2**22 // max(len(languages), 1)):
         parts = [_span_likelihoods(part["text"].to_pylist(), table) for part in slices([batch])]
@@ -150,12 +164,18 @@ def _identify(
 
 def _span_likelihoods(texts: list[bytes], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The log-likelihood of each span in each language, and the number of spans per text."""
-    orders, sizes = _gram_buckets(texts)
+    symbols, places, sizes = _letters(texts)
     counts = -(-sizes // _SPAN_CHARACTERS)
     starts = bounds_of(sizes)[:-1].repeat(counts)
     starts += _SPAN_CHARACTERS * ranges(np.zeros_like(counts), counts)
-    per_character = sum(table.take(buckets, axis=0) for buckets in orders)
-    return _EVIDENCE_WEIGHT * np.add.reduceat(per_character, starts).astype(float), counts
+    bounds = np.append(starts, len(places))
+    spans = np.empty((len(starts), table.shape[1]))
+    for first in range(0, len(spans), _SPANS_AT_ONCE):
+        some = bounds[first : first + _SPANS_AT_ONCE + 1]
+        orders = _gram_buckets(symbols, places[some[0] : some[-1]])
+        per_character = sum(table.take(buckets, axis=0) for buckets in orders)
+        spans[first : first + _SPANS_AT_ONCE] = np.add.reduceat(per_character, some[:-1] - some[0])
+    return _EVIDENCE_WEIGHT * spans, counts
 
 
 def _choose_languages(

@@ -1,10 +1,9 @@
 """Scoring whole documents for toxicity, by a network that is trained on labelled ones."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from hazegraph.llm.corpus import (
     in_fold,
     read_corpus_table,
     read_documents,
+    share,
     slices,
     without,
 )
@@ -68,8 +68,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Every window of a text of any length is read. A null or empty text, or one without words,
     scores zero. Rows are judged independently, whatever their `doc_id`.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    score = partial(_score_batches, shared=shared)
+    score = partial(_score_batches, load_model=share(docs.sparkSession, model))
     return ids_and_bytes(docs).mapInArrow(score, "doc_id bigint, score double")
 
 
@@ -88,8 +87,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_batches(
-    batches: Iterable[pa.RecordBatch], shared: Broadcast
+    batches: Iterable[pa.RecordBatch], load_model: Callable[[], ToxicityModel]
 ) -> Iterator[pa.RecordBatch]:
+    model = load_model()
     for batch in slices(batches, _SCORED_BYTES):
-        scores = shared.value.scores(batch["text"].to_pylist())
+        scores = model.scores(batch["text"].to_pylist())
         yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
