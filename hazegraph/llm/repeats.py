@@ -30,6 +30,7 @@ from hazegraph.llm.suffix_array import suffix_arrays
 from hazegraph.workspace import materialize_and_release
 
 # Sizes of the units of work. No result depends on them.
+_SEGMENT_WINDOWS = 2**20
 _PIECE_WINDOWS = 128
 _PIECES_PER_ANCHOR = 24
 _COPIES_PER_SALT = 4096
@@ -78,7 +79,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _suspect_stretches(texts: DataFrame, length: int) -> DataFrame:
     """The parts of documents whose anchors recur, with the `salts` to deal them over, or zero."""
-    marks = texts.mapInArrow(partial(_mark_pieces, length=length), _MARKS)
+    marks = _segments(texts, length).mapInArrow(partial(_mark_pieces, length=length), _MARKS)
     count = F.col("count")
     salts = F.when(count > _PIECES_PER_ANCHOR, F.ceil(count / _COPIES_PER_SALT)).otherwise(0)
     recurring = materialize_and_release(
@@ -99,6 +100,17 @@ def _suspect_stretches(texts: DataFrame, length: int) -> DataFrame:
     return materialize_and_release(stretches)
 
 
+def _segments(texts: DataFrame, length: int) -> DataFrame:
+    """The texts in parts of bounded size from a `start` on, overlapping so as to lose no window."""
+    last_window, start = F.octet_length("text") - length, F.col("start")
+    starts = F.sequence(F.lit(0), last_window, F.lit(_SEGMENT_WINDOWS))
+    return (
+        texts.where(last_window >= 0)
+        .withColumn("start", F.explode(starts))
+        .withColumn("text", F.substring("text", start + 1, _SEGMENT_WINDOWS + length - 1))
+    )
+
+
 def _repeated_spans(stretches: DataFrame, length: int) -> DataFrame:
     """`doc_id`, `start` and `end` of spans that together cover exactly the repeated windows."""
     salt = F.when(F.col("salts") > 0, F.hash("text", F.pmod(F.hash("doc_id", "start"), "salts")))
@@ -174,10 +186,17 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def _mark_pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        data, sizes = joined_bytes(batch["text"])
-        if sizes.max() >= length:
-            columns = _cut_pieces(data, sizes, length)._asdict()
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(columns.pop("row")), **columns})
+        pieces = _cut_pieces(*joined_bytes(batch["text"]), length)
+        offsets = batch["start"].to_numpy()[pieces.row]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(pieces.row),
+                "start": offsets + pieces.start,
+                "end": offsets + pieces.end,
+                "anchor": pieces.anchor,
+                "recurs": pieces.recurs,
+            }
+        )
 
 
 def _take_pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -199,7 +218,7 @@ def _join_pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.
     """Store pieces that follow each other as one stretch, so that their overlap is stored once."""
     for batch in slices(batches, _BYTES_SORTED_AT_ONCE):
         rows, starts, ends, salts = _sorted_spans(batch["spans"])
-        begins = changes(rows) | changes(salts)
+        begins = changes(rows) | changes(salts) | changes(starts // _SEGMENT_WINDOWS)
         begins[1:] |= starts[1:] != ends[:-1] - length + 1
         firsts, counts = runs(begins)
         rows, starts, ends = rows[firsts], starts[firsts], ends[firsts + counts - 1]

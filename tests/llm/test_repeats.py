@@ -47,6 +47,7 @@ def test_suffix_arrays_equal_sorting_the_suffixes(texts):
 def test_removal_equals_brute_force(corpus, monkeypatch, length):
     monkeypatch.setattr(repeats, "_COPIES_PER_SALT", 40)
     monkeypatch.setattr(repeats, "_PIECES_READ_AT_ONCE", 100)
+    monkeypatch.setattr(repeats, "_SEGMENT_WINDOWS", 500)
     chance = random.Random(length)
     passage, line = prose(chance, 60, "aéü日b"), prose(chance, 10)
     texts = [None, "", "short", "a" * 99, "a" * 101, "ab" * 400, "abc" * 9000, "z" * 100, "z" * 100]
