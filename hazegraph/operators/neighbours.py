@@ -22,6 +22,7 @@ from hazegraph.workspace import materialize
 MAX_PIVOTS = 100_000
 
 _MATRIX_CELLS = 4_000_000
+_SLICE_ROWS = 50_000
 _PROBE = "point bigint, vector array<double>, cell int"
 _PAIR = "point bigint, other bigint, distance double"
 
@@ -57,20 +58,40 @@ def _nearest_points(points: DataFrame, k: int, thoroughness: float) -> DataFrame
     pivots = points.sparkSession.sparkContext.broadcast(np.array([row.vector for row in sample]))
 
     members = materialize(points.mapInPandas(partial(_home_cells, pivots=pivots), _PROBE))
-    at_home = materialize(_search_cells(members, members, k))
+    at_home = materialize(_nearest(_search_cells(members, members, k), k))
     kth = F.when(F.count("*") >= k, F.max("distance") * thoroughness).otherwise(math.inf)
     reaches = members.join(at_home.groupBy("point").agg(kth.alias("reach")), "point")
     visitors = reaches.mapInPandas(partial(_cells_in_reach, pivots=pivots), _PROBE)
-    found = at_home.union(_search_cells(visitors, members, k))
-    return smallest_per_key(found, ["point"], ["distance", "other"], k).drop("rank")
+    return _nearest(at_home.union(_search_cells(materialize(visitors), members, k)), k)
+
+
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    return smallest_per_key(pairs, ["point"], ["distance", "other"], k).drop("rank")
 
 
 def _search_cells(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Each probe with the `k` nearest members of the cell that it names."""
-    cells = members.toDF("other", "target", "home").groupBy("home")
+    """Each probe with the `k` nearest members of every slice of the cell that it names.
+
+    A cell's probes and members are counted and cut into slices, and a task gets one of each.
+    """
+
+    def slice_counts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / _SLICE_ROWS).alias(name))
+
+    # There is one row per pivot at most.
+    counts = slice_counts(probes, "across").join(slice_counts(members, "down"), "cell")
+    counts = F.broadcast(materialize(counts))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sliced = rows.join(counts, "cell").withColumn(own, F.pmod(F.xxhash64("point"), own) + 1)
+        tiles = sliced.withColumn(other, F.explode(F.sequence(F.lit(1), other)))
+        return tiles.select("point", "vector", "cell", "across", "down")
+
+    cells = tiled(members, "down", "across").toDF("other", "target", "home", "column", "row")
     return (
-        probes.groupBy("cell")
-        .cogroup(cells)
+        tiled(probes, "across", "down")
+        .groupBy("cell", "across", "down")
+        .cogroup(cells.groupBy("home", "column", "row"))
         .applyInPandas(lambda asking, cell: _search_cell(asking, cell, k), _PAIR)
     )
 

@@ -120,9 +120,12 @@ class View:
         """One version per key of the given parts, deletions included."""
         if len(parts) <= 1:
             return self._scan(table, parts, scope).drop("_version")
-        parts_of_day = Counter(day for part in parts for day in part.days)
-        lone = _keeping(parts, lambda day: parts_of_day[day] == 1) if table.day else []
-        rows = self._scan(table, _keeping(parts, lambda day: parts_of_day[day] > 1), scope)
+        lone, shared = [], parts
+        if all(part.days for part in parts):
+            parts_of_day = Counter(day for part in parts for day in part.days)
+            lone = _keeping(parts, lambda day: parts_of_day[day] == 1)
+            shared = _keeping(parts, lambda day: parts_of_day[day] > 1)
+        rows = self._scan(table, shared, scope)
         if table.combine:
             rows = table.combine(_live(rows), table.keys).withColumn("_deleted", F.lit(False))
         else:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazegraph.crosscheck import with_views
 from hazegraph.operators import cube_tree
+from hazegraph.operators import neighbours
 from hazegraph.operators.components import with_component
 from hazegraph.operators.neighbours import nearest_vectors
 from hazegraph.operators.spatial import nearest, total_within, with_cluster
@@ -119,7 +120,8 @@ def test_siting_on_the_sample_tables(spark, sample_dir):
 @pytest.mark.parametrize(
     "size, thoroughness, recall", [(1500, 1.0, 1.0), (1500, 0.5, 0.97), (4, 0.5, 1.0)]
 )
-def test_nearest_vectors_against_all_pairs(frame, size, thoroughness, recall):
+def test_nearest_vectors_against_all_pairs(frame, monkeypatch, size, thoroughness, recall):
+    monkeypatch.setattr(neighbours, "_SLICE_ROWS", 100)
     vectors = np.random.default_rng(5).lognormal(size=(size, 14))
     vectors[: size // 3] = vectors[0]
     truth = np.linalg.norm(vectors[:, None] - vectors[None], axis=2)
