@@ -4,6 +4,8 @@ A *flat snapshot* has the columns city, country, location, latitude, longitude a
 next to whatever says how it arrived.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +25,22 @@ def decode_snapshots(messages: DataFrame) -> DataFrame:
     """Add the flat snapshot in each `payload`, and `well_formed`; a malformed one is all nulls."""
     # One element that is no object makes the parser give up the whole list. Only then is the
     # list decoded again, element by element.
-    salvaged = F.transform(
-        list_elements(utf8_text(F.col("payload")), "measurements"),
-        lambda element: decode_object(element, schemas.MEASUREMENT),
-    )
     snapshots = _decode_flat(messages, schemas.SNAPSHOT)
-    return snapshots.withColumn("measurements", F.coalesce("measurements", salvaged))
+    return snapshots.withColumn(
+        "measurements", F.coalesce("measurements", _salvaged_measurements())
+    )
+
+
+# These two expressions take hundreds of calls to the JVM to build, so they are built once.
+@cache
+def _payload_as(fields: str) -> Column:
+    return decode_object(utf8_text(F.col("payload")), fields)
+
+
+@cache
+def _salvaged_measurements() -> Column:
+    elements = list_elements(utf8_text(F.col("payload")), "measurements")
+    return F.transform(elements, lambda element: decode_object(element, schemas.MEASUREMENT))
 
 
 def decode_stations(messages: DataFrame) -> DataFrame:
@@ -43,16 +55,14 @@ def describe_messages(messages: DataFrame, *columns: str) -> DataFrame:
 
 
 def _decode_flat(messages: DataFrame, fields: str) -> DataFrame:
-    snapshot = decode_object(utf8_text(F.col("payload")), fields)
     well_formed = F.col("_snapshot").isNotNull().alias("well_formed")
-    decoded = with_computed(messages, "_snapshot", snapshot)
+    decoded = with_computed(messages, "_snapshot", _payload_as(fields))
     return flatten_coordinates(decoded.select(*messages.columns, well_formed, "_snapshot.*"))
 
 
 def decode_cities(messages: DataFrame) -> DataFrame:
     """Replace each `payload` by the city in it, whose name becomes `city`."""
-    city = decode_object(utf8_text(F.col("payload")), schemas.CITY)
-    return with_computed(messages, "_city", city).select(
+    return with_computed(messages, "_city", _payload_as(schemas.CITY)).select(
         *messages.drop("payload").columns,
         F.col("_city.name").alias("city"),
         F.coalesce("_city.asciiName", "_city.city_ascii").alias("ascii_name"),
@@ -72,11 +82,12 @@ def unnest_responses(responses: DataFrame) -> DataFrame:
     """Replace each API response's `body` by a row per result, with its `position` and `message`.
 
     A response without results keeps one row, in which both are null. Its `problem` says whether
-    the request `failed` or the body is `unreadable`, and is null if the list is just empty.
+    the request `failed` or the body is `unreadable`, and is null if `n_results` is just zero.
     """
     results = F.when(succeeded(), list_elements(F.col("body"), "results"))
     problem = F.when(~succeeded(), "failed").when(F.col("results").isNull(), "unreadable")
     decoded = responses.withColumn("results", results).withColumn("problem", problem)
+    decoded = decoded.withColumn("n_results", F.array_size("results"))
     elements = decoded.select("*", F.posexplode_outer("results").alias("position", "message"))
     return elements.drop("body", "results")
 

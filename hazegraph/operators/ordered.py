@@ -190,11 +190,12 @@ def with_rank(rows: DataFrame, keys: Sequence[str], score: str, name: str) -> Da
 
 def with_sequence(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add `sequence`, a number that rises with a total `order` but has gaps."""
-    return rows.orderBy(*order).withColumn("sequence", F.monotonically_increasing_id())
+    in_order = rows.orderBy(*order) if order else rows
+    return in_order.withColumn("sequence", F.monotonically_increasing_id())
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 by a distributed sort; one count per partition is collected."""
+    """Number all rows from 1, in `order` if there is one; a count per partition is collected."""
     partition = F.shiftright("sequence", _ROW_BITS)
     sequenced = materialize(with_sequence(rows, order))
     sizes = dict(sequenced.groupBy(partition).count().collect())

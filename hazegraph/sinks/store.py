@@ -197,6 +197,8 @@ class Transaction(View):
         target = self._folder / table.name / part.name
         filing = {"day": F.coalesce(F.unix_date(table.day()), F.lit(_NO_DAY))} if table.day else {}
         rows = rows.withColumns({**filing, "_version": F.lit(version).cast("bigint")})
+        if filing:
+            rows = rows.hint("rebalance", *filing)
         if table.cluster_by:
             rows = rows.sortWithinPartitions(*filing, *table.cluster_by)
         rows.write.parquet(target.uri, partitionBy=list(filing))

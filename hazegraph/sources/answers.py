@@ -66,7 +66,7 @@ class AnswerStore:
 
     def _request(self, due: DataFrame, quota: int | None = None) -> int:
         """Ask for the positions and save the answers as they come; returns how many were asked."""
-        queue = with_row_number(due, SPOT, "turn")
+        queue = with_row_number(due, [], "turn")
         total = queue.count() if quota is None else min(queue.count(), quota)
         turns = range(1, total + 1)
         step = getattr(self._geocoder, "positions_per_save", POSITIONS_PER_SAVE)

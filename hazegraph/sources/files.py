@@ -8,6 +8,8 @@ from hazegraph.functions.responses import HTTP_OK
 from hazegraph.operators.ordered import with_row_number
 from hazegraph.sinks.files import CSV_OPTIONS
 
+_RESPONSES_PER_BATCH = 1_000
+
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """`file_name`, `line_text` and `line_order`, which sorts lines by file name and position.
@@ -37,7 +39,8 @@ def stream_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     fetched_at = F.col("_metadata.file_modification_time")
     tie_break = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(1_000_000))
-    return spark.readStream.text(folder, wholetext=True).select(
+    reader = spark.readStream.option("maxFilesPerTrigger", _RESPONSES_PER_BATCH)
+    return reader.text(folder, wholetext=True).select(
         (F.unix_millis(fetched_at) * 1_000_000 + tie_break).alias("poll_id"),
         fetched_at.alias("fetched_at"),
         F.lit(HTTP_OK).alias("status_code"),
