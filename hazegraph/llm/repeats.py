@@ -8,8 +8,9 @@ whole corpus, so it is cut into many small texts such that equal windows land in
 2. An anchor that occurs once rules out all its windows. Only the other pieces are shuffled.
 3. The pieces of an anchor are joined into one text, identical pieces entering once. In the suffix
    array of that text equal windows are neighbours, and all but the earliest of them are repeats.
-4. An anchor with too many pieces is *crowded* and is dealt over many texts. The windows that are
-   earliest within one of those are then merged by a 128-bit digest.
+4. An anchor with too many different pieces is *crowded* and is dealt over many texts, and a very
+   frequent one over many tasks. The windows that are earliest within one of those texts are then
+   merged by a 128-bit digest.
 """
 
 from collections.abc import Iterable, Iterator
@@ -32,8 +33,8 @@ from hazegraph.workspace import materialize_and_release
 # Sizes of the units of work. No result depends on them.
 _SEGMENT_WINDOWS = 2**20
 _PIECE_WINDOWS = 128
-_PIECES_PER_ANCHOR = 24
-_COPIES_PER_SALT = 4096
+_PIECES_PER_TEXT = 24
+_PIECES_PER_SALT = 2048
 _TEXT_BYTES = 1024
 _BYTES_SORTED_AT_ONCE = 2**20
 _PIECES_READ_AT_ONCE = 40_000
@@ -59,11 +60,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         raise ValueError("length must be positive")
     texts = ids_and_bytes(docs)
     stretches = _suspect_stretches(texts.where(F.col("doc_id").isNotNull()), length)
-    repeats = _repeated_spans(stretches, length)
-    by_document = repeats.groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "end")).alias("spans")
-    )
-    return texts.join(by_document, "doc_id", "left").mapInArrow(_cut_out, _CUT)
+    repeats = _by_document(_repeated_spans(stretches, length), "start", "end")
+    return texts.join(repeats, "doc_id", "left").mapInArrow(_cut_out, _CUT)
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,28 +76,28 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _suspect_stretches(texts: DataFrame, length: int) -> DataFrame:
-    """The parts of documents whose anchors recur, with the `salts` to deal them over, or zero."""
+    """The parts of documents whose anchors recur, with the number of `salts` to deal them over."""
     marks = _segments(texts, length).mapInArrow(partial(_mark_pieces, length=length), _MARKS)
     count = F.col("count")
-    salts = F.when(count > _PIECES_PER_ANCHOR, F.ceil(count / _COPIES_PER_SALT)).otherwise(0)
     recurring = materialize_and_release(
         marks.groupBy("anchor")
         .agg(F.sum(1 + F.col("recurs").cast("int")).alias("count"))
         .where(count > 1)
-        .select("anchor", salts.cast("int").alias("salts"))
-    )
-    suspects = (
-        marks.join(recurring, "anchor")
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "end", "salts")).alias("spans"))
+        .select("anchor", F.ceil(count / _PIECES_PER_SALT).cast("int").alias("salts"))
     )
+    suspects = _by_document(marks.join(recurring, "anchor"), "start", "end", "salts")
     stretches = texts.join(suspects, "doc_id").mapInArrow(
         partial(_join_pieces, length=length), "doc_id bigint, start int, salts int, text binary"
     )
     return materialize_and_release(stretches)
 
 
+def _by_document(spans: DataFrame, *fields: str) -> DataFrame:
+    """Each document's `spans`. They come from all over, so gathering them earlier gains nothing."""
+    gathered = spans.select("doc_id", *fields).repartition("doc_id").groupBy("doc_id")
+    return gathered.agg(F.collect_list(F.struct(*fields)).alias("spans"))
+
+
 def _segments(texts: DataFrame, length: int) -> DataFrame:
     """The texts in parts of bounded size from a `start` on, overlapping so as to lose no window."""
     last_window, start = F.octet_length("text") - length, F.col("start")
@@ -113,14 +111,16 @@ def _segments(texts: DataFrame, length: int) -> DataFrame:
 
 def _repeated_spans(stretches: DataFrame, length: int) -> DataFrame:
     """`doc_id`, `start` and `end` of spans that together cover exactly the repeated windows."""
-    salt = F.when(F.col("salts") > 0, F.hash("text", F.pmod(F.hash("doc_id", "start"), "salts")))
+    salt = F.when(F.col("salts") > 1, F.hash("text", F.pmod(F.hash("doc_id", "start"), "salts")))
     found = materialize_and_release(
-        stretches.mapInArrow(
+        stretches.where(F.octet_length("text") >= length)
+        .mapInArrow(
             partial(_take_pieces, length=length),
             "doc_id bigint, start int, salts int, anchor bigint, recurs boolean, text binary",
         )
         .repartition(F.col("anchor"), salt)
         .sortWithinPartitions("anchor", "text", "doc_id", "start")
+        .withColumn("crowded", F.col("salts") > 1)
         .mapInArrow(partial(_find_repeats, length=length), _FOUND)
     )
     undecided = found.where(F.col("digest").isNotNull())
@@ -131,8 +131,8 @@ def _repeated_spans(stretches: DataFrame, length: int) -> DataFrame:
         .where(F.col("count") > 1)
     )
     later = undecided.join(earliest, "digest").where(place > F.col("earliest"))
-    columns = "doc_id", "start", "end"
-    return found.where(F.col("digest").isNull()).select(*columns).union(later.select(*columns))
+    decided = found.where(F.col("digest").isNull()).drop("digest")
+    return decided.union(materialize_and_release(later.select(decided.columns)))
 
 
 class _Pieces(NamedTuple):
@@ -261,12 +261,10 @@ def _find_repeats(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa
 
         distinct = pieces.filter(is_new)
         _, variants = runs(changes(distinct["anchor"].to_numpy()))
-        can_match = (
-            (variants.repeat(variants) > 1)
-            | distinct["recurs"].to_numpy(False)
-            | (distinct["salts"].to_numpy() > 0)
-        )
-        distinct = distinct.filter(can_match)
+        variants = variants.repeat(variants)
+        crowded = distinct["crowded"].to_numpy(False) | (variants > _PIECES_PER_TEXT)
+        distinct = distinct.drop_columns("crowded").append_column("crowded", pa.array(crowded))
+        distinct = distinct.filter(crowded | (variants > 1) | distinct["recurs"].to_numpy(False))
         for first, count in zip(*_cut_between_anchors(distinct, _BYTES_SORTED_AT_ONCE)):
             yield from _search_suffixes(distinct.slice(first, count), length)
 
@@ -286,7 +284,7 @@ def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _may_cut(pieces: pa.RecordBatch) -> np.ndarray:
-    return changes(pieces["anchor"].to_numpy()) | (pieces["salts"].to_numpy() > 0)
+    return changes(pieces["anchor"].to_numpy()) | pieces["crowded"].to_numpy(False)
 
 
 def _cut_between_anchors(pieces: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -321,7 +319,7 @@ def _search_suffixes(pieces: pa.RecordBatch, length: int) -> Iterator[pa.RecordB
     firsts, counts = firsts[repeated[firsts]], counts[repeated[firsts]]
     yield _found(ids[firsts], starts[firsts], starts[firsts] + counts - 1 + length)
 
-    undecided = ~repeated & (pieces["salts"].to_numpy()[piece] > 0)
+    undecided = ~repeated & pieces["crowded"].to_numpy(False)[piece]
     raw, places = data.tobytes(), positions[undecided].tolist()
     digests = [xxhash.xxh3_128_digest(raw[at : at + length]) for at in places]
     yield _found(ids[undecided], starts[undecided], starts[undecided] + length, digests)

@@ -45,7 +45,7 @@ def test_suffix_arrays_equal_sorting_the_suffixes(texts):
 
 @pytest.mark.parametrize("length", [1, 12, 100])
 def test_removal_equals_brute_force(corpus, monkeypatch, length):
-    monkeypatch.setattr(repeats, "_COPIES_PER_SALT", 40)
+    monkeypatch.setattr(repeats, "_PIECES_PER_SALT", 90)
     monkeypatch.setattr(repeats, "_PIECES_READ_AT_ONCE", 100)
     monkeypatch.setattr(repeats, "_SEGMENT_WINDOWS", 500)
     chance = random.Random(length)
