@@ -17,12 +17,11 @@ from hazegraph.llm.corpus import (
     without,
 )
 from hazegraph.llm.toxicity_model import ToxicityModel, train_model
-from hazegraph.operators.keyed import smallest_per_key
 from hazegraph.workspace import materialize
 
 THRESHOLD = 0.3
 
-_SCORED_BYTES = 2**21
+_SCORED_BYTES = 2**20
 
 
 def fit_toxicity(
@@ -52,8 +51,12 @@ def fit_toxicity(
     base_rate = labelled.agg(F.sum(F.col("toxic") * F.col("n")) / F.sum("n")).first()[0] or 0.0
 
     fitting = labelled.where(F.col("bytes") <= max_bytes // 2)
+    harmless, toxic = (
+        fitting.where(F.col("toxic") == label).orderBy("draw").limit(max_examples // 2)
+        for label in (0, 1)
+    )
     drawn = (
-        smallest_per_key(fitting, ["toxic"], ["draw"], max_examples // 2)
+        harmless.union(toxic)
         .withColumn("total", F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw")))
         .where(F.col("total") <= max_bytes // 2)
     )
