@@ -56,7 +56,7 @@ class _Windows:
         return positions * present, present
 
     def logits(self, network: Parameters, inputs_at: Callable) -> np.ndarray:
-        """The network's verdict on every window."""
+        """The network's logit for every window."""
         found = []
         for first in range(0, len(self.starts), _WINDOWS_AT_ONCE):
             positions, present = self.tokens(slice(first, first + _WINDOWS_AT_ONCE))
