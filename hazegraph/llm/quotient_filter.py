@@ -68,6 +68,22 @@ class QuotientFilter:
         run_ends[(places + digits)[np.roll(changes(homes), -1)]] = True
         return cls(bits, width, slots, occupied, run_ends, counters)
 
+    def count(self, fingerprint: int) -> int:
+        """How often a fingerprint was added. The n-th occupied home owns the n-th run."""
+        home, remainder = divmod(fingerprint, 1 << self.remainder_bits)
+        if not self.occupied[home]:
+            return 0
+        run, ends = np.count_nonzero(self.occupied[:home]), np.flatnonzero(self.run_ends)
+        beyond_one = 0
+        for place in range(ends[run], max(home - 1, ends[run - 1] if run else -1), -1):
+            if self.counters[place]:
+                beyond_one = (beyond_one << self.remainder_bits) | int(self.slots[place])
+            elif self.slots[place] == remainder:
+                return 1 + beyond_one
+            else:
+                beyond_one = 0
+        return 0
+
     def items(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct fingerprints in ascending order, and their counts."""
         run_of_slot = self.run_ends.cumsum() - self.run_ends

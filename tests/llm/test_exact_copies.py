@@ -28,7 +28,10 @@ def test_filters_merge_and_travel_without_loss(bits, data):
     parts = [Counter(counts) for counts in data.draw(st.lists(multiset, min_size=1, max_size=4))]
     filters = [QuotientFilter.of(np.array(list(part.elements()), np.int64), bits) for part in parts]
     merged = QuotientFilter.merged([QuotientFilter.from_bytes(f.to_bytes()) for f in filters])
-    assert list(zip(*merged.items())) == sorted(sum(parts, Counter()).items())
+    expected = sum(parts, Counter())
+    assert list(zip(*merged.items())) == sorted(expected.items())
+    for fingerprint in [*expected, *(added ^ 1 for added in expected), 0]:
+        assert merged.count(fingerprint) == expected[fingerprint]
 
 
 @pytest.mark.parametrize("fingerprint_bits", [2, 48])
