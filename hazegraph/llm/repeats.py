@@ -18,6 +18,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -111,7 +112,7 @@ def _segments(texts: DataFrame, length: int) -> DataFrame:
 
 def _repeated_spans(stretches: DataFrame, length: int) -> DataFrame:
     """`doc_id`, `start` and `end` of spans that together cover exactly the repeated windows."""
-    salt = F.when(F.col("salts") > 1, F.hash("text", F.pmod(F.hash("doc_id", "start"), "salts")))
+    salt = F.pmod(F.hash("doc_id", "start"), "salts")
     found = materialize_and_release(
         stretches.where(F.octet_length("text") >= length)
         .mapInArrow(
@@ -256,8 +257,7 @@ def _find_repeats(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa
         first_copy = np.repeat(*runs(is_new))
         ids, starts = pieces["doc_id"].to_numpy(), pieces["start"].to_numpy()
         copied = (ids != ids[first_copy]) | (starts != starts[first_copy])
-        ends = starts + pc.binary_length(texts).to_numpy()
-        yield _found(ids[copied], starts[copied], ends[copied])
+        yield _found(ids[copied], starts[copied], pc.binary_length(texts).to_numpy()[copied])
 
         distinct = pieces.filter(is_new)
         _, variants = runs(changes(distinct["anchor"].to_numpy()))
@@ -314,22 +314,25 @@ def _search_suffixes(pieces: pa.RecordBatch, length: int) -> Iterator[pa.RecordB
     repeated = np.ones(len(positions), bool)
     repeated[np.minimum.reduceat(listed, class_starts)] = False
 
+    # Crowded anchors are merged among the texts at hand first, so that little is left to shuffle.
+    undecided = np.flatnonzero(~repeated & pieces["crowded"].to_numpy(False)[piece])
+    raw, places = data.tobytes(), positions[undecided].tolist()
+    digests = pd.Index([xxhash.xxh3_128_digest(raw[at : at + length]) for at in places], object)
+    repeated[undecided] = digests.duplicated()
+    undecided = undecided[~repeated[undecided]]
+
     ids, starts = ids[piece], starts[piece] + positions - offsets[piece]
+    yield _found(ids[undecided], starts[undecided], length, list(digests.unique()))
     firsts, counts = runs(changes(piece) | changes(repeated))
     firsts, counts = firsts[repeated[firsts]], counts[repeated[firsts]]
-    yield _found(ids[firsts], starts[firsts], starts[firsts] + counts - 1 + length)
-
-    undecided = ~repeated & pieces["crowded"].to_numpy(False)[piece]
-    raw, places = data.tobytes(), positions[undecided].tolist()
-    digests = [xxhash.xxh3_128_digest(raw[at : at + length]) for at in places]
-    yield _found(ids[undecided], starts[undecided], starts[undecided] + length, digests)
+    yield _found(ids[firsts], starts[firsts], counts - 1 + length)
 
 
 def _found(
-    ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, digests: list[bytes] | None = None
+    ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int, digests: list[bytes] | None = None
 ) -> pa.RecordBatch:
     digest = pa.nulls(len(ids), pa.binary()) if digests is None else pa.array(digests, pa.binary())
-    spans = {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
+    spans = {"start": starts.astype(np.int32), "end": (starts + sizes).astype(np.int32)}
     return pa.record_batch({"doc_id": ids, **spans, "digest": digest})
 
 
