@@ -1,5 +1,7 @@
 """NumPy helpers for many short sequences that lie end to end in one array."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
@@ -54,15 +56,14 @@ def span_hashes(symbols: np.ndarray, starts, ends) -> np.ndarray:
     return scramble((sums[ends] - sums[starts]) * _powers(_INVERSE_BASE, len(sums))[starts])
 
 
-def gram_hashes(symbols: np.ndarray, orders: tuple[int, ...]) -> list[np.ndarray]:
-    """For each order n, a hash of the n symbols from every position on; zeros follow the end."""
-    padded = np.concatenate((symbols, np.zeros(max(orders), symbols.dtype))).astype(np.uint64)
-    hashes, wanted = np.ones(len(symbols), np.uint64), []
+def gram_hashes(symbols: np.ndarray, orders: tuple[int, ...]) -> Iterator[np.ndarray]:
+    """For each order n, a hash of n unsigned symbols from every position on; zeros follow them."""
+    padded = np.concatenate((symbols, np.zeros(max(orders), symbols.dtype)))
+    hashes = np.ones(len(symbols), np.uint64)
     for taken in range(max(orders)):
         hashes = (hashes + padded[taken : taken + len(symbols)]) * np.uint64(_BASE)
         if taken + 1 in orders:
-            wanted.append(hashes)
-    return wanted
+            yield hashes
 
 
 def _powers(base: int, count: int) -> np.ndarray:

@@ -127,7 +127,7 @@ def train_model(
         _move_embeddings(embeddings, rows_at(positions[present]), step)
 
     # Before the network knows anything, the worst window is the one with the most evidence.
-    gathered = np.append(0, np.square(from_others).sum(axis=1).cumsum(dtype=float))
+    gathered = np.append(0, np.einsum("ij,ij->i", from_others, from_others).cumsum(dtype=float))
     scores = gathered[windows.ends] - gathered[windows.starts]
     harmless = np.flatnonzero(np.isin(windows.text, by_label[0]))
     paces = np.linspace(1, 0.1, _SEARCHES * _STEPS_PER_SEARCH).reshape(_SEARCHES, -1).tolist()
