@@ -28,7 +28,7 @@ from hazegraph.llm.word_inputs import (
 )
 from hazegraph.llm.words import split_words
 
-WINDOW_WORDS, STRIDE_WORDS = 64, 48
+WINDOW_WORDS, STRIDE_WORDS = 128, 96
 
 _HIDDEN, _EMBEDDING_SIZE = 8, 4
 _WINDOWS_AT_ONCE = 512

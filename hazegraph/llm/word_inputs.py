@@ -6,7 +6,7 @@ dozen examples suffice and carries over to unseen inflections. A training text i
 evidence of the other texts, so the network learns how far to trust it on texts it has not seen.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,9 @@ _EVIDENCE_BITS = 18
 # A telling feature is taken to be one whose texts have label 1 with this probability.
 _TELLING = 0.9
 
+# Most features are rare, so this many sightings under label 1 are put down to chance.
+_BY_CHANCE = 2
+
 EVIDENCE_CHANNELS = 1 + len(_ORDERS)
 EMBEDDING_ROWS = 2**_WORD_BITS + (_LEADING + _TRAILING) * _CHARACTER_ROWS
 
@@ -85,30 +88,58 @@ class Evidence(NamedTuple):
 
 def weigh_evidence(spelled: Spelled, labels: np.ndarray) -> tuple[Evidence, np.ndarray]:
     """The evidence from all texts, and for each token the evidence from all texts but its own."""
-    token_labels = labels.repeat(np.diff(spelled.bounds))
-    base_rate = np.clip(token_labels.mean(), 0.01, 0.7)
+    base_rate = np.clip(np.average(labels, weights=np.diff(spelled.bounds)), 0.01, 0.7)
     gain, loss = np.log([_TELLING / base_rate, (1 - _TELLING) / (1 - base_rate)], dtype=np.float32)
 
     def strength(positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
-        """The log-likelihood ratio of being telling, from the second sighting on, compressed."""
-        return np.log1p(np.maximum((positive - 1) * gain + negative * loss, 0)) / 2
+        """The log-likelihood ratio of being telling, compressed."""
+        return np.log1p(np.maximum((positive - _BY_CHANCE) * gain + negative * loss, 0)) / 2
 
     table = Evidence(*(np.zeros(2**_EVIDENCE_BITS, kind) for kind in (np.uint64, np.float32)))
     from_others = np.empty((len(spelled.tokens), EVIDENCE_CHANNELS), np.float32)
     for channel, (hashes, counts) in enumerate(spelled.channels):
         numbers, features = pd.factorize(hashes)
-        firsts = bounds_of(counts)[:-1]
         negative, positive = sightings = np.zeros((2, len(features)), np.float32)
-        for label, words in zip(labels, np.split(spelled.tokens, spelled.bounds[1:-1])):
-            # An indexed addition counts a feature once, however often the text has it.
-            sightings[label, numbers[ranges(firsts[words], counts[words])]] += 1
+        for seen in _sightings(spelled, numbers, counts):
+            sightings[labels[seen.text], seen.features] += seen.weights
 
-        by_label = np.stack((strength(positive, negative - 1), strength(positive - 1, negative)))
-        strongest = np.maximum.reduceat(by_label[:, numbers], firsts, axis=1)
-        from_others[:, channel] = strongest[token_labels, spelled.tokens]
+        for seen in _sightings(spelled, numbers, counts):
+            elsewhere = sightings[:, seen.features]
+            elsewhere[labels[seen.text]] -= seen.weights
+            by_feature = strength(elsewhere[1], elsewhere[0])
+            by_word = np.maximum.reduceat(by_feature[seen.of_words], seen.word_starts)
+            first, end = spelled.bounds[seen.text : seen.text + 2]
+            from_others[first:end, channel] = by_word[seen.tokens]
 
         strengths, cells = strength(positive, negative), top_bits(features, _EVIDENCE_BITS)
         np.maximum.at(table.strengths, cells, strengths)
         winners = (strengths > 0) & (strengths == table.strengths[cells])
         table.features[cells[winners]] = features[winners]
     return table, from_others
+
+
+class _Seen(NamedTuple):
+    """The distinct `features` of a text, and for how many sightings each one counts.
+
+    `tokens` numbers the text's distinct words. From its entry in `word_starts` on, `of_words` lists
+    where a word's features stand in `features`.
+    """
+
+    text: int
+    features: np.ndarray
+    weights: np.ndarray
+    tokens: np.ndarray
+    of_words: np.ndarray
+    word_starts: np.ndarray
+
+
+def _sightings(spelled: Spelled, numbers: np.ndarray, counts: np.ndarray) -> Iterator[_Seen]:
+    """What each text with words shows in a channel. Repeats count, but only logarithmically."""
+    firsts = bounds_of(counts)[:-1]
+    for text in np.flatnonzero(np.diff(spelled.bounds)):
+        tokens, words = pd.factorize(spelled.tokens[slice(*spelled.bounds[text : text + 2])])
+        sizes = counts[words]
+        of_words, features = pd.factorize(numbers[ranges(firsts[words], sizes)])
+        repeats = np.bincount(of_words, np.bincount(tokens).repeat(sizes))
+        weights = 1 + np.log(repeats, dtype=np.float32)
+        yield _Seen(text, features, weights, tokens, of_words, bounds_of(sizes)[:-1])

@@ -6,6 +6,7 @@ import pytest
 
 from hazegraph.llm.recurrent import forward, gradients, initial_parameters
 from hazegraph.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity, toxicity_scores
+from hazegraph.llm.word_inputs import spell, weigh_evidence
 from tests.llm.texts import made_up_words
 from tests.support.compare import assert_rows, records, tuples
 from tests.support.inputs import load
@@ -50,6 +51,15 @@ def test_gradients_equal_finite_differences():
             assert found[at] == pytest.approx((moved - run.logits) @ weights / 1e-6, abs=1e-6)
 
 
+def test_a_stem_is_learned_from_its_repeats_but_not_shown_to_its_only_text():
+    # The insults are made up.
+    texts = [b"zorkab zorkcd zorkef zorkgh plain", b"", *[b"some plain words " * 5] * 3]
+    evidence, from_others = weigh_evidence(spell(texts), np.array([1, 1, 0, 0, 0]))
+    unseen, plain = evidence.of_words(spell([b"zorkij plain"]))
+    assert unseen.any() and not plain.any()
+    assert not from_others[:4].any()
+
+
 def test_unseen_insults_are_found_anywhere_in_texts_of_any_length(corpus, model):
     chance = random.Random(2)
     texts = [made_up_text(chance, 10 + 3 * n, 3 * (n % 2)) for n in range(100)]
