@@ -3,6 +3,7 @@
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import BinaryIO
@@ -15,7 +16,12 @@ _RECORDS_PER_BATCH = 256
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """`parse_records` over plain or gzipped files, each of which one task holds as it is stored."""
+    """`parse_records` over plain or gzipped files, each of which one task holds as it is stored.
+
+    A gzipped file that is cut off or damaged gives its records up to there and then a row of nulls,
+    by which such losses can be counted. A record that claims a gigabyte or more, too much for a row,
+    gives only its head.
+    """
     files = spark.read.format("binaryFile").load(path).select("content")
     return parse_records(files.mapInArrow(_split_files, "record binary"))
 
@@ -42,7 +48,7 @@ def parse_records(records: DataFrame) -> DataFrame:
             F.lower(field(head, "WARC-Type")).alias("record_type"),
             F.btrim(field(head, "WARC-Target-URI"), F.lit("<>")).alias("target_uri"),
             date.try_cast("timestamp").alias("captured_at"),
-            field(head, "WARC-Profile").alias("profile"),
+            F.btrim(field(head, "WARC-Profile"), F.lit("<>")).alias("profile"),
             field(head, "WARC-Payload-Digest").alias("payload_digest"),
             (
                 head.rlike(r"\n(?i)WARC-(Truncated|Segment-Number):")
@@ -78,9 +84,16 @@ def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content in batch["content"]:
             stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
             is_gzip = stream.peek(2).startswith(b"\x1f\x8b")
-            records = _records_of(gzip.GzipFile(fileobj=stream) if is_gzip else stream)
+            records = _gzipped_records_of(stream) if is_gzip else _records_of(stream)
             while some := list(islice(records, _RECORDS_PER_BATCH)):
-                yield pa.record_batch({"record": some})
+                yield pa.record_batch({"record": pa.array(some, pa.binary())})
+
+
+def _gzipped_records_of(stream: BinaryIO) -> Iterator[bytes | None]:
+    try:
+        yield from _records_of(gzip.GzipFile(fileobj=stream))
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield None
 
 
 def _records_of(stream: BinaryIO) -> Iterator[bytes]:
@@ -89,5 +102,5 @@ def _records_of(stream: BinaryIO) -> Iterator[bytes]:
             head = line
             while line.strip():
                 head += (line := stream.readline())
-            length = re.search(rb"(?i)\nContent-Length:[ \t]*(\d+)", head)
+            length = re.search(rb"(?i)\nContent-Length:[ \t]*0*(\d{1,9})\b", head)
             yield head + stream.read(int(length[1]) if length else 0)

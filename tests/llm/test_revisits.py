@@ -133,3 +133,29 @@ def test_plain_and_gzipped_files_are_split_by_their_lengths(spark, folder):
     Path(folder, "b.warc.gz").write_bytes(b"".join(map(gzip.compress, archive)))
     found = read_warc(spark, folder).select("record_id", "status", "payload")
     assert_rows(found, [("r", 200, body), ("v", 304, b"")] * 2)
+
+
+def test_damaged_files_give_what_they_have_and_a_row_of_nulls(spark, folder):
+    def packed(name: str) -> bytes:
+        return gzip.compress(response(name, "p", 1))
+
+    # The damage is made up: a cut, a garbled member, trailing bytes and an impossible length.
+    boastful = response("boastful", "p", 1).replace(b"Length: ", b"Length: " + b"9" * 20)
+    files = {
+        "cut.warc.gz": packed("a") + packed("lost")[:40],
+        "garbled.warc.gz": packed("b") + packed("lost")[:10] + b"\xff" * 50,
+        "trailing.warc.gz": packed("c") + b"no gzip",
+        "stump.warc.gz": packed("lost")[:5],
+        "length.warc": boastful + response("d", "p", 1),
+    }
+    for name, content in files.items():
+        Path(folder, name).write_bytes(content)
+    expected = [*[(name, b"page") for name in "abcd"], ("boastful", None), *[(None, None)] * 4]
+    assert_rows(read_warc(spark, folder).select("record_id", "payload"), expected)
+
+
+def test_a_profile_may_stand_in_angle_brackets(resolve):
+    bracketed = PROFILE.replace("http:", "<http:").replace("\r", ">\r")
+    later = revisit("later", "p", 2).replace(PROFILE.encode(), bracketed.encode())
+    resolved = resolve([response("first", "p", 1), later])
+    assert_rows(resolved.select("outcome", "payload"), [("resolved", b"page")])
