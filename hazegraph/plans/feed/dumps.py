@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from collections.abc import Iterator
+from typing import NoReturn
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -52,13 +53,9 @@ def replay_json_files(spark: SparkSession, path: str, topic: Topic, rejects_path
 
 def schema_profile(lines: DataFrame) -> DataFrame:
     """How often each `path` takes each `json_type`, in values, lines and files."""
-    per_batch = (
-        lines.where(is_json_object(F.col("line_text")))
-        .select("file_name", "line_text")
-        .mapInPandas(
-            _count_fields,
-            "file_name string, path string, json_type string, n_values bigint, n_lines bigint",
-        )
+    per_batch = lines.select("file_name", "line_text").dropna(subset="line_text").mapInPandas(
+        _count_fields,
+        "file_name string, path string, json_type string, n_values bigint, n_lines bigint",
     )
     return per_batch.groupBy("path", "json_type").agg(
         F.sum("n_values").alias("n_values"),
@@ -76,13 +73,23 @@ def _count_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             n_values.update(fields)
             n_lines.update(set(fields))
         if n_values:
-            rows = [(*field, count, n_lines[field]) for field, count in n_values.items()]
-            yield pd.DataFrame(rows)
+            # A name may escape half a surrogate pair, which UTF-8 cannot hold.
+            yield pd.DataFrame(
+                (file, path.encode(errors="replace").decode(), kind, n, n_lines[file, path, kind])
+                for (file, path, kind), n in n_values.items()
+            )
 
 
 def _fields(line: str) -> Iterator[tuple[str, str]]:
-    """The path and type of every value below the root, at a depth that SQL cannot know."""
-    pending = list(json.loads(line, parse_int=float).items())
+    """The path and type of every value below the root, at a depth that SQL cannot know.
+
+    A line that is not one complete JSON object has none.
+    """
+    try:
+        root = json.loads(line, parse_int=float, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return
+    pending = list(root.items()) if isinstance(root, dict) else []
     while pending:
         path, value = pending.pop()
         yield path, _JSON_TYPES[type(value)]
@@ -92,6 +99,10 @@ def _fields(line: str) -> Iterator[tuple[str, str]]:
             pending.extend((f"{path}[]", element) for element in value)
 
 
+def _refuse(constant: str) -> NoReturn:
+    raise ValueError(f"{constant} is not JSON")
+
+
 @query
 def json_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the saved JSON files, the types that it takes and how often."""

@@ -9,6 +9,7 @@ import pytest
 from hazegraph import crosscheck
 from hazegraph.operators.decoding import decode_cities, flatten_coordinates
 from hazegraph.plans.feed.archive import archive_history, compact_archive
+from hazegraph.plans.feed.dumps import schema_profile
 from hazegraph.plans.gazetteer.matching import match_city_names
 from hazegraph.plans.gazetteer.refresh import CITIES, refresh_cities, store_published_cities
 from hazegraph.plans.geography.maps import smog_events
@@ -120,3 +121,12 @@ def test_spikes_of_a_sensor_that_reports_every_minute(spark, tmp_path):
     data_dir = write_tables(tmp_path, station_snapshots=landed(rows))
     expected = run_sql(crosscheck.statement("reading_spikes"), data_dir)
     assert_same(reading_spikes(spark, data_dir), expected)
+
+
+def test_the_profile_counts_only_complete_json_objects(frame):
+    # The broken lines are made up for the test.
+    broken = [None, "", "[1]", '{"a":NaN}', '{"a":1} x', "{'a':1}", '{"a":01}', '{"a":' * 100_000]
+    whole = [' {"a":[1,1e999]} ', '{"\\ud800":null}']
+    lines = frame([("f", line) for line in broken + whole], "file_name string, line_text string")
+    expected = [("a", "array", 1, 1, 1), ("a[]", "number", 2, 1, 1), ("?", "null", 1, 1, 1)]
+    assert_rows(schema_profile(lines), expected)
