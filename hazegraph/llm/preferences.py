@@ -102,9 +102,18 @@ def _turns(conversations: DataFrame, is_chosen: bool) -> DataFrame:
 
 
 def _later_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """For turns after a pair's first part: the `part`, and if the sides `diverged` before it."""
+    """For turns after a pair's first part: the `part`, and if the sides `diverged` before it.
+
+    Only the pairs that have too many rows for one part are sorted to find out.
+    """
+    sizes = turns.groupBy(F.col("place.conv_id").alias("pair")).count()
+    long_pairs = join_side(sizes.where(F.col("count") > turns_per_row).select("pair"))
     one_sided = F.min("is_chosen") == F.max("is_chosen")
-    places = turns.groupBy("place").agg(one_sided.alias("one_sided"))
+    places = (
+        turns.join(long_pairs, F.col("place.conv_id").eqNullSafe(F.col("pair")), "left_semi")
+        .groupBy("place")
+        .agg(one_sided.alias("one_sided"))
+    )
     counted = running_by_rank(
         places.withColumn("conv_id", F.col("place.conv_id")),
         ["conv_id"],
