@@ -2,14 +2,11 @@
 
 Every stage takes (spark, docs, sf_dir), where `sf_dir` is the folder with the tables `documents`,
 `labels` and `benchmark`. The four filters return rows of `docs` unchanged, further columns and
-repeated rows included. They decide by `doc_id`, so they keep rows that have none. Null and empty
-texts are not toxic and are copies of each other, and the one that is left has no words to be mixed.
-No documents in gives no documents out.
+repeated rows included. Toxicity is judged row by row; the other three decide by `doc_id`, so they
+keep rows that have none. Null and empty texts are not toxic and are copies of each other, and the
+one that is left has no words to be mixed. No documents in gives no documents out.
 """
 
-from collections.abc import Callable
-from functools import wraps
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hazegraph.llm.corpus import read_corpus_table
@@ -18,48 +15,42 @@ from hazegraph.llm.exact_copies import drop_exact_copies
 from hazegraph.llm.mixing import alternating_weights, plan_mix
 from hazegraph.llm.near_copies import drop_near_copies
 from hazegraph.llm.toxicity import drop_toxic, fit_toxicity
-from hazegraph.session import default_settings
 from hazegraph.sources.tables import spread
 from hazegraph.workspace import new_folder
 
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-
-# Executors hold on to the off-heap buffers of their largest Arrow batches from stage to stage.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def _in_small_batches(stage: Stage) -> Stage:
-    @wraps(stage)
-    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        with default_settings(spark, _SMALL_BATCHES):
-            return stage(spark, docs, sf_dir)
+def _for_python(docs: DataFrame) -> DataFrame:
+    """Spread `docs` over all cores, and give a session without a limit Arrow batches of 4 MB.
 
-    return limited
+    Executors hold on to the off-heap buffers of their largest batches from stage to stage. The
+    limit stays set, because a stage's plan runs only when its caller writes it.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, "4m"))
+    return spread(docs)
 
 
-@_in_small_batches
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a network, trained on the folder's labelled documents, finds toxic."""
     labelled, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    return drop_toxic(spread(docs), fit_toxicity(labelled, labels))
+    return drop_toxic(_for_python(docs), fit_toxicity(labelled, labels))
 
 
-@_in_small_batches
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ at most in the case of A to Z, keep the one with the largest id."""
-    return drop_exact_copies(spread(docs))
+    return drop_exact_copies(_for_python(docs))
 
 
-@_in_small_batches
 def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts whose SimHashes are linked within three bits, keep the one with the smallest id."""
-    return drop_near_copies(spread(docs), shingle_words=3, radius=3)
+    return drop_near_copies(_for_python(docs), shingle_words=3, radius=3)
 
 
-@_in_small_batches
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    return drop_contaminated(spread(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(_for_python(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

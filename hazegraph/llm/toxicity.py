@@ -1,10 +1,9 @@
 """Scoring whole documents for toxicity, by a network that is trained on labelled ones."""
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazegraph.llm.corpus import (
@@ -14,7 +13,7 @@ from hazegraph.llm.corpus import (
     read_documents,
     share,
     slices,
-    without,
+    text_bytes,
 )
 from hazegraph.llm.toxicity_model import ToxicityModel, train_model
 from hazegraph.workspace import materialize
@@ -71,13 +70,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Every window of a text of any length is read. A null or empty text, or one without words,
     scores zero. Rows are judged independently, whatever their `doc_id`.
     """
-    score = partial(_score_batches, load_model=share(docs.sparkSession, model))
-    return ids_and_bytes(docs).mapInArrow(score, "doc_id bigint, score double")
+    return docs.select(F.col("doc_id").cast("bigint"), _score(docs.sparkSession, model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of `docs` whose `doc_id` has no score at or above the threshold."""
-    return without(docs, score_toxicity(docs, model).where(F.col("score") >= threshold))
+    """The rows of `docs` that score below the threshold, whatever their `doc_id`.
+
+    Each row is judged where it is read, so nothing is shuffled however many are dropped.
+    """
+    return docs.where(_score(docs.sparkSession, model) < threshold)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +90,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def _score_batches(
-    batches: Iterable[pa.RecordBatch], load_model: Callable[[], ToxicityModel]
-) -> Iterator[pa.RecordBatch]:
-    model = load_model()
-    for batch in slices(batches, _SCORED_BYTES):
-        scores = model.scores(batch["text"].to_pylist())
-        yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
+def _score(spark: SparkSession, model: ToxicityModel) -> Column:
+    load_model = share(spark, model)
+
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scores = load_model().scores
+        for batch in slices((pa.record_batch({"text": texts}) for texts in batches), _SCORED_BYTES):
+            yield pa.array(scores(batch["text"].to_pylist()), pa.float64())
+
+    # The mark keeps the optimizer from moving a filter on the score below a repartitioning.
+    return F.arrow_udf(score, "double").asNondeterministic()(text_bytes()).alias("score")

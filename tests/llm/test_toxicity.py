@@ -5,7 +5,13 @@ import numpy as np
 import pytest
 
 from hazegraph.llm.recurrent import forward, gradients, initial_parameters
-from hazegraph.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity, toxicity_scores
+from hazegraph.llm.toxicity import (
+    THRESHOLD,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+    toxicity_scores,
+)
 from hazegraph.llm.word_inputs import spell, weigh_evidence
 from tests.llm.texts import made_up_words
 from tests.support.compare import assert_rows, records, tuples
@@ -78,6 +84,15 @@ def test_odd_rows(corpus, model):
     assert_rows(score_toxicity(corpus([]), model), [])
 
 
+def test_the_filter_judges_each_row_where_it_is(frame, model):
+    chance = random.Random(3)
+    clean = [(doc_id, made_up_text(chance, 40)) for doc_id in (1, 2, None)] + [(3, None)]
+    toxic = [(doc_id, made_up_text(chance, 40, 3)) for doc_id in (2, 4, None)]
+    kept = drop_toxic(frame(clean + toxic, "doc_id bigint, text string"), model)
+    assert_rows(kept, clean)
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("labels, rate", [([], 0.0), ([(1, 1)], 1.0), ([(1, 0), (2, 1)], 0.5)])
 def test_without_examples_of_both_labels_every_text_gets_their_rate(
     corpus, cluttered, labels, rate
