@@ -93,7 +93,8 @@ def _recurring(fingerprints: DataFrame, bits: int) -> DataFrame:
     """`fingerprint` and `count`, where that is above one."""
     cores = fingerprints.sparkSession.sparkContext.defaultParallelism
     shards = max(cores, math.ceil(fingerprints.count() / _ROWS_PER_SHARD))
-    filters = fingerprints.select("fingerprint").mapInArrow(
+    # A partition of texts holds few fingerprints, which many shards would cut into tiny filters.
+    filters = fingerprints.select("fingerprint").coalesce(shards).mapInArrow(
         partial(_build_filters, bits=bits, shards=shards), "shard bigint, filter binary"
     )
     return filters.groupBy("shard").applyInArrow(_merge_filters, "fingerprint bigint, count bigint")
