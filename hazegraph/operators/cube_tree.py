@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazegraph.functions.geo import cartesian, chord_km, distance_km
-from hazegraph.operators.keyed import all_present, join_side
+from hazegraph.operators.keyed import all_present, join_sides
 from hazegraph.schemas import SPOT
 from hazegraph.workspace import materialize
 
@@ -57,21 +57,29 @@ class CubeTree:
             nodes = self._leaves(placed).unionByName(branches, allowMissingColumns=True)
         else:
             nodes = self._leaves(spots.withColumn("leaf_level", F.lit(0)))
-        self._nodes = join_side(nodes)
+        self._levels = join_sides(nodes, F.col("parent.level"), range(self._depth + 1))
 
-    def search(self, probes: DataFrame, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def search(
+        self, probes: DataFrame, narrow: Callable[[DataFrame], DataFrame], k: int | None = None
+    ) -> DataFrame:
         """Pair each distinct probe position with the `content` in its radius.
 
         Between levels, `narrow` is given the pairs with the straight-line distance to the `near`
         and `far` end of each sub-cube. It may drop pairs, lower their `bound`, or accept a sub-cube
         whole by setting `cube` to null. Pairs with a single position have its `distance_km`.
+
+        With `k`, most pairs that cannot be among a probe's `k` nearest never leave the join.
         """
+
+        def descend(pairs: DataFrame, level: int) -> DataFrame:
+            return self._open(self._tighten(pairs, level, k) if k else pairs, level).drop("parent")
+
         found = []
-        pairs = self._open(self._roots(probes), 0)
+        pairs = descend(self._roots(probes), 0)
         for level in range(1, self._depth + 1):
             pairs = materialize(narrow(pairs))
             found.append(pairs.where(F.col("cube").isNull()))
-            pairs = self._open(self._by_probe(pairs.where(F.col("cube").isNotNull())), level)
+            pairs = descend(self._by_probe(pairs.where(F.col("cube").isNotNull())), level)
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found, pairs)
 
     def patch(self, position: Iterable[Column]) -> Column:
@@ -151,9 +159,29 @@ class CubeTree:
             .withColumns({"bound": F.lit(self.reach + SLACK_KM), "cube": _cube(F.lit(0), indices)})
         )
 
+    def _tighten(self, pairs: DataFrame, level: int, k: int) -> DataFrame:
+        """Lower each pair's bound to a distance that encloses `k` children of its cube.
+
+        The children fall into `k` lots, and the nearest of each lot is taken. Unlike a ranking,
+        that needs no sort, so they are reduced as fast as the join yields them.
+        """
+        pair = [*self.probe_keys, "bound"]
+        indices = [F.col("parent")[axis].alias(axis) for axis in _AXES]
+        lot = F.pmod(F.hash(*[f"low_{axis}" for axis in _AXES]), F.lit(k)).alias("lot")
+        enclosing = F.when(F.count("*") == k, F.max("far") + SLACK_KM)
+        return (
+            self._open(pairs, level)
+            .groupBy(*pair, *indices, lot)
+            .agg(F.min("far").alias("far"))
+            .groupBy(*pair, *_AXES)
+            .agg(enclosing.alias("enclosing"))
+            .withColumn("bound", F.least("bound", "enclosing"))
+            .withColumn("cube", _cube(F.lit(level), map(F.col, _AXES)))
+        )
+
     def _open(self, pairs: DataFrame, level: int) -> DataFrame:
         """Replace each pair's cube by those of its children that begin within the pair's bound."""
-        children = self._nodes.where(F.col("parent.level") == level)
+        children = self._levels[level]
         probes = pairs.select(*self.probe_keys, "bound", F.col("cube").alias("parent"))
         gaps = [
             (F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}"))
@@ -169,7 +197,7 @@ class CubeTree:
             .withColumns({"near": near, "far": far, "distance_km": exact})
             .where(F.col("near") <= F.col("bound"))
             .where(surely_inside | all_present("cube") | (exact <= self._radius_km))
-            .drop("parent", "target", *_AXES)
+            .drop("target", *_AXES)
         )
 
 

@@ -43,7 +43,7 @@ def nearest(
         .agg(F.collect_list("content").alias("content"))
     )
     tree = CubeTree(spots, radius_km, on)
-    found = tree.search(probes, lambda pairs: _keep_contenders(pairs, tree.probe_keys, k))
+    found = tree.search(probes, lambda pairs: _keep_contenders(pairs, tree.probe_keys, k), k)
     candidates = found.select(*position, "distance_km", F.explode("content").alias("content"))
     order = [F.rint(F.col("distance_km") / _TIE_KM), "content"]
     closest = smallest_per_key(candidates, position, order, k)

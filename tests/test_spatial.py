@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazegraph.crosscheck import with_views
 from hazegraph.operators import cube_tree
-from hazegraph.operators import neighbours
+from hazegraph.operators import neighbours, spatial
 from hazegraph.operators.components import with_component
 from hazegraph.operators.neighbours import nearest_vectors
 from hazegraph.operators.spatial import nearest, total_within, with_cluster
@@ -58,6 +58,19 @@ def test_nearest_equals_comparing_all_pairs(points, radius_km, k):
     assert_rows(nearest(points(PROBES), points(TARGETS), ["id"], radius_km, k), expected)
 
 
+def test_nearest_ranks_only_a_few_pairs_per_probe(points, monkeypatch):
+    chance, ranked, keep = random.Random(6), [], spatial._keep_contenders
+    spots = [(chance.uniform(10, 20), chance.uniform(10, 20)) for _ in range(3_100)]
+
+    def counting(pairs, *arguments):
+        ranked.append(pairs.count())
+        return keep(pairs, *arguments)
+
+    monkeypatch.setattr(spatial, "_keep_contenders", counting)
+    assert nearest(points(spots[:100]), points(spots[100:]), ["id"]).count() == 100
+    assert max(ranked) < 25 * 100
+
+
 def test_nearest_respects_the_matching_columns(frame):
     schema = f"code string, {POINT}"
     targets = frame([("a", 1, 0.0, 0.1), ("b", 2, 0.0, 0.0), (None, 3, 0.0, 0.0)], schema)
