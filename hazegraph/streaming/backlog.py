@@ -5,18 +5,23 @@ of order. A first query therefore sorts whatever has landed into small files, wh
 than a distributed sort. The job reads these oldest first, a few per batch.
 """
 
+import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazegraph.filesystem import Location
 from hazegraph.schemas import TABLES
+from hazegraph.session import with_split_limit
 from hazegraph.sinks.files import BatchId
-from hazegraph.sources.tables import stream_parquet, table_path
+from hazegraph.sources.tables import SCAN_BYTES_PER_TASK, stream_parquet, table_path
 from hazegraph.streaming.runtime import start_batches
 
 ROWS_PER_CORE = 250_000
 
+# A little under two files, since ranges are cut by a sample and come out uneven.
+ROWS_PER_SORT_TASK = 450_000
+
 
 def stream_in_order(
     arrivals: DataFrame,
@@ -30,7 +35,18 @@ def stream_in_order(
     What lands later must also come later in the order. With an `interval` the sorting goes on in
     the background; without one, it is done for what has landed when this returns.
     """
-    spark, folder = arrivals.sparkSession, f"{output}/_sorted"
+    return _sorted_stream(arrivals.sparkSession, arrivals, order, output, interval, rows_per_batch)
+
+
+def _sorted_stream(
+    spark: SparkSession,
+    arrivals: DataFrame,
+    order: str,
+    output: str,
+    interval: str | None,
+    rows_per_batch: int | None,
+) -> DataFrame:
+    folder = f"{output}/_sorted"
     cores = spark.sparkContext.defaultParallelism
     rows_per_batch = rows_per_batch or cores * ROWS_PER_CORE
     files_per_batch = min(cores, rows_per_batch)
@@ -42,7 +58,8 @@ def stream_in_order(
         if target.exists():
             return
         draft = target.draft()
-        ranges = rows.repartitionByRange(max(cores, rows.rdd.getNumPartitions()), order)
+        n_tasks = max(cores, math.ceil(rows.count() / ROWS_PER_SORT_TASK))
+        ranges = rows.repartitionByRange(n_tasks, order)
         writer = ranges.sortWithinPartitions(order).write
         writer.option("maxRecordsPerFile", rows_per_batch // files_per_batch).parquet(draft.uri)
         for name in sorted(draft.entry_names(), key=_task_and_file):
@@ -56,11 +73,20 @@ def stream_in_order(
 
 
 def stream_table_in_order(
-    spark: SparkSession, data_dir: str, name: str, output: str, rows_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    output: str,
+    rows_per_batch: int | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
-    """A landed table as a stream in the order of its first column, the arrival number."""
-    arrivals = stream_parquet(spark, table_path(data_dir, name), TABLES[name])
-    return stream_in_order(arrivals, arrivals.columns[0], output, None, rows_per_batch)
+    """A landed table as a stream in the order of its first column, the arrival number.
+
+    A `schema` with only the fields that the job reads keeps the others out of the sort.
+    """
+    scanning = with_split_limit(spark, SCAN_BYTES_PER_TASK)
+    arrivals = stream_parquet(scanning, table_path(data_dir, name), schema or TABLES[name])
+    return _sorted_stream(spark, arrivals, arrivals.columns[0], output, None, rows_per_batch)
 
 
 def _task_and_file(name: str) -> list[int]:

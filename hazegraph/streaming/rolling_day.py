@@ -11,7 +11,7 @@ from hazegraph.functions.times import MICROS_PER_HOUR, micros_between
 from hazegraph.functions.values import is_usable
 from hazegraph.operators.keyed import all_present
 from hazegraph.operators.readings import mass_measurements
-from hazegraph.schemas import FEED_CITY, STATION
+from hazegraph.schemas import FEED_CITY, MEASUREMENT, STATION
 from hazegraph.sinks.store import Store, Table, Transaction
 from hazegraph.streaming.backlog import stream_table_in_order
 from hazegraph.streaming.new_readings import first_arrivals
@@ -21,6 +21,11 @@ from hazegraph.workspace import new_folder
 WINDOW, SLIDE = "24 hours", "6 hours"
 MAX_AGE_HOURS = 24
 
+_FIELDS = f"""
+    snapshot_id bigint, received_at timestamp, city string, country string, location string,
+    measurements array<struct<{MEASUREMENT}>>
+"""
+
 
 def _add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.groupBy(*keys).agg(
@@ -82,6 +87,6 @@ def read_rolling_day(spark: SparkSession, output: str) -> DataFrame:
 def stream_rolling_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's pm25 mean and maximum over 24-hour windows that start every six hours."""
     output = new_folder(spark, "rolling-day")
-    history = stream_table_in_order(spark, data_dir, "station_snapshots", output)
+    history = stream_table_in_order(spark, data_dir, "station_snapshots", output, schema=_FIELDS)
     start_rolling_day(history, output).awaitTermination()
     return read_rolling_day(spark, output)
