@@ -22,6 +22,10 @@ SILENT_AFTER_HOURS = 6
 
 _STATION = "country string, location string"
 _SPELL = f"{_STATION}, first_at timestamp, last_at timestamp, measured_at timestamp"
+_FIELDS = f"""
+    snapshot_id bigint, received_at timestamp, {_STATION},
+    measurements array<struct<lastUpdated string>>
+"""
 
 # The greatest `received_at` so far.
 _CLOCK = Table("clock", ("clock",), "clock string, now timestamp")
@@ -128,6 +132,6 @@ def read_silences(spark: SparkSession, output: str) -> DataFrame:
 def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period of over six hours in which a station delivered nothing new."""
     output = new_folder(spark, "silences")
-    history = stream_table_in_order(spark, data_dir, "station_snapshots", output)
+    history = stream_table_in_order(spark, data_dir, "station_snapshots", output, schema=_FIELDS)
     start_silences(history, output).awaitTermination()
     return read_silences(spark, output)

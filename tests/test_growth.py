@@ -2,7 +2,7 @@
 
 import pytest
 
-from hazegraph.streaming import backlog
+from hazegraph.streaming import backlog, silences
 from tests.support.inputs import landed, measurement, snapshot, write_tables
 
 
@@ -24,3 +24,10 @@ def test_a_backlog_is_sorted_in_tasks_of_bounded_size(spark, data_dir, folder, m
     sizes = [size for _, size in files.collect()]
     assert sum(sizes) == 960 and max(sizes) < 150
     assert stream.sparkSession is spark
+
+
+def test_silences_sort_only_the_fields_that_they_read(spark, data_dir, folder, monkeypatch):
+    monkeypatch.setattr(silences, "new_folder", lambda *_: folder)
+    assert silences.stream_silent_stations(spark, data_dir).count() == 0
+    fields = spark.read.parquet(f"{folder}/_sorted/files").schema.simpleString()
+    assert not any(name in fields for name in ("coordinates", "city", "parameter", "value"))
