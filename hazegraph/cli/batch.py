@@ -17,10 +17,12 @@ from hazegraph.plans.geocoding.nearest_city import RADIUS_KM, nearest_city_csv
 from hazegraph.plans.graph import export, retention
 from hazegraph.plans.quality.cleaning import normalise_readings
 from hazegraph.schemas import TABLES
+from hazegraph.sinks.files import read_in_splits
 from hazegraph.sinks.store import Store
 from hazegraph.sources.answers import AnswerStore
 from hazegraph.sources.files import read_numbered_lines
 from hazegraph.sources.geocoders import ServiceGeocoder
+from hazegraph.sources.tables import SCAN_BYTES_PER_TASK
 from hazegraph.sources.topics import open_topic
 from hazegraph.streaming.graph import StoredGraph
 
@@ -31,7 +33,7 @@ _COORDINATES = required("--input", "CSV with latitude and longitude as second an
 
 
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(TABLES["station_snapshots"]).parquet(args.history)
+    return read_in_splits(spark, [args.history], TABLES["station_snapshots"], SCAN_BYTES_PER_TASK)
 
 
 @command(_GAZETTEER, topic(), REJECTS)

@@ -36,10 +36,13 @@ def quantiles(
     values = rows.select(*keys, F.col(value).alias("_value"), count.alias("_n"))
     sizes = values.groupBy(*keys).agg(F.count("*").alias("_rows"))
     large = materialize(sizes.where(F.col("_rows") > small_group_rows))
+    # Sized by bytes, the sorting tasks would get too many rows where these compress well.
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, values.rdd.getNumPartitions())
     if large.isEmpty():
-        return _interpolate(_rank_whole(values, keys), keys, fractions)
+        return _interpolate(_rank_whole(values.repartition(n_tasks, *keys), keys), keys, fractions)
 
-    whole = _rank_whole(values.join(large, list(keys), "left_anti"), keys)
+    of_small = values.join(large, list(keys), "left_anti")
+    whole = _rank_whole(of_small.repartition(n_tasks, *keys), keys)
     of_large = values.join(large, list(keys), "left_semi")
     binned = _rank_wanted_bins(of_large, keys, fractions.values())
     return _interpolate(whole, keys, fractions).union(_interpolate(binned, keys, fractions))

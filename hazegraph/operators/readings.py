@@ -14,7 +14,7 @@ from hazegraph.functions.times import epoch_hour, utc_day, valid_time
 from hazegraph.functions.values import MASS_UNIT, is_usable
 from hazegraph.operators.decoding import unnest_measurements
 from hazegraph.operators.keyed import all_present, last_per_key, with_computed
-from hazegraph.schemas import READING, SENSOR, SERIES
+from hazegraph.schemas import READING, SENSOR, SERIES, STATION
 
 
 def all_measurements(snapshots: DataFrame, parameters: Sequence[str] = ()) -> DataFrame:
@@ -48,8 +48,25 @@ def mass_measurements(snapshots: DataFrame, parameters: Sequence[str] = ()) -> D
     return all_measurements(snapshots, parameters).where(is_mass)
 
 
+def by_station_day(copies: DataFrame, *further: str) -> DataFrame:
+    """Add the UTC `day` of `measured_at`, and deal the rows out by station, day and `further`.
+
+    The elements of a list stay side by side, where they compress well. Any later grouping that
+    includes these columns needs no shuffle, and a coarser one is reduced well before its own.
+    """
+    dated = copies.withColumn("day", utc_day("measured_at"))
+    return dated.repartition(task_count(copies), *STATION, "day", *further)
+
+
+def task_count(copies: DataFrame) -> int:
+    """Tasks for half a split each. Sized by bytes, they would get more rows than they can sort."""
+    cores = copies.sparkSession.sparkContext.defaultParallelism
+    splits = copies.rdd.getNumPartitions()
+    return max(cores, 2 * splits)
+
+
 def readings(history: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The readings in any unit, each with the `carry` columns of its snapshot."""
+    """The readings in any unit, each with the `carry` columns: its snapshot's, or its `day`."""
     return _settle(timed_measurements(history, SERIES), READING, carry)
 
 
@@ -57,7 +74,8 @@ def mass_readings(
     history: DataFrame, parameters: Sequence[str] = (), carry: Sequence[str] = ()
 ) -> DataFrame:
     """The readings in ug/m3, of the given parameters or else of all."""
-    return _settle(mass_measurements(history, parameters), (*SENSOR, "measured_at"), carry)
+    copies = mass_measurements(history, parameters)
+    return _settle(copies, (*SENSOR, "measured_at"), carry, together=len(parameters) != 1)
 
 
 def city_readings(
@@ -67,10 +85,17 @@ def city_readings(
     return mass_readings(history, parameters, ("city", *carry)).where(all_present("city"))
 
 
-def _settle(copies: DataFrame, keys: Sequence[str], carry: Sequence[str]) -> DataFrame:
+def _settle(
+    copies: DataFrame, keys: Sequence[str], carry: Sequence[str], together: bool = True
+) -> DataFrame:
+    """The elements of a list travel `together`; lone ones are reduced before the shuffle."""
     arrival = ("snapshot_id", "position")
-    last = last_per_key(copies.select(*keys, *arrival, "value", *carry), keys, arrival)
-    return last.where(is_usable(F.col("value"))).drop(*arrival)
+    copies = copies.select(*keys, *arrival, "value", *[name for name in carry if name != "day"])
+    if together:
+        last = last_per_key(by_station_day(copies), (*keys, "day"), arrival)
+    else:
+        last = last_per_key(copies, keys, arrival).withColumn("day", utc_day("measured_at"))
+    return last.where(is_usable(F.col("value"))).select(*keys, "value", *carry)
 
 
 def hourly_means(series: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegraph.catalog import query
-from hazegraph.functions.times import epoch_hour, hour_start, utc_day
+from hazegraph.functions.times import epoch_hour, hour_start
 from hazegraph.operators.keyed import all_present
 from hazegraph.operators.quantiles import quantiles
 from hazegraph.operators.readings import city_readings, mean_of, readings
@@ -20,10 +20,11 @@ def daily_statistics(history: DataFrame) -> DataFrame:
     """Per city, parameter, unit and day: counts, extremes, mean and exact quantiles."""
     keys = [*FEED_CITY, "parameter", "unit", "day"]
     values = materialize(
-        readings(history, ["city"])
+        readings(history, ["city", "day"])
         .where(all_present("city"))
-        .withColumn("day", utc_day("measured_at"))
         .select(*keys, "location", "value")
+        # Side by side, the rows of a group compress to little more than their values.
+        .sortWithinPartitions(F.xxhash64(*keys))
     )
     summary = values.groupBy(*keys).agg(
         F.count("*").alias("n_readings"),

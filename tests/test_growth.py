@@ -2,7 +2,11 @@
 
 import pytest
 
+from hazegraph.plans.reports.city_tables import daily_statistics
+from hazegraph.session import forced_settings
+from hazegraph.sources import tables
 from hazegraph.streaming import backlog, silences
+from tests.support.compare import assert_rows
 from tests.support.inputs import landed, measurement, snapshot, write_tables
 
 
@@ -31,3 +35,48 @@ def test_silences_sort_only_the_fields_that_they_read(spark, data_dir, folder, m
     assert silences.stream_silent_stations(spark, data_dir).count() == 0
     fields = spark.read.parquet(f"{folder}/_sorted/files").schema.simpleString()
     assert not any(name in fields for name in ("coordinates", "city", "parameter", "value"))
+
+
+@pytest.fixture
+def history(spark, data_dir):
+    return tables.read_history(spark, data_dir)
+
+
+@pytest.fixture
+def shuffles(spark, monkeypatch):
+    """Gives the shuffles by key of a result, and of all that was checkpointed or written before."""
+    lines, frame_type = [], type(spark.range(0))
+
+    def note(rows) -> list[str]:
+        lines.extend(rows._jdf.queryExecution().executedPlan().toString().splitlines())
+        return [line for line in lines if "Exchange hashpartitioning" in line]
+
+    def recording(action):
+        def act(rows):
+            note(rows)
+            return action(rows)
+
+        return act
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+    return note
+
+
+def is_by_station_day(shuffle: str) -> bool:
+    return "location#" in shuffle and "day#" in shuffle and "parameter#" not in shuffle
+
+
+def test_only_the_scan_of_snapshots_is_cut_into_small_splits(spark, data_dir, monkeypatch):
+    settings = spark.conf.getAll
+    monkeypatch.setattr(tables, "SCAN_BYTES_PER_TASK", 1_024)
+    rows = tables.read_table(spark, data_dir, "station_snapshots")
+    assert rows.rdd.getNumPartitions() > 5 and rows.count() == 960
+    assert rows.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_daily_statistics_keep_the_day_of_a_station_together(history, shuffles):
+    days = daily_statistics(history)
+    assert is_by_station_day(shuffles(days)[0])
+    expected = [(240, 10, median) for median in (11.5, 35.5, 23.0, 71.0)]
+    assert_rows(days.select("n_readings", "n_stations", "median_value"), expected)
