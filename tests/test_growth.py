@@ -4,8 +4,10 @@ import pytest
 
 from hazegraph.plans.reports.city_tables import daily_statistics
 from hazegraph.session import forced_settings
+from hazegraph.sinks import store
 from hazegraph.sources import tables
 from hazegraph.streaming import backlog, silences
+from hazegraph.streaming.graph import StoredGraph
 from tests.support.compare import assert_rows
 from tests.support.inputs import landed, measurement, snapshot, write_tables
 
@@ -80,3 +82,11 @@ def test_daily_statistics_keep_the_day_of_a_station_together(history, shuffles):
     assert is_by_station_day(shuffles(days)[0])
     expected = [(240, 10, median) for median in (11.5, 35.5, 23.0, 71.0)]
     assert_rows(days.select("n_readings", "n_stations", "median_value"), expected)
+
+
+def test_stored_measurements_are_read_in_small_splits(spark, history, folder, monkeypatch):
+    stored = StoredGraph(spark, folder)
+    stored.backfill(history)
+    monkeypatch.setattr(store, "FILED_BYTES_PER_TASK", 512)
+    for rows in (stored.read().measurements, stored.read().is_measurement_of):
+        assert rows.rdd.getNumPartitions() > len(rows.inputFiles()) and rows.count() == 96
