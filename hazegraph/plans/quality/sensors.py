@@ -1,13 +1,13 @@
 """Sensors that revise their values or get stuck on one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazegraph.catalog import query
 from hazegraph.functions.times import utc_day
-from hazegraph.operators.keyed import join_side, last_per_key
+from hazegraph.operators.keyed import last_per_key
 from hazegraph.operators.ordered import arrival_block, runs
-from hazegraph.operators.readings import readings, timed_measurements
+from hazegraph.operators.readings import by_station_day, readings, timed_measurements
 from hazegraph.schemas import READING, SERIES
 from hazegraph.sources.tables import read_history
 
@@ -17,23 +17,22 @@ MIN_STUCK_READINGS = 12
 def revised_measurements(history: DataFrame) -> DataFrame:
     """The measurements whose value changes from one snapshot to a later one.
 
-    Few do, so a first pass picks out suspects by a hash of their identity, and only their copies
-    are put in order. A collision of hashes merely adds a suspect.
+    Few do, so those with more than one value are picked out first, and only their copies are put
+    in order. All steps share one shuffle.
     """
-    value = F.col("value")
-    elements = timed_measurements(history, SERIES).withColumn("hash", F.xxhash64(*READING))
-    varies = (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
-    hashes = elements.groupBy("hash").agg(varies.alias("varies"))
-    suspects = join_side(hashes.where("varies").select("hash"))
+    value, keys = F.col("value"), ["measured_at", *SERIES, "day"]
+    columns = [*READING, "snapshot_id", "position", "received_at", value]
+    elements = by_station_day(timed_measurements(history, SERIES).select(*columns))
+    same = Window.partitionBy(*keys)
+    is_partly_null = F.count(value).over(same).between(1, F.count("*").over(same) - 1)
+    varies = (F.min(value).over(same) != F.max(value).over(same)) | is_partly_null
 
-    suspected = elements.join(suspects, "hash", "left_semi")
-    copy = [*READING, "snapshot_id"]
-    listed = suspected.select(*copy, "position", "received_at", value)
-    copies = last_per_key(listed, copy, ["position"])
+    suspected = elements.withColumn("varies", varies).where("varies").drop("varies")
+    copies = last_per_key(suspected, [*keys, "snapshot_id"], ["position"])
     arrival = F.struct("snapshot_id", "received_at")
     return (
-        runs(copies, READING, arrival_block("snapshot_id"), arrival, value)
-        .groupBy(*READING)
+        runs(copies, keys, arrival_block("snapshot_id"), arrival, value)
+        .groupBy(*READING, "day")
         .agg(
             F.sum("length").alias("n_copies"),
             (F.count("*") - 1).alias("n_changes"),
@@ -42,6 +41,7 @@ def revised_measurements(history: DataFrame) -> DataFrame:
             F.max_by("first.received_at", "first.snapshot_id").alias("changed_at"),
         )
         .where(F.col("n_changes") > 0)
+        .drop("day")
         .withColumn("withdrawn", F.col("last_value").isNull() | (F.col("last_value") < 0))
     )
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from hazegraph.plans.quality.sensors import revised_measurements
 from hazegraph.plans.reports.city_tables import daily_statistics
 from hazegraph.session import forced_settings
 from hazegraph.sinks import store
@@ -90,3 +91,7 @@ def test_stored_measurements_are_read_in_small_splits(spark, history, folder, mo
     monkeypatch.setattr(store, "FILED_BYTES_PER_TASK", 512)
     for rows in (stored.read().measurements, stored.read().is_measurement_of):
         assert rows.rdd.getNumPartitions() > len(rows.inputFiles()) and rows.count() == 96
+
+
+def test_revisions_take_one_shuffle(history, shuffles):
+    assert len(shuffles(revised_measurements(history))) == 1
