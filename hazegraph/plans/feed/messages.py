@@ -7,6 +7,7 @@ from hazegraph.catalog import query
 from hazegraph.functions.json_text import KEEP_NULLS
 from hazegraph.functions.values import finite_or_null
 from hazegraph.operators.decoding import describe_messages, measurement_count, unnest_measurements
+from hazegraph.operators.keyed import drop_copies
 from hazegraph.schemas import SPOT
 from hazegraph.sinks.files import BatchId
 from hazegraph.sources.tables import read_cities, read_snapshots, read_table, spread
@@ -55,7 +56,7 @@ def encode_snapshot() -> Column:
 
 def publish_history(station_snapshots: DataFrame, topic: Topic) -> None:
     """Publish each landed snapshot once, in the order of `snapshot_id`."""
-    messages = station_snapshots.dropDuplicates(["snapshot_id"]).select(
+    messages = drop_copies(station_snapshots, "snapshot_id").select(
         "snapshot_id", F.col("snapshot_id").alias("sequence"), encode_snapshot().alias("message")
     )
     topic.publish(messages, BatchId.one_off())

@@ -2,6 +2,8 @@
 
 import pytest
 
+from hazegraph.operators import keyed
+from hazegraph.plans.feed.messages import snapshot_encode
 from hazegraph.plans.quality.sensors import revised_measurements
 from hazegraph.plans.reports.city_tables import daily_statistics
 from hazegraph.session import forced_settings
@@ -95,3 +97,24 @@ def test_stored_measurements_are_read_in_small_splits(spark, history, folder, mo
 
 def test_revisions_take_one_shuffle(history, shuffles):
     assert len(shuffles(revised_measurements(history))) == 1
+
+
+@pytest.mark.parametrize("words", [1, 2**19])
+def test_copies_are_dropped_however_many_hashes_collide(frame, monkeypatch, words):
+    monkeypatch.setattr(keyed, "_BITMAP_WORDS", words)
+    distinct = [(None, "none"), *[(n, str(n)) for n in range(-100, 100)]]
+    rows = frame(distinct + distinct[::9] * 2, "id bigint, text string")
+    assert_rows(keyed.drop_copies(rows, "id"), distinct)
+
+
+def test_snapshots_that_landed_once_are_published_unshuffled(spark, data_dir, monkeypatch):
+    frame_type, sizes = type(spark.range(0)), []
+    drop = frame_type.dropDuplicates
+
+    def counting(rows, subset):
+        sizes.append(rows.count())
+        return drop(rows, subset)
+
+    monkeypatch.setattr(frame_type, "dropDuplicates", counting)
+    assert snapshot_encode(spark, data_dir).count() == 960
+    assert sizes == [0]
