@@ -49,7 +49,8 @@ def daily_overview(spark: SparkSession, folder: str) -> DataFrame:
     """The summaries, and the same figures for the measurements that are kept, with their edges."""
     keys, view = StoredGraph(spark, folder).keys, Store(spark, folder).view()
     stored, summaries = graph_tables(keys), _summary_table(keys)
-    edges = view.read(stored[IS_MEASUREMENT_OF]).withColumn("edge", F.lit(True))
+    # By the size of their files, Spark would take millions of edges for few enough to broadcast.
+    edges = view.read(stored[IS_MEASUREMENT_OF]).withColumn("edge", F.lit(True)).hint("merge")
     nodes = view.read(stored[MEASUREMENT_LABEL]).join(edges, list(keys.measurement), "left")
     kept = _by_day(nodes, summaries.keys, F.count("edge").alias("n_edges"))
     summarised = view.read(summaries).withColumn("n_edges", F.lit(0))

@@ -4,6 +4,7 @@ import pytest
 
 from hazegraph.operators import keyed
 from hazegraph.plans.feed.messages import snapshot_encode
+from hazegraph.plans.graph.retention import daily_overview
 from hazegraph.plans.quality.sensors import revised_measurements
 from hazegraph.plans.reports.city_tables import daily_statistics
 from hazegraph.session import forced_settings
@@ -118,3 +119,18 @@ def test_snapshots_that_landed_once_are_published_unshuffled(spark, data_dir, mo
     monkeypatch.setattr(frame_type, "dropDuplicates", counting)
     assert snapshot_encode(spark, data_dir).count() == 960
     assert sizes == [0]
+
+
+def test_stored_edges_are_not_broadcast_by_the_size_of_their_files(spark, history, folder):
+    StoredGraph(spark, folder).backfill(history)
+    with forced_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        days = daily_overview(spark, folder)
+        assert "BroadcastHashJoin" not in days._jdf.queryExecution().executedPlan().toString()
+    assert_rows(days.select("n_measurements", "n_edges"), [(24, 24)] * 4)
+
+
+def test_rows_with_a_common_part_of_the_key_lie_side_by_side(spark):
+    rows = spark.range(0, 200, 1, 1).selectExpr("id", "id % 4 AS part", "0 AS arrival")
+    last = keyed.last_per_key(rows, ["id", "part"], ["arrival"], ["part"])
+    parts = [row.part for row in last.collect()]
+    assert len(parts) == 200 and sum(a != b for a, b in zip(parts, parts[1:])) < 12
