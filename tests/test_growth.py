@@ -134,3 +134,11 @@ def test_rows_with_a_common_part_of_the_key_lie_side_by_side(spark):
     last = keyed.last_per_key(rows, ["id", "part"], ["arrival"], ["part"])
     parts = [row.part for row in last.collect()]
     assert len(parts) == 200 and sum(a != b for a, b in zip(parts, parts[1:])) < 12
+
+
+def test_edges_are_filed_without_another_shuffle(spark, history, folder, shuffles):
+    stored = StoredGraph(spark, folder)
+    stored.backfill(history)
+    edges = stored.read().is_measurement_of
+    assert sum("REBALANCE" in shuffle for shuffle in shuffles(edges)) == 1
+    assert edges.count() == 96
