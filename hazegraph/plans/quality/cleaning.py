@@ -7,7 +7,12 @@ from hazegraph.catalog import query
 from hazegraph.functions.times import hour_start, utc_day
 from hazegraph.functions.values import canonical_parameter, is_usable, ugm3_factor
 from hazegraph.operators.keyed import all_present, last_per_key
-from hazegraph.operators.readings import all_measurements, hourly_means, mass_readings
+from hazegraph.operators.readings import (
+    all_measurements,
+    by_station_day,
+    hourly_means,
+    mass_readings,
+)
 from hazegraph.schemas import SENSOR, STATION
 from hazegraph.sinks.files import write_table
 from hazegraph.sources.tables import read_history
@@ -41,7 +46,8 @@ def judge_measurements(history: DataFrame) -> DataFrame:
         .when(factor.isNull(), "no_conversion")
         .when(~is_usable(F.col("value")), "bad_value")
     )
-    last = last_per_key(copies, (*identity, "unidentified"), arrival).drop("unidentified")
+    dealt, helpers = by_station_day(copies, "unidentified"), ("day", "unidentified")
+    last = last_per_key(dealt, (*identity, *helpers), arrival).drop(*helpers)
     return last.withColumns({"value_ugm3": F.col("value") * factor, "reason": reason})
 
 

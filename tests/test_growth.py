@@ -5,6 +5,7 @@ import pytest
 from hazegraph.operators import keyed
 from hazegraph.plans.feed.messages import snapshot_encode
 from hazegraph.plans.graph.retention import daily_overview
+from hazegraph.plans.quality.cleaning import judge_measurements
 from hazegraph.plans.quality.sensors import revised_measurements
 from hazegraph.plans.reports.city_tables import daily_statistics
 from hazegraph.session import forced_settings
@@ -142,3 +143,9 @@ def test_edges_are_filed_without_another_shuffle(spark, history, folder, shuffle
     edges = stored.read().is_measurement_of
     assert sum("REBALANCE" in shuffle for shuffle in shuffles(edges)) == 1
     assert edges.count() == 96
+
+
+def test_measurements_are_judged_by_station_and_day(history, shuffles):
+    judged = judge_measurements(history)
+    assert list(map(is_by_station_day, shuffles(judged))) == [True]
+    assert judged.count() == 960
