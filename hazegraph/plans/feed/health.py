@@ -7,9 +7,9 @@ from hazegraph.catalog import query
 from hazegraph.functions.json_text import decode_object
 from hazegraph.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between
 from hazegraph.operators.decoding import unnest_responses
-from hazegraph.operators.keyed import with_computed
+from hazegraph.operators.keyed import drop_copies, with_computed
 from hazegraph.operators.quantiles import quantiles
-from hazegraph.operators.readings import timed_measurements
+from hazegraph.operators.readings import by_station_day, timed_measurements
 from hazegraph.schemas import READING, SERIES, STATION
 from hazegraph.session import LARGE_ROWS, default_settings
 from hazegraph.sources.tables import read_history, read_table, spread
@@ -48,10 +48,11 @@ def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_delay(history: DataFrame) -> DataFrame:
     """Per country: how long after its own time a measurement first arrives, and how often."""
     snapshots = history.select("snapshot_id", "received_at", *STATION, "measurements")
-    copies = timed_measurements(snapshots.dropDuplicates(["snapshot_id"]), SERIES)
+    copies = timed_measurements(drop_copies(snapshots, "snapshot_id"), SERIES)
     delay = micros_between("measured_at", F.min("received_at")) / MICROS_PER_SECOND
     delays = materialize(
-        copies.groupBy(*READING)
+        by_station_day(copies.select(*READING, "received_at"))
+        .groupBy(*READING, "day")
         .agg(delay.alias("delay"), F.count("*").alias("n_copies"))
         .groupBy("country", "delay")
         .agg(F.count("*").alias("n"), F.sum("n_copies").alias("n_copies"))

@@ -3,6 +3,7 @@
 import pytest
 
 from hazegraph.operators import keyed
+from hazegraph.plans.feed.health import delivery_delay
 from hazegraph.plans.feed.messages import snapshot_encode
 from hazegraph.plans.graph.retention import daily_overview
 from hazegraph.plans.quality.cleaning import judge_measurements
@@ -149,3 +150,9 @@ def test_measurements_are_judged_by_station_and_day(history, shuffles):
     judged = judge_measurements(history)
     assert list(map(is_by_station_day, shuffles(judged))) == [True]
     assert judged.count() == 960
+
+
+def test_delays_are_counted_where_the_day_of_a_station_lies(history, shuffles):
+    delays = delivery_delay(history.union(history.where("snapshot_id < 50")))
+    assert not any("measured_at#" in shuffle for shuffle in shuffles(delays))
+    assert_rows(delays.select("n_measurements", "n_copies"), [(960, 1920)])
