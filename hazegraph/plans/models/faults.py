@@ -13,7 +13,7 @@ from hazegraph.functions.times import epoch_hour, hour_start, utc_day
 from hazegraph.functions.values import is_usable
 from hazegraph.operators.decoding import unnest_measurements
 from hazegraph.operators.keyed import all_present, last_per_key, look_up
-from hazegraph.operators.readings import timed_measurements
+from hazegraph.operators.readings import by_station_day, task_count, timed_measurements
 from hazegraph.schemas import READING, SERIES
 from hazegraph.sinks.files import write_table
 from hazegraph.sources.tables import read_history
@@ -94,13 +94,18 @@ def _hourly_levels(copies: DataFrame) -> DataFrame:
     arrival = ("snapshot_id", "position")
     usable = is_usable(F.col("value"))
     usual = F.median(F.nullif(F.col("mean"), F.lit(0.0))).over(Window.partitionBy(*SERIES))
+    dealt = by_station_day(copies.select(*READING, *arrival, "value"))
     return (
-        last_per_key(copies.select(*READING, *arrival, "value"), READING, arrival)
-        .groupBy(*SERIES, epoch_hour("measured_at").alias("hour"))
+        last_per_key(dealt, (*READING, "day"), arrival)
+        .groupBy(*SERIES, "day", epoch_hour("measured_at").alias("hour"))
         .agg(
             F.avg(F.when(usable, F.col("value"))).alias("mean"),
             F.avg(usable.cast("int")).alias("usable"),
         )
+        .drop("day")
+        # Side by side, the hours of a sensor compress to little more than their values.
+        .sortWithinPartitions(F.xxhash64(*SERIES))
+        .repartition(task_count(copies), *SERIES)
         .withColumn("level", F.log(0.1 + F.col("mean") / F.coalesce(usual, F.lit(1.0))))
     )
 

@@ -6,6 +6,7 @@ from hazegraph.operators import keyed
 from hazegraph.plans.feed.health import delivery_delay
 from hazegraph.plans.feed.messages import snapshot_encode
 from hazegraph.plans.graph.retention import daily_overview
+from hazegraph.plans.models.faults import daily_symptoms
 from hazegraph.plans.quality.cleaning import judge_measurements
 from hazegraph.plans.quality.sensors import revised_measurements
 from hazegraph.plans.reports.city_tables import daily_statistics
@@ -156,3 +157,9 @@ def test_delays_are_counted_where_the_day_of_a_station_lies(history, shuffles):
     delays = delivery_delay(history.union(history.where("snapshot_id < 50")))
     assert not any("measured_at#" in shuffle for shuffle in shuffles(delays))
     assert_rows(delays.select("n_measurements", "n_copies"), [(960, 1920)])
+
+
+def test_sensor_hours_are_averaged_where_their_readings_lie(history, shuffles):
+    days = daily_symptoms(history)
+    assert not any("measured_at#" in shuffle for shuffle in shuffles(days))
+    assert days.where("n_hours = 24").count() == 40
