@@ -71,8 +71,8 @@ def correlations(history: DataFrame) -> DataFrame:
     """Per city and two pollutants: the correlation of readings from one station and instant."""
     # A station has one reading per parameter at an instant, so these lists stay short.
     simultaneous = (
-        city_readings(history)
-        .groupBy("measured_at", "location", *FEED_CITY)
+        city_readings(history, carry=["day"])
+        .groupBy("measured_at", "location", *FEED_CITY, "day")
         .agg(F.sort_array(F.collect_list(F.struct("parameter", "value"))).alias("readings"))
     )
     later = F.slice("readings", F.col("index") + 2, F.size("readings"))

@@ -10,6 +10,7 @@ from hazegraph.plans.models.faults import daily_symptoms
 from hazegraph.plans.quality.cleaning import judge_measurements
 from hazegraph.plans.quality.sensors import revised_measurements
 from hazegraph.plans.reports.city_tables import daily_statistics
+from hazegraph.plans.reports.patterns import correlations
 from hazegraph.session import forced_settings
 from hazegraph.sinks import store
 from hazegraph.sources import tables
@@ -163,3 +164,9 @@ def test_sensor_hours_are_averaged_where_their_readings_lie(history, shuffles):
     days = daily_symptoms(history)
     assert not any("measured_at#" in shuffle for shuffle in shuffles(days))
     assert days.where("n_hours = 24").count() == 40
+
+
+def test_simultaneous_readings_are_paired_without_another_shuffle(history, shuffles):
+    pairs = correlations(history)
+    assert len(shuffles(pairs)) == 2
+    assert_rows(pairs, [("AA", "Alba", "no2", "pm25", 480, 1.0)])
