@@ -12,7 +12,7 @@ from hazegraph.functions.times import epoch_hour
 from hazegraph.operators.factorisation import fit_profiles, with_contributions
 from hazegraph.operators.keyed import all_present
 from hazegraph.operators.readings import mean_of
-from hazegraph.plans.quality.cleaning import judge_measurements
+from hazegraph.plans.quality.cleaning import DEALT_BY, judge_measurements
 from hazegraph.schemas import FEED_CITY
 from hazegraph.sinks.files import write_table
 from hazegraph.sources.tables import read_history
@@ -30,10 +30,10 @@ def source_shares(history: DataFrame, profiles_path: str, n_sources: int = N_SOU
     the city measures. The profiles are written as one row per source and pollutant.
     """
     hours = materialize(
-        judge_measurements(history)
+        judge_measurements(history, keep=DEALT_BY)
         .where(F.col("reason").isNull() & all_present("city"))
         .withColumn("value", F.col("value_ugm3"))
-        .groupBy(*FEED_CITY, "location", epoch_hour("measured_at"))
+        .groupBy(*FEED_CITY, "location", *DEALT_BY, epoch_hour("measured_at"))
         .agg(*[mean_of(name).alias(name) for name in POLLUTANTS])
         .select(*FEED_CITY, *POLLUTANTS)
     )

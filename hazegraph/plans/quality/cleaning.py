@@ -1,5 +1,7 @@
 """Clean series: readings in one unit, and hourly values with short gaps filled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +22,16 @@ from hazegraph.workspace import new_folder
 
 MAX_FILLED_HOURS = 6
 
+# With the station, these decide which task holds a judged measurement.
+DEALT_BY = ("day", "unidentified")
+
 
-def judge_measurements(history: DataFrame) -> DataFrame:
+def judge_measurements(history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The last copy per station, pollutant and instant, with `value_ugm3` or a `reason` against it.
 
     A measurement that lacks part of that identity cannot be a copy of another, and is rejected
-    under its own `snapshot_id` and `position`.
+    under its own `snapshot_id` and `position`. To group by station without another shuffle, `keep`
+    the `DEALT_BY` columns and group by them too.
     """
     identity, arrival = (*SENSOR, "measured_at"), ("snapshot_id", "position")
     copies = all_measurements(history).select(
@@ -46,8 +52,8 @@ def judge_measurements(history: DataFrame) -> DataFrame:
         .when(factor.isNull(), "no_conversion")
         .when(~is_usable(F.col("value")), "bad_value")
     )
-    dealt, helpers = by_station_day(copies, "unidentified"), ("day", "unidentified")
-    last = last_per_key(dealt, (*identity, *helpers), arrival).drop(*helpers)
+    last = last_per_key(by_station_day(copies, "unidentified"), (*identity, *DEALT_BY), arrival)
+    last = last.drop(*[name for name in DEALT_BY if name not in keep])
     return last.withColumns({"value_ugm3": F.col("value") * factor, "reason": reason})
 
 

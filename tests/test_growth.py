@@ -7,6 +7,7 @@ from hazegraph.plans.feed.health import delivery_delay
 from hazegraph.plans.feed.messages import snapshot_encode
 from hazegraph.plans.graph.retention import daily_overview
 from hazegraph.plans.models.faults import daily_symptoms
+from hazegraph.plans.models.source_factors import source_shares
 from hazegraph.plans.quality.cleaning import judge_measurements
 from hazegraph.plans.quality.sensors import revised_measurements
 from hazegraph.plans.reports.city_tables import daily_statistics
@@ -170,3 +171,9 @@ def test_simultaneous_readings_are_paired_without_another_shuffle(history, shuff
     pairs = correlations(history)
     assert len(shuffles(pairs)) == 2
     assert_rows(pairs, [("AA", "Alba", "no2", "pm25", 480, 1.0)])
+
+
+def test_station_hours_become_samples_without_another_shuffle(history, folder, shuffles):
+    shares = source_shares(history, f"{folder}/profiles")
+    assert sum("location#" in shuffle for shuffle in shuffles(shares)) == 1
+    assert_rows(shares.select("n_samples"), [(480,)] * 3)
