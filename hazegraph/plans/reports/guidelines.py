@@ -59,8 +59,8 @@ def exceedance_days(history: DataFrame) -> DataFrame:
     # One bit per clock hour counts the distinct hours without a second aggregation.
     hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day(epoch_hour("measured_at")))
     station_days = (
-        city_readings(history, list(DAILY_LIMITS))
-        .groupBy(*FEED_CITY, "parameter", "location", utc_day("measured_at").alias("day"))
+        city_readings(history, list(DAILY_LIMITS), ["day"])
+        .groupBy(*FEED_CITY, "parameter", "location", "day")
         .agg(F.avg("value").alias("mean"), F.bit_count(F.bit_or(hour_bit)).alias("n_hours"))
         .where(F.col("n_hours") >= MIN_HOURS_PER_DAY)
     )

@@ -11,6 +11,7 @@ from hazegraph.plans.models.source_factors import source_shares
 from hazegraph.plans.quality.cleaning import judge_measurements
 from hazegraph.plans.quality.sensors import revised_measurements
 from hazegraph.plans.reports.city_tables import daily_statistics
+from hazegraph.plans.reports.guidelines import exceedance_days
 from hazegraph.plans.reports.patterns import correlations
 from hazegraph.session import forced_settings
 from hazegraph.sinks import store
@@ -177,3 +178,9 @@ def test_station_hours_become_samples_without_another_shuffle(history, folder, s
     shares = source_shares(history, f"{folder}/profiles")
     assert sum("location#" in shuffle for shuffle in shuffles(shares)) == 1
     assert_rows(shares.select("n_samples"), [(480,)] * 3)
+
+
+def test_station_days_are_held_against_limits_without_another_shuffle(history, shuffles):
+    days = exceedance_days(history)
+    assert sum("location#" in shuffle for shuffle in shuffles(days)) == 1
+    assert_rows(days, [("AA", "Alba", "pm25", 2, 1, 35.5), ("AA", "Alba", "no2", 2, 1, 71.0)])
