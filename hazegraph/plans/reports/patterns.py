@@ -7,8 +7,9 @@ from hazegraph.catalog import query
 from hazegraph.functions.geo import valid_coordinates
 from hazegraph.functions.robust import theil_sen_slope
 from hazegraph.functions.times import hour_of_day, is_weekend, solar_hour
+from hazegraph.operators.keyed import all_present
 from hazegraph.operators.readings import city_readings, daily_means
-from hazegraph.schemas import FEED_CITY, SPOT
+from hazegraph.schemas import FEED_CITY
 from hazegraph.sources.tables import read_history
 
 MIN_TREND_DAYS = 7
@@ -21,7 +22,8 @@ _NOISE = 1e-9
 def local_readings(history: DataFrame, *parameters: str) -> DataFrame:
     """City readings with the `local_hour` and `weekend` at their snapshot's longitude."""
     hour = solar_hour("measured_at", F.col("longitude"))
-    located = city_readings(history, parameters, SPOT).where(valid_coordinates())
+    checked = history.withColumn("longitude", F.when(valid_coordinates(), F.col("longitude")))
+    located = city_readings(checked, parameters, ["longitude"]).where(all_present("longitude"))
     return located.withColumns({"weekend": is_weekend(hour), "local_hour": hour_of_day(hour)})
 
 

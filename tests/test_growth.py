@@ -12,7 +12,7 @@ from hazegraph.plans.quality.cleaning import judge_measurements
 from hazegraph.plans.quality.sensors import revised_measurements
 from hazegraph.plans.reports.city_tables import daily_statistics
 from hazegraph.plans.reports.guidelines import exceedance_days
-from hazegraph.plans.reports.patterns import correlations
+from hazegraph.plans.reports.patterns import correlations, daily_cycle
 from hazegraph.session import forced_settings
 from hazegraph.sinks import store
 from hazegraph.sources import tables
@@ -184,3 +184,10 @@ def test_station_days_are_held_against_limits_without_another_shuffle(history, s
     days = exceedance_days(history)
     assert sum("location#" in shuffle for shuffle in shuffles(days)) == 1
     assert_rows(days, [("AA", "Alba", "pm25", 2, 1, 35.5), ("AA", "Alba", "no2", 2, 1, 71.0)])
+
+
+def test_the_daily_cycle_does_not_carry_latitudes_along(history):
+    cycle = daily_cycle(history)
+    plan = cycle._jdf.queryExecution().executedPlan().toString()
+    assert not any("latitude" in line for line in plan.splitlines() if "Aggregate" in line)
+    assert_rows(cycle.groupBy().sum("n_readings"), [(960,)])
