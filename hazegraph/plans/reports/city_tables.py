@@ -50,13 +50,15 @@ def city_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_wide(history: DataFrame) -> DataFrame:
     """Per city and hour: a column for the mean of each pollutant, and the number of stations."""
+    # Grouping by day too lets each task tell the stations apart without a shuffle.
     return (
-        city_readings(history, POLLUTANTS)
-        .groupBy(*FEED_CITY, hour_start(epoch_hour("measured_at")).alias("hour_start"))
+        city_readings(history, POLLUTANTS, ["day"])
+        .groupBy(*FEED_CITY, "day", hour_start(epoch_hour("measured_at")).alias("hour_start"))
         .agg(
             *[mean_of(name).alias(name) for name in POLLUTANTS],
             F.count_distinct("location").alias("n_stations"),
         )
+        .drop("day")
     )
 
 

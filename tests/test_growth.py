@@ -10,7 +10,7 @@ from hazegraph.plans.models.faults import daily_symptoms
 from hazegraph.plans.models.source_factors import source_shares
 from hazegraph.plans.quality.cleaning import judge_measurements
 from hazegraph.plans.quality.sensors import revised_measurements
-from hazegraph.plans.reports.city_tables import daily_statistics
+from hazegraph.plans.reports.city_tables import daily_statistics, hourly_wide
 from hazegraph.plans.reports.guidelines import exceedance_days
 from hazegraph.plans.reports.patterns import correlations, daily_cycle
 from hazegraph.session import forced_settings
@@ -191,3 +191,9 @@ def test_the_daily_cycle_does_not_carry_latitudes_along(history):
     plan = cycle._jdf.queryExecution().executedPlan().toString()
     assert not any("latitude" in line for line in plan.splitlines() if "Aggregate" in line)
     assert_rows(cycle.groupBy().sum("n_readings"), [(960,)])
+
+
+def test_stations_of_an_hour_are_told_apart_without_another_shuffle(history, shuffles):
+    hours = hourly_wide(history)
+    assert len(shuffles(hours)) == 2
+    assert_rows(hours.select("pm25", "n_stations"), [(float(hour), 10) for hour in range(48)])
