@@ -102,8 +102,12 @@ def test_stored_measurements_are_read_in_small_splits(spark, history, folder, mo
         assert rows.rdd.getNumPartitions() > len(rows.inputFiles()) and rows.count() == 96
 
 
-def test_revisions_take_one_shuffle(history, shuffles):
-    assert len(shuffles(revised_measurements(history))) == 1
+def test_revisions_take_one_shuffle(spark, tmp_path, shuffles):
+    snapshots = [snapshot(measurement(0, value), measurement(1, 5)) for value in (1, 1, 2)]
+    data_dir = write_tables(tmp_path, station_snapshots=landed(snapshots))
+    revised = revised_measurements(tables.read_history(spark, data_dir))
+    assert list(map(is_by_station_day, shuffles(revised))) == [True]
+    assert_rows(revised.select("n_copies", "n_changes", "last_value"), [(3, 1, 2.0)])
 
 
 @pytest.mark.parametrize("words", [1, 2**19])
